@@ -1,0 +1,81 @@
+"""Inserts, updates and deletes by key, at the cost of the change rather than of the table.
+
+Event and patient ids are random, so even a small batch touches every file of a large table and
+rewriting the touched files would mean rewriting all of them. A merge writes only a patch; readers
+lay the patches over the older rows, and the patches are folded in when they grow many.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+from wardflow.operators.joins import null_safe_join
+from wardflow.storage.table import Progress, Table, Version
+
+# The patch column that marks a row as going out of the table rather than into it.
+REMOVED = "_removed"
+
+
+class KeyedTable(Table):
+    """A table in which the rows that share a ``key`` are replaced together. Null is a key too."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_patches: int = 24):
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.max_patches = max_patches
+
+    def read(self) -> DataFrame:
+        version = self.version()
+        base = self._scan(self._schema(version), version.folders)
+        if not version.patches:
+            return base
+        patches = reduce(
+            DataFrame.unionByName,
+            (
+                self._read_patch(version, folder).withColumn("_patch", F.lit(number))
+                for number, folder in enumerate(version.patches, start=1)
+            ),
+        )
+        newest = patches.groupBy(*self.key).agg(F.max("_patch").alias("_newest"))
+        rows = base.withColumn("_patch", F.lit(0)).unionByName(
+            patches.where(~F.col(REMOVED)).drop(REMOVED)
+        )
+        current = F.col("_patch") == F.coalesce("_newest", F.lit(0))
+        return null_safe_join(rows, newest, self.key, "left").where(current).select(*base.columns)
+
+    def last_patch(self) -> DataFrame | None:
+        """The newest patch as it was written, or None if the last write replaced the table."""
+        version = self.version()
+        return self._read_patch(version, version.patches[-1]) if version.patches else None
+
+    def patch(self, changes: DataFrame, progress: Progress | None = None) -> None:
+        """Give each key in ``changes`` exactly its rows there that aren't marked ``REMOVED``.
+
+        All changes appear or none. Does nothing if ``progress`` has been reached already.
+        """
+        if self.reached(progress or {}):
+            return
+        if not self.exists():
+            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), progress)
+            return
+        if len(self.version().patches) >= self.max_patches:
+            self.replace(self.read())
+        version = self.version()
+        patches = [*version.patches, *self.write_unpublished(changes)]
+        self._publish(version, self._schema(version), version.folders, progress, patches)
+
+    def merge(
+        self, rows: DataFrame, progress: Progress | None = None, clear: DataFrame | None = None
+    ) -> None:
+        """Upsert ``rows`` by key, and delete the keys of ``clear`` that have no row among them."""
+        changes = rows.withColumn(REMOVED, F.lit(False))
+        if clear is not None:
+            removals = clear.select(*self.key, F.lit(True).alias(REMOVED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self.patch(changes, progress)
+
+    def _read_patch(self, version: Version, folder: str) -> DataFrame:
+        return self._scan(self._schema(version).add(REMOVED, BooleanType()), [folder])
