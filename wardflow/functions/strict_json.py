@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -33,23 +33,28 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
-def field_types(text: Column) -> Column:
-    """A map from each top-level name of a JSON object to the JSON type of its last value."""
-    # With an escaped quote put at the start of every string, "1" and 1 still differ once decoded.
-    quoted = F.regexp_replace(text, _STRING_LITERAL, r'"\\"$1"')
-    entries = F.reverse(F.map_entries(F.from_json(quoted, "map<string,string>", _STRICT)))
+def is_string_field(text: Column, name: str) -> Column:
+    """Whether a JSON object's field is a string, which the field's text alone doesn't show."""
+    value = F.from_json(text, StructType([StructField(name, VariantType())]))[name]
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
-    def types_by_name(last_first: Column) -> Column:
-        names = F.array_distinct(last_first["key"])
-        values = F.transform(
-            names, lambda name: last_first[F.array_position(last_first["key"], name) - 1]["value"]
-        )
-        return F.map_from_arrays(
-            F.transform(names, lambda name: F.substr(name, F.lit(2))),
-            F.transform(values, _type_of),
-        )
 
-    return F.transform(F.array(entries), types_by_name)[0]
+def with_typed_fields(objects: DataFrame, column: str) -> DataFrame:
+    """One row per top-level ``field`` of a JSON object, with its last value's ``json_type``."""
+    # With an escaped quote put at the start of every string, "1" and 1 still differ once decoded.
+    quoted = F.regexp_replace(column, _STRING_LITERAL, r'"\\"$1"')
+    last_first = F.reverse(F.map_entries(F.from_json(quoted, "map<string,string>", _STRICT)))
+    return (
+        objects.withColumn("_entries", last_first)
+        .withColumn("_names", F.col("_entries.key"))
+        .select(*objects.columns, "_names", F.posexplode_outer("_entries").alias("_index", "_entry"))
+        .where(F.array_position("_names", F.col("_entry.key")) == F.col("_index") + 1)
+        .select(
+            *objects.columns,
+            F.substr("_entry.key", F.lit(2)).alias("field"),
+            _type_of(F.col("_entry.value")).alias("json_type"),
+        )
+    )
 
 
 def _type_of(json_text: Column) -> Column:

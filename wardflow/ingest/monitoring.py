@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time, wall_clock
 from wardflow.functions.paths import file_name, without_prefix
-from wardflow.functions.strict_json import field_types
+from wardflow.functions.strict_json import is_string_field, parse_object, with_typed_fields
 from wardflow.ingest.validate import is_clean, judge_lines
 from wardflow.operators.calendar import every_period
 from wardflow.schema import ACCEPTED_LATENCY, EVENT_FIELDS
@@ -64,17 +64,17 @@ def scheduled_runs(
 
 def delivered_fields(lines: DataFrame) -> DataFrame:
     """Per sender, every top-level JSON field and value type, and whether the field is declared."""
-    objects = judge_lines(lines).where(~F.array_contains("reasons", "malformed"))
-    sender = F.when(F.col("types")["source_system"] == "string", F.upper("source_system"))
-    # Lines come in few shapes, so counting shapes first leaves little to expand into fields.
-    shapes = (
-        objects.withColumn("types", field_types(F.col("payload")))
-        .groupBy(sender.alias("source_system"), "filepath", F.map_entries("types").alias("shape"))
-        .count()
-    )
+    payload = F.col("payload")
+    # The generator keeps the filter from being pushed down, where it would parse each line again.
+    parsed = lines.withColumn("sent", F.explode(F.array(parse_object(payload, ["source_system"]))))
+    sender = F.when(is_string_field(payload, "source_system"), F.upper("sent.source_system"))
+    objects = parsed.dropna(subset="sent").withColumn("source_system", sender)
     return (
-        shapes.select("*", F.inline("shape").alias("field", "json_type"))
-        .withColumn("declared", F.col("field").isin(*EVENT_FIELDS))
-        .groupBy("source_system", "field", "json_type", "declared")
-        .agg(F.sum("count").alias("line_count"), F.count_distinct("filepath").alias("file_count"))
+        with_typed_fields(objects, "payload")
+        .groupBy("source_system", "field", "json_type")
+        .agg(
+            F.col("field").isin(*EVENT_FIELDS).alias("declared"),
+            F.count("*").alias("line_count"),
+            F.count_distinct("filepath").alias("file_count"),
+        )
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.strict_json import field_types, parse_object
+from wardflow.functions.strict_json import is_string_field, parse_object
 from wardflow.functions.timestamps import parse_any, parse_iso
 from wardflow.schema import EVENT_FIELDS, TIME_FIELDS
 
@@ -37,11 +37,12 @@ def judge_lines(lines: DataFrame, rules: Rules = STRICT, extras: Sequence[str] =
         .withColumns({n: rules.parse_time(sent[n]) if n in TIME_FIELDS else sent[n] for n in names})
     )
     faults = [
-        F.when(sent[name].isNull(), f"missing_{name}").when(F.isnull(name), f"bad_{name}")
-        for name in EVENT_FIELDS
-        if name not in rules.optional
+        F.when(sent[n].isNull(), f"missing_{n}").when(F.isnull(n), f"bad_{n}").otherwise("")
+        for n in EVENT_FIELDS
+        if n not in rules.optional
     ]
-    reasons = F.when(sent.isNull(), F.lit(["malformed"])).otherwise(F.array_compact(F.array(faults)))
+    field_faults = F.array_remove(F.array(faults), "")
+    reasons = F.when(sent.isNull(), F.lit(["malformed"])).otherwise(field_faults)
     # Filters can't be pushed through a generator, where each would parse the line once more.
     verdict = F.inline(F.array(F.struct(*names, reasons.alias("reasons"))))
     return typed.select(*lines.columns, verdict)
@@ -57,14 +58,11 @@ def clean_lines(lines: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     return judge_lines(lines, extras=extras).where(is_clean()).drop("reasons")
 
 
-def sent_as(name: str, json_type: str) -> Column:
-    """Whether an extra field of a judged line has that JSON type, which its text doesn't show."""
-    return F.when(F.isnotnull(name), field_types(F.col("payload"))[name] == json_type)
-
-
 def clean_lines_with_extras(lines: DataFrame) -> DataFrame:
     """Clean lines with the unvalidated ``supersedes_event_id`` and ``triage_category``, as text."""
     events = clean_lines(lines, ["supersedes_event_id", "attributes"])
-    attributes = F.from_json("attributes", "triage_category string")
-    category = F.when(sent_as("attributes", "object"), attributes["triage_category"])
+    attributes = F.col("attributes")
+    is_object = attributes.startswith("{") & ~is_string_field(F.col("payload"), "attributes")
+    inside = F.from_json(attributes, "triage_category string")["triage_category"]
+    category = F.when(attributes.isNotNull() & is_object, inside)
     return events.withColumn("triage_category", category).drop("attributes")

@@ -1,0 +1,33 @@
+"""Narrowing a long history to the keys of a batch without shuffling the history.
+
+A semi join does that only while the keys are few enough to broadcast. A Bloom filter of them has a
+fixed greatest size however large the batch is; as it fills up, it merely lets more rows through.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Session setting: the most 64-bit words in a filter. Under 1% of other keys pass at 4 keys a word.
+FILTER_WORDS = "spark.wardflow.keyFilterWords"
+
+_DEFAULT_FILTER_WORDS = 1 << 22
+# Where in a key's hash the numbers of its three bits are taken from.
+_BIT_SHIFTS = (46, 52, 58)
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys`` in its columns, and all rows of a few other keys."""
+    size = int(rows.sparkSession.conf.get(FILTER_WORDS, str(_DEFAULT_FILTER_WORDS)))
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(size)).alias("_word")
+    mask = reduce(Column.bitwiseOR, (_bit(key_hash, shift) for shift in _BIT_SHIFTS))
+    words = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def _bit(key_hash: Column, shift: int) -> Column:
+    number = F.shiftrightunsigned(key_hash, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)

@@ -7,14 +7,14 @@ by code point, which makes the winner independent of the order of the rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest whole row of each key by ``order``; the other columns break remaining ties."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    winners = _grouped(rows, keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
@@ -37,4 +37,9 @@ def pivot_latest(
         F.max(F.when(F.col(kind).isin(*kinds), F.struct(*order, *also.get(slot, ())))).alias(slot)
         for slot, kinds in slots.items()
     ]
-    return rows.groupBy(*keys).agg(*winners)
+    return _grouped(rows, keys).agg(*winners).select(*keys, *slots)
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    # Spark sorts by these keys. Ids often begin alike; a leading hash tells them apart at once.
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)

@@ -16,6 +16,8 @@ from wardflow.operators.skew import Grouping, measure_grouping
 from wardflow.storage.scratch import materialize
 
 _SLICE = "_slice"
+# Leads the sort of whole groups: ids often begin alike, and their hashes differ at once.
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per window function."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        window = Window.partitionBy(_KEY_HASH, *self.keys).orderBy(*self.order)
         whole = self.whole.withColumns(
             {name: scan.combine(scan.within(window), F.lit(None)) for name, scan in scans.items()}
         )
@@ -116,9 +118,8 @@ class OrderedGroups:
         return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
+        whole = self.whole.drop(_KEY_HASH)
+        return whole if self.sliced is None else whole.unionByName(self.sliced.drop(_SLICE))
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
@@ -143,15 +144,16 @@ class OrderedGroups:
 
 
 def in_order(rows: DataFrame, grouping: Grouping, order: Sequence[str]) -> OrderedGroups:
-    """Prepare ``rows`` for window functions over each group of ``grouping``."""
+    """Prepare ``rows`` for window functions per group. Heavy keys make it read them again."""
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*grouping.keys))
     if not grouping.heavy_hashes:
-        return OrderedGroups(grouping.keys, order, rows, None)
+        return OrderedGroups(grouping.keys, order, hashed, None)
     # The input partition comes last in the range so that even rows that tie can be cut apart.
     heavy = rows.where(grouping.is_heavy()).withColumn(_SLICE, F.spark_partition_id())
     ranges = heavy.repartitionByRange(*grouping.keys, *order, _SLICE)
     # Range bounds are sampled anew on each evaluation; storing the slices fixes them.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(grouping.keys, order, rows.where(~grouping.is_heavy()), sliced)
+    return OrderedGroups(grouping.keys, order, hashed.where(~grouping.is_heavy()), sliced)
 
 
 def stored_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with more rows than this is split over several tasks.
+# Session setting: split every key with more rows than this, instead of judging by the cluster.
 HEAVY_KEY_ROWS = "spark.wardflow.heavyKeyRows"
 
-_DEFAULT_HEAVY_KEY_ROWS = 250_000
-# Rows that a key at the limit has in the sample; enough to tell its size within about 10%.
+# Splitting costs more than it saves in a small table or for a small key; a huge key would spill.
+_NEVER_SPLIT_BYTES = 16 << 20
+_NEVER_SPLIT_ROWS = 250_000
+_ALWAYS_SPLIT_ROWS = 5_000_000
+# Rows that the smallest heavy key has in the sample; enough to tell its size within about 10%.
 _SAMPLED_ROWS = 400
 # Bounds the list. A key that doesn't make it holds less than 1/10,000 of all rows.
 _MAX_HEAVY_KEYS = 10_000
@@ -32,10 +35,30 @@ class Grouping:
 
 
 def measure_grouping(rows: DataFrame, keys: Sequence[str]) -> Grouping:
-    """Estimate the size of each key. This scans the key columns, so ``rows`` should be stored."""
-    limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS / limit)
+    """Find the keys with more rows than one core's share, which would hold up a whole stage.
+
+    This scans the key columns, so ``rows`` should be stored.
+    """
+    spark = rows.sparkSession
+    if fixed := spark.conf.get(HEAVY_KEY_ROWS, None):
+        least = most = int(fixed)
+    elif _estimated_bytes(rows) < _NEVER_SPLIT_BYTES:
+        return Grouping(tuple(keys))
+    else:
+        least, most = _NEVER_SPLIT_ROWS, _ALWAYS_SPLIT_ROWS
+
+    fraction = min(1.0, _SAMPLED_ROWS / least)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=fraction, seed=0)
-    heavy = sample.groupBy("key_hash").count().where(F.col("count") > limit * fraction)
-    heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
-    return Grouping(tuple(keys), tuple(row.key_hash for row in heaviest))
+    # The rollup adds the total, which sorts first.
+    sizes = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
+    large = sizes.where(F.col("size") > least).orderBy(F.desc("size"), "key_hash")
+    largest = large.limit(_MAX_HEAVY_KEYS + 1).collect()
+    if not largest:
+        return Grouping(tuple(keys))
+    limit = min(largest[0].size / spark.sparkContext.defaultParallelism, most)
+    return Grouping(tuple(keys), tuple(key.key_hash for key in largest[1:] if key.size > limit))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins; for a stored table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

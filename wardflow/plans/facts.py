@@ -40,8 +40,8 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
 
 def attendance_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each attendance's milestones, minutes from arrival, and patient version at arrival."""
-    rollup = attendance_rollup(staged)
-    return with_patient_version(rollup, dimension, by_patient(staged), "arrival_ts")
+    rollup = materialize(attendance_rollup(staged))
+    return with_patient_version(rollup, dimension, by_patient(rollup), "arrival_ts")
 
 
 def attendance_fact_of_raw(raw: DataFrame) -> DataFrame:

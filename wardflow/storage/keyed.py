@@ -6,17 +6,18 @@ lay the patches over the older rows, and the patches are folded in when they gro
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, IntegerType
 
+from wardflow.operators.bloom import narrow_to_keys
 from wardflow.operators.joins import null_safe_join
 from wardflow.storage.table import Progress, Table, Version
 
 # The patch column that marks a row as going out of the table rather than into it.
 REMOVED = "_removed"
+_PATCH = "_patch"
 
 
 class KeyedTable(Table):
@@ -27,29 +28,30 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_patches = max_patches
 
-    def read(self) -> DataFrame:
+    def read(self, narrowed_to: DataFrame | None = None) -> DataFrame:
+        """The current rows; given some values of any columns, as by ``narrow_to_keys``.
+
+        Narrowing comes before the patches are applied, so the rest of the table is never shuffled.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if narrowed_to is None else narrow_to_keys(rows, narrowed_to)
+
         version = self.version()
         base = self._scan(self._schema(version), version.folders)
         if not version.patches:
-            return base
-        patches = reduce(
-            DataFrame.unionByName,
-            (
-                self._read_patch(version, folder).withColumn("_patch", F.lit(number))
-                for number, folder in enumerate(version.patches, start=1)
-            ),
-        )
-        newest = patches.groupBy(*self.key).agg(F.max("_patch").alias("_newest"))
-        rows = base.withColumn("_patch", F.lit(0)).unionByName(
-            patches.where(~F.col(REMOVED)).drop(REMOVED)
-        )
-        current = F.col("_patch") == F.coalesce("_newest", F.lit(0))
+            return narrowed(base)
+        patches = self._read_patches(version, version.patches)
+        newest = patches.groupBy(*self.key).agg(F.max(_PATCH).alias("_newest"))
+        added = patches.where(~F.col(REMOVED)).drop(REMOVED)
+        rows = narrowed(base.withColumn(_PATCH, F.lit(0)).unionByName(added))
+        current = F.col(_PATCH) == F.coalesce("_newest", F.lit(0))
         return null_safe_join(rows, newest, self.key, "left").where(current).select(*base.columns)
 
     def last_patch(self) -> DataFrame | None:
-        """The newest patch as it was written, or None if the last write replaced the table."""
+        """The newest patch, or None if the last write replaced the table."""
         version = self.version()
-        return self._read_patch(version, version.patches[-1]) if version.patches else None
+        return self._read_patches(version, version.patches[-1:]) if version.patches else None
 
     def patch(self, changes: DataFrame, progress: Progress | None = None) -> None:
         """Give each key in ``changes`` exactly its rows there that aren't marked ``REMOVED``.
@@ -64,7 +66,8 @@ class KeyedTable(Table):
         if len(self.version().patches) >= self.max_patches:
             self.replace(self.read())
         version = self.version()
-        patches = [*version.patches, *self.write_unpublished(changes)]
+        numbered = changes.withColumn(_PATCH, F.lit(len(version.patches) + 1))
+        patches = [*version.patches, *self.write_unpublished(numbered)]
         self._publish(version, self._schema(version), version.folders, progress, patches)
 
     def merge(
@@ -77,5 +80,6 @@ class KeyedTable(Table):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.patch(changes, progress)
 
-    def _read_patch(self, version: Version, folder: str) -> DataFrame:
-        return self._scan(self._schema(version).add(REMOVED, BooleanType()), [folder])
+    def _read_patches(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(version).add(REMOVED, BooleanType()).add(_PATCH, IntegerType())
+        return self._scan(schema, folders)

@@ -25,7 +25,9 @@ class PerAttendance(StreamJob):
     def __init__(self, spark: SparkSession, root: str, plan: Callable[[DataFrame], DataFrame]):
         super().__init__(root)
         self.attendances = KeyedTable(spark, f"{root}/attendances", ["attendance_id"])
-        derived = Derived(self.attendances, plan, lambda change: change.attendances)
+        derived = Derived(
+            self.attendances, plan, lambda change: plan(change.events_sharing("attendance_id"))
+        )
         self._store = EventStore(spark, root, [derived])
 
     def process(self, batch: DataFrame, progress: Progress) -> None:

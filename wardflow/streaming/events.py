@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time
-from wardflow.operators.joins import having_keys, lookup, null_safe_join
+from wardflow.operators.bloom import narrow_to_keys
+from wardflow.operators.joins import lookup, null_safe_join
 from wardflow.plans.patients import by_patient, with_patient_version
 from wardflow.plans.staging import stage, standardise
 from wardflow.storage.keyed import KeyedTable
@@ -48,25 +49,20 @@ class EventCounts(StreamJob):
         self.counts = KeyedTable(spark, f"{root}/counts", _WINDOW)
         self.seen = Table(spark, f"{root}/seen_messages")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return standardise(stream).select(*_MESSAGE).dropna(subset="recorded_ts")
+
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        messages = self._flag_new(
-            materialize(
-                batch.dropna(subset="recorded_ts")
-                .withColumn("source_system", F.upper("source_system"))
-                .groupBy(*_MESSAGE)
-                .agg(F.count("*").alias("deliveries"))
-            )
-        )
+        delivered = materialize(batch.groupBy(*_MESSAGE).agg(F.count("*").alias("deliveries")))
+        messages = self._flag_new(delivered)
+        window_start = floor_time("recorded_ts", QUARTER_HOUR).alias("window_start")
         is_counted = F.col("is_new") & F.isnotnull("event_id")
         additions = messages.select(
-            floor_time("recorded_ts", QUARTER_HOUR).alias("window_start"),
-            "source_system",
-            "deliveries",
-            is_counted.cast("long").alias("messages"),
+            window_start, "source_system", "deliveries", is_counted.cast("long").alias("messages")
         )
         if self.counts.exists():
-            windows = additions.select(*_WINDOW).distinct()
-            additions = additions.unionByName(having_keys(self.counts.read(), windows))
+            so_far = self.counts.read(narrowed_to=delivered.select(window_start, "source_system"))
+            additions = additions.unionByName(so_far)
         totals = additions.groupBy(*_WINDOW).agg(
             F.sum("deliveries").alias("deliveries"), F.sum("messages").alias("messages")
         )
@@ -77,9 +73,8 @@ class EventCounts(StreamJob):
     def _flag_new(self, messages: DataFrame) -> DataFrame:
         if not self.seen.exists():
             return messages.withColumn("is_new", F.lit(True))
-        # The history is scanned once; only the few messages that come again are kept from it.
-        repeats = materialize(having_keys(self.seen.read(), messages.select(*_MESSAGE)))
-        flagged = repeats.withColumn("is_new", F.lit(False))
+        earlier = materialize(narrow_to_keys(self.seen.read(), messages.select(*_MESSAGE)))
+        flagged = earlier.withColumn("is_new", F.lit(False))
         return null_safe_join(messages, flagged, _MESSAGE, "left").fillna(True, "is_new")
 
 
@@ -101,7 +96,7 @@ class PatientLookup(StreamJob):
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
         patients = by_patient(batch)
-        versions = having_keys(self.dimension, batch.select("patient_key").distinct())
+        versions = narrow_to_keys(self.dimension, batch.select("patient_key"))
         named = versions.withColumnRenamed("patient_name", "known_name")
         matched = with_patient_version(batch, named, patients, "event_ts", "known_name")
         known = versions.select("patient_key", F.lit(True).alias("is_known")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import wall_clock
-from wardflow.operators.joins import having_keys, null_safe_join
+from wardflow.operators.joins import null_safe_join
 from wardflow.plans.attendances import Milestones, milestone_columns, milestone_times
 from wardflow.plans.staging import stage
 from wardflow.schema import MILESTONES
@@ -31,7 +31,7 @@ def merge_milestones(
     A milestone is replaced only by one that was recorded later, and none is ever withdrawn.
     """
     source = materialize(milestone_times(stage(deliveries), milestones))
-    known = having_keys(target.read(), source.select("attendance_id"))
+    known = target.read(narrowed_to=source.select("attendance_id"))
     newest = [
         F.max(
             F.struct(
@@ -59,7 +59,7 @@ def withdraw_loads(raw: Table, store: EventStore, start: datetime, end: datetime
     raw.delete(withdrawn)
 
     actions = _with_last_action(event_ids, store, changed="reverted")
-    restaged = having_keys(store.staged.read(), event_ids)
+    restaged = store.staged.read(narrowed_to=event_ids)
     return null_safe_join(actions, restaged, ["event_id"], "left")
 
 
