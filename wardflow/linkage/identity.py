@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.graph import connected_components
 from wardflow.schema import UNIDENTIFIED_PATIENT
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import reusable
 
 
 def identity_clusters(raw: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _correction_links(raw: DataFrame) -> DataFrame:
     """Each id of a re-keyed event linked to the event's least id: as connected as all pairs."""
     event = ["event_id", "attendance_id"]
     deliveries = raw.dropna(subset=event).select(*event, "patient_id")
-    rekeyed = materialize(
+    rekeyed = reusable(
         deliveries.groupBy(*event)
         .agg(F.min("patient_id").alias("least_id"), F.max("patient_id").alias("greatest_id"))
         .where(F.col("least_id") != F.col("greatest_id"))

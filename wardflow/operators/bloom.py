@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.storage.sizes import is_small
+
 # Session setting: the most 64-bit words in a filter. Under 1% of other keys pass at 4 keys a word.
 FILTER_WORDS = "spark.wardflow.keyFilterWords"
 
@@ -18,14 +20,28 @@ _BIT_SHIFTS = (46, 52, 58)
 
 
 def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match a row of ``keys`` in its columns, and all rows of a few other keys."""
+    """All rows that match a row of ``keys`` in its columns, and all rows of a few other keys.
+
+    Which other keys pass depends on ``keys`` alone, so tables narrowed alike stay comparable.
+    """
+    return _probe(rows, keys, "left_semi")
+
+
+def beyond_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that :func:`narrow_to_keys` leaves out."""
+    return _probe(rows, keys, "left_anti")
+
+
+def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     size = int(rows.sparkSession.conf.get(FILTER_WORDS, str(_DEFAULT_FILTER_WORDS)))
     key_hash = F.xxhash64(*keys.columns)
-    word = F.pmod(key_hash, F.lit(size)).alias("_word")
+    word = F.pmod(key_hash, F.lit(size))
     mask = reduce(Column.bitwiseOR, (_bit(key_hash, shift) for shift in _BIT_SHIFTS))
-    words = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    words = keys.select(word.alias("_word"), mask.alias("_bits"))
+    if not is_small(keys):
+        words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def _bit(key_hash: Column, shift: int) -> Column:

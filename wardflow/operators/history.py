@@ -23,7 +23,8 @@ def versions_of(
     value is known from the observation just before it, or if it brings a different value; a missing
     value after a known one opens nothing.
 
-    Returns the keys, ``version_no``, ``tracked``, ``valid_from`` and the exclusive ``valid_to``.
+    Returns the keys, ``version_no``, ``tracked``, ``valid_from``, the exclusive ``valid_to``, and
+    the ``ties`` of the opening observation.
     """
     missing = {f"_no_{name}": F.isnull(name) for name in (time, *ties)}
     order = [column for name in (time, *ties) for column in (f"_no_{name}", name)]
@@ -34,8 +35,8 @@ def versions_of(
         .where(F.isnull("_known") | (F.col("_known") != F.col(tracked)))
         .scan(version_no=row_number(), valid_to=following(time))
     )
-    valid_from = F.col(time).alias("valid_from")
-    return versions.rows().select(*grouping.keys, "version_no", tracked, valid_from, "valid_to")
+    period = (F.col(time).alias("valid_from"), "valid_to")
+    return versions.rows().select(*grouping.keys, "version_no", tracked, *period, *ties)
 
 
 def as_of_join(

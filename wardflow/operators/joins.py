@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.skew import Grouping, measure_grouping
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import reusable
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -38,12 +38,13 @@ def lookup(rows: DataFrame, values: DataFrame, grouping: Grouping) -> DataFrame:
         return rows.join(values, keys, "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(grouping.is_heavy(), partitions).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The input partition is part of the salt so that even copies of one row are spread.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
 def stored_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`lookup` for rows that are costly to compute: store them, then measure their keys."""
-    stored = materialize(rows)
+    stored = reusable(rows)
     return lookup(stored, values, measure_grouping(stored, keys))

@@ -7,9 +7,15 @@ by code point, which makes the winner independent of the order of the rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import null_safe_join
+from wardflow.operators.skew import Grouping
+
+# Spark sorts by the grouping keys. Ids often begin alike; a leading hash tells them apart at once.
+_KEY_HASH = "_key_hash"
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest whole row of each key by ``order``; the other columns break remaining ties."""
@@ -40,6 +46,31 @@ def pivot_latest(
     return _grouped(rows, keys).agg(*winners).select(*keys, *slots)
 
 
+def distinct_with_greatest(
+    rows: DataFrame, grouping: Grouping, details: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Each distinct key and ``details``, with the greatest of each of ``values`` over the whole key.
+
+    Keys of ordinary size take one shuffle and one sort for both steps. Heavy keys are aggregated
+    where their rows lie, and their one row of values each is broadcast back.
+    """
+    keys = grouping.keys
+    greatest = [F.max(value).alias(name) for name, value in values.items()]
+    whole_key = Window.partitionBy(_KEY_HASH, *keys)
+    ordinary = (
+        rows.where(~grouping.is_heavy())
+        .repartition(*keys)
+        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys, *details)
+        .agg(*greatest)
+        .select(*keys, *details, *(F.max(name).over(whole_key).alias(name) for name in values))
+    )
+    if not grouping.heavy_hashes:
+        return ordinary
+    heavy = rows.where(grouping.is_heavy())
+    of_heavy_keys = F.broadcast(heavy.groupBy(*keys).agg(*greatest))
+    combinations = heavy.select(*keys, *details).distinct()
+    return ordinary.unionByName(null_safe_join(combinations, of_heavy_keys, keys, "inner"))
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    # Spark sorts by these keys. Ids often begin alike; a leading hash tells them apart at once.
-    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+    return rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.joins import null_safe_join
 from wardflow.operators.skew import Grouping, measure_grouping
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import materialize, reusable
 
 _SLICE = "_slice"
 # Leads the sort of whole groups: ids often begin alike, and their hashes differ at once.
@@ -158,5 +158,5 @@ def in_order(rows: DataFrame, grouping: Grouping, order: Sequence[str]) -> Order
 
 def stored_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """:func:`in_order` for rows that are costly to compute: store them, then measure their keys."""
-    stored = materialize(rows)
+    stored = reusable(rows)
     return in_order(stored, measure_grouping(stored, keys), order)

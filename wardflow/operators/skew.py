@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.storage.sizes import is_small
+
 # Session setting: split every key with more rows than this, instead of judging by the cluster.
 HEAVY_KEY_ROWS = "spark.wardflow.heavyKeyRows"
 
-# Splitting costs more than it saves in a small table or for a small key; a huge key would spill.
-_NEVER_SPLIT_BYTES = 16 << 20
+# Splitting a small key costs more than it saves; a huge key would spill.
 _NEVER_SPLIT_ROWS = 250_000
 _ALWAYS_SPLIT_ROWS = 5_000_000
 # Rows that the smallest heavy key has in the sample; enough to tell its size within about 10%.
@@ -37,12 +38,12 @@ class Grouping:
 def measure_grouping(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Find the keys with more rows than one core's share, which would hold up a whole stage.
 
-    This scans the key columns, so ``rows`` should be stored.
+    This scans the key columns, so ``rows`` should be reusable.
     """
     spark = rows.sparkSession
     if fixed := spark.conf.get(HEAVY_KEY_ROWS, None):
         least = most = int(fixed)
-    elif _estimated_bytes(rows) < _NEVER_SPLIT_BYTES:
+    elif is_small(rows):
         return Grouping(tuple(keys))
     else:
         least, most = _NEVER_SPLIT_ROWS, _ALWAYS_SPLIT_ROWS
@@ -57,8 +58,3 @@ def measure_grouping(rows: DataFrame, keys: Sequence[str]) -> Grouping:
         return Grouping(tuple(keys))
     limit = min(largest[0].size / spark.sparkContext.defaultParallelism, most)
     return Grouping(tuple(keys), tuple(key.key_hash for key in largest[1:] if key.size > limit))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans joins; for a stored table, that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

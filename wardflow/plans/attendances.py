@@ -20,11 +20,6 @@ RECORDING_ORDER = ("recorded_ts", "event_ts", "event_id")
 ATTENDANCE_KEY = ("attendance_id", "source_system", "patient_key")
 
 
-def attendance_keys(staged: DataFrame) -> DataFrame:
-    """Each combination of attendance, system and patient that the events name."""
-    return staged.select(*ATTENDANCE_KEY).distinct()
-
-
 def latest_per_type(staged: DataFrame, *also: str) -> DataFrame:
     """Each attendance's most recently recorded event of every type, with the ``also`` columns."""
     keys = ["attendance_id", "event_type"]

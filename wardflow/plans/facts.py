@@ -1,14 +1,19 @@
-"""The event fact and the attendance fact. Both read their inputs more than once; pass them stored."""
+"""The event fact and the attendance fact. Both read their inputs repeatedly; pass them reusable."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
-from wardflow.operators.joins import lookup
+from wardflow.operators.latest import distinct_with_greatest
 from wardflow.operators.skew import measure_grouping
-from wardflow.plans.attendances import attendance_keys, milestone_times
+from wardflow.plans.attendances import ATTENDANCE_KEY
 from wardflow.plans.patients import by_patient, patient_dimension, with_patient_version
 from wardflow.plans.staging import stage
-from wardflow.storage.scratch import materialize
+from wardflow.schema import MILESTONES
+from wardflow.storage.scratch import reusable
+
+# The staged columns from which attendances are rolled up.
+ROLLUP_COLUMNS = (*ATTENDANCE_KEY, "event_type", "event_ts", "recorded_ts")
 
 _AFTER_ARRIVAL = ("review", "triage", "discharge")
 
@@ -24,14 +29,19 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
 
     An attendance seen with two systems or patients has a row for each, with the same milestones.
     """
-    attendances = measure_grouping(staged, ["attendance_id"])
-    return lookup(attendance_keys(staged), milestone_times(staged), attendances).select(
+    times = F.when(F.isnotnull("attendance_id"), F.struct("recorded_ts", "event_ts"))
+    latest = distinct_with_greatest(
+        staged,
+        measure_grouping(staged, ["attendance_id"]),
+        ["source_system", "patient_key"],
+        {name: F.when(F.col("event_type").isin(*kinds), times) for name, kinds in MILESTONES.items()},
+    )
+    return latest.select(
         "attendance_id",
         "source_system",
-        "arrival_ts",
-        *(f"{name}_ts" for name in _AFTER_ARRIVAL),
+        *(F.col(name)["event_ts"].alias(f"{name}_ts") for name in ("arrival", *_AFTER_ARRIVAL)),
         *(
-            minutes_between("arrival_ts", f"{name}_ts").alias(f"arrival_to_{name}_mins")
+            minutes_between("arrival.event_ts", f"{name}.event_ts").alias(f"arrival_to_{name}_mins")
             for name in _AFTER_ARRIVAL
         ),
         "patient_key",
@@ -40,11 +50,11 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
 
 def attendance_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each attendance's milestones, minutes from arrival, and patient version at arrival."""
-    rollup = materialize(attendance_rollup(staged))
+    rollup = reusable(attendance_rollup(staged))
     return with_patient_version(rollup, dimension, by_patient(rollup), "arrival_ts")
 
 
 def attendance_fact_of_raw(raw: DataFrame) -> DataFrame:
     """The attendance fact straight from raw deliveries, publishing nothing on the way."""
-    staged = materialize(stage(raw))
-    return attendance_fact(staged, materialize(patient_dimension(staged)))
+    staged = reusable(stage(raw))
+    return attendance_fact(staged, reusable(patient_dimension(staged)))

@@ -1,7 +1,7 @@
 """Patients' names over time, derived from staged events in event time.
 
 Deriving history from the events, rather than comparing one load with the next, keeps it right when
-events come late or out of order. Functions here read ``staged`` more than once; pass it stored.
+events come late or out of order. Functions here read ``staged`` repeatedly; pass it reusable.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from wardflow.operators.history import as_of_join, point_in_time_join, versions_
 from wardflow.operators.joins import lookup
 from wardflow.operators.latest import latest_by
 from wardflow.operators.skew import Grouping, measure_grouping
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import reusable
 
 # The staged columns from which names are derived.
 NAME_COLUMNS = ("patient_key", "event_ts", "recorded_ts", "event_id", "patient_name")
@@ -25,6 +25,11 @@ def by_patient(rows: DataFrame) -> Grouping:
 
 def patient_dimension(staged: DataFrame) -> DataFrame:
     """The type-2 dimension: a version lasts until one millisecond before the next begins."""
+    return patient_versions(staged).drop("opened_by")
+
+
+def patient_versions(staged: DataFrame) -> DataFrame:
+    """The dimension with ``opened_by``, the event that tells even simultaneous versions apart."""
     versions = versions_of(staged, by_patient(staged), "patient_name", "event_ts", ["event_id"])
     return versions.select(
         surrogate_key("patient_key", "valid_from").alias("patient_sk"),
@@ -32,6 +37,7 @@ def patient_dimension(staged: DataFrame) -> DataFrame:
         "patient_name",
         F.col("valid_from").alias("from_dttm"),
         (F.col("valid_to") - F.lit(MILLISECOND)).alias("to_dttm"),
+        F.col("event_id").alias("opened_by"),
     )
 
 
@@ -63,7 +69,7 @@ def current_names(staged: DataFrame) -> DataFrame:
 def events_with_names(staged: DataFrame) -> DataFrame:
     """Every event with its patient's name at the time, ``name_then``, and today, ``name_now``."""
     patients = by_patient(staged)
-    history = materialize(name_history(staged))
+    history = reusable(name_history(staged))
     name = F.col("patient_name")
     then = history.select("patient_key", "valid_from", "version_no", name.alias("name_then"))
     now = history.where("is_current").select("patient_key", name.alias("name_now"))

@@ -9,19 +9,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from wardflow.operators.bloom import narrow_to_keys
-from wardflow.operators.joins import null_safe_join
 from wardflow.storage.table import Progress, Table, Version
 
-# The patch column that marks a row as going out of the table rather than into it.
-REMOVED = "_removed"
+# The column that says what a row of a patch does. An insert leaves older rows alone, so readers
+# needn't look for its key: it is for a key that is new, or that the same patch deletes.
+OPERATION = "_operation"
+INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+
 _PATCH = "_patch"
 
 
+def marked(rows: DataFrame, operation: str) -> DataFrame:
+    """``rows`` as a patch in which all do the same."""
+    return rows.withColumn(OPERATION, F.lit(operation))
+
+
+def with_deletes(patch: DataFrame, keys: DataFrame) -> DataFrame:
+    """A patch that also deletes those of ``keys`` for which it brings no row."""
+    return patch.unionByName(marked(keys.distinct(), DELETE), allowMissingColumns=True)
+
+
+def differences(pairs: DataFrame) -> DataFrame:
+    """From the output of ``side_by_side``, a patch that has each changed row as it was and is."""
+    keys = [name for name in pairs.columns if name not in ("before", "after")]
+    return (
+        pairs.where(~F.col("before").eqNullSafe(F.col("after")))
+        .withColumnsRenamed({"before": DELETE, "after": INSERT})
+        .unpivot(keys, [DELETE, INSERT], OPERATION, "row")
+        .dropna(subset="row")
+        .select(*keys, "row.*", OPERATION)
+    )
+
+
 class KeyedTable(Table):
-    """A table in which the rows that share a ``key`` are replaced together. Null is a key too."""
+    """A table with one row per ``key``. Null is a key too."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_patches: int = 24):
         super().__init__(spark, path)
@@ -38,30 +62,31 @@ class KeyedTable(Table):
             return rows if narrowed_to is None else narrow_to_keys(rows, narrowed_to)
 
         version = self.version()
-        base = self._scan(self._schema(version), version.folders)
         if not version.patches:
-            return narrowed(base)
-        patches = self._read_patches(version, version.patches)
-        newest = patches.groupBy(*self.key).agg(F.max(_PATCH).alias("_newest"))
-        added = patches.where(~F.col(REMOVED)).drop(REMOVED)
-        rows = narrowed(base.withColumn(_PATCH, F.lit(0)).unionByName(added))
-        current = F.col(_PATCH) == F.coalesce("_newest", F.lit(0))
-        return null_safe_join(rows, newest, self.key, "left").where(current).select(*base.columns)
+            return narrowed(super().read())
+        # Rows from before the first patch read as null in both of its columns.
+        stored = self._scan_patched(version, [*version.folders, *version.patches])
+        rows = narrowed(stored.where(~F.col(OPERATION).eqNullSafe(DELETE)))
+        later = self._scan_patched(version, version.patches).where(F.col(OPERATION) != INSERT)
+        superseded = [
+            *(rows[name].eqNullSafe(later[name]) for name in self.key),
+            F.coalesce(rows[_PATCH], F.lit(0)) < later[_PATCH],
+        ]
+        return rows.join(later, superseded, "left_anti").drop(OPERATION, _PATCH)
 
     def last_patch(self) -> DataFrame | None:
         """The newest patch, or None if the last write replaced the table."""
         version = self.version()
-        return self._read_patches(version, version.patches[-1:]) if version.patches else None
+        if not version.patches:
+            return None
+        return self._scan_patched(version, version.patches[-1:]).drop(_PATCH)
 
     def patch(self, changes: DataFrame, progress: Progress | None = None) -> None:
-        """Give each key in ``changes`` exactly its rows there that aren't marked ``REMOVED``.
-
-        All changes appear or none. Does nothing if ``progress`` has been reached already.
-        """
+        """Apply all of a patch or none. Does nothing if ``progress`` has been reached already."""
         if self.reached(progress or {}):
             return
         if not self.exists():
-            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), progress)
+            self.replace(changes.where(F.col(OPERATION) != DELETE).drop(OPERATION), progress)
             return
         if len(self.version().patches) >= self.max_patches:
             self.replace(self.read())
@@ -70,16 +95,10 @@ class KeyedTable(Table):
         patches = [*version.patches, *self.write_unpublished(numbered)]
         self._publish(version, self._schema(version), version.folders, progress, patches)
 
-    def merge(
-        self, rows: DataFrame, progress: Progress | None = None, clear: DataFrame | None = None
-    ) -> None:
-        """Upsert ``rows`` by key, and delete the keys of ``clear`` that have no row among them."""
-        changes = rows.withColumn(REMOVED, F.lit(False))
-        if clear is not None:
-            removals = clear.select(*self.key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.patch(changes, progress)
-
-    def _read_patches(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema(version).add(REMOVED, BooleanType()).add(_PATCH, IntegerType())
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Put each of ``rows`` in place of the stored row with its key, if there is one."""
+        self.patch(marked(rows, UPSERT), progress)
+
+    def _scan_patched(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(version).add(OPERATION, StringType()).add(_PATCH, IntegerType())
         return self._scan(schema, folders)

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.storage.filesystem import FileSystem, OwnFolder
+from wardflow.storage.sizes import is_small
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows to be read more than once: stored, unless computing them again costs less than that."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what :func:`materialize` wrote inside the block, so that long runs don't pile it up."""

@@ -24,6 +24,8 @@ from wardflow.storage.filesystem import FileSystem
 
 Progress = Mapping[str, int | str]
 
+_VERSIONS = "_versions"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -111,6 +113,21 @@ class Table:
             untouched = [folder for folder in version.folders if folder not in affected]
             self._publish(version, schema, [*untouched, *self.write_unpublished(kept)])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version doesn't need, for a retention rule to expire.
+
+        One that is being written just now is among them, so expire only those of some age.
+        """
+        if not self._files.exists(self.path):
+            return []
+        version = self.version()
+        needed = {
+            folder.removeprefix(f"{self.path}/").partition("/")[0]
+            for folder in (*version.folders, *version.patches, _VERSIONS)
+        }
+        names = self._files.subfolders(self.path, depth=1)
+        return [f"{self.path}/{name}" for name in names if name not in needed]
+
     def write_unpublished(self, rows: DataFrame) -> list[str]:
         """The first half of every change: write data files that no version names yet."""
         folder = self._new_folder()
@@ -149,7 +166,7 @@ class Table:
         return Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
+        return f"{self.path}/{_VERSIONS}/{number:012d}.json"
 
     def _publish(
         self,

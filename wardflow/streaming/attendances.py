@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, utc_now, wall_clock
 from wardflow.plans.attendances import milestone_times, outcomes
-from wardflow.storage.keyed import KeyedTable
+from wardflow.storage.keyed import UPSERT, KeyedTable, marked, with_deletes
 from wardflow.storage.table import Progress, Table
 from wardflow.streaming.job import StreamJob
-from wardflow.warehouse.event_store import Derived, EventStore
+from wardflow.warehouse.event_store import Change, Derived, EventStore
 
 
 class PerAttendance(StreamJob):
@@ -25,14 +25,16 @@ class PerAttendance(StreamJob):
     def __init__(self, spark: SparkSession, root: str, plan: Callable[[DataFrame], DataFrame]):
         super().__init__(root)
         self.attendances = KeyedTable(spark, f"{root}/attendances", ["attendance_id"])
-        derived = Derived(
-            self.attendances, plan, lambda change: plan(change.events_sharing("attendance_id"))
-        )
-        self._store = EventStore(spark, root, [derived])
+        self._plan = plan
+        self._store = EventStore(spark, root, [Derived(self.attendances, plan, self._patch)])
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
         self._store.apply(batch, progress)
 
+    def _patch(self, change: Change) -> DataFrame:
+        rows = self._plan(change.events_sharing("attendance_id"))
+        return with_deletes(marked(rows, UPSERT), change.touched("attendance_id"))
+
 
 class AttendanceMilestones(PerAttendance):
     """One current row of milestones per attendance."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time
 from wardflow.operators.bloom import narrow_to_keys
-from wardflow.operators.joins import lookup, null_safe_join
+from wardflow.operators.joins import lookup
 from wardflow.plans.patients import by_patient, with_patient_version
 from wardflow.plans.staging import stage, standardise
 from wardflow.storage.keyed import KeyedTable
@@ -38,7 +38,7 @@ class LatestEvents(StreamJob):
             # The state of a batch is saved only if the batch is read, even when it is a replay.
             batch.write.save(format="noop", mode="append")
         else:
-            self.events.merge(batch, progress)
+            self.events.upsert(batch, progress)
 
 
 class EventCounts(StreamJob):
@@ -53,29 +53,31 @@ class EventCounts(StreamJob):
         return standardise(stream).select(*_MESSAGE).dropna(subset="recorded_ts")
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        delivered = materialize(batch.groupBy(*_MESSAGE).agg(F.count("*").alias("deliveries")))
-        messages = self._flag_new(delivered)
+        messages = materialize(self._messages(batch))
         window_start = floor_time("recorded_ts", QUARTER_HOUR).alias("window_start")
-        is_counted = F.col("is_new") & F.isnotnull("event_id")
-        additions = messages.select(
-            window_start, "source_system", "deliveries", is_counted.cast("long").alias("messages")
-        )
+        new_messages = F.col("is_new").cast("long").alias("messages")
+        additions = messages.select(window_start, "source_system", "deliveries", new_messages)
         if self.counts.exists():
-            so_far = self.counts.read(narrowed_to=delivered.select(window_start, "source_system"))
+            so_far = self.counts.read(narrowed_to=additions.select(*_WINDOW))
             additions = additions.unionByName(so_far)
         totals = additions.groupBy(*_WINDOW).agg(
             F.sum("deliveries").alias("deliveries"), F.sum("messages").alias("messages")
         )
         # Counts go first: after a stop between the writes, the replay still finds its messages new.
-        self.counts.merge(totals, progress)
-        self.seen.append(messages.where(is_counted).select(*_MESSAGE), progress)
-
-    def _flag_new(self, messages: DataFrame) -> DataFrame:
-        if not self.seen.exists():
-            return messages.withColumn("is_new", F.lit(True))
-        earlier = materialize(narrow_to_keys(self.seen.read(), messages.select(*_MESSAGE)))
-        flagged = earlier.withColumn("is_new", F.lit(False))
-        return null_safe_join(messages, flagged, _MESSAGE, "left").fillna(True, "is_new")
+        self.counts.upsert(totals, progress)
+        self.seen.append(messages.where("is_new").select(*_MESSAGE), progress)
+
+    def _messages(self, batch: DataFrame) -> DataFrame:
+        """Each message of a batch, its ``deliveries`` there, and whether it ``is_new``."""
+        sightings = batch.withColumn("in_batch", F.lit(True))
+        if self.seen.exists():
+            earlier = narrow_to_keys(self.seen.read(), batch)
+            sightings = sightings.unionByName(earlier.withColumn("in_batch", F.lit(False)))
+        messages = sightings.groupBy(*_MESSAGE).agg(
+            F.count_if("in_batch").alias("deliveries"),
+            (F.bool_and("in_batch") & F.isnotnull("event_id")).alias("is_new"),
+        )
+        return messages.where(F.col("deliveries") > 0)
 
 
 class PatientLookup(StreamJob):

@@ -1,12 +1,15 @@
 """Rebuilding and publishing the models, with or without data tests as gates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.quality.checks import ERROR, Check, has_errors, run_checks
+from wardflow.session import concurrently
 from wardflow.storage.scratch import scratch_folder, scratch_scope
 from wardflow.storage.table import Progress, Table
 from wardflow.warehouse.catalog import Catalog
@@ -37,6 +40,13 @@ class Warehouse:
         """An empty warehouse that lasts until the application ends."""
         return cls.at(spark, scratch_folder(spark, "warehouse").path, prefix)
 
+    def publish(self, model: Model) -> None:
+        """Point a model's catalogue entry at what is stored now."""
+        if model.select:
+            self.catalog.publish_view(model, self.tables[STAGED_EVENTS.name])
+        else:
+            self.catalog.publish_table(model, self.tables[model.name])
+
     def tested_models(self, raw: DataFrame) -> dict[str, DataFrame]:
         """The raw table and the stored models, under the names that checks use."""
         stored = {m.checked_as: self.tables[m.name].read() for m in MODELS if m.checked_as}
@@ -49,19 +59,13 @@ def build_models(
     models: Sequence[Model] = MODELS,
     progress: Progress | None = None,
 ) -> None:
-    """Rebuild and publish ``models`` in turn, replacing any earlier build.
+    """Rebuild and publish ``models`` in dependency order, replacing any earlier build.
 
     Tables that have reached ``progress`` aren't written again, so an interrupted build resumes.
     """
-    for model in models:
-        if model.plan and not warehouse.tables[model.name].reached(progress or {}):
-            inputs = [raw if name == RAW else warehouse.tables[name].read() for name in model.reads]
-            with scratch_scope():
-                warehouse.tables[model.name].replace(model.plan(*inputs), progress)
-        if model.select:
-            warehouse.catalog.publish_view(model, warehouse.tables[STAGED_EVENTS.name])
-        else:
-            warehouse.catalog.publish_table(model, warehouse.tables[model.name])
+    for peers in _with_same_inputs(models):
+        steps = [partial(_build, warehouse, raw, model, progress) for model in peers]
+        concurrently(raw.sparkSession, steps)
 
 
 def build_with_gates(
@@ -76,12 +80,30 @@ def build_with_gates(
         gates = [check for check in checks if check.model == name and check.severity == ERROR]
         return FAILED if gates and has_errors(run_checks({name: rows}, gates, now)) else PASSED
 
+    def attempt(model: Model) -> str:
+        if any(status[name] != PASSED for name in model.depends_on):
+            return SKIPPED
+        _build(warehouse, raw, model)
+        table = warehouse.tables.get(model.name)
+        return verdict(model.checked_as, table.read()) if table else PASSED
+
     status = {RAW: verdict(RAW, raw)}
-    for model in MODELS:
-        if all(status[name] == PASSED for name in model.depends_on):
-            build_models(warehouse, raw, [model])
-            table = warehouse.tables.get(model.name)
-            status[model.name] = verdict(model.checked_as, table.read()) if table else PASSED
-        else:
-            status[model.name] = SKIPPED
+    for peers in _with_same_inputs(MODELS):
+        verdicts = concurrently(raw.sparkSession, [partial(attempt, model) for model in peers])
+        status.update(zip((model.name for model in peers), verdicts))
     return status
+
+
+def _with_same_inputs(models: Sequence[Model]) -> Iterator[list[Model]]:
+    """Runs of models that read the same tables, and so can be built at the same time."""
+    return (list(peers) for _, peers in groupby(models, key=lambda model: model.reads))
+
+
+@scratch_scope()
+def _build(
+    warehouse: Warehouse, raw: DataFrame, model: Model, progress: Progress | None = None
+) -> None:
+    if model.plan and not warehouse.tables[model.name].reached(progress or {}):
+        inputs = [raw if name == RAW else warehouse.tables[name].read() for name in model.reads]
+        warehouse.tables[model.name].replace(model.plan(*inputs), progress)
+    warehouse.publish(model)

@@ -10,8 +10,8 @@ from wardflow.operators.joins import null_safe_join
 from wardflow.plans.attendances import Milestones, milestone_columns, milestone_times
 from wardflow.plans.staging import stage
 from wardflow.schema import MILESTONES
-from wardflow.storage.keyed import REMOVED, KeyedTable
-from wardflow.storage.scratch import materialize, scratch_scope
+from wardflow.storage.keyed import DELETE, INSERT, OPERATION, KeyedTable
+from wardflow.storage.scratch import materialize
 from wardflow.storage.table import Table
 from wardflow.warehouse.event_store import EventStore
 
@@ -22,7 +22,6 @@ def merge_events(store: EventStore, deliveries: DataFrame) -> DataFrame:
     return _with_last_action(store.staged.read(), store, changed="updated")
 
 
-@scratch_scope()
 def merge_milestones(
     target: KeyedTable, deliveries: DataFrame, milestones: Milestones = MILESTONES
 ) -> None:
@@ -30,8 +29,8 @@ def merge_milestones(
 
     A milestone is replaced only by one that was recorded later, and none is ever withdrawn.
     """
-    source = materialize(milestone_times(stage(deliveries), milestones))
-    known = target.read(narrowed_to=source.select("attendance_id"))
+    source = milestone_times(stage(deliveries), milestones)
+    known = target.read(narrowed_to=deliveries.select("attendance_id"))
     newest = [
         F.max(
             F.struct(
@@ -42,7 +41,7 @@ def merge_milestones(
         for name in milestones
     ]
     merged = known.unionByName(source).groupBy("attendance_id").agg(*newest)
-    target.merge(merged.select("attendance_id", *milestone_columns(milestones)))
+    target.upsert(merged.select("attendance_id", *milestone_columns(milestones)))
 
 
 def withdraw_loads(raw: Table, store: EventStore, start: datetime, end: datetime) -> DataFrame:
@@ -68,7 +67,7 @@ def _with_last_action(events: DataFrame, store: EventStore, changed: str) -> Dat
     patch = store.staged.last_patch()
     if patch is None:
         return events.withColumn("action", F.lit("inserted"))
-    went, came = F.bool_or(REMOVED), F.bool_or(~F.col(REMOVED))
+    went, came = (F.bool_or(F.col(OPERATION) == operation) for operation in (DELETE, INSERT))
     action = F.when(went & came, changed).when(went, "removed").otherwise("inserted")
     actions = patch.groupBy("event_id").agg(action.alias("action"))
     return null_safe_join(events, actions, ["event_id"], "left").fillna("unchanged", "action")

@@ -26,8 +26,8 @@ class Model:
     layer: str
     description: str
     depends_on: Sequence[str]
+    reads: Sequence[str]
     plan: Callable[..., DataFrame] | None = None
-    reads: Sequence[str] = ()
     select: str | None = None
     checked_as: str | None = None
 
@@ -52,6 +52,7 @@ ATTENDANCE_KEYS = Model(
     "intermediate",
     "Each combination of attendance, system and patient that the events name.",
     depends_on=[STAGED_EVENTS.name],
+    reads=[STAGED_EVENTS.name],
     select="SELECT DISTINCT attendance_id, source_system, patient_key FROM {staged}",
 )
 
@@ -62,6 +63,7 @@ def _latest_time(milestone: str, event_type: str) -> Model:
         "intermediate",
         f"The time of the most recently recorded {event_type} of each attendance.",
         depends_on=[STAGED_EVENTS.name],
+        reads=[STAGED_EVENTS.name],
         select=(
             f"SELECT attendance_id, max(struct(recorded_ts, event_ts)).event_ts AS {milestone}_ts "
             f"FROM {{staged}} WHERE event_type = '{event_type}' GROUP BY attendance_id"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from wardflow.ingest.drills import stops_before_recording, stops_while_writing
 from wardflow.ingest.lake import Lake
 from wardflow.plans.attendances import milestone_times
+from wardflow.plans.facts import attendance_fact_of_raw, event_fact
+from wardflow.plans.patients import NAME_COLUMNS, patient_dimension
 from wardflow.plans.staging import stage
-from wardflow.quality.checks import DECLARED_CHECKS, as_warnings, recorded_in_future
+from wardflow.quality.checks import DECLARED_CHECKS, Check, as_warnings, recorded_in_future
+from wardflow.session import concurrently
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.keyed import KeyedTable
-from wardflow.storage.scratch import scratch_folder
+from wardflow.storage.scratch import reusable, scratch_folder
 from wardflow.warehouse import models
 from wardflow.warehouse.build import SKIPPED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.event_store import EventStore
@@ -30,47 +33,51 @@ BATCH_STARTS = (datetime(2026, 4, 20), datetime(2026, 4, 27))
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the staging model: the latest recorded version of every event."""
-    return _published(spark, data_dir, STAGED_EVENTS)
+    return _published_view(spark, data_dir, STAGED_EVENTS)
 
 
 def attendance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each combination of attendance, system and patient."""
-    return _published(spark, data_dir, STAGED_EVENTS, models.ATTENDANCE_KEYS)
+    return _published_view(spark, data_dir, STAGED_EVENTS, models.ATTENDANCE_KEYS)
 
 
 def latest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each attendance's most recently recorded arrival time."""
-    return _published(spark, data_dir, STAGED_EVENTS, models.LATEST_ARRIVAL)
+    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_ARRIVAL)
 
 
 def latest_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each attendance's most recently recorded triage time."""
-    return _published(spark, data_dir, STAGED_EVENTS, models.LATEST_TRIAGE)
+    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_TRIAGE)
 
 
 def latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each attendance's most recently recorded clinical review time."""
-    return _published(spark, data_dir, STAGED_EVENTS, models.LATEST_REVIEW)
+    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_REVIEW)
 
 
 def latest_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each attendance's most recently recorded time of discharge home."""
-    return _published(spark, data_dir, STAGED_EVENTS, models.LATEST_DISCHARGE)
+    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_DISCHARGE)
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the patient dimension: each patient's type-2 name history."""
-    return _published(spark, data_dir, STAGED_EVENTS, DIM_PATIENT)
+    names = reusable(stage(raw_events(spark, data_dir)).select(*NAME_COLUMNS))
+    return _published_mart(DIM_PATIENT, patient_dimension(names))
 
 
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the event fact: every event with its patient version."""
-    return _published(spark, data_dir, STAGED_EVENTS, DIM_PATIENT, models.FACT_EVENTS)
+    staged = reusable(stage(raw_events(spark, data_dir)))
+    dimension = reusable(patient_dimension(staged))
+    return _published_mart(models.FACT_EVENTS, event_fact(staged, dimension))
 
 
 def fact_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the attendance fact: milestones, waits and the patient version."""
-    return _published(spark, data_dir, STAGED_EVENTS, DIM_PATIENT, models.FACT_ATTENDANCES)
+    fact = attendance_fact_of_raw(raw_events(spark, data_dir))
+    return _published_mart(models.FACT_ATTENDANCES, fact)
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +110,8 @@ def gated_build(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS)
         "screened": (screened, DECLARED_CHECKS),
         "lenient": (screened, as_warnings(DECLARED_CHECKS, "unique")),
     }
-    not_built = spark.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
-    report = []
-    for run, (rows, checks) in policies.items():
-        warehouse = Warehouse.in_scratch(spark, prefix=f"{run}_")
-        statuses = build_with_gates(warehouse, rows, checks, now)
-        for model in MODELS:
-            status = statuses[model.name]
-            count = not_built if status == SKIPPED else _row_count(warehouse, model)
-            report.append(_labelled(count, run=run, model=model.name, status=status))
-    return reduce(DataFrame.unionByName, report)
+    runs = [partial(_gated_run, run, *policy, now) for run, policy in policies.items()]
+    return reduce(DataFrame.unionByName, concurrently(spark, runs))
 
 
 def landing_to_marts(
@@ -152,8 +151,7 @@ def incremental_dim_patient(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS
 ) -> DataFrame:
     """The patient dimension, built from the older loads and then refreshed batch by batch."""
-    marts = _refreshed(spark, data_dir, batch_starts, events=False, attendances=False)
-    return marts.dim_patient.read()
+    return _refreshed(spark, data_dir, batch_starts, events=False, attendances=False).dimension()
 
 
 def incremental_fact_events(
@@ -200,12 +198,35 @@ def roll_back_loads(
     return withdraw_loads(lake.raw, store, start, end)
 
 
-def _published(spark: SparkSession, data_dir: str, *chain: Model) -> DataFrame:
+def _published_view(spark: SparkSession, data_dir: str, *chain: Model) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     build_models(warehouse, raw_events(spark, data_dir), chain)
     return warehouse.catalog.read(chain[-1])
 
 
+def _published_mart(model: Model, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse.in_scratch(rows.sparkSession)
+    warehouse.tables[model.name].replace(rows)
+    warehouse.publish(model)
+    return warehouse.catalog.read(model)
+
+
+def _gated_run(run: str, raw: DataFrame, checks: Sequence[Check], now: datetime) -> DataFrame:
+    warehouse = Warehouse.in_scratch(raw.sparkSession, prefix=f"{run}_")
+    status = build_with_gates(warehouse, raw, checks, now)
+    not_built = raw.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
+    report = (
+        _labelled(
+            not_built if status[model.name] == SKIPPED else _row_count(warehouse, model),
+            run=run,
+            model=model.name,
+            status=status[model.name],
+        )
+        for model in MODELS
+    )
+    return reduce(DataFrame.unionByName, report)
+
+
 def _refreshed(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime], **facts: bool
 ) -> IncrementalMarts:
