@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_ANY_FIELDS = MapType(StringType(), StringType())
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
@@ -16,14 +16,51 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
 
     Names are case-sensitive, a repeated name's last value counts, and values other than strings
     become their JSON text.
+    """
+    return _parse_whole(text, _text_fields(*fields, _SEAL))
+
+
+def field_type(text: Column, name: str) -> Column:
+    """The JSON type of an object's field, which its text alone doesn't show; 'null' if absent."""
+    return _type_of(F.from_json(_strings_marked(text), _text_fields(f" {name}"))[f" {name}"])
+
+
+def with_every_field(rows: DataFrame, column: str, string_field: str) -> DataFrame:
+    """One row per top-level ``field`` of each strict JSON object, with its last ``json_type``.
+
+    Each row also gets a column with the object's ``string_field``, null unless that is a string.
+    """
+    text = F.col(column)
+    # Filters can't be pushed through a generator, where each would parse the text once more.
+    parsed = F.struct(
+        F.reverse(F.map_entries(_parse_whole(text, _ANY_FIELDS))).alias("_last_first"),
+        F.reverse(F.map_values(F.from_json(_strings_marked(text), _ANY_FIELDS))).alias("_marked"),
+    )
+    objects = rows.select("*", F.inline(F.array(parsed))).dropna(subset="_last_first")
+    found = F.array_position("_last_first.key", string_field).cast("int") - 1
+    value = F.when(_type_of(F.get("_marked", found)) == "string", F.get("_last_first.value", found))
+    return (
+        objects.withColumns({string_field: value, "_names": F.col("_last_first.key")})
+        .select("*", F.posexplode_outer("_names").alias("_index", "field"))
+        .where(F.array_position("_names", F.col("field")) == F.col("_index") + 1)
+        .withColumn("json_type", _type_of(F.get("_marked", "_index")))
+        .select(*rows.columns, string_field, "field", "json_type")
+    )
+
+
+def _text_fields(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _parse_whole(text: Column, element: DataType) -> Column:
+    """``from_json`` that gives null if anything follows the object.
 
-    ``from_json`` ignores whatever follows the first value, so two events run together on one line
-    would silently lose the second. The text is therefore parsed as the first element of an array
-    whose second element carries the text's hash: only a whole object leaves that seal in place.
+    By itself it ignores the rest, so two events run together on one line would silently lose the
+    second. The text is therefore parsed as the first element of an array whose second element
+    carries the text's hash: only a whole object leaves that seal in place.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    element = StructType([StructField(name, StringType()) for name in (*fields, _SEAL)])
     parsed = F.from_json(sealed, ArrayType(element), _STRICT)
 
     def unseal(pair: Column) -> Column:
@@ -33,36 +70,17 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
-def is_string_field(text: Column, name: str) -> Column:
-    """Whether a JSON object's field is a string, which the field's text alone doesn't show."""
-    value = F.from_json(text, StructType([StructField(name, VariantType())]))[name]
-    return F.schema_of_variant(value).eqNullSafe("STRING")
-
-
-def with_typed_fields(objects: DataFrame, column: str) -> DataFrame:
-    """One row per top-level ``field`` of a JSON object, with its last value's ``json_type``."""
-    # With an escaped quote put at the start of every string, "1" and 1 still differ once decoded.
-    quoted = F.regexp_replace(column, _STRING_LITERAL, r'"\\"$1"')
-    last_first = F.reverse(F.map_entries(F.from_json(quoted, "map<string,string>", _STRICT)))
-    return (
-        objects.withColumn("_entries", last_first)
-        .withColumn("_names", F.col("_entries.key"))
-        .select(*objects.columns, "_names", F.posexplode_outer("_entries").alias("_index", "_entry"))
-        .where(F.array_position("_names", F.col("_entry.key")) == F.col("_index") + 1)
-        .select(
-            *objects.columns,
-            F.substr("_entry.key", F.lit(2)).alias("field"),
-            _type_of(F.col("_entry.value")).alias("json_type"),
-        )
-    )
+def _strings_marked(text: Column) -> Column:
+    """JSON in which every string begins with a space, so that "1" and 1 differ once decoded."""
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _type_of(json_text: Column) -> Column:
+def _type_of(marked: Column) -> Column:
     return (
-        F.when(json_text.isNull(), "null")
-        .when(json_text.startswith('"'), "string")
-        .when(json_text.startswith("{"), "object")
-        .when(json_text.startswith("["), "array")
-        .when(json_text.isin("true", "false"), "boolean")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(" "), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time, wall_clock
-from wardflow.functions.paths import file_name, without_prefix
-from wardflow.functions.strict_json import is_string_field, parse_object, with_typed_fields
-from wardflow.ingest.validate import is_clean, judge_lines
+from wardflow.functions.paths import file_name, folder_date, without_prefix
+from wardflow.functions.strict_json import with_every_field
+from wardflow.ingest.validate import LENIENT, is_clean, judge_lines
 from wardflow.operators.calendar import every_period
 from wardflow.schema import ACCEPTED_LATENCY, EVENT_FIELDS
 from wardflow.storage.ledger import unrecorded
@@ -64,17 +64,35 @@ def scheduled_runs(
 
 def delivered_fields(lines: DataFrame) -> DataFrame:
     """Per sender, every top-level JSON field and value type, and whether the field is declared."""
-    payload = F.col("payload")
-    # The generator keeps the filter from being pushed down, where it would parse each line again.
-    parsed = lines.withColumn("sent", F.explode(F.array(parse_object(payload, ["source_system"]))))
-    sender = F.when(is_string_field(payload, "source_system"), F.upper("sent.source_system"))
-    objects = parsed.dropna(subset="sent").withColumn("source_system", sender)
     return (
-        with_typed_fields(objects, "payload")
-        .groupBy("source_system", "field", "json_type")
+        with_every_field(lines, "payload", "source_system")
+        .groupBy(F.upper("source_system").alias("source_system"), "field", "json_type")
         .agg(
             F.col("field").isin(*EVENT_FIELDS).alias("declared"),
             F.count("*").alias("line_count"),
             F.count_distinct("filepath").alias("file_count"),
         )
     )
+
+
+def fault_summary(lines: DataFrame) -> DataFrame:
+    """Per landing day, sender and ``reason``: the faulty lines, and how many are ``recoverable``.
+
+    A line with several faults counts under each. It is recoverable if the wider rules pass it.
+    """
+    invalid = judge_lines(lines).where(~is_clean())
+    faulty = invalid.select("filepath", "payload", F.col("reasons").alias("faults"))
+    return (
+        judge_lines(faulty, LENIENT)
+        .withColumn("reason", F.explode("faults"))
+        .groupBy(
+            folder_date(F.col("filepath")).alias("landed_date"),
+            F.upper("source_system").alias("source_system"),
+            "reason",
+        )
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_clean()).alias("recoverable"),
+            F.min("filepath").alias("first_file"),
+        )
+    )

@@ -233,5 +233,10 @@ def landing_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.delivered_fields(Snapshot(spark, data_dir).table("landing_lines"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sender's lines fail for which reason each day, and how many reprocessing would save."""
+    return monitoring.fault_summary(Snapshot(spark, data_dir).table("landing_lines"))
+
+
 def _with_day_folders(scan: DataFrame) -> DataFrame:
     return scan.withColumns(day_parts_of_path(F.col("_metadata.file_path")))

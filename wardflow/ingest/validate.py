@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.strict_json import is_string_field, parse_object
+from wardflow.functions.strict_json import field_type, parse_object
 from wardflow.functions.timestamps import parse_any, parse_iso
 from wardflow.schema import EVENT_FIELDS, TIME_FIELDS
 
@@ -62,7 +62,7 @@ def clean_lines_with_extras(lines: DataFrame) -> DataFrame:
     """Clean lines with the unvalidated ``supersedes_event_id`` and ``triage_category``, as text."""
     events = clean_lines(lines, ["supersedes_event_id", "attributes"])
     attributes = F.col("attributes")
-    is_object = attributes.startswith("{") & ~is_string_field(F.col("payload"), "attributes")
+    is_object = field_type(F.col("payload"), "attributes") == "object"
     inside = F.from_json(attributes, "triage_category string")["triage_category"]
     category = F.when(attributes.isNotNull() & is_object, inside)
     return events.withColumn("triage_category", category).drop("attributes")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.strict_json import is_string_field
+from wardflow.functions.strict_json import field_type
 from wardflow.ingest.validate import clean_lines
 from wardflow.operators.graph import chain_roots
 
@@ -15,7 +15,7 @@ def amendment_roots(lines: DataFrame) -> DataFrame:
 
     If the lines of one event name several parents, the least counts.
     """
-    names_parent = F.isnotnull(_PARENT) & is_string_field(F.col("payload"), _PARENT)
+    names_parent = F.isnotnull(_PARENT) & (field_type(F.col("payload"), _PARENT) == "string")
     amendments = clean_lines(lines, [_PARENT]).where(names_parent)
     roots = chain_roots(amendments.groupBy("event_id").agg(F.min(_PARENT)))
     return roots.toDF("event_id", "parent_event_id", "root_event_id", "depth")

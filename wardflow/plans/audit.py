@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between, wall_clock
 from wardflow.operators.diff import change_feed
+from wardflow.operators.ordered import following, greatest_before, row_number, stored_in_order
 from wardflow.plans.attendances import ATTENDANCE_KEY, is_milestone, latest_per_type
 from wardflow.plans.facts import attendance_fact_of_raw
-from wardflow.plans.staging import STAGED_COLUMNS, latest_versions, standardise
+from wardflow.plans.staging import STAGED_COLUMNS, VERSION_ORDER, latest_versions, standardise
 
 
 def attendances_known_at(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
@@ -32,6 +33,27 @@ def attendance_changes(raw: DataFrame, since: datetime) -> DataFrame:
     return change_feed(before, attendance_fact_of_raw(raw), ATTENDANCE_KEY)
 
 
+def staged_over_time(raw: DataFrame) -> DataFrame:
+    """Every version of an event that staging ever showed, from one load until another replaced it.
+
+    The rows with ``known_from <= moment < known_to`` are the staged events as of any moment, a null
+    ``known_to`` being open-ended. A version that came after a better one was never shown.
+    """
+    best_of_loads = (
+        standardise(raw, "ingestion_ts")
+        .groupBy("event_id", F.col("ingestion_ts").alias("known_from"))
+        .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+    )
+    shown = (
+        stored_in_order(best_of_loads, ["event_id"], ["known_from"])
+        .scan(best_so_far=greatest_before("version"))
+        .where(F.isnull("best_so_far") | (F.col("version") > F.col("best_so_far")))
+        .scan(version_no=row_number(), known_to=following("known_from"))
+    )
+    versions = shown.rows().select("*", "version.*")
+    return versions.select(*STAGED_COLUMNS, "version_no", "known_from", "known_to")
+
+
 def milestone_sources(raw: DataFrame) -> DataFrame:
     """Each milestone's event, how often that version was delivered, and its first file and load."""
     lineage = ("ingestion_ts", "source_filename")

@@ -10,7 +10,7 @@ from wardflow.plans.attendances import Milestones
 from wardflow.plans.staging import stage, without_senders
 from wardflow.schema import MILESTONES, TEST_SENDERS
 from wardflow.sources.snapshot import raw_events
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import reusable
 
 AUDITED_MOMENTS = (datetime(2026, 4, 1), datetime(2026, 4, 15))
 CHANGES_SINCE = datetime(2026, 4, 20)
@@ -70,6 +70,11 @@ def attendance_change_feed(
     return audit.attendance_changes(raw_events(spark, data_dir), since)
 
 
+def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of an event that was ever the staged one, and between which loads it was."""
+    return audit.staged_over_time(raw_events(spark, data_dir))
+
+
 def milestone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event, file and load behind every milestone."""
     return audit.milestone_sources(raw_events(spark, data_dir))
@@ -81,4 +86,4 @@ def milestone_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(stage(raw_events(spark, data_dir)).select(*patients.NAME_COLUMNS))
+    return reusable(stage(raw_events(spark, data_dir)).select(*patients.NAME_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import wall_clock
+from wardflow.schema import EVENT_TYPES
 
 ERROR = "error"
 WARN = "warn"
@@ -22,9 +23,14 @@ def discharged_before_arrival() -> Column:
     return F.col("discharge_ts") < F.col("arrival_ts")
 
 
+def has_unknown_type() -> Column:
+    return ~F.col("event_type").isin(*EVENT_TYPES)
+
+
 # Tests that judge each row on its own: given a column name and the current time, does the row fail?
 _ROW_TESTS: dict[str, Callable[[str, datetime], Column]] = {
     "not_null": lambda column, now: F.isnull(column),
+    "known_event_type": lambda column, now: has_unknown_type(),
     "no_future_events": lambda column, now: recorded_in_future(now),
     "no_discharge_before_arrival": lambda column, now: discharged_before_arrival(),
 }

@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
 from wardflow.operators.joins import having_keys, lookup, null_safe_join, stored_lookup
 from wardflow.operators.skew import measure_grouping
 from wardflow.operators.tally import tally
 from wardflow.plans.attendances import ATTENDANCE_KEY
 from wardflow.plans.staging import stage
-from wardflow.quality.checks import recorded_in_future
-from wardflow.schema import ARRIVAL, DECLARED_WIDTHS, EVENT_TYPES
-from wardflow.storage.scratch import materialize
+from wardflow.quality.checks import has_unknown_type, recorded_in_future
+from wardflow.schema import ARRIVAL, DECLARED_WIDTHS
+from wardflow.storage.scratch import reusable
 
 
 def missing_attendance_ids(raw: DataFrame) -> DataFrame:
@@ -83,10 +85,28 @@ def missing_patient_versions(
     return stored_lookup(rows, starts, ["patient_key"]).select(*rows.columns, reason)
 
 
+def steps_out_of_order(outcomes: DataFrame) -> DataFrame:
+    """Each ``step`` of an attendance that is timed before one that it ``should_follow``."""
+    orders = [
+        F.struct(
+            F.lit(later).alias("step"),
+            F.col(f"{later}_ts").alias("step_ts"),
+            F.lit(earlier).alias("should_follow"),
+            F.col(f"{earlier}_ts").alias("should_follow_ts"),
+        )
+        for earlier, later in combinations(("arrival", "triage", "review", "departure"), 2)
+    ]
+    return (
+        outcomes.select("attendance_id", "source_system", F.inline(F.array(orders)))
+        .where(F.col("step_ts") < F.col("should_follow_ts"))
+        .withColumn("early_by_mins", minutes_between("step_ts", "should_follow_ts"))
+    )
+
+
 def unknown_event_types(staged: DataFrame) -> DataFrame:
     """Per sender, the event types outside the allowed ones."""
     return (
-        staged.where(~F.col("event_type").isin(*EVENT_TYPES))
+        staged.where(has_unknown_type())
         .groupBy("source_system", "event_type")
         .agg(
             F.count("*").alias("event_count"),
@@ -117,7 +137,7 @@ def overlong_values(converted: DataFrame, widths: Mapping[str, int] = DECLARED_W
 
 def attendance_key_conflicts(staged: DataFrame) -> DataFrame:
     """The systems and patients that compete for an attendance id and so multiply its fact rows."""
-    claims = materialize(
+    claims = reusable(
         staged.dropna(subset="attendance_id")
         .groupBy(*ATTENDANCE_KEY)
         .agg(F.count("*").alias("event_count"), F.max("recorded_ts").alias("last_recorded_ts"))
@@ -125,7 +145,7 @@ def attendance_key_conflicts(staged: DataFrame) -> DataFrame:
     systems, patients = _varies("source_system"), _varies("patient_key")
     conflict = F.when(systems & patients, "both").when(systems, "system").when(patients, "patient")
     conflicts = claims.groupBy("attendance_id").agg(conflict.alias("conflict"))
-    in_conflict = materialize(conflicts.dropna(subset="conflict"))
+    in_conflict = reusable(conflicts.dropna(subset="conflict"))
     return claims.join(in_conflict, "attendance_id").select(
         *ATTENDANCE_KEY, "conflict", "event_count", "last_recorded_ts"
     )

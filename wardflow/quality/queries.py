@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.plans.attendances import outcomes
 from wardflow.plans.facts import attendance_fact, attendance_fact_of_raw, event_fact
 from wardflow.plans.patients import patient_dimension
 from wardflow.plans.staging import stage
@@ -20,7 +21,7 @@ from wardflow.quality.checks import (
 )
 from wardflow.quality.error_log import ErrorLog
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
-from wardflow.storage.scratch import materialize, scratch_folder
+from wardflow.storage.scratch import materialize, reusable, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def dq_discharge_before_arrival(
 def dq_orphan_events(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Log the events of attendances that have no arrival; return the log."""
     snapshot = Snapshot(spark, data_dir)
-    staged = materialize(stage(snapshot.table("raw_ed_events")))
+    staged = reusable(stage(snapshot.table("raw_ed_events")))
     orphans = findings.orphan_events(staged, snapshot.unloaded_events())
     return _error_log(spark, log_dir).record("orphan_events", orphans)
 
@@ -80,6 +81,11 @@ def dq_future_events(spark: SparkSession, data_dir: str, now: datetime = SNAPSHO
     return findings.future_events(raw_events(spark, data_dir), now)
 
 
+def dq_steps_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of care that are timed before an earlier step, such as review before triage."""
+    return findings.steps_out_of_order(outcomes(stage(raw_events(spark, data_dir))))
+
+
 def dq_unknown_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types outside the allowed ones, by sender."""
     return findings.unknown_event_types(stage(raw_events(spark, data_dir)))

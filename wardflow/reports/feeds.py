@@ -56,6 +56,30 @@ def daily_load_latency(raw: DataFrame) -> DataFrame:
     return counts.withColumn("on_time_share", F.try_divide(on_time, on_time + F.col("late")))
 
 
+def freshness(raw: DataFrame, now: datetime) -> DataFrame:
+    """Per sender, its newest event and load as of ``now``, and whether that load is recent enough.
+
+    ``status`` is 'fresh' within the target latency, 'slow' within the accepted one, else 'stale'.
+    """
+    moment, recorded = wall_clock(now), F.col("recorded_ts")
+    senders = (
+        raw.where(F.col("ingestion_ts") <= moment)
+        .groupBy(F.upper("source_system").alias("source_system"))
+        .agg(
+            F.max(F.when(recorded <= moment, recorded)).alias("last_recorded_ts"),
+            F.max("ingestion_ts").alias("last_loaded_ts"),
+        )
+    )
+    age = moment - F.col("last_loaded_ts")
+    status = (
+        F.when(age <= F.lit(TARGET_LATENCY), "fresh")
+        .when(age <= F.lit(ACCEPTED_LATENCY), "slow")
+        .otherwise("stale")
+    )
+    since_load = minutes_between("last_loaded_ts", moment)
+    return senders.withColumns({"mins_since_load": since_load, "status": status})
+
+
 def silences(raw: DataFrame, now: datetime, longer_than: timedelta) -> DataFrame:
     """The gaps between a sender's recording times that are longer than ``longer_than``."""
     heard = raw.dropna(subset="source_system").where(F.col("recorded_ts") <= wall_clock(now))

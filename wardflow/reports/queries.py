@@ -9,7 +9,7 @@ from wardflow.plans.queries import attendance_outcomes
 from wardflow.plans.staging import stage
 from wardflow.reports import feeds, occupancy, patients, waits
 from wardflow.sources.snapshot import HISTORY_START, SNAPSHOT_TS, Snapshot, raw_events
-from wardflow.storage.scratch import materialize, scratch_folder
+from wardflow.storage.scratch import reusable, scratch_folder
 from wardflow.storage.table import Table
 
 
@@ -58,7 +58,7 @@ def reattendances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_attenders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each site's most frequent patients, under their current names."""
-    return patients.most_frequent_patients(materialize(stage(raw_events(spark, data_dir))), places)
+    return patients.most_frequent_patients(reusable(stage(raw_events(spark, data_dir))), places)
 
 
 def approx_distinct_patients(
@@ -80,6 +80,11 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.daily_load_latency(raw_events(spark, data_dir))
 
 
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS) -> DataFrame:
+    """How long ago each sender last reached the raw table, against the accepted latency."""
+    return feeds.freshness(raw_events(spark, data_dir), now)
+
+
 def feed_silences(
     spark: SparkSession,
     data_dir: str,

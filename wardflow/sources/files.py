@@ -13,6 +13,9 @@ from wardflow.schema import EVENT, EVENT_FIELDS
 from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.scratch import materialize
 
+# Only a line feed ends a line, and day folders add no columns.
+_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 class FileSource(Protocol):
     def listing(self) -> DataFrame:
@@ -64,20 +67,21 @@ class LandingFolder:
         return self._text().select(_filepath(), F.col("value").alias("payload"))
 
     def read(self, files: DataFrame) -> DataFrame:
-        scan = self._text().where(_no_older_than(files))
-        counted = scan.select(
-            _filepath(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("payload"),
-        )
-        return _number_lines(materialize(counted.join(files, "filepath", "left_semi")))
+        lines = _lines_in_blocks(self._text().where(_no_older_than(files)))
+        return number_lines(lines, of_files=files)
+
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """The lines of files as they land. :func:`number_lines` numbers those of a batch."""
+        reader = self.spark.readStream
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return _lines_in_blocks(reader.text(self.path, **_LINES))
 
     def _roots(self) -> list[str]:
         return [self.path] if FileSystem(self.spark, self.path).exists(self.path) else []
 
     def _text(self) -> DataFrame:
-        return self.spark.read.text(self._roots(), lineSep="\n", recursiveFileLookup=True)
+        return self.spark.read.text(self._roots(), **_LINES)
 
 
 @dataclass(frozen=True)
@@ -96,6 +100,24 @@ class ConvertedFolders:
         return events.join(files, "filepath", "left_semi")
 
 
+def number_lines(lines: DataFrame, of_files: DataFrame | None = None) -> DataFrame:
+    """Give lines that are still in reading order their ``line_no``, in place of their ``block``.
+
+    Each block is counted where it is read and then shifted, so a huge file needs no single task.
+    """
+    counted = lines.withColumn("counter", F.monotonically_increasing_id())
+    if of_files is not None:
+        counted = counted.join(of_files, "filepath", "left_semi")
+    stored = materialize(counted)
+    blocks = stored.groupBy("filepath", "block").agg(
+        F.max("counter").alias("last_counter"), F.count("*").alias("lines")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("filepath").orderBy("block"))
+    shifts = blocks.withColumn("shift", last_line_no - F.col("last_counter"))
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return stored.join(shifts, ["filepath", "block"]).select("filepath", line_no, "payload")
+
+
 def _filepath() -> Column:
     return F.col("_metadata.file_path").alias("filepath")
 
@@ -118,12 +140,7 @@ def _no_older_than(files: DataFrame) -> Column:
     return _created_ts() >= F.lit(oldest).cast("timestamp_ntz")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Turn a counter that runs within each block of a file into line numbers of the file."""
-    blocks = lines.groupBy("filepath", "block").agg(
-        F.max("counter").alias("last_counter"), F.count("*").alias("lines")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("filepath").orderBy("block"))
-    shifts = blocks.select("filepath", "block", (last_line_no - F.col("last_counter")).alias("shift"))
-    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["filepath", "block"]).select("filepath", line_no, "payload")
+def _lines_in_blocks(text: DataFrame) -> DataFrame:
+    """Each line with its file and the ``block`` of it that one task reads."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(_filepath(), block, F.col("value").alias("payload"))
