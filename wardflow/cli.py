@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from wardflow.warehouse.run import run_once
 TESTS_FAILED = 3
 
 _LOADS = {"run-day": load_run_day, "backlog": load_backlog, "stranded": load_stranded}
-_PACKAGES = ("ingest", "warehouse", "plans", "quality", "reports", "streaming", "linkage", "learning")
 
 
 def run(spark: SparkSession, args: Namespace) -> int:
@@ -130,7 +130,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
-    modules = [import_module(f"wardflow.{package}.queries") for package in _PACKAGES]
+    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
+    modules = [import_module(f"wardflow.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -188,8 +189,8 @@ _COMMANDS = {
 }
 
 
-def _add_command(commands, name: str, described: Callable, options: Sequence[str]) -> ArgumentParser:
-    text = inspect.getdoc(described)
+def _add_command(commands, name: str, job: Callable, options: Sequence[str]) -> ArgumentParser:
+    text = inspect.getdoc(job)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     for option in (*options, "conf"):
         command.add_argument(f"--{option}", **_OPTIONS[option])

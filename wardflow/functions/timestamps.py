@@ -22,8 +22,8 @@ def parse_iso(text: Column) -> Column:
     """
     sign = F.substring(text, -6, 1)
     has_offset = (F.substring(text, -3, 1) == ":") & sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
-    offset = F.lit(MINUTE) * F.when(sign == "-", -minutes).otherwise(minutes)
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    offset = F.lit(MINUTE) * (F.when(sign == "-", -1).otherwise(1) * (hours * 60 + minutes))
     local = F.left(text, F.length(text) - len("+hh:mm")).try_cast("timestamp_ntz")
     utc = F.when(has_offset, local - offset).otherwise(text.try_cast("timestamp_ntz"))
     return F.when(text.rlike(_ISO), utc)

@@ -13,7 +13,8 @@ from wardflow.functions.keys import is_blank, is_stand_in
 from wardflow.functions.names import simplified, spelling_keys
 from wardflow.operators.joins import stored_lookup
 from wardflow.operators.latest import latest_by
-from wardflow.operators.ordered import previous, row_number, stored_in_order
+from wardflow.operators.ordered import group_size, previous, stored_in_order
+from wardflow.schema import MISSING_VALUE_TEXTS
 from wardflow.storage.scratch import materialize
 
 # Weights of evidence, as log-odds that two ids are one person.
@@ -31,7 +32,7 @@ def probable_duplicates(
     """Pairs of ids from different ``clusters``, with the evidence and a ``score`` from 0 to 1."""
     members = _block_members(_sightings(staged, clusters))
     chained = stored_in_order(members, ["evidence", "block"], ["person"]).scan(
-        other=previous("person"), place=row_number()
+        other=previous("person"), members=group_size()
     )
     person, other = F.col("person"), F.col("other")
     edits = F.levenshtein(person["name"], other["name"], _MAX_EDITS)
@@ -46,7 +47,7 @@ def probable_duplicates(
         "evidence",
         F.when(edits < 0, _MAX_EDITS).otherwise(edits).cast("long").alias("name_edits"),
         minutes_between(other["seen_ts"], person["seen_ts"]).alias("mins_apart"),
-        (F.col("place") - 1).alias("candidates"),
+        (F.col("members") - 1).alias("candidates"),
     )
     likely = pairs.withColumn("score", _score()).where(F.col("score") >= min_score)
     return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
@@ -58,7 +59,7 @@ def _score() -> Column:
         weights[F.col("evidence")]
         + _WEIGHT_PER_EDIT * F.col("name_edits")
         + F.when(F.col("mins_apart") <= _TOGETHER_MINS, _WEIGHT_IF_SEEN_TOGETHER).otherwise(0.0)
-        # The more people already share the block, the less a match with any one of them says.
+        # The more people share the block, the less a match with any one of them says.
         - F.log("candidates")
     )
     return 1 / (1 + F.exp(-log_odds))
@@ -67,7 +68,8 @@ def _score() -> Column:
 def _sightings(staged: DataFrame, clusters: DataFrame) -> DataFrame:
     """When each id was first seen under each name in each attendance, with its cluster."""
     name = F.col("patient_name")
-    named = staged.dropna(subset="event_ts").where(~is_stand_in(name))
+    nameless = name.isin([text.lower() for text in MISSING_VALUE_TEXTS])
+    named = staged.dropna(subset="event_ts").where(~nameless)
     sightings = named.groupBy(
         F.col("patient_key").alias("patient_id"), name, "attendance_id", "source_system"
     ).agg(F.min("event_ts").alias("seen_ts"))

@@ -20,7 +20,8 @@ def every_period(
     """
     low, high, block = F.col("_low"), F.col("_high"), F.col("_block")
     return (
-        rows.withColumns({"_low": period_number(first, period), "_high": period_number(last, period)})
+        rows.withColumn("_low", period_number(first, period))
+        .withColumn("_high", period_number(last, period))
         .where(low <= high)
         .withColumn("_block", F.explode(F.sequence(low, high, F.lit(_BLOCK))))
         .withColumn("_number", F.explode(F.sequence(block, F.least(block + _BLOCK - 1, high))))

@@ -49,7 +49,7 @@ def pivot_latest(
 def distinct_with_greatest(
     rows: DataFrame, grouping: Grouping, details: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Each distinct key and ``details``, with the greatest of each of ``values`` over the whole key.
+    """Each distinct key and ``details``, with the whole key's greatest of each of ``values``.
 
     Keys of ordinary size take one shuffle and one sort for both steps. Heavy keys are aggregated
     where their rows lie, and their one row of values each is broadcast back.

@@ -38,6 +38,10 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _neighbour(value: Column, shift: Callable, nearest: Callable) -> Scan:
     # The box tells a neighbour whose value is null from having no neighbour in the slice.
     boxed = F.struct(value.alias("value"))
@@ -94,6 +98,16 @@ def row_number() -> Scan:
     return running_sum(F.lit(1))
 
 
+def group_size() -> Scan:
+    """The number of rows in the row's group."""
+    return Scan(
+        within=lambda window: F.count("*").over(_whole(window)),
+        summary=lambda _: F.count("*"),
+        carried=lambda summary, window: F.sum(summary).over(_whole(window)),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, ascending by ``order`` with nulls first. Made by :func:`in_order`."""

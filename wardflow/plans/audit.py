@@ -67,7 +67,7 @@ def milestone_sources(raw: DataFrame) -> DataFrame:
 
 
 def amended_milestones(staged: DataFrame) -> DataFrame:
-    """Each attendance and type with several events, and how far the time moved from first to last."""
+    """Each attendance and type with several events, and how far they moved its time."""
     keys = ["attendance_id", "event_type"]
     times = F.struct("recorded_ts", "event_ts")
     return (

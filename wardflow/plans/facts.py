@@ -30,11 +30,12 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
     An attendance seen with two systems or patients has a row for each, with the same milestones.
     """
     times = F.when(F.isnotnull("attendance_id"), F.struct("recorded_ts", "event_ts"))
+    event_type = F.col("event_type")
     latest = distinct_with_greatest(
         staged,
         measure_grouping(staged, ["attendance_id"]),
         ["source_system", "patient_key"],
-        {name: F.when(F.col("event_type").isin(*kinds), times) for name, kinds in MILESTONES.items()},
+        {name: F.when(event_type.isin(*kinds), times) for name, kinds in MILESTONES.items()},
     )
     return latest.select(
         "attendance_id",

@@ -49,7 +49,7 @@ def orphan_events(staged: DataFrame, unloaded: DataFrame) -> DataFrame:
 def future_events(raw: DataFrame, now: datetime) -> DataFrame:
     """The staged events recorded after ``now``, and how many real recording times they outrank."""
     # A future version always wins, so only the future rows need staging.
-    winners = materialize(stage(raw.where(recorded_in_future(now))))
+    winners = reusable(stage(raw.where(recorded_in_future(now))))
     outranked = (
         having_keys(raw.where(~recorded_in_future(now)), winners.select("event_id"))
         .groupBy("event_id")

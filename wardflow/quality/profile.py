@@ -85,8 +85,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         rows.select(*columns, (F.spark_partition_id() % _SKETCH_GROUPS).alias("_group"))
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *per_column("accumulate", tracked))
+        # Without a grouping key, Spark would fail on the sketch of a partition that has no rows.
+        .groupBy(F.lit("all"))
         .agg(F.sum("_rows").alias("_rows"), *per_column("combine", tracked))
-        .dropna(subset="_rows")
         .select("_rows", *per_column("estimate", listed))
     )
     return (
