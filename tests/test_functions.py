@@ -3,6 +3,7 @@
 import hashlib
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,14 @@ def test_names_are_compared_without_accents_spacing_or_nicknames(spark):
     assert set(results(spark, names.simplified, spellings).values()) == {"zoetest"}
 
 
-def test_names_one_slip_apart_share_a_spelling_key(spark):
-    keys = results(spark, names.spelling_keys, ["maria", "mara", "marian", "marya", "other"])
-    assert {name for name in keys if set(keys[name]) & set(keys["maria"])} == set(keys) - {"other"}
+@pytest.mark.parametrize("letters", [5, 63, 64, 65, 201])
+def test_names_one_slip_apart_share_one_of_few_spelling_keys(spark, letters):
+    name, stranger = ("".join(Random(seed).choices("abcdeé", k=letters)) for seed in (0, 1))
+    slips = {
+        name[:start] + letter + name[end:]
+        for start in range(letters + 1)
+        for letter, end in (("x", start), ("x", start + 1), ("", start + 1))
+    }
+    keys = results(spark, names.spelling_keys, [*slips, stranger])
+    assert {other for other in keys if set(keys[other]) & set(keys[name])} == slips
+    assert max(map(len, keys.values())) < 70

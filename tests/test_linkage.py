@@ -84,7 +84,10 @@ def suggestions(spark, deliveries) -> set[frozenset]:
 def test_planted_duplicates_are_found_among_strangers(spark, at_either_size):
     random = Random(0)
     strangers = [seen(f"S{n}", "".join(random.choices(ascii_lowercase, k=12))) for n in range(200)]
+    long_name = "".join(random.choices(ascii_lowercase, k=3000))
     planted = [
+        seen("long1", f"{long_name} A"),
+        seen("long2", f"{long_name} B"),
         seen("typo1", "Marigold Testwell"),
         seen("typo2", "Marigold Testwall", days=1),
         seen("accent1", "Zoë Exampleton"),
@@ -102,7 +105,7 @@ def test_planted_duplicates_are_found_among_strangers(spark, at_either_size):
         seen("mixup1", "Quentin Fixture", attendance_id="booked twice"),
         seen("mixup2", "Wilhelmina Sample", attendance_id="booked twice"),
     ]
-    expected = {frozenset((f"{kind}1", f"{kind}2")) for kind in ("typo", "accent", "visit")}
+    expected = {frozenset((f"{by}1", f"{by}2")) for by in ("long", "typo", "accent", "visit")}
     assert suggestions(spark, strangers + planted + decoys) == expected
 
 

@@ -12,6 +12,8 @@ _BASE_LETTERS = {
     if len(unicodedata.normalize("NFD", letter)) > 1
 }
 _NICKNAME_OR_SUFFIX = r'"[^"]*"|\s(?:jr|sr)\.?\s*\z'
+# From this many letters on, half of a name is as distinctive as the whole of a usual one.
+_LONG_NAME = 64
 
 
 def simplified(name: Column) -> Column:
@@ -22,12 +24,27 @@ def simplified(name: Column) -> Column:
 
 
 def spelling_keys(name: Column) -> Column:
-    """Hashes of a name and of it with each letter left out in turn.
+    """Hashes of which two names one insertion, deletion or replacement apart always share one.
 
-    Two names that are one insertion, deletion or replacement apart always share one.
+    A usual name is hashed whole and with each letter left out in turn. For a long name that would
+    take quadratic time, so its halves are hashed instead: one slip can spoil only one of them.
     """
+    letters = F.length(name)
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.concat(F.left(name, position - 1), F.substr(name, position + 1)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
+    shortened = F.transform(F.sequence(F.lit(1), letters + 1), without)
+    sizes = [(length / 2).cast("int") for length in (letters, letters - 1)]
+    halves = F.array([F.xxhash64(end(name, size)) for end in (F.left, F.right) for size in sizes])
+    return F.array_union(
+        F.when(letters <= _LONG_NAME, shortened).otherwise(F.array()),
+        F.when(letters >= _LONG_NAME, halves).otherwise(F.array()),
+    )
+
+
+def edits_between(name: Column, other: Column, at_most: int) -> Column:
+    """The edit distance of two names, or ``at_most`` if it is greater."""
+    beyond = F.lit(-1)
+    distance = F.coalesce(F.nullif(F.levenshtein(name, other, at_most), beyond), F.lit(at_most))
+    return F.when(name == other, 0).otherwise(distance).cast("long")

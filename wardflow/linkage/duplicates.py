@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
-from wardflow.functions.names import simplified, spelling_keys
+from wardflow.functions.names import edits_between, simplified, spelling_keys
+from wardflow.operators.bloom import narrow_to_keys
 from wardflow.operators.joins import stored_lookup
 from wardflow.operators.latest import latest_by
 from wardflow.operators.ordered import group_size, previous, stored_in_order
 from wardflow.schema import MISSING_VALUE_TEXTS
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import materialize, reusable
 
 # Weights of evidence, as log-odds that two ids are one person.
 _BLOCK_WEIGHTS = {"same_attendance": 5.0, "same_site": 1.5, "name_only": 0.5}
@@ -35,7 +36,6 @@ def probable_duplicates(
         other=previous("person"), members=group_size()
     )
     person, other = F.col("person"), F.col("other")
-    edits = F.levenshtein(person["name"], other["name"], _MAX_EDITS)
     neighbours = chained.where(other.isNotNull()).rows()
     pairs = neighbours.select(
         F.least(person["cluster_id"], other["cluster_id"]).alias("cluster_a"),
@@ -45,7 +45,7 @@ def probable_duplicates(
         other["patient_name"].alias("patient_name"),
         person["patient_name"].alias("duplicate_name"),
         "evidence",
-        F.when(edits < 0, _MAX_EDITS).otherwise(edits).cast("long").alias("name_edits"),
+        edits_between(person["name"], other["name"], _MAX_EDITS).alias("name_edits"),
         minutes_between(other["seen_ts"], person["seen_ts"]).alias("mins_apart"),
         (F.col("members") - 1).alias("candidates"),
     )
@@ -80,24 +80,38 @@ def _sightings(staged: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def _block_members(sightings: DataFrame) -> DataFrame:
     """One row per block and cluster in it, with that cluster's first sighting there."""
-    spelled = sightings.withColumn("spelling", F.explode(spelling_keys(F.col("name"))))
-    # Nearly every spelling belongs to one person; only the others are carried further.
-    cluster = F.xxhash64("cluster_id")
-    shared = spelled.groupBy("spelling").agg((F.min(cluster) != F.max(cluster)).alias("is_shared"))
-    alike = spelled.join(materialize(shared.where("is_shared")), "spelling", "left_semi")
-
-    person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name").alias("person")
-    at_site = F.when(F.isnotnull("source_system"), F.xxhash64("spelling", "source_system"))
-    by_name = alike.select(
-        person, at_site.alias("same_site"), F.col("spelling").alias("name_only")
-    ).unpivot("person", ["same_site", "name_only"], "evidence", "block")
-    attendance = F.col("attendance_id")
-    by_attendance = sightings.where(~is_blank(attendance) & ~is_stand_in(attendance)).select(
-        person, F.lit("same_attendance").alias("evidence"), F.xxhash64(attendance).alias("block")
+    named = sightings.withColumn("name_id", F.xxhash64("name"))
+    family, attendance = F.col("family"), F.col("attendance_id")
+    in_families = named.withColumn("family", F.col("name_id")).unionByName(
+        named.join(_related_names(named), "name_id")
+    )
+    is_usable = ~is_blank(attendance) & ~is_stand_in(attendance)
+    blocks = {
+        "same_attendance": F.when(is_usable, F.xxhash64(attendance)),
+        "same_site": F.when(F.isnotnull("source_system"), F.xxhash64(family, "source_system")),
+        "name_only": family,
+    }
+    person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
+    members = (
+        in_families.withColumns({"person": person, **blocks})
+        .unpivot(["cluster_id", "person"], list(blocks), "evidence", "block")
+        .dropna(subset="block")
     )
+    # Nearly every block holds one person; only the members of the others are shuffled.
+    cluster = F.xxhash64("cluster_id")
+    sharing = members.groupBy("block").agg((F.min(cluster) != F.max(cluster)).alias("is_shared"))
     return (
-        by_name.dropna(subset="block")
-        .unionByName(by_attendance)
-        .groupBy("evidence", "block", "person.cluster_id")
+        narrow_to_keys(members, sharing.where("is_shared").select("block"))
+        .groupBy("evidence", "block", "cluster_id")
         .agg(F.min("person").alias("person"))
     )
+
+
+def _related_names(named: DataFrame) -> DataFrame:
+    """Each ``name_id`` with every other ``family`` it is in: the least id with a spelling of it."""
+    names = named.select("name_id", "name").distinct()
+    spelled = names.select("name_id", F.explode_outer(spelling_keys(F.col("name"))).alias("key"))
+    spellings = materialize(spelled)
+    shared = spellings.groupBy("key").agg(F.min("name_id").alias("family"), F.count("*").alias("n"))
+    related = spellings.join(reusable(shared.where(F.col("n") > 1)), "key")
+    return related.where(F.col("name_id") != F.col("family")).select("name_id", "family").distinct()

@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of its
     neighbour that comes first in a fresh pseudo-random order, and nodes of one name merge. The
-    graph shrinks by a constant factor per pass in expectation, whatever its shape.
+    graph shrinks by a constant factor per pass in expectation, whatever its shape. Nodes that had
+    many neighbours in the pass before come first, so a hub takes in all of its own at once.
     """
-    graph = materialize(edges.toDF("a", "b"))
+    graph = materialize(edges.toDF("a", "b")).withColumns({"a_hub": F.lit(0), "b_hub": F.lit(0)})
     renamings = []
     for seed in count():
         renamings.append(materialize(_first_neighbours(graph, seed)))
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if graph.isEmpty():
             break
 
-    labels = renamings.pop()
+    labels = renamings.pop().drop("hub")
     for renaming in reversed(renamings):
         later = renaming.join(labels.toDF("label", "final"), "label", "left")
         labels = later.select("node", F.coalesce("final", "label").alias("label"))
@@ -40,20 +41,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``, its new ``label``, and as ``hub`` the order of magnitude of its degree."""
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label"))
+        F.struct(-F.col(f"{end}_hub"), F.xxhash64(F.lit(seed), end), F.col(end).alias("label"))
         for end in ("a", "b")
     ]
     ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["label"].alias("label"))
+    return ends.groupBy("node").agg(
+        F.min("first")["label"].alias("label"), F.log10(F.count("*")).cast("int").alias("hub")
+    )
 
 
 def _contract(graph: DataFrame, renaming: DataFrame) -> DataFrame:
-    renamed = graph.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
+    ends = renaming.select("node", F.struct("label", "hub"))
+    renamed = graph.join(ends.toDF("a", "new_a"), "a").join(ends.toDF("b", "new_b"), "b")
+    a, b = F.least("new_a", "new_b"), F.greatest("new_a", "new_b")
     return (
-        renamed.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
+        renamed.where(F.col("new_a.label") != F.col("new_b.label"))
+        .groupBy(a["label"].alias("a"), b["label"].alias("b"))
+        .agg(F.max(a["hub"]).alias("a_hub"), F.max(b["hub"]).alias("b_hub"))
     )
 
 
