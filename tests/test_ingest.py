@@ -17,7 +17,7 @@ from wardflow.ingest.convert import ConvertReport, convert_new_files
 from wardflow.ingest.drills import Interrupted, stops_before_recording, stops_while_writing
 from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
-from wardflow.ingest.load import load_backlog, load_run_day, load_stranded
+from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
 from wardflow.ingest.reprocess import release_recoverable_lines
 from wardflow.ingest.validate import judge_lines
 from wardflow.plans.staging import stage
@@ -151,6 +151,17 @@ def test_files_left_over_at_midnight_are_loaded_as_stranded(inbox, landing, lake
     assert bag(lake.raw.read(), "event_id", "ingestion_ts") == {("a", TOMORROW): 1}
 
 
+def test_converted_files_are_retired_only_once_all_are_loaded(inbox, landing, lake):
+    land(inbox, "file.json", line("a"))
+    convert_new_files(landing, lake, RUN_TS)
+    retire_loaded_files(lake)
+    assert lake.clean.superseded_folders() == []
+    load_run_day(lake.converted_files(), lake, RUN_TS)
+    retire_loaded_files(lake)
+    assert len(lake.clean.superseded_folders()) == 1
+    assert (lake.converted_files().listing().count(), lake.raw.read().count()) == (0, 1)
+
+
 def test_recoverable_lines_are_released_once_even_after_a_stop(inbox, landing, lake):
     land(inbox, "one", line("a"), line("b", event_ts="01/04/2026 08:00"), "junk")
     convert_new_files(landing, lake, RUN_TS)

@@ -115,8 +115,9 @@ def test_each_distinct_detail_gets_the_greatest_value_of_its_key(rows, at_either
     assert bag(found) == {(k, v, g[-1][1]): 1 for g in groups(random_rows()) for k, _, v in g}
 
 
-def test_key_filter_splits_rows_by_whole_keys_and_loses_no_wanted_one(spark, rows, at_either_size):
-    wanted = {None, "a", *(f"absent {n}" for n in range(150))}
+@pytest.mark.parametrize("absent", [50, 500])
+def test_narrowing_keeps_whole_keys_and_every_wanted_one(spark, rows, absent, at_either_size):
+    wanted = {None, "a", *(f"absent {n}" for n in range(absent))}
     keys = frame(spark, "key string", zip(wanted))
     inside, outside = bag(narrow_to_keys(rows, keys), "key"), bag(beyond_keys(rows, keys), "key")
     assert inside + outside == bag(rows, "key")
@@ -127,6 +128,10 @@ def test_key_filter_lets_few_strangers_through(spark):
     assert 50_000 <= narrow_to_keys(spark.range(500_000), spark.range(50_000)).count() < 51_000
 
 
+def test_more_keys_than_a_filter_holds_are_matched_exactly(spark, as_if_large):
+    assert narrow_to_keys(spark.range(5000), spark.range(500)).count() == 500
+
+
 def test_change_feed_matches_null_keys_and_values(spark):
     schema = "key string, b long, a long"
     before = frame(spark, schema, [(None, 1, None), ("same", None, 1), ("gone", None, None)])

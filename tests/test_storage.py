@@ -74,6 +74,7 @@ def test_compaction_leaves_one_file_per_small_day_and_a_day_is_read_alone(spark,
     (path,) = first_day.inputFiles()
     assert "/year=2026/month=04/day=01/" in path and path.endswith(".snappy.parquet")
     assert first_day.count() == 3
+    assert len(table.read_days(at(days=1).date()).inputFiles()) == 1
 
 
 def test_keyed_table_behaves_like_a_dictionary_through_its_compactions(spark, tmp_path):

@@ -16,7 +16,7 @@ from wardflow.ingest.archive import archive_files
 from wardflow.ingest.convert import convert_new_files
 from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
-from wardflow.ingest.load import load_backlog, load_run_day, load_stranded
+from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
 from wardflow.ingest.reprocess import release_recoverable_lines
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import DECLARED_CHECKS, has_errors, run_checks
@@ -81,7 +81,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply the newly loaded rows to incremental marts instead of rebuilding them."""
-    IncrementalMarts(spark, args.marts).refresh(Lake.at(spark, args.lake).raw.read())
+    IncrementalMarts(spark, args.marts).refresh_from(Lake.at(spark, args.lake).raw)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -99,15 +99,19 @@ def reprocess(spark: SparkSession, args: Namespace) -> None:
 def roll_back(spark: SparkSession, args: Namespace) -> None:
     """Withdraw a range of loads from the raw table and from incremental marts."""
     raw, marts = Lake.at(spark, args.lake).raw, IncrementalMarts(spark, args.marts)
-    marts.refresh(raw.read())
+    marts.refresh_from(raw)
     withdraw_loads(raw, marts.store, args.start, args.end).groupBy("action").count().show()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the raw table's small loads into few large files per day; list what is left unused."""
-    raw = Lake.at(spark, args.lake).raw
-    raw.compact()
-    print("\n".join(raw.superseded_folders()))
+    """Merge the raw table's small loads into few large files per day.
+
+    Prints the raw and converted folders that are no longer needed, for a retention rule to expire.
+    """
+    lake = Lake.at(spark, args.lake)
+    lake.raw.compact()
+    retire_loaded_files(lake)
+    print(*lake.raw.superseded_folders(), *lake.clean.superseded_folders(), sep="\n")
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:

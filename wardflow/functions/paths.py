@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 DAY_PARTS = ("year", "month", "day")
 
-_DAY_FOLDER = r"(?:\A|/)year=(\d{4})/month=(\d\d)/day=(\d\d)/"
+_DAY_FOLDER = r"/year=\d{4}/month=\d\d/day=\d\d/"
 
 
 def day_folder(day: date) -> str:
@@ -30,17 +30,10 @@ def day_parts_of_time(time: Column) -> dict[str, Column]:
     }
 
 
-def day_parts_of_path(path: Column) -> dict[str, Column]:
-    """The ``year``, ``month`` and ``day`` folders of a path, as written; empty without them."""
-    return {
-        part: F.regexp_extract(path, _DAY_FOLDER, group)
-        for group, part in enumerate(DAY_PARTS, start=1)
-    }
-
-
 def folder_date(path: Column) -> Column:
     """The date that a path's day folders name; null without them or if there is no such date."""
-    return F.concat_ws("-", *day_parts_of_path(path).values()).try_cast("date")
+    folders = F.regexp_extract(F.concat(F.lit("/"), path), _DAY_FOLDER, 0)
+    return F.try_to_date(folders, "'/year='yyyy'/month='MM'/day='dd'/'")
 
 
 def file_name(path: Column) -> Column:

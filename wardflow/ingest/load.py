@@ -58,6 +58,12 @@ def load_stranded(converted: FileSource, lake: Lake, run_ts: datetime) -> LoadRe
     return _load(converted, files, lake, run_ts, trust_ledger=False)
 
 
+def retire_loaded_files(lake: Lake) -> None:
+    """Once every converted file is loaded, drop them all, so that later loads needn't list them."""
+    if unrecorded(lake.converted_files().listing(), lake.load_ledger.entries()).isEmpty():
+        lake.clean.clear()
+
+
 def _load(
     converted: FileSource,
     candidates: DataFrame,

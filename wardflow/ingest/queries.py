@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import wall_clock
-from wardflow.functions.paths import DAY_PARTS, day_parts_of_path, folder_date
+from wardflow.functions.paths import DAY_PARTS, day_parts_of_time, folder_date
 from wardflow.ingest import load, monitoring
 from wardflow.ingest.archive import archive_files
 from wardflow.ingest.convert import convert_new_files
@@ -37,7 +37,8 @@ def convert_landed_files(
     snapshot = Snapshot(spark, data_dir)
     lake = Lake.continuing(snapshot)
     convert_new_files(snapshot.landing(), lake, run_ts)
-    return _with_day_folders(lake.clean.read()).select(*EVENT_FIELDS, *DAY_PARTS)
+    dated = lake.clean.read().withColumns(day_parts_of_time(F.col(lake.clean.day_of)))
+    return dated.select(*EVENT_FIELDS, *DAY_PARTS)
 
 
 def quarantine_invalid_lines(
@@ -180,13 +181,14 @@ def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Lake.continuing(Snapshot(spark, data_dir)).raw
     raw.compact()
     return (
-        _with_day_folders(raw.read())
-        .groupBy(*DAY_PARTS, "source_filename", "ingestion_ts")
+        raw.read()
+        .groupBy("_metadata.file_path", "source_filename", "ingestion_ts")
         .agg(
             F.count("*").alias("rows"),
             F.min("recorded_ts").alias("first"),
             F.max("recorded_ts").alias("last"),
         )
+        .withColumns(day_parts_of_time(folder_date(F.col("file_path"))))
         .groupBy(*DAY_PARTS)
         .agg(
             F.sum("rows").alias("row_count"),
@@ -236,7 +238,3 @@ def landing_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sender's lines fail for which reason each day, and how many reprocessing would save."""
     return monitoring.fault_summary(Snapshot(spark, data_dir).table("landing_lines"))
-
-
-def _with_day_folders(scan: DataFrame) -> DataFrame:
-    return scan.withColumns(day_parts_of_path(F.col("_metadata.file_path")))

@@ -1,7 +1,8 @@
 """Predictions from what is known once triage is done: the site, the arrival time and the wait.
 
-The wait for triage stands in for urgency, since the most urgent patients are seen first.
-Fitting reads ``history`` more than once; pass it stored.
+The wait for triage stands in for urgency, since the most urgent patients are seen first. The
+history is read once and reduced to one weighted row per site, weekday, hour and wait, so the
+iterations of a fit cost the same however long the history is.
 """
 
 from math import tau
@@ -14,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardflow.schema import WARD
+from wardflow.storage.scratch import materialize
 
 MAX_PLAUSIBLE_STAY_MINS = 1440
 
 _MAX_PLAUSIBLE_WAIT_MINS = 360
+_SITUATION = ("source_system", "_weekday", "_hour", "_wait")
 # Sites are hashed, so the model has a fixed size and takes sites that it has never seen.
-_CATEGORY_SLOTS = 4096
-_FITTING = {"regParam": 1e-3, "maxIter": 50, "tol": 1e-5}
+_CATEGORY_SLOTS = 512
+_FITTING = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 50, "tol": 1e-5}
 
 
 def transferred() -> Column:
@@ -30,14 +33,15 @@ def transferred() -> Column:
 
 def with_transfer_probability(history: DataFrame, attendances: DataFrame) -> DataFrame:
     """Add the ``probability`` of a ward transfer, by logistic regression on ``history`` alone."""
-    training, labels = _training_set(history, transferred().cast("double"))
-    if labels["least"] == labels["greatest"]:
+    training, labels = _training_set(history, transferred().cast("double"), apart=transferred())
+    if labels.least == labels.greatest:
         # With no rows or one kind of outcome there is nothing to tell apart: use a smoothed rate.
-        rate = ((labels["least"] or 0) * labels["rows"] + 1) / (labels["rows"] + 2)
+        rate = (labels.least * labels.rows + 1) / (labels.rows + 2)
         return attendances.withColumn("probability", F.lit(rate))
     model = LogisticRegression(**_FITTING).fit(_with_features(training))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(_with_features(attendances)).select(*attendances.columns, probability)
+    scored = model.transform(_with_features(_with_situation(attendances)))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*attendances.columns, probability.alias("probability"))
 
 
 def with_predicted_stay(history: DataFrame, attendances: DataFrame) -> DataFrame:
@@ -47,43 +51,58 @@ def with_predicted_stay(history: DataFrame, attendances: DataFrame) -> DataFrame
     """
     plausible = history.where(F.col("stay_mins").between(0, MAX_PLAUSIBLE_STAY_MINS))
     training, labels = _training_set(plausible, F.log1p("stay_mins"))
-    if labels["least"] == labels["greatest"]:
-        scored = attendances.withColumn("prediction", F.lit(labels["least"] or 0.0))
+    if labels.least == labels.greatest:
+        scored = attendances.withColumn("prediction", F.lit(labels.least))
     else:
-        model = LinearRegression(solver="l-bfgs", **_FITTING).fit(_with_features(training))
-        scored = model.transform(_with_features(attendances))
+        model = LinearRegression(**_FITTING).fit(_with_features(training))
+        scored = model.transform(_with_features(_with_situation(attendances)))
     minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_PLAUSIBLE_STAY_MINS))
     return scored.select(*attendances.columns, minutes.alias("predicted_mins"))
 
 
-def _training_set(history: DataFrame, label: Column) -> tuple[DataFrame, Row]:
-    labelled = history.select("source_system", "arrival_ts", "triage_mins", label.alias("label"))
-    training = labelled.dropna(subset="label")
-    labels = training.agg(
-        F.count("*").alias("rows"), F.min("label").alias("least"), F.max("label").alias("greatest")
+def _training_set(
+    history: DataFrame, label: Column, apart: Column | None = None
+) -> tuple[DataFrame, Row]:
+    """The ``weight`` and mean ``label`` per situation and value of ``apart``, and their totals."""
+    keys = _SITUATION if apart is None else (*_SITUATION, apart.alias("_apart"))
+    training = materialize(
+        _with_situation(history.where(label.isNotNull()))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
     )
-    return training, labels.first()
+    totals = training.agg(
+        F.sum("weight").alias("rows"),
+        F.min("label").alias("least"),
+        F.max("label").alias("greatest"),
+    )
+    return training, totals.fillna(0).first()
 
 
-def _with_features(attendances: DataFrame) -> DataFrame:
+def _with_situation(attendances: DataFrame) -> DataFrame:
     wait = F.col("triage_mins")
-    plausible = wait.between(0, _MAX_PLAUSIBLE_WAIT_MINS)
-    log_wait = F.when(plausible, F.log1p(wait)).otherwise(0.0)
-    time_of_day = (F.hour("arrival_ts") + F.minute("arrival_ts") / 60) * (tau / 24)
+    return attendances.withColumns(
+        {
+            "_weekday": F.weekday("arrival_ts").cast("string"),
+            "_hour": F.hour("arrival_ts"),
+            "_wait": F.when(wait.between(0, _MAX_PLAUSIBLE_WAIT_MINS), wait),
+        }
+    )
+
+
+def _with_features(situations: DataFrame) -> DataFrame:
+    log_wait = F.coalesce(F.log1p("_wait"), F.lit(0.0))
     numbers = {
-        "_implausible_wait": F.when(plausible, 0.0).otherwise(1.0),
+        "_implausible_wait": F.isnull("_wait").cast("double"),
         "_log_wait": log_wait,
         "_log_wait_squared": log_wait * log_wait,
         **{
-            f"_{wave.__name__}_{cycles}": wave(cycles * time_of_day)
+            f"_{wave.__name__}_{cycles}": wave(F.col("_hour") * (cycles * tau / 24))
             for wave in (F.sin, F.cos)
             for cycles in (1, 2)
         },
     }
-    weekday = F.weekday("arrival_ts").cast("string")
-    described = attendances.withColumns({**numbers, "_weekday": weekday})
     hasher = FeatureHasher(
         inputCols=["source_system", "_weekday"], outputCol="_hashed", numFeatures=_CATEGORY_SLOTS
     )
     assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(described))
+    return assembler.transform(hasher.transform(situations.withColumns(numbers)))

@@ -1,7 +1,8 @@
 """Narrowing a long history to the keys of a batch without shuffling the history.
 
 A semi join does that only while the keys are few enough to broadcast. A Bloom filter of them has a
-fixed greatest size however large the batch is; as it fills up, it merely lets more rows through.
+fixed greatest size; as it fills up, it merely lets more rows through. Only for a batch so large
+that the filter would hold back little is the history shuffled after all.
 """
 
 from functools import reduce
@@ -9,12 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.storage.sizes import is_small
+from wardflow.storage.scratch import materialize
+from wardflow.storage.sizes import input_bytes, is_small
 
 # Session setting: the most 64-bit words in a filter. Under 1% of other keys pass at 4 keys a word.
 FILTER_WORDS = "spark.wardflow.keyFilterWords"
 
 _DEFAULT_FILTER_WORDS = 1 << 22
+# A filter this full lets a sixth of the other keys pass.
+_MAX_KEYS_PER_WORD = 16
+# No file holds a distinct id in fewer bytes, so a smaller input needs no counting.
+_MIN_BYTES_PER_KEY = 4
 # Where in a key's hash the numbers of its three bits are taken from.
 _BIT_SHIFTS = (46, 52, 58)
 
@@ -35,6 +41,11 @@ def beyond_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     size = int(rows.sparkSession.conf.get(FILTER_WORDS, str(_DEFAULT_FILTER_WORDS)))
     key_hash = F.xxhash64(*keys.columns)
+    if _are_more_than(keys, size * _MAX_KEYS_PER_WORD):
+        # With the keys stored, adaptive execution can split the rows of a heavy one.
+        wanted = materialize(keys.select(key_hash.alias("_wanted")).distinct())
+        return rows.join(wanted, key_hash == F.col("_wanted"), how)
+
     word = F.pmod(key_hash, F.lit(size))
     mask = reduce(Column.bitwiseOR, (_bit(key_hash, shift) for shift in _BIT_SHIFTS))
     words = keys.select(word.alias("_word"), mask.alias("_bits"))
@@ -44,6 +55,12 @@ def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, how)
 
 
+def _are_more_than(keys: DataFrame, limit: int) -> bool:
+    if input_bytes(keys) <= limit * _MIN_BYTES_PER_KEY:
+        return False
+    return keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0] > limit
+
+
 def _bit(key_hash: Column, shift: int) -> Column:
     number = F.shiftrightunsigned(key_hash, shift).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans import attendances, audit, patients
 from wardflow.plans.attendances import Milestones
-from wardflow.plans.staging import stage, without_senders
+from wardflow.plans.staging import stage, stage_without_names, without_senders
 from wardflow.schema import MILESTONES, TEST_SENDERS
 from wardflow.sources.snapshot import raw_events
 from wardflow.storage.scratch import reusable
@@ -25,7 +25,7 @@ def stage_without_test_data(
 
 def latest_event_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attendance's most recently recorded event of every type."""
-    staged = stage(raw_events(spark, data_dir))
+    staged = stage_without_names(raw_events(spark, data_dir))
     return attendances.latest_per_type(staged, "source_system", "patient_key")
 
 
@@ -33,17 +33,17 @@ def attendance_milestones(
     spark: SparkSession, data_dir: str, milestones: Milestones = MILESTONES
 ) -> DataFrame:
     """Exactly one row per attendance, each milestone with its own modification time."""
-    return attendances.milestone_times(stage(raw_events(spark, data_dir)), milestones)
+    return attendances.milestone_times(stage_without_names(raw_events(spark, data_dir)), milestones)
 
 
 def attendance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attendance for reporting, with its waits, outcome and length of stay."""
-    return attendances.outcomes(stage(raw_events(spark, data_dir)))
+    return attendances.outcomes(stage_without_names(raw_events(spark, data_dir)))
 
 
 def attendance_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attendance's milestones after every one of its events, in recording order."""
-    return attendances.state_history(stage(raw_events(spark, data_dir)))
+    return attendances.state_history(stage_without_names(raw_events(spark, data_dir)))
 
 
 def patient_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def milestone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def milestone_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The milestones that later events amended, and how far their times moved."""
-    return audit.amended_milestones(stage(raw_events(spark, data_dir)))
+    return audit.amended_milestones(stage_without_names(raw_events(spark, data_dir)))
 
 
 def _stored_names(spark: SparkSession, data_dir: str) -> DataFrame:

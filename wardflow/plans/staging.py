@@ -44,7 +44,8 @@ def standardise(events: DataFrame, *also: str) -> DataFrame:
 
 def latest_versions(standardised: DataFrame) -> DataFrame:
     """The winning version of each event. All null ids count as one event."""
-    return latest_by(standardised, ["event_id"], VERSION_ORDER)
+    order = [name for name in VERSION_ORDER if name in standardised.columns]
+    return latest_by(standardised, ["event_id"], order)
 
 
 def stage(events: DataFrame) -> DataFrame:
@@ -52,6 +53,14 @@ def stage(events: DataFrame) -> DataFrame:
     return latest_versions(standardise(events))
 
 
+def stage_without_names(events: DataFrame) -> DataFrame:
+    """:func:`stage` less ``patient_name``, which is then neither read nor shuffled.
+
+    The name settles only ties in everything else, so the other columns come out the same.
+    """
+    return latest_versions(standardise(events).drop("patient_name"))
+
+
 def without_senders(events: DataFrame, senders: Sequence[str]) -> DataFrame:
     """Drop the deliveries of some senders, in any letter case; those without a sender stay."""
     excluded = F.upper("source_system").isin([sender.upper() for sender in senders])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.plans.attendances import outcomes
 from wardflow.plans.facts import attendance_fact, attendance_fact_of_raw, event_fact
 from wardflow.plans.patients import patient_dimension
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage, stage_without_names
 from wardflow.quality import findings, profile, reconciliation
 from wardflow.quality.checks import (
     DECLARED_CHECKS,
@@ -63,7 +63,7 @@ def dq_discharge_before_arrival(
 def dq_orphan_events(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Log the events of attendances that have no arrival; return the log."""
     snapshot = Snapshot(spark, data_dir)
-    staged = reusable(stage(snapshot.table("raw_ed_events")))
+    staged = reusable(stage_without_names(snapshot.table("raw_ed_events")))
     orphans = findings.orphan_events(staged, snapshot.unloaded_events())
     return _error_log(spark, log_dir).record("orphan_events", orphans)
 
@@ -83,12 +83,12 @@ def dq_future_events(spark: SparkSession, data_dir: str, now: datetime = SNAPSHO
 
 def dq_steps_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of care that are timed before an earlier step, such as review before triage."""
-    return findings.steps_out_of_order(outcomes(stage(raw_events(spark, data_dir))))
+    return findings.steps_out_of_order(outcomes(stage_without_names(raw_events(spark, data_dir))))
 
 
 def dq_unknown_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types outside the allowed ones, by sender."""
-    return findings.unknown_event_types(stage(raw_events(spark, data_dir)))
+    return findings.unknown_event_types(stage_without_names(raw_events(spark, data_dir)))
 
 
 def dq_overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def dq_overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_attendance_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The systems and patients that compete for an attendance id."""
-    return findings.attendance_key_conflicts(stage(raw_events(spark, data_dir)))
+    return findings.attendance_key_conflicts(stage_without_names(raw_events(spark, data_dir)))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.ingest.validate import clean_lines_with_extras
 from wardflow.plans.queries import attendance_outcomes
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage, stage_without_names
 from wardflow.reports import feeds, occupancy, patients, waits
 from wardflow.sources.snapshot import HISTORY_START, SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.scratch import reusable, scratch_folder
@@ -30,7 +30,7 @@ def outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of events that attendances really follow."""
-    return waits.pathways(stage(raw_events(spark, data_dir)))
+    return waits.pathways(stage_without_names(raw_events(spark, data_dir)))
 
 
 def waits_by_triage_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,13 @@ def approx_distinct_patients(
 ) -> DataFrame:
     """Store daily sketches, and estimate from them the distinct ids by day, week and overall."""
     sketches = Table(spark, sketch_dir or scratch_folder(spark, "sketches").path)
-    sketches.replace(patients.daily_id_sketches(stage(raw_events(spark, data_dir))))
+    sketches.replace(patients.daily_id_sketches(stage_without_names(raw_events(spark, data_dir))))
     return patients.distinct_ids_by_period(sketches.read())
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, and how often out of order, each sender records each type of event."""
-    return feeds.recording_lags(stage(raw_events(spark, data_dir)))
+    return feeds.recording_lags(stage_without_names(raw_events(spark, data_dir)))
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.paths import DAY_PARTS, day_parts_of_path
+from wardflow.functions.paths import DAY_PARTS, day_parts_of_time, folder_date
 from wardflow.storage import task_files
 
 
 def restore_day_folders(lines: DataFrame, folder: str) -> None:
     """Write the lines, unchanged, into the day folders of their files, in few large files."""
-    dated = lines.withColumns(day_parts_of_path(F.col("filepath"))).select("payload", *DAY_PARTS)
-    dated.write.partitionBy(*DAY_PARTS).text(folder, lineSep="\n")
+    dated = lines.withColumns(day_parts_of_time(folder_date(F.col("filepath"))))
+    dated.select("payload", *DAY_PARTS).write.partitionBy(*DAY_PARTS).text(folder, lineSep="\n")
 
 
 def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
@@ -21,8 +21,9 @@ def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """
     location = F.concat(F.lit(f"{task_files.as_uri(folder)}/"), F.sha2("filepath", 256))
     located = files.withColumn("location", location)
-    content = located.join(lines, "filepath", "left").select("location", "line_no", "payload")
-    in_file_order = content.repartition("location").sortWithinPartitions("location", "line_no")
+    # A file's own row has no line number, so it sorts before the file's lines.
+    content = located.select("filepath", "location").unionByName(lines, allowMissingColumns=True)
+    in_file_order = content.repartition("filepath").sortWithinPartitions("filepath", "line_no")
     written = in_file_order.mapInArrow(task_files.write_lines, "location string")
     written.write.save(format="noop", mode="append")
     return located

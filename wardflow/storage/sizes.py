@@ -8,12 +8,15 @@ SMALL_INPUT_BYTES = "spark.wardflow.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 16 << 20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that ``rows`` come from are small together. This runs no job.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that ``rows`` come from, found without running a job.
 
-    A source whose size Spark doesn't know counts as large.
+    A source whose size Spark doesn't know counts as enormous.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return sum(sizes) < limit
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES))
+    return input_bytes(rows) < int(limit)

@@ -97,6 +97,11 @@ class Table:
         """Make ``rows``, which may be read from this table, its whole content."""
         self._publish(self.version(), rows.schema, self.write_unpublished(rows), progress)
 
+    def clear(self) -> None:
+        """Leave the table without rows. Its writers' progress stays."""
+        version = self.version()
+        self._publish(version, self._schema(version), [])
+
     def adopt(self, location: str) -> None:
         """Add existing Parquet data of the declared schema without copying or ever changing it."""
         version = self.version()
@@ -196,10 +201,18 @@ class DailyTable(Table):
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one day. The folders of other days are neither listed nor opened."""
+        return self.read_days(day, day)
+
+    def read_days(self, first: date, last: date = date.max) -> DataFrame:
+        """Like :meth:`read_day`, for the days from ``first`` to ``last`` inclusive."""
         version = self.version()
-        folders = [f for f in version.folders if self._day_in(f) in (day_folder(day), None)]
+        folders = [
+            folder
+            for folder in version.folders
+            if (day := self._day_in(folder)) is None or day_folder(first) <= day <= day_folder(last)
+        ]
         rows = self._scan(self._schema(version), folders)
-        return rows.where(F.col(self.day_of).cast("date") == F.lit(day))
+        return rows.where(F.col(self.day_of).cast("date").between(str(first), str(last)))
 
     def compact(self) -> None:
         """Leave one folder of few large files per day; days that are already so stay untouched."""

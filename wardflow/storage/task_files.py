@@ -33,14 +33,16 @@ def as_uri(qualified_path: str) -> str:
 
 
 def write_lines(batches: Batches) -> Batches:
-    """Stream each ``payload`` into the file at its ``location``; rows come sorted by file."""
-    lines = (
-        line
-        for batch in batches
-        for line in zip(batch["location"].to_pylist(), batch["payload"].to_pylist())
-    )
-    for location, content in groupby(lines, key=itemgetter(0)):
-        _write(location, (f"{text}\n".encode() for _, text in content if text is not None))
+    """Stream each ``payload`` into its file; rows come sorted by ``filepath``.
+
+    A file's first row gives its ``location``. Lines without such a row are passed over.
+    """
+    columns = ("filepath", "location", "payload")
+    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
+    for _, of_file in groupby(rows, key=itemgetter(0)):
+        _, location, _ = next(of_file)
+        if location is not None:
+            _write(location, (f"{payload}\n".encode() for _, _, payload in of_file))
     yield from ()
 
 

@@ -28,6 +28,10 @@ class PerAttendance(StreamJob):
         self._plan = plan
         self._store = EventStore(spark, root, [Derived(self.attendances, plan, self._patch)])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # No row of an attendance depends on a name, so none is kept.
+        return stream.withColumn("patient_name", F.lit(None).cast("string"))
+
     def process(self, batch: DataFrame, progress: Progress) -> None:
         self._store.apply(batch, progress)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.joins import null_safe_join
 from wardflow.plans.attendances import Milestones, milestone_columns, milestone_times
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage_without_names
 from wardflow.schema import MILESTONES
 from wardflow.storage.keyed import DELETE, INSERT, OPERATION, KeyedTable
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import materialize, scratch_scope
 from wardflow.storage.table import Table
 from wardflow.warehouse.event_store import EventStore
 
@@ -22,6 +22,7 @@ def merge_events(store: EventStore, deliveries: DataFrame) -> DataFrame:
     return _with_last_action(store.staged.read(), store, changed="updated")
 
 
+@scratch_scope()
 def merge_milestones(
     target: KeyedTable, deliveries: DataFrame, milestones: Milestones = MILESTONES
 ) -> None:
@@ -29,7 +30,7 @@ def merge_milestones(
 
     A milestone is replaced only by one that was recorded later, and none is ever withdrawn.
     """
-    source = milestone_times(stage(deliveries), milestones)
+    source = milestone_times(stage_without_names(deliveries), milestones)
     known = target.read(narrowed_to=deliveries.select("attendance_id"))
     newest = [
         F.max(

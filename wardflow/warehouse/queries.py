@@ -13,7 +13,7 @@ from wardflow.ingest.lake import Lake
 from wardflow.plans.attendances import milestone_times
 from wardflow.plans.facts import attendance_fact_of_raw, event_fact
 from wardflow.plans.patients import NAME_COLUMNS, patient_dimension
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage, stage_without_names
 from wardflow.quality.checks import DECLARED_CHECKS, Check, as_warnings, recorded_in_future
 from wardflow.session import concurrently
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
@@ -180,7 +180,7 @@ def merge_attendance_milestones(spark: SparkSession, data_dir: str) -> DataFrame
     """Store each attendance's milestones and merge the unloaded events in, field by field."""
     snapshot = Snapshot(spark, data_dir)
     target = KeyedTable(spark, scratch_folder(spark, "milestones").path, ["attendance_id"])
-    target.replace(milestone_times(stage(snapshot.table("raw_ed_events"))))
+    target.replace(milestone_times(stage_without_names(snapshot.table("raw_ed_events"))))
     merge_milestones(target, snapshot.unloaded_events())
     return target.read()
 
