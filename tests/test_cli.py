@@ -45,8 +45,9 @@ def test_streamed_lines_and_released_ones_meet_in_the_marts(spark, tmp_path, war
     nameless = line("b", event_type=HOME, event_ts=at(30), patient_name=None)
     land(tmp_path / "landing", "one", line("a"), nameless)
     assert wardflow("stream --landing ~/landing --lake ~/lake --marts ~/marts") == 0
-    for command in ("reprocess", "load", "refresh --marts ~/marts"):
-        assert wardflow(f"{command} --lake ~/lake") == 0
+    assert wardflow("reprocess --lake ~/lake") == wardflow("load --lake ~/lake") == 0
+    for command, status in (("verify", cli.TESTS_FAILED), ("refresh", 0), ("verify", 0)):
+        assert wardflow(f"{command} --lake ~/lake --marts ~/marts") == status
     fact = IncrementalMarts(spark, str(tmp_path / "marts")).fact_attendances.read()
     assert bag(fact, "arrival_to_discharge_mins") == {30: 1}
 

@@ -6,12 +6,14 @@ from random import Random
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import at, bag, delivery, frame, line, raw_table, read_snapshot
 from wardflow.linkage.amendments import amendment_roots
 from wardflow.linkage.duplicates import probable_duplicates
 from wardflow.linkage.identity import identity_clusters
+from wardflow.operators.graph import connected_components
 from wardflow.plans.staging import stage
 from wardflow.schema import LANDED_LINE, UNIDENTIFIED_PATIENT
 
@@ -41,6 +43,13 @@ def test_clusters_follow_long_chains_rings_and_stars(spark, at_either_size):
     assert bag(found) == clusters_by_brute_force(deliveries)
 
 
+def test_a_graph_spread_over_many_tasks_is_contracted_exactly(spark):
+    chains = spark.range(60_000, numPartitions=8).where("id % 1000 > 0")
+    edges = chains.select(F.xxhash64(F.col("id") - 1), F.xxhash64("id")).repartition(8, "id")
+    sizes = bag(connected_components(edges), "component", "size")
+    assert Counter((size, members) for (_, size), members in sizes.items()) == {(1000, 1000): 60}
+
+
 def test_clusters_of_a_sample(spark, samples):
     deliveries = read_snapshot(samples / "sf0.01")["raw_ed_events"].to_pylist()
     found = identity_clusters(raw_table(spark, deliveries))

@@ -6,11 +6,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
-from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import wardflow
 from wardflow.functions.clock import as_utc, utc_now
 from wardflow.ingest.archive import archive_files
 from wardflow.ingest.convert import convert_new_files
@@ -84,6 +85,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     IncrementalMarts(spark, args.marts).refresh_from(Lake.at(spark, args.lake).raw)
 
 
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Compare incremental marts with a rebuild from the raw table, changing nothing."""
+    drift = IncrementalMarts(spark, args.marts).drift(Lake.at(spark, args.lake).raw.read())
+    print("\n".join(f"{rows} rows differ in {path}" for path, rows in drift.items()))
+    return TESTS_FAILED if any(drift.values()) else 0
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream landed files into the raw table, the quarantine and incremental marts."""
     job = JsonIngest(Lake.at(spark, args.lake), IncrementalMarts(spark, args.marts))
@@ -134,8 +142,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
-    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"wardflow.{package}.queries") for package in packages]
+    found = walk_packages(wardflow.__path__, "wardflow.")
+    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function
         for module in modules
@@ -184,6 +192,7 @@ _COMMANDS = {
     build: ("lake", "warehouse", "at", "prefix", "gated"),
     check: ("lake", "warehouse", "at"),
     refresh: ("lake", "marts"),
+    verify: ("lake", "marts"),
     stream: ("landing", "lake", "marts", "every", "max-batch-bytes"),
     reprocess: ("lake", "at"),
     roll_back: ("lake", "marts", "start", "end"),

@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.storage.scratch import materialize
+from wardflow.operators.task_components import first_reachable
+from wardflow.storage.scratch import materialize, reusable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,48 +19,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of its
     neighbour that comes first in a fresh pseudo-random order, and nodes of one name merge. The
-    graph shrinks by a constant factor per pass in expectation, whatever its shape. Nodes that had
-    many neighbours in the pass before come first, so a hub takes in all of its own at once.
+    graph shrinks by a constant factor per pass in expectation, whatever its shape. Here a node
+    looks beyond its neighbours as far as the edges in the same task lead, which saves the many
+    passes that hubs and the last few edges would take.
     """
-    graph = materialize(edges.toDF("a", "b")).withColumns({"a_hub": F.lit(0), "b_hub": F.lit(0)})
+    graph = materialize(edges.toDF("a", "b"))
     renamings = []
     for seed in count():
-        renamings.append(materialize(_first_neighbours(graph, seed)))
+        renamings.append(materialize(_new_labels(graph, seed)))
         graph = materialize(_contract(graph, renamings[-1]))
         if graph.isEmpty():
             break
 
-    labels = renamings.pop().drop("hub")
+    labels = renamings.pop()
     for renaming in reversed(renamings):
         later = renaming.join(labels.toDF("label", "final"), "label", "left")
         labels = later.select("node", F.coalesce("final", "label").alias("label"))
-    labels = materialize(labels)
-    components = materialize(
+    labels = reusable(labels)
+    components = reusable(
         labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     )
     return labels.join(components, "label").drop("label")
 
 
-def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """Each ``node``, its new ``label``, and as ``hub`` the order of magnitude of its degree."""
-    ranked = [
-        F.struct(-F.col(f"{end}_hub"), F.xxhash64(F.lit(seed), end), F.col(end).alias("label"))
+def _new_labels(graph: DataFrame, seed: int) -> DataFrame:
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")).alias(end)
         for end in ("a", "b")
     ]
-    ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(
-        F.min("first")["label"].alias("label"), F.log10(F.count("*")).cast("int").alias("hub")
-    )
+    ranked = graph.select(ends)
+    found = ranked.select("a.node", F.col("a").alias("first")).schema
+    candidates = ranked.mapInArrow(first_reachable, found)
+    return candidates.groupBy("node").agg(F.min("first")["node"].alias("label"))
 
 
 def _contract(graph: DataFrame, renaming: DataFrame) -> DataFrame:
-    ends = renaming.select("node", F.struct("label", "hub"))
-    renamed = graph.join(ends.toDF("a", "new_a"), "a").join(ends.toDF("b", "new_b"), "b")
-    a, b = F.least("new_a", "new_b"), F.greatest("new_a", "new_b")
+    renamed = graph.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
     return (
-        renamed.where(F.col("new_a.label") != F.col("new_b.label"))
-        .groupBy(a["label"].alias("a"), b["label"].alias("b"))
-        .agg(F.max(a["hub"]).alias("a_hub"), F.max(b["hub"]).alias("b_hub"))
+        renamed.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
     )
 
 

@@ -10,7 +10,11 @@ from wardflow.storage.scratch import reusable
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns, null being a value of its own."""
+    """An inner, left, semi or anti join on equally named columns, null being a value of its own.
+
+    No later step can reuse this join's partitioning, so adaptive execution is always free to split
+    the rows of a heavy key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

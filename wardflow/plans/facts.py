@@ -7,7 +7,7 @@ from wardflow.functions.clock import minutes_between
 from wardflow.operators.latest import distinct_with_greatest
 from wardflow.operators.skew import measure_grouping
 from wardflow.plans.attendances import ATTENDANCE_KEY
-from wardflow.plans.patients import by_patient, patient_dimension, with_patient_version
+from wardflow.plans.patients import patient_dimension, with_patient_version
 from wardflow.plans.staging import stage
 from wardflow.schema import MILESTONES
 from wardflow.storage.scratch import reusable
@@ -20,8 +20,7 @@ _AFTER_ARRIVAL = ("review", "triage", "discharge")
 
 def event_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every staged event with the key of the patient version valid when it happened."""
-    events = staged.drop("patient_name")
-    return with_patient_version(events, dimension, by_patient(staged), "event_ts")
+    return with_patient_version(staged.drop("patient_name"), dimension, "event_ts")
 
 
 def attendance_rollup(staged: DataFrame) -> DataFrame:
@@ -51,8 +50,7 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
 
 def attendance_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each attendance's milestones, minutes from arrival, and patient version at arrival."""
-    rollup = reusable(attendance_rollup(staged))
-    return with_patient_version(rollup, dimension, by_patient(rollup), "arrival_ts")
+    return with_patient_version(reusable(attendance_rollup(staged)), dimension, "arrival_ts")
 
 
 def attendance_fact_of_raw(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Patients' names over time, derived from staged events in event time.
 
 Deriving history from the events, rather than comparing one load with the next, keeps it right when
-events come late or out of order. Functions here read ``staged`` repeatedly; pass it reusable.
+events come late or out of order. Functions here read their inputs repeatedly; pass them reusable.
 """
 
 from pyspark.sql import DataFrame
@@ -41,11 +41,11 @@ def patient_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_patient_version(
-    rows: DataFrame, dimension: DataFrame, patients: Grouping, at: str, *values: str
-) -> DataFrame:
+def with_patient_version(rows: DataFrame, dimension: DataFrame, at: str, *values: str) -> DataFrame:
     """Add ``patient_sk`` and other ``values`` of the dimension's version valid at a row's time."""
     versions = dimension.select("patient_key", "from_dttm", "to_dttm", "patient_sk", *values)
+    # A patient can be heavy through many rows or through many versions.
+    patients = by_patient(rows.select("patient_key").union(versions.select("patient_key")))
     return point_in_time_join(rows, versions, patients, at, "from_dttm", "to_dttm")
 
 

@@ -18,5 +18,7 @@ class ErrorLog:
     def record(self, kind: str, findings: DataFrame) -> DataFrame:
         """Add the findings that aren't logged yet, with all their copies; return the whole log."""
         table = Table(self.spark, f"{self.root}/{kind}")
-        table.append(lacking_keys(findings, table.read()) if table.exists() else findings)
+        if table.exists():
+            findings = lacking_keys(findings, table.read().distinct())
+        table.append(findings)
         return table.read()

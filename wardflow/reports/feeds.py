@@ -56,6 +56,24 @@ def daily_load_latency(raw: DataFrame) -> DataFrame:
     return counts.withColumn("on_time_share", F.try_divide(on_time, on_time + F.col("late")))
 
 
+def restatements(versions: DataFrame, grace: timedelta = ACCEPTED_LATENCY) -> DataFrame:
+    """Per sender, day and type: the events ``first_reported`` just after the day, and known now.
+
+    ``versions`` come from ``staged_over_time``. A day is first reported ``grace`` after its end.
+    Late events raise its figure afterwards, and corrections move events between figures.
+    """
+    day = F.col("event_ts").cast("date")
+    reported_at = day.cast("timestamp_ntz") + F.lit(timedelta(days=1) + grace)
+    is_current = F.isnull("known_to")
+    stood = (F.col("known_from") <= reported_at) & (is_current | (F.col("known_to") > reported_at))
+    return (
+        versions.where(day.isNotNull() & (stood | is_current))
+        .groupBy("source_system", day.alias("event_date"), "event_type")
+        .agg(F.count_if(stood).alias("first_reported"), F.count_if(is_current).alias("known_now"))
+        .withColumn("restated_by", F.col("known_now") - F.col("first_reported"))
+    )
+
+
 def freshness(raw: DataFrame, now: datetime) -> DataFrame:
     """Per sender, its newest event and load as of ``now``, and whether that load is recent enough.
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.ingest.validate import clean_lines_with_extras
+from wardflow.plans.audit import staged_over_time
 from wardflow.plans.queries import attendance_outcomes
 from wardflow.plans.staging import stage, stage_without_names
 from wardflow.reports import feeds, occupancy, patients, waits
@@ -80,6 +81,11 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.daily_load_latency(raw_events(spark, data_dir))
 
 
+def restated_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late events and corrections have moved each day's counts since its first report."""
+    return feeds.restatements(staged_over_time(raw_events(spark, data_dir)))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS) -> DataFrame:
     """How long ago each sender last reached the raw table, against the accepted latency."""
     return feeds.freshness(raw_events(spark, data_dir), now)

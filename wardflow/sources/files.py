@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import MICROSECOND, since_unix_epoch
+from wardflow.operators.joins import having_keys
 from wardflow.schema import EVENT, EVENT_FIELDS
 from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.scratch import materialize
@@ -36,7 +37,7 @@ class TabulatedFiles:
         return self.files
 
     def read(self, files: DataFrame) -> DataFrame:
-        return self.content.join(files, "filepath", "left_semi")
+        return having_keys(self.content, files.select("filepath"))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from wardflow.operators.joins import lookup
 from wardflow.plans.patients import by_patient, with_patient_version
 from wardflow.plans.staging import stage, standardise
 from wardflow.storage.keyed import KeyedTable
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import materialize, reusable
 from wardflow.storage.table import Progress, Table
 from wardflow.streaming.job import StreamJob
 
@@ -97,10 +97,9 @@ class PatientLookup(StreamJob):
         )
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        patients = by_patient(batch)
-        versions = narrow_to_keys(self.dimension, batch.select("patient_key"))
+        versions = reusable(narrow_to_keys(self.dimension, batch.select("patient_key")))
         named = versions.withColumnRenamed("patient_name", "known_name")
-        matched = with_patient_version(batch, named, patients, "event_ts", "known_name")
+        matched = with_patient_version(batch, named, "event_ts", "known_name")
         known = versions.select("patient_key", F.lit(True).alias("is_known")).distinct()
         status = (
             F.when(F.isnull("is_known"), "new_patient")
@@ -108,5 +107,5 @@ class PatientLookup(StreamJob):
             .when(F.col("patient_name") == F.col("known_name"), "same_name")
             .otherwise("other_name")
         )
-        tagged = lookup(matched, known, patients).select(*matched.columns, status.alias("status"))
-        self.tagged.append(tagged.drop("patient_name"), progress)
+        tagged = lookup(matched, known, by_patient(batch)).withColumn("status", status)
+        self.tagged.append(tagged.select(*matched.columns, "status").drop("patient_name"), progress)
