@@ -108,3 +108,12 @@ def test_planted_anomalies_are_flagged_and_ordinary_hours_are_not(spark):
     flagged = anomalous_hours(raw_table(spark, deliveries), start, start + hours * HOUR, 4.0)
     expected = {(start + hour * HOUR, (fault,)): 1 for hour, fault in planted.items()}
     assert bag(flagged, "hour_start", "reasons") == expected
+
+
+def test_a_long_outage_of_a_small_sender_is_flagged_though_no_hour_stands_out(spark):
+    outage = range(200, 230)
+    sent = [delivery("e", recorded_ts=at(hours=n)) for n in range(600) if n not in outage] * 2
+    raw = raw_table(spark, sent).withColumn("event_ts", F.col("recorded_ts"))
+    flagged = anomalous_hours(raw, at(), at(hours=600), 4.0).toArrow()
+    assert bag(flagged, "hour_start") == {at(hours=n): 1 for n in outage}
+    assert min(bag(flagged, "volume_score")) > -4

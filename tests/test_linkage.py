@@ -120,3 +120,25 @@ def test_planted_duplicates_are_found_among_strangers(spark, at_either_size):
 
 def test_a_name_that_hundreds_share_is_no_evidence(spark, as_if_large):
     assert suggestions(spark, [seen(f"P{n}", "Common Name", days=n) for n in range(300)]) == set()
+
+
+def test_two_namesakes_count_only_if_the_parts_of_their_name_are_rare(spark):
+    words = ("".join(Random(n).choices(ascii_lowercase, k=9)) for n in range(100))
+    crowd = [seen(f"F{n}", f"John {next(words)}") for n in range(50)]
+    crowd += [seen(f"S{n}", f"{next(words)} Smith") for n in range(50)]
+    pairs = [seen(f"{name}{n}", name) for name in ("John Smith", "Ottoline Mock") for n in (1, 2)]
+    assert suggestions(spark, crowd + pairs) == {frozenset(("Ottoline Mock1", "Ottoline Mock2"))}
+
+
+def test_ids_that_corrections_link_are_found_again_when_the_links_are_withheld(spark, samples):
+    folder = str(samples / "sf0.1")
+    known = clusters_by_brute_force(read_snapshot(folder)["raw_ed_events"].to_pylist())
+    person = {patient: cluster for patient, cluster, _ in known}
+    unlinked = frame(spark, "patient_id string, cluster_id string", zip(person, person))
+    staged = stage(raw_events(spark, folder))
+    ids_in_use = Counter(person[id_] for id_ in bag(staged, "patient_key") if id_ in person)
+
+    pairs = bag(probable_duplicates(staged, unlinked), "patient_id", "duplicate_id")
+    confirmed = [person[one] for one, other in pairs if person[one] == person[other]]
+    assert len(confirmed) >= 0.75 * len(pairs)
+    assert len(set(confirmed)) >= 0.9 * sum(count > 1 for count in ids_in_use.values())

@@ -23,6 +23,11 @@ def simplified(name: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, r"\P{L}", ""), r"(.)\1++", "$1")
 
 
+def forename_and_surname(name: Column | str) -> Column:
+    """A name's first and last word."""
+    return F.array([F.substring_index(F.trim(name), " ", end) for end in (1, -1)])
+
+
 def spelling_keys(name: Column) -> Column:
     """Hashes of which two names one insertion, deletion or replacement apart always share one.
 

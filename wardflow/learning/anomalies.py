@@ -4,6 +4,7 @@ The deliveries are reduced once to a row per sender and hour; everything is lear
 Each score is scaled to read like a number of standard deviations.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,32 +18,35 @@ from wardflow.storage.scratch import materialize
 _KINDS = (*EVENT_TYPES, "OTHER")
 # Delays count up to this, so that one event backdated by a year doesn't decide its hour.
 _DELAY_CEILING_MINS = 120
+# An hour with less than this share of its usual deliveries is quiet.
+_QUIET_SHARE = 1 / 3
 # The standard deviation of a normal distribution per unit of its median absolute deviation.
 _MAD_TO_SD = 1.4826
 
 
 def scored_hours(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Every hour of each sender, from its first in the period to ``end``, with the three scores."""
+    """Every hour of each sender, from its first in the period to ``end``, with its scores."""
     counts = materialize(_hourly_summaries(raw, start, end))
     senders = counts.groupBy("source_system").agg(F.min("hour_start").alias("first_hour"))
     hours = fill_hours(counts, senders, F.col("first_hour"), end)
     hours = with_usual_count(hours, F.col("deliveries"), "usual_deliveries")
 
-    deviations = {"volume": _volume(), "mix": _mix(), "delay": _delay()}
-    return hours.withColumns(deviations).select(
+    deviations = {"volume": _volume(F.col), "mix": _mix(), "delay": _delay()}
+    return _with_lulls(hours.withColumns(deviations)).select(
         *SITE_HOUR,
         "deliveries",
         "usual_deliveries",
         F.expm1(F.try_divide("log_delay", "timed")).alias("delay_mins"),
         F.expm1(F.try_divide(_total("log_delay"), _total("timed"))).alias("usual_delay_mins"),
-        *(_rescaled(name).alias(f"{name}_score") for name in deviations),
+        *((F.col(name) / _spread(name)).alias(f"{name}_score") for name in deviations),
+        (F.col("lull") / _spread("daily_volume")).alias("lull_score"),
     )
 
 
 def anomalous_hours(raw: DataFrame, start: datetime, end: datetime, threshold: float) -> DataFrame:
     """The hours with a score beyond ``threshold``, with the ``reasons``."""
     departures = {
-        "low_volume": F.col("volume_score") < -threshold,
+        "low_volume": F.least("volume_score", "lull_score") < -threshold,
         "high_volume": F.col("volume_score") > threshold,
         "event_mix": F.col("mix_score") > threshold,
         "long_delay": F.col("delay_score") > threshold,
@@ -81,11 +85,30 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.greatest(2 * (ratio - observed + expected), F.lit(0.0))
 
 
-def _volume() -> Column:
-    observed, expected = F.col("deliveries"), F.col("usual_deliveries")
+def _volume(total: Callable[[str], Column]) -> Column:
+    observed, expected = total("deliveries"), total("usual_deliveries")
     return F.signum(observed - expected) * F.sqrt(_surprise(observed, expected))
 
 
+def _with_lulls(hours: DataFrame) -> DataFrame:
+    """Judge each unbroken run of quiet hours as a whole, and each day for comparison.
+
+    At a small site no single hour of an outage is remarkable.
+    """
+
+    def volume_per(period: Column) -> Column:
+        return _volume(lambda name: F.sum(name).over(Window.partitionBy("source_system", period)))
+
+    is_quiet = F.col("deliveries") < F.col("usual_deliveries") * _QUIET_SHARE
+    run = F.count_if(~is_quiet).over(Window.partitionBy("source_system").orderBy("hour_start"))
+    return hours.withColumn("run", F.when(is_quiet, run)).withColumns(
+        {
+            "lull": F.when(is_quiet, volume_per(F.col("run"))),
+            "daily_volume": volume_per(F.col("hour_start").cast("date")),
+        }
+    )
+
+
 def _mix() -> Column:
     """The G statistic against the sender's usual shares, in Wilson and Hilferty's normal form."""
     share_of_hour = F.try_divide("deliveries", _total("deliveries"))
@@ -103,7 +126,7 @@ def _delay() -> Column:
     return F.when(variance > 1e-9, F.try_divide(excess, F.sqrt(variance * F.col("timed"))))
 
 
-def _rescaled(deviation: str) -> Column:
-    """Events come in bursts and so vary more than chance; allow for the sender's own spread."""
+def _spread(deviation: str) -> Column:
+    """Events come in bursts and so vary more than by chance; this is the sender's own spread."""
     typical = F.percentile_approx(F.abs(deviation), 0.5).over(Window.partitionBy("source_system"))
-    return F.col(deviation) / F.greatest(typical * _MAD_TO_SD, F.lit(1.0))
+    return F.greatest(typical * _MAD_TO_SD, F.lit(1.0))

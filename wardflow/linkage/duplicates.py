@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
-from wardflow.functions.names import edits_between, simplified, spelling_keys
+from wardflow.functions.names import edits_between, forename_and_surname, simplified, spelling_keys
 from wardflow.operators.bloom import narrow_to_keys
 from wardflow.operators.joins import stored_lookup
 from wardflow.operators.latest import latest_by
@@ -23,6 +23,9 @@ _BLOCK_WEIGHTS = {"same_attendance": 5.0, "same_site": 1.5, "name_only": 0.5}
 _WEIGHT_PER_EDIT = -1.25
 _WEIGHT_IF_SEEN_TOGETHER = 1.5
 _TOGETHER_MINS = 2 * 24 * 60
+# How fast the odds fall with the strangers expected to bear the very name, or one like it.
+_DOUBT_PER_NAMESAKE = 100
+_DOUBT_PER_NEAR_NAMESAKE = 1000
 # Names further apart than this count as different names, however much further.
 _MAX_EDITS = 6
 
@@ -31,13 +34,23 @@ def probable_duplicates(
     staged: DataFrame, clusters: DataFrame, min_score: float = 0.5
 ) -> DataFrame:
     """Pairs of ids from different ``clusters``, with the evidence and a ``score`` from 0 to 1."""
-    members = _block_members(_sightings(staged, clusters))
+    sightings = _sightings(staged, clusters)
+    pairs = _neighbours(_block_members(sightings))
+    # Common names only lower a score, so they are looked up for the pairs that would pass without.
+    hopeful = materialize(pairs.where(_score(namesakes=F.lit(0)) >= min_score).distinct())
+    scored = _with_namesakes(hopeful, sightings).withColumn("score", _score(F.col("namesakes")))
+    likely = scored.where(F.col("score") >= min_score)
+    return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Each member of a block paired with the one first seen just before."""
     chained = stored_in_order(members, ["evidence", "block"], ["person"]).scan(
         other=previous("person"), members=group_size()
     )
     person, other = F.col("person"), F.col("other")
     neighbours = chained.where(other.isNotNull()).rows()
-    pairs = neighbours.select(
+    return neighbours.select(
         F.least(person["cluster_id"], other["cluster_id"]).alias("cluster_a"),
         F.greatest(person["cluster_id"], other["cluster_id"]).alias("cluster_b"),
         other["patient_id"].alias("patient_id"),
@@ -49,18 +62,38 @@ def probable_duplicates(
         minutes_between(other["seen_ts"], person["seen_ts"]).alias("mins_apart"),
         (F.col("members") - 1).alias("candidates"),
     )
-    likely = pairs.withColumn("score", _score()).where(F.col("score") >= min_score)
-    return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
 
 
-def _score() -> Column:
+def _with_namesakes(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add how many strangers would bear the rarer of the two names if its parts met by chance."""
+    people = F.approx_count_distinct("cluster_id")
+    everyone = sightings.agg(people).first()[0]
+    parts = sightings.withColumn("part", F.explode(forename_and_surname("patient_name")))
+    shares = parts.groupBy("part").agg(F.try_divide(people - 1, F.lit(everyone)).alias("share"))
+
+    both = F.array_distinct(F.array("patient_name", "duplicate_name"))
+    names = pairs.withColumn("either_name", F.explode(both))
+    borne = names.withColumn("part", F.explode(forename_and_surname("either_name")))
+    return (
+        stored_lookup(borne, shares, ["part"])
+        .groupBy(*names.columns)
+        .agg((F.product("share") * everyone).alias("namesakes"))
+        .groupBy(*pairs.columns)
+        .agg(F.min("namesakes").alias("namesakes"))
+    )
+
+
+def _score(namesakes: Column) -> Column:
+    evidence, edits = F.col("evidence"), F.col("name_edits")
     weights = F.create_map(*(F.lit(part) for entry in _BLOCK_WEIGHTS.items() for part in entry))
+    doubt = namesakes * F.when(edits == 0, _DOUBT_PER_NAMESAKE).otherwise(_DOUBT_PER_NEAR_NAMESAKE)
     log_odds = (
-        weights[F.col("evidence")]
-        + _WEIGHT_PER_EDIT * F.col("name_edits")
+        weights[evidence]
+        + _WEIGHT_PER_EDIT * edits
         + F.when(F.col("mins_apart") <= _TOGETHER_MINS, _WEIGHT_IF_SEEN_TOGETHER).otherwise(0.0)
         # The more people share the block, the less a match with any one of them says.
         - F.log("candidates")
+        - F.when(evidence == "same_attendance", 0.0).otherwise(F.log1p(doubt))
     )
     return 1 / (1 + F.exp(-log_odds))
 
