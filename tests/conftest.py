@@ -22,7 +22,10 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             # The inputs are too small for the JVM's optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -78,7 +78,7 @@ def results(request, spark, snapshot):
 
     tests = (test for test in request.session.items if test.module is request.module)
     names = sorted({test.callspec.params["name"] for test in tests})
-    with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
+    with ThreadPoolExecutor(6) as together, ThreadPoolExecutor(1) as in_turn:
         yield {n: (in_turn if n in PUBLISHING else together).submit(run, n) for n in names}
 
 

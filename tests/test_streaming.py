@@ -70,6 +70,15 @@ def test_landed_files_reach_the_marts_once_across_crashes(spark, tmp_path, root)
     assert files_under(Path(root)) == written
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_replays(spark, tmp_path, root):
+    job = JsonIngest(Lake.at(spark, root))
+    for name in ("old", "new"):
+        land(tmp_path / name, "file", line(name))
+        job.root = f"{root}/{name}"
+        job.start(LandingFolder(spark, str(tmp_path / name)).stream()).awaitTermination()
+    assert bag(job.lake.raw.read(), "event_id") == {"old": 1, "new": 1}
+
+
 def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, tmp_path, root):
     for name in "abc":
         land(tmp_path / "landing", name, line(name))

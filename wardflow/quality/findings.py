@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
-from wardflow.operators.joins import having_keys, lookup, null_safe_join, stored_lookup
+from wardflow.operators.bloom import narrow_to_keys
+from wardflow.operators.joins import lookup, null_safe_join, stored_lookup
 from wardflow.operators.skew import measure_grouping
 from wardflow.operators.tally import tally
 from wardflow.plans.attendances import ATTENDANCE_KEY
@@ -51,7 +52,7 @@ def future_events(raw: DataFrame, now: datetime) -> DataFrame:
     # A future version always wins, so only the future rows need staging.
     winners = reusable(stage(raw.where(recorded_in_future(now))))
     outranked = (
-        having_keys(raw.where(~recorded_in_future(now)), winners.select("event_id"))
+        narrow_to_keys(raw.where(~recorded_in_future(now)), winners.select("event_id"))
         .groupBy("event_id")
         .agg(F.count_distinct("recorded_ts").alias("outranked_versions"))
     )

@@ -121,7 +121,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted files against the ledger and the raw table: lost, doubled and unrecorded loads."""
     snapshot = Snapshot(spark, data_dir)
     return reconciliation.reconcile_loads(
-        snapshot.converted(), snapshot.table("load_ledger"), snapshot.table("raw_ed_events")
+        snapshot.table("converted_files"),
+        snapshot.table("load_ledger"),
+        snapshot.table("converted_events"),
+        snapshot.table("raw_ed_events"),
     )
 
 

@@ -10,13 +10,14 @@ from wardflow.sources.files import FileSource
 from wardflow.storage.ledger import recorded
 
 
-def reconcile_loads(converted: FileSource, ledger_entries: DataFrame, raw: DataFrame) -> DataFrame:
+def reconcile_loads(
+    files: DataFrame, ledger_entries: DataFrame, converted: DataFrame, raw: DataFrame
+) -> DataFrame:
     """Per converted file, its rows against those in the raw table, and what that means."""
-    files = converted.listing()
     counts = tally_for(
         files.select("filepath"),
         in_ledger=ledger_entries,
-        file_rows=converted.read(files).select("filepath"),
+        file_rows=converted.select("filepath"),
         raw_rows=raw.select("source_filename"),
     ).withColumn("in_ledger", F.col("in_ledger") > 0)
     loaded, expected = F.col("raw_rows"), F.col("file_rows")

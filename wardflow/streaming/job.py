@@ -41,7 +41,9 @@ class StreamJob(ABC):
 
         @scratch_scope()
         def process_batch(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, {"stream_batch": batch_id})
+            # A new checkpoint counts from zero again; its batches must not pass for replays.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.process(batch, {f"batch_of_{query_id}": batch_id})
 
         writer = self.prepare(stream).writeStream.foreachBatch(process_batch)
         if every is None:
