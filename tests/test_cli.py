@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import at, bag, files_under, land, line
 from wardflow import cli
-from wardflow.schema import HOME
+from wardflow.schema import HOME, RAW_EVENT
 from wardflow.warehouse.incremental import IncrementalMarts
 
 
@@ -25,6 +25,8 @@ def test_a_bad_load_is_reported_kept_from_the_gated_marts_and_withdrawn(spark, t
     assert wardflow("convert --landing ~/landing --lake ~/lake --at 2026-04-30T12:00+01:00") == 0
     assert wardflow("load --lake ~/lake --files run-day --at 2026-04-30T12:00+01:00") == 0
     assert wardflow(f"build {places} --prefix cli_ --gated --at 2026-05-01") == cli.TESTS_FAILED
+    assert spark.table("cli_raw.ed").schema == RAW_EVENT
+    assert bag(spark.table("cli_raw.ed"), "event_id") == {"a": 1, "future": 1}
     assert bag(spark.table("cli_mart.fact_ed_events"), "event_id") == {"a": 1}
     assert wardflow(f"check {places} --at 2026-05-01") == cli.TESTS_FAILED
 

@@ -63,11 +63,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def build(spark: SparkSession, args: Namespace) -> int:
     """Rebuild and publish staging, the intermediate views and the three marts."""
     warehouse = Warehouse.at(spark, args.warehouse, args.prefix)
-    raw = Lake.at(spark, args.lake).raw.read()
+    raw = Lake.at(spark, args.lake).raw
+    warehouse.catalog.publish_raw(raw)
     if not args.gated:
-        build_models(warehouse, raw)
+        build_models(warehouse, raw.read())
         return 0
-    statuses = build_with_gates(warehouse, raw, DECLARED_CHECKS, args.at)
+    statuses = build_with_gates(warehouse, raw.read(), DECLARED_CHECKS, args.at)
     print("\n".join(f"{status:8} {model}" for model, status in statuses.items()))
     return 0 if set(statuses.values()) == {PASSED} else TESTS_FAILED
 

@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every batch runs the same few hundred pieces of generated code; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Each stream would otherwise get a class loader of its own, and compile them all again.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.quality.checks import ERROR, Check, has_errors, run_checks
 from wardflow.session import concurrently
+from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.scratch import scratch_folder, scratch_scope
 from wardflow.storage.table import Progress, Table
 from wardflow.warehouse.catalog import Catalog
@@ -32,7 +33,7 @@ class Warehouse:
         return cls(
             tables={m.name: Table(spark, f"{root}/{m.layer}/{m.name}") for m in stored},
             test_results=Table(spark, f"{root}/test_results"),
-            catalog=Catalog(spark, root, prefix),
+            catalog=Catalog(spark, FileSystem(spark, root).qualified(root), prefix),
         )
 
     @classmethod

@@ -1,11 +1,12 @@
 """Publishing stored models in Spark's catalogue, one namespace per layer."""
 
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.storage.table import Table
-from wardflow.warehouse.models import COLUMN_DESCRIPTIONS, Model
+from wardflow.warehouse.models import COLUMN_DESCRIPTIONS, RAW, Model
 
 
 @dataclass(frozen=True)
@@ -22,17 +23,25 @@ class Catalog:
     def read(self, model: Model) -> DataFrame:
         return self.spark.table(self._name(model))
 
+    def publish_raw(self, raw: Table) -> None:
+        """Show the raw table as it is now, once anything has been loaded, as ``raw.ed``."""
+        if raw.version().folders:
+            self._create_namespace(RAW)
+            select = f"SELECT * FROM {_files_of(raw)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._namespace(RAW)}.ed AS {select}")
+
     def publish_view(self, model: Model, staged: Table) -> None:
-        select = model.select.format(staged=f"parquet.{_identifier(_only_folder(staged))}")
-        self._create_namespace(model)
+        select = model.select.format(staged=_files_of(staged))
+        self._create_namespace(model.layer)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._name(model)} "
             f"COMMENT {_literal(model.description)} AS {select}"
         )
 
     def publish_table(self, model: Model, table: Table) -> None:
-        name, location = self._name(model), _literal(_only_folder(table))
-        self._create_namespace(model)
+        (folder,) = table.version().folders
+        name, location = self._name(model), _literal(folder)
+        self._create_namespace(model.layer)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
@@ -45,20 +54,24 @@ class Catalog:
             f"COMMENT {_literal(model.description)} LOCATION {location}"
         )
 
-    def _namespace(self, model: Model) -> str:
-        return _identifier(self.prefix + model.layer)
+    def _namespace(self, layer: str) -> str:
+        return _identifier(self.prefix + layer)
 
     def _name(self, model: Model) -> str:
-        return f"{self._namespace(model)}.{model.name}"
+        return f"{self._namespace(model.layer)}.{model.name}"
 
-    def _create_namespace(self, model: Model) -> None:
-        location = _literal(f"{self.root}/{model.layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(model)} LOCATION {location}")
+    def _create_namespace(self, layer: str) -> None:
+        location = _literal(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
 
 
-def _only_folder(table: Table) -> str:
-    (folder,) = table.version().folders
-    return folder
+def _files_of(table: Table) -> str:
+    """A table's current folders as one relation in SQL."""
+    folders = table.version().folders
+    parent = commonprefix(folders).rpartition("/")[0]
+    children = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+    pattern = f"{parent}/{{{children}}}" if len(folders) > 1 else folders[0]
+    return f"parquet.{_identifier(pattern)}"
 
 
 def _identifier(text: str) -> str:

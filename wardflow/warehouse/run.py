@@ -55,6 +55,7 @@ def run_once(
     def build() -> DataFrame:
         built_from = {"raw_version": lake.raw.version().number}
         raw = lake.raw.read()
+        warehouse.catalog.publish_raw(lake.raw)
         build_models(warehouse, raw, progress=built_from)
         if not warehouse.test_results.reached(built_from):
             results = run_checks(warehouse.tested_models(raw), DECLARED_CHECKS, run_ts)
