@@ -29,14 +29,12 @@ DEFINED_AS = {
 
 # Their own modules hold these to brute-force results or to their accuracy on later data.
 WITHOUT_SQL = {
-    "amendment_chains",
     "approx_distinct_patients",
     "approx_hot_keys",
     "approx_wait_percentiles",
     "detect_feed_anomalies",
     "forecast_hourly_arrivals",
     "match_duplicate_patients",
-    "patient_identity_clusters",
     "predict_stay_minutes",
     "predict_ward_transfer",
 }

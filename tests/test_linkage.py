@@ -51,12 +51,6 @@ def test_a_graph_spread_over_many_tasks_is_contracted_exactly(spark):
     assert Counter((size, members) for (_, size), members in sizes.items()) == {(1000, 1000): 60}
 
 
-def test_clusters_of_a_sample(spark, samples):
-    deliveries = read_snapshot(samples / "sf0.01")["raw_ed_events"].to_pylist()
-    found = identity_clusters(raw_table(spark, deliveries))
-    assert bag(found) == clusters_by_brute_force(deliveries)
-
-
 @pytest.mark.parametrize("length", [1, 4, 70])
 def test_amendments_are_followed_to_their_root_or_into_a_cycle(spark, length):
     parents = {f"c{n + 1}": f"c{n}" for n in range(length)}
@@ -81,6 +75,7 @@ def test_amendments_are_followed_to_their_root_or_into_a_cycle(spark, length):
 
 
 def seen(patient, name, days=0, **others) -> dict:
+    """One sighting of a patient. All names in these tests are made up."""
     usual = {"patient_id": patient, "patient_name": name, "attendance_id": f"visit of {patient}"}
     return {**delivery(f"event of {patient}", event_ts=at(days=days), **usual), **others}
 

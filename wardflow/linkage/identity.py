@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.graph import connected_components
+from wardflow.operators.joins import stored_lookup
 from wardflow.schema import UNIDENTIFIED_PATIENT
 from wardflow.storage.scratch import reusable
 
@@ -23,6 +24,13 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     )
 
 
+def keyed_by_person(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``rows`` with each ``patient_key`` replaced by its cluster's id, null if it has none."""
+    ids = clusters.select(F.col("patient_id").alias("patient_key"), "cluster_id")
+    matched = stored_lookup(rows, ids, ["patient_key"])
+    return matched.withColumn("patient_key", F.col("cluster_id")).select(*rows.columns)
+
+
 def _correction_links(raw: DataFrame) -> DataFrame:
     """Each id of a re-keyed event linked to the event's least id: as connected as all pairs."""
     event = ["event_id", "attendance_id"]

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.linkage.amendments import amendment_roots
 from wardflow.linkage.duplicates import probable_duplicates
-from wardflow.linkage.identity import identity_clusters
+from wardflow.linkage.identity import identity_clusters, keyed_by_person
+from wardflow.plans.queries import attendance_outcomes
 from wardflow.plans.staging import stage
+from wardflow.reports.patients import linked_attendances
 from wardflow.sources.snapshot import Snapshot, raw_events
 
 
@@ -20,6 +22,13 @@ def match_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return probable_duplicates(stage(raw), identity_clusters(raw))
 
 
+def reattendances_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reattendances across all of a person's linked ids, so that a new id hides no return."""
+    clusters = identity_clusters(raw_events(spark, data_dir))
+    visits = keyed_by_person(attendance_outcomes(spark, data_dir), clusters)
+    return linked_attendances(visits).withColumnRenamed("patient_key", "cluster_id")
+
+
 def amendment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed amendment followed back to the original event."""
     return amendment_roots(Snapshot(spark, data_dir).table("landing_lines"))
