@@ -19,7 +19,7 @@ from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
 from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
 from wardflow.ingest.reprocess import release_recoverable_lines
-from wardflow.ingest.validate import judge_lines
+from wardflow.ingest.validate import validate_lines
 from wardflow.plans.staging import stage
 from wardflow.schema import EVENT_FIELDS, LANDED_LINE, RAW_EVENT
 from wardflow.sources.files import LandingFolder
@@ -203,5 +203,5 @@ def test_archive_moves_only_copied_files_out_of_a_folder_that_the_run_made(spark
 def test_an_export_converts_back_to_the_same_events(spark, inbox, landing):
     staged = stage(raw_table(spark, awkward.deliveries(4)))
     write_event_lines(staged, str(inbox))
-    assert bag(stage(judge_lines(landing.lines()))) == bag(staged)
+    assert bag(stage(validate_lines(landing.lines()))) == bag(staged)
     assert {tuple(json.loads(text)) for text in bag(landing.lines(), "payload")} == {EVENT_FIELDS}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import QUARTER_HOUR, floor_time, wall_clock
 from wardflow.functions.paths import file_name, folder_date, without_prefix
 from wardflow.functions.strict_json import with_every_field
-from wardflow.ingest.validate import LENIENT, is_clean, judge_lines
+from wardflow.ingest.validate import LENIENT, is_clean, validate_lines
 from wardflow.operators.calendar import every_period
 from wardflow.schema import ACCEPTED_LATENCY, EVENT_FIELDS
 from wardflow.storage.ledger import unrecorded
@@ -37,7 +37,7 @@ def scheduled_runs(
     """What each scheduled convert run finds, and the status that it would report."""
     counts = ("files", "size_bytes", "clean_rows", "quarantined_rows")
     lines_per_file = (
-        judge_lines(lines)
+        validate_lines(lines)
         .groupBy("filepath")
         .agg(
             F.count_if(is_clean()).alias("clean_rows"),
@@ -80,10 +80,10 @@ def fault_summary(lines: DataFrame) -> DataFrame:
 
     A line with several faults counts under each. It is recoverable if the wider rules pass it.
     """
-    invalid = judge_lines(lines).where(~is_clean())
+    invalid = validate_lines(lines).where(~is_clean())
     faulty = invalid.select("filepath", "payload", F.col("reasons").alias("faults"))
     return (
-        judge_lines(faulty, LENIENT)
+        validate_lines(faulty, LENIENT)
         .withColumn("reason", F.explode("faults"))
         .groupBy(
             folder_date(F.col("filepath")).alias("landed_date"),

@@ -16,7 +16,7 @@ from wardflow.ingest.drills import Interrupted, stops_before_recording, stops_wh
 from wardflow.ingest.export import read_event_lines, write_event_lines
 from wardflow.ingest.lake import Lake
 from wardflow.ingest.reprocess import release_recoverable_lines
-from wardflow.ingest.validate import clean_lines_with_extras, is_clean, judge_lines
+from wardflow.ingest.validate import clean_lines_with_extras, is_clean, validate_lines
 from wardflow.operators.tally import tally, tally_for
 from wardflow.plans.staging import stage
 from wardflow.schema import EVENT_FIELDS
@@ -87,7 +87,7 @@ def reprocess_quarantine(
 ) -> DataFrame:
     """Quarantine every invalid landed line, then release and return those that wider rules pass."""
     lake = Lake.in_scratch(spark)
-    invalid = judge_lines(Snapshot(spark, data_dir).table("landing_lines")).where(~is_clean())
+    invalid = validate_lines(Snapshot(spark, data_dir).table("landing_lines")).where(~is_clean())
     lake.quarantine.append(invalid.withColumn("quarantined_ts", wall_clock(run_ts)))
     release_recoverable_lines(lake, run_ts)
     released = lake.clean.read().withColumnRenamed("landed_file", "filepath")

@@ -3,7 +3,7 @@ WITH landed AS (
            size_bytes, count(*) FILTER (reasons = []) AS clean,
            count(*) FILTER (reasons != []) AS invalid
     FROM landing_files
-    LEFT JOIN ${judged_lines} USING (filepath)
+    LEFT JOIN ${validated_lines} USING (filepath)
     GROUP BY ALL
 ),
 runs AS (

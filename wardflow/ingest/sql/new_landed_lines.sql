@@ -1,5 +1,5 @@
--- The judged lines of the listed files that the convert ledger lacks.
+-- The validated lines of the listed files that the convert ledger lacks.
 SELECT *
-FROM ${judged_lines}
+FROM ${validated_lines}
 SEMI JOIN landing_files USING (filepath)
 ANTI JOIN convert_ledger USING (filepath)

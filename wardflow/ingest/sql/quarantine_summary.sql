@@ -1,6 +1,6 @@
 WITH faults AS (
     SELECT filepath, line_no, upper(source_system) AS source_system, unnest(reasons) AS reason
-    FROM ${judged_lines}
+    FROM ${validated_lines}
 )
 SELECT try_strptime(regexp_extract(filepath, 'year=\d{4}/month=\d\d/day=\d\d/'),
                     'year=%Y/month=%m/day=%d/')::DATE AS landed_date,

@@ -4,5 +4,5 @@ SELECT event_id, attendance_id, patient_id, event_type, event_ts, recorded_ts, s
            AS triage_category,
        try_strptime(regexp_extract(filepath, 'year=\d{4}/month=\d\d/day=\d\d/'),
                     'year=%Y/month=%m/day=%d/')::DATE AS landed_date
-FROM ${judged_lines}
+FROM ${validated_lines}
 WHERE reasons = []

@@ -5,7 +5,7 @@ WITH reread AS (
              THEN try_strptime(text, '%d/%m/%Y %H:%M') END
         FOR text IN [sent['event_ts'], sent['recorded_ts']]
     ] AS recovered
-    FROM ${judged_lines}
+    FROM ${validated_lines}
     WHERE reasons != []
 ),
 candidates AS (

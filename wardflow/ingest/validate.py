@@ -1,4 +1,4 @@
-"""Judging landed lines: typed event fields for the good ones, reasons for the bad ones."""
+"""Validating landed lines: typed event fields for the good ones, reasons for the bad ones."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,7 +23,9 @@ STRICT = Rules(parse_iso)
 LENIENT = Rules(parse_any, optional=("patient_name",))
 
 
-def judge_lines(lines: DataFrame, rules: Rules = STRICT, extras: Sequence[str] = ()) -> DataFrame:
+def validate_lines(
+    lines: DataFrame, rules: Rules = STRICT, extras: Sequence[str] = ()
+) -> DataFrame:
     """Add the event fields, the ``extras`` fields as text, and ``reasons`` to each ``payload``.
 
     Blank lines are dropped. ``reasons`` is empty for a clean line, ``['malformed']`` for one that
@@ -49,13 +51,13 @@ def judge_lines(lines: DataFrame, rules: Rules = STRICT, extras: Sequence[str] =
 
 
 def is_clean() -> Column:
-    """Whether a judged line has no fault."""
+    """Whether a validated line has no fault."""
     return F.size("reasons") == 0
 
 
 def clean_lines(lines: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The lines that pass the strict rules, with their fields."""
-    return judge_lines(lines, extras=extras).where(is_clean()).drop("reasons")
+    return validate_lines(lines, extras=extras).where(is_clean()).drop("reasons")
 
 
 def clean_lines_with_extras(lines: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _volume(total: Callable[[str], Column]) -> Column:
 
 
 def _with_lulls(hours: DataFrame) -> DataFrame:
-    """Judge each unbroken run of quiet hours as a whole, and each day for comparison.
+    """Score each unbroken run of quiet hours as a whole, and each day for comparison.
 
     At a small site no single hour of an outage is remarkable.
     """

@@ -1,6 +1,6 @@
 WITH RECURSIVE parents AS (
     SELECT event_id, min(sent['supersedes_event_id']) AS parent_event_id
-    FROM ${judged_lines}
+    FROM ${validated_lines}
     WHERE reasons = [] AND types['supersedes_event_id'] = 'string'
     GROUP BY event_id
 ),

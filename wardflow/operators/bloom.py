@@ -19,7 +19,7 @@ FILTER_WORDS = "spark.wardflow.keyFilterWords"
 _DEFAULT_FILTER_WORDS = 1 << 22
 # A filter this full lets a sixth of the other keys pass.
 _MAX_KEYS_PER_WORD = 16
-# No file holds a distinct id in fewer bytes, so a smaller input needs no counting.
+# Files seldom hold a distinct id in fewer bytes, so a smaller input needs no counting.
 _MIN_BYTES_PER_KEY = 4
 # Where in a key's hash the numbers of its three bits are taken from.
 _BIT_SHIFTS = (46, 52, 58)

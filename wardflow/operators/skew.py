@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.storage.sizes import is_small
 
-# Session setting: split every key with more rows than this, instead of judging by the cluster.
+# Session setting: split every key with more rows than this, whatever the cluster's size.
 HEAVY_KEY_ROWS = "spark.wardflow.heavyKeyRows"
 
 # Splitting a small key costs more than it saves; a huge key would spill.

@@ -27,7 +27,7 @@ def has_unknown_type() -> Column:
     return ~F.col("event_type").isin(*EVENT_TYPES)
 
 
-# Tests that judge each row on its own: given a column name and the current time, does the row fail?
+# Tests of each row on its own: given a column name and the current time, does the row fail?
 _ROW_TESTS: dict[str, Callable[[str, datetime], Column]] = {
     "not_null": lambda column, now: F.isnull(column),
     "known_event_type": lambda column, now: has_unknown_type(),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.ingest.validate import is_clean, judge_lines
+from wardflow.ingest.validate import is_clean, validate_lines
 from wardflow.operators.joins import stored_lookup
 from wardflow.operators.tally import tally_for
 from wardflow.sources.files import FileSource
@@ -36,7 +36,8 @@ def reconcile_landed_events(
     """Per file recorded as converted, its invalid, loaded, only converted and lost lines."""
     message = ["event_id", "recorded_ts"]
     files = recorded(landing.listing(), ledger_entries)
-    sent = judge_lines(landing.read(files)).groupBy("filepath", is_clean().alias("clean"), *message)
+    lines = validate_lines(landing.read(files))
+    sent = lines.groupBy("filepath", is_clean().alias("clean"), *message)
     whereabouts = (
         raw.select(*message, F.lit(True).alias("loaded"))
         .unionByName(converted.select(*message, F.lit(False).alias("loaded")))

@@ -8,7 +8,7 @@ WITH fates AS (
                              WHERE c.event_id = l.event_id AND c.recorded_ts = l.recorded_ts)
                 THEN 'converted'
                 ELSE 'lost' END AS fate
-    FROM ${judged_lines} l
+    FROM ${validated_lines} l
 )
 SELECT filepath, count(*) FILTER (fate = 'invalid') AS invalid_lines,
        count(*) FILTER (fate = 'loaded') AS loaded_lines,

@@ -19,7 +19,7 @@ models AS (
 failing AS (
     SELECT run, coalesce(list(model) FILTER (status = 'error'), []) AS names FROM tests GROUP BY run
 ),
-judged AS (
+assessed AS (
     SELECT run, model, row_count,
            CASE WHEN 'raw' IN names THEN 'skipped'
                 WHEN 'stage_events' IN names THEN if(layer = 'staging', 'failed', 'skipped')
@@ -29,4 +29,4 @@ judged AS (
                 ELSE 'passed' END AS status
     FROM models JOIN failing USING (run)
 )
-SELECT run, model, status, if(status = 'skipped', NULL, row_count) AS row_count FROM judged
+SELECT run, model, status, if(status = 'skipped', NULL, row_count) AS row_count FROM assessed
