@@ -5,7 +5,8 @@ import pytest
 
 from tests.support import at, bag, files_under, land, line
 from wardflow import cli
-from wardflow.schema import HOME, RAW_EVENT
+from wardflow.schema import ARRIVAL, HOME, RAW_EVENT, TRIAGE
+from wardflow.streaming.attendances import OpenAttendances
 from wardflow.warehouse.incremental import IncrementalMarts
 
 
@@ -54,8 +55,32 @@ def test_streamed_lines_and_released_ones_meet_in_the_marts(spark, tmp_path, war
     assert bag(fact, "arrival_to_discharge_mins") == {30: 1}
 
 
-def test_a_query_is_run_by_name(samples, tmp_path, wardflow):
-    assert wardflow(f"query source_freshness --snapshot {samples}/sf0.001 --to ~/result") == 0
-    assert pq.read_table(tmp_path / "result").num_rows > 0
+def test_a_query_is_run_by_name_with_its_own_options(samples, tmp_path, wardflow):
+    options = f"--snapshot {samples}/sf0.001 --to ~/result --now 2030-01-01"
+    assert wardflow(f"query source_freshness {options}") == 0
+    assert min(bag(pq.read_table(tmp_path / "result"), "mins_since_load")) > 1_000_000
     with pytest.raises(SystemExit):
         wardflow("query no_such_query --snapshot ~ --to ~")
+
+
+def test_named_queries_run_on_a_snapshot_of_a_live_lake(tmp_path, wardflow):
+    places = "--landing ~/landing --lake ~/lake"
+    land(tmp_path / "landing", "loaded", line("a"), "junk")
+    assert wardflow(f"convert {places}") == wardflow("load --lake ~/lake") == 0
+    land(tmp_path / "landing", "only converted", line("b"), line("c"))
+    assert wardflow(f"convert {places}") == wardflow(f"snapshot {places} --to ~/snapshot") == 0
+    assert wardflow("load --lake ~/lake") == 0
+
+    for name in ("landed_event_reconciliation", "pending_files"):
+        assert wardflow(f"query {name} --snapshot ~/snapshot --to ~/{name}") == 0
+    fates = pq.read_table(tmp_path / "landed_event_reconciliation").drop_columns("filepath")
+    assert bag(fates) == {(1, 1, 0, 0): 1, (0, 0, 2, 0): 1}
+    assert bag(pq.read_table(tmp_path / "pending_files"), "stage") == {"load": 1}
+
+
+def test_the_board_is_kept_straight_from_landed_files(spark, tmp_path, wardflow):
+    for name, event_type in (("one", ARRIVAL), ("two", TRIAGE)):
+        land(tmp_path / "landing", name, line(name, event_type=event_type), "junk")
+        assert wardflow("watch --table board --landing ~/landing --to ~/live") == 0
+    board = OpenAttendances(spark, str(tmp_path / "live")).board.read()
+    assert bag(board, "phase", "attendances") == {("awaiting_review", 1): 1}

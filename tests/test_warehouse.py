@@ -13,6 +13,7 @@ from wardflow.quality.checks import DECLARED_CHECKS, WARN, Check, has_errors, ru
 from wardflow.quality.error_log import ErrorLog
 from wardflow.schema import HOME
 from wardflow.sources.files import LandingFolder
+from wardflow.storage.scratch import scratch_folder
 from wardflow.warehouse.build import PASSED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.models import DIM_PATIENT, FACT_ATTENDANCES, FACT_EVENTS, MODELS
 from wardflow.warehouse.run import run_once
@@ -42,6 +43,14 @@ def test_models_are_published_by_layer_described_and_replaced(spark, warehouse):
     assert bag(warehouse.catalog.read(FACT_EVENTS), "event_id") == {"c": 1}
 
 
+def test_a_build_replaces_one_whose_files_have_expired(spark, warehouse):
+    raw, expired = raw_table(spark, [delivery("a")]), scratch_folder(spark, "warehouse")
+    build_models(Warehouse.at(spark, expired.path, warehouse.catalog.prefix), raw)
+    expired.discard()
+    build_models(warehouse, raw)
+    assert sum(warehouse.catalog.read(model).count() for model in MODELS) == 6
+
+
 def test_an_error_skips_only_what_is_downstream_and_keeps_its_last_version(spark, warehouse):
     def build(*deliveries):
         status = build_with_gates(warehouse, raw_table(spark, deliveries), DECLARED_CHECKS, RUN_TS)

@@ -19,11 +19,14 @@ from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
 from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
 from wardflow.ingest.reprocess import release_recoverable_lines
+from wardflow.ingest.validate import clean_lines
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import DECLARED_CHECKS, has_errors, run_checks
 from wardflow.session import start_session
 from wardflow.sources.files import LandingFolder
 from wardflow.storage.ledger import recorded
+from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances, OverdueTriage
+from wardflow.streaming.events import EventCounts, LatestEvents
 from wardflow.streaming.ingest import JsonIngest
 from wardflow.warehouse.build import PASSED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.incremental import IncrementalMarts
@@ -34,6 +37,13 @@ from wardflow.warehouse.run import run_once
 TESTS_FAILED = 3
 
 _LOADS = {"run-day": load_run_day, "backlog": load_backlog, "stranded": load_stranded}
+_WATCHES = {
+    "events": LatestEvents,
+    "volumes": EventCounts,
+    "milestones": AttendanceMilestones,
+    "triage": OverdueTriage,
+    "board": OpenAttendances,
+}
 
 
 def run(spark: SparkSession, args: Namespace) -> int:
@@ -100,6 +110,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(lines, args.every).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep one live table from the landed files, such as triage alerts or the board of patients."""
+    events = clean_lines(LandingFolder(spark, args.landing).stream(args.max_batch_bytes))
+    _WATCHES[args.table](spark, args.to).start(events, args.every).awaitTermination()
+
+
 def reprocess(spark: SparkSession, args: Namespace) -> None:
     """Release the quarantined lines that wider rules recover, for the next load to pick up."""
     print(release_recoverable_lines(Lake.at(spark, args.lake), args.at), "lines released")
@@ -136,9 +152,15 @@ def export(spark: SparkSession, args: Namespace) -> None:
     write_event_lines(stage(Lake.at(spark, args.lake).raw.read()), args.to)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Fix the state of the landing folder and the lake, for the named queries to run on."""
+    Lake.at(spark, args.lake).take_snapshot(LandingFolder(spark, args.landing), args.to)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query on a snapshot and write its result as Parquet."""
-    snapshot_queries()[args.name](spark, args.snapshot).write.parquet(args.to)
+    options = {option.name: getattr(args, option.name) for option in _own_options(args.function)}
+    args.function(spark, args.snapshot, **options).write.parquet(args.to)
 
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -179,6 +201,7 @@ _OPTIONS = {
     "prefix": {"default": "", "help": "put before the namespaces staging, intermediate and mart"},
     "retries": {"type": int, "default": 2, "help": "per failed stage (default: 2)"},
     "files": {"choices": _LOADS, "default": "backlog", "help": "which to load (default: backlog)"},
+    "table": {"required": True, "choices": _WATCHES, "help": "which live table to keep"},
     "run-day-only": {"action": "store_true", "help": "leave earlier days' files unloaded"},
     "gated": {"action": "store_true", "help": "skip everything downstream of a failing test"},
     "every": {"type": _minutes, "metavar": "MINUTES", "help": "keep running (default: run once)"},
@@ -186,6 +209,18 @@ _OPTIONS = {
     "conf": {"type": _setting, "action": "append", "default": [], "help": "a Spark NAME=VALUE"},
 }
 
+# How a query's own parameters are given on the command line, by their type.
+_OPTION_KINDS = {
+    datetime: {"type": _moment, "metavar": "TIME"},
+    Sequence[datetime]: {"type": _moment, "metavar": "TIME", "nargs": "+"},
+    timedelta: {"type": _minutes, "metavar": "MINUTES"},
+    Sequence[str]: {"nargs": "*"},
+    int: {"type": int},
+    float: {"type": float},
+    str: {},
+    str | None: {},
+}
+
 _COMMANDS = {
     run: ("landing", "lake", "warehouse", "at", "prefix", "retries", "run-day-only"),
     convert: ("landing", "lake", "at"),
@@ -195,14 +230,21 @@ _COMMANDS = {
     refresh: ("lake", "marts"),
     verify: ("lake", "marts"),
     stream: ("landing", "lake", "marts", "every", "max-batch-bytes"),
+    watch: ("table", "landing", "to", "every", "max-batch-bytes"),
     reprocess: ("lake", "at"),
     roll_back: ("lake", "marts", "start", "end"),
     compact: ("lake",),
     archive: ("landing", "lake", "to", "at"),
     export: ("lake", "to"),
+    snapshot: ("landing", "lake", "to"),
 }
 
 
+def _own_options(function: Callable) -> list[inspect.Parameter]:
+    _, _, *further = inspect.signature(function).parameters.values()
+    return [parameter for parameter in further if parameter.annotation in _OPTION_KINDS]
+
+
 def _add_command(commands, name: str, job: Callable, options: Sequence[str]) -> ArgumentParser:
     text = inspect.getdoc(job)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
@@ -217,9 +259,13 @@ def _parser() -> ArgumentParser:
     for job, options in _COMMANDS.items():
         _add_command(commands, job.__name__.replace("_", "-"), job, options).set_defaults(job=job)
     by_name = commands.add_parser("query", help=query.__doc__, description=query.__doc__)
-    names = by_name.add_subparsers(required=True, metavar="NAME", dest="name")
+    names = by_name.add_subparsers(required=True, metavar="NAME")
     for name, function in snapshot_queries().items():
-        _add_command(names, name, function, ("snapshot", "to")).set_defaults(job=query)
+        command = _add_command(names, name, function, ("snapshot", "to"))
+        command.set_defaults(job=query, function=function)
+        for option in _own_options(function):
+            flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[option.annotation]
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
     return parser
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import SparkSession
 
 from wardflow.ingest.manifest import Manifest
 from wardflow.schema import CLEAN_EVENT, QUARANTINED_LINE, RAW_EVENT
-from wardflow.sources.files import ConvertedFolders
-from wardflow.sources.snapshot import Snapshot
+from wardflow.sources.files import ConvertedFolders, FileSource
+from wardflow.sources.snapshot import RAW_FOLDER_LIST, TABLES, Snapshot
+from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.ledger import Ledger
-from wardflow.storage.scratch import scratch_folder
+from wardflow.storage.scratch import scratch_folder, scratch_scope
 from wardflow.storage.table import DailyTable
 
 
@@ -46,11 +47,32 @@ class Lake:
     def continuing(cls, snapshot: Snapshot) -> "Lake":
         """A scratch lake that starts from a snapshot's raw table and ledgers, uncopied."""
         lake = cls.in_scratch(snapshot.spark)
-        lake.raw.adopt(snapshot.location("raw_ed_events"))
-        lake.convert_ledger.adopt(snapshot.location("convert_ledger"))
-        lake.load_ledger.adopt(snapshot.location("load_ledger"))
+        lake.raw.adopt(*snapshot.locations("raw_ed_events"))
+        lake.convert_ledger.adopt(*snapshot.locations("convert_ledger"))
+        lake.load_ledger.adopt(*snapshot.locations("load_ledger"))
         return lake
 
     def converted_files(self) -> ConvertedFolders:
         """The clean files published so far, as the load job's source."""
         return ConvertedFolders(self.clean.spark, self.clean.version().folders)
+
+    @scratch_scope()
+    def take_snapshot(self, landing: FileSource, folder: str) -> None:
+        """Write the flow as it is now to a new ``folder``, for the named queries to run on.
+
+        The raw table isn't copied: its folders never change, so the snapshot only lists them.
+        """
+        converted = self.converted_files()
+        landed_files, converted_files = landing.listing(), converted.listing()
+        tables = {
+            "landing_files": landed_files.toDF(*TABLES["landing_files"].names),
+            "landing_lines": landing.read(landed_files),
+            "convert_ledger": self.convert_ledger.entries(),
+            "converted_files": converted_files.toDF(*TABLES["converted_files"].names),
+            "converted_events": converted.read(converted_files),
+            "load_ledger": self.load_ledger.entries(),
+        }
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}.parquet")
+        raw_folders = "\n".join(self.raw.version().folders)
+        FileSystem(self.raw.spark, folder).create_text(f"{folder}/{RAW_FOLDER_LIST}", raw_folders)

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import schema
 from wardflow.sources.files import TabulatedFiles
+from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.ledger import unrecorded
 
 # When a snapshot's history begins and the moment that it shows, unless a query is given others.
 HISTORY_START = datetime(2026, 3, 2)
 SNAPSHOT_TS = datetime(2026, 4, 30, 18)
 
+RAW_TABLE = "raw_ed_events"
+RAW_FOLDER_LIST = f"{RAW_TABLE}.folders"
+
 TABLES = {
     "landing_files": schema.LANDED_FILE,
     "landing_lines": schema.LANDED_LINE,
@@ -20,22 +24,29 @@ TABLES = {
     "converted_files": schema.CONVERTED_FILE,
     "converted_events": schema.CONVERTED_EVENT,
     "load_ledger": schema.LEDGER,
-    "raw_ed_events": schema.RAW_EVENT,
+    RAW_TABLE: schema.RAW_EVENT,
 }
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Reads ``folder/NAME.parquet``, a file or a folder, with the schemas of ``TABLES``."""
+    """Reads ``folder/NAME.parquet``, a file or a folder, with the schemas of ``TABLES``.
+
+    Instead of a copy of the raw table, a snapshot may hold a list of that table's folders.
+    """
 
     spark: SparkSession
     folder: str
 
-    def location(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def locations(self, name: str) -> list[str]:
+        if name == RAW_TABLE:
+            files, listed = FileSystem(self.spark, self.folder), f"{self.folder}/{RAW_FOLDER_LIST}"
+            if files.exists(listed):
+                return files.read_text(listed).splitlines()
+        return [f"{self.folder}/{name}.parquet"]
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+        return self.spark.read.schema(TABLES[name]).parquet(*self.locations(name))
 
     def landing(self) -> TabulatedFiles:
         """The landed JSON-lines files."""
@@ -56,4 +67,4 @@ class Snapshot:
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table of a snapshot."""
-    return Snapshot(spark, folder).table("raw_ed_events")
+    return Snapshot(spark, folder).table(RAW_TABLE)

@@ -34,9 +34,9 @@ class Ledger:
         self._claim = Table(spark, f"{path}/claim")
         self._counter = f"{job}_batch"
 
-    def adopt(self, location: str) -> None:
+    def adopt(self, *locations: str) -> None:
         """Take over the entries of an existing Parquet ledger."""
-        self._entries.adopt(location)
+        self._entries.adopt(*locations)
 
     def entries(self) -> DataFrame:
         return self._entries.read()

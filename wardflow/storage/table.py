@@ -102,11 +102,11 @@ class Table:
         version = self.version()
         self._publish(version, self._schema(version), [])
 
-    def adopt(self, location: str) -> None:
+    def adopt(self, *locations: str) -> None:
         """Add existing Parquet data of the declared schema without copying or ever changing it."""
         version = self.version()
-        folder = FileSystem(self.spark, location).qualified(location)
-        self._publish(version, self._schema(version), [*version.folders, folder])
+        folders = (FileSystem(self.spark, location).qualified(location) for location in locations)
+        self._publish(version, self._schema(version), [*version.folders, *folders])
 
     def delete(self, condition: Column) -> None:
         """Take out the rows that meet ``condition``, rewriting only the folders that hold any."""
