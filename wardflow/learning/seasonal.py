@@ -27,25 +27,20 @@ def with_usual_count(hours: DataFrame, observed: Column, name: str) -> DataFrame
     ``hours`` has one row per site and hour. Only rows where ``observed`` is not null are learned
     from. A small site borrows its factors from all sites together.
     """
-    site = F.col("source_system")
-
-    def factor(slot: str) -> Column:
-        seen, usual = F.sum("_observed"), F.sum(F.when(F.isnotnull("_observed"), F.col("_level")))
-        everywhere, here = Window.partitionBy(slot), Window.partitionBy(slot, site)
-        shared = F.coalesce(F.try_divide(seen.over(everywhere), usual.over(everywhere)), F.lit(1.0))
-        own = (seen.over(here) + _PRIOR_EVENTS * shared) / (usual.over(here) + _PRIOR_EVENTS)
-        return F.coalesce(own, shared)
-
-    levelled = hours.withColumns(
-        {
-            "_observed": observed,
-            "_level": F.avg(observed).over(Window.partitionBy(site)),
-            "_hour": F.hour("hour_start"),
-            "_weekday": F.weekday("hour_start"),
-        }
+    level = F.avg(observed).over(Window.partitionBy("source_system"))
+    slots = {"_hour": F.hour("hour_start"), "_weekday": F.weekday("hour_start")}
+    rows = levelled = hours.withColumns(
+        {"_seen": observed, "_mean": F.when(observed.isNotNull(), level), name: level, **slots}
     )
-    usual = F.col("_level") * factor("_hour") * factor("_weekday")
-    return levelled.select(*hours.columns, usual.alias(name))
+    seen, mean = F.sum("_seen"), F.sum("_mean")
+    for slot in slots:
+        everywhere = F.coalesce(F.try_divide(seen, mean), F.lit(1.0)).alias("_shared")
+        here, shared = Window.partitionBy("source_system", slot), F.col("_shared")
+        own = (seen.over(here) + _PRIOR_EVENTS * shared) / (mean.over(here) + _PRIOR_EVENTS)
+        # A slot has at most 24 values.
+        rows = rows.join(F.broadcast(levelled.groupBy(slot).agg(everywhere)), slot)
+        rows = rows.withColumn(name, F.col(name) * F.coalesce(own, shared)).drop("_shared")
+    return rows.select(*hours.columns, name)
 
 
 def forecast_arrivals(

@@ -40,13 +40,20 @@ def versions_of(
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, grouping: Grouping, at: str, valid_from: str
+    facts: DataFrame,
+    versions: DataFrame,
+    grouping: Grouping,
+    at: str,
+    valid_from: str,
+    timeless: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact the other columns of its key's last version that began at or before ``at``.
 
     They are null if there is none; null keys and times match nothing. A join on the key would pair
     every fact with every version of that key. Here both are sorted into one timeline instead, and
     each version is carried forward to the facts that follow it.
+
+    The same pass adds the values of ``timeless``, a row per key, whatever the fact's time is.
     """
     values = [name for name in versions.columns if name not in (*grouping.keys, valid_from)]
     starts = versions.dropna(subset=[*grouping.keys, valid_from]).select(
@@ -57,10 +64,15 @@ def as_of_join(
     )
     probes = facts.withColumns({"_at": F.col(at), "_is_fact": F.lit(True)})
     timeline = probes.unionByName(starts, allowMissingColumns=True)
-    matched = in_order(timeline, grouping, ["_at", "_is_fact"]).scan(
-        _version=last_known(F.col("_starting"))
-    )
-    return matched.rows().where("_is_fact").select(*facts.columns, "_version.*")
+    carried = {"_version": last_known(F.col("_starting"))}
+    if timeless is not None:
+        # These rows have neither of the two sort columns, so they come first.
+        always = F.struct(*timeless.drop(*grouping.keys).columns).alias("_always")
+        heads = timeless.dropna(subset=list(grouping.keys)).select(*grouping.keys, always)
+        timeline = timeline.unionByName(heads, allowMissingColumns=True)
+        carried["_timeless"] = last_known(F.col("_always"))
+    matched = in_order(timeline, grouping, ["_at", "_is_fact"]).scan(**carried).rows()
+    return matched.where("_is_fact").select(*facts.columns, *(f"{name}.*" for name in carried))
 
 
 def point_in_time_join(
@@ -70,6 +82,7 @@ def point_in_time_join(
     at: str,
     valid_from: str,
     valid_through: str,
+    timeless: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`as_of_join`, for versions with an inclusive end that may leave gaps.
 
@@ -79,7 +92,7 @@ def point_in_time_join(
     periods = versions.withColumn(valid_through, end).where(
         F.col(valid_from) <= F.col(valid_through)
     )
-    matched = as_of_join(facts, periods, grouping, at, valid_from)
-    values = [name for name in matched.columns if name not in (*facts.columns, valid_through)]
+    matched = as_of_join(facts, periods, grouping, at, valid_from, timeless)
+    values = versions.drop(*grouping.keys, valid_from, valid_through).columns
     covered = F.col(at) <= F.col(valid_through)
-    return matched.select(*facts.columns, *(F.when(covered, F.col(v)).alias(v) for v in values))
+    return matched.withColumns({v: F.when(covered, F.col(v)) for v in values}).drop(valid_through)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import MILLISECOND
 from wardflow.functions.keys import surrogate_key
 from wardflow.operators.history import as_of_join, point_in_time_join, versions_of
-from wardflow.operators.joins import lookup
 from wardflow.operators.latest import latest_by
 from wardflow.operators.skew import Grouping, measure_grouping
 from wardflow.storage.scratch import reusable
@@ -41,12 +40,14 @@ def patient_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_patient_version(rows: DataFrame, dimension: DataFrame, at: str, *values: str) -> DataFrame:
+def with_patient_version(
+    rows: DataFrame, dimension: DataFrame, at: str, *values: str, timeless: DataFrame | None = None
+) -> DataFrame:
     """Add ``patient_sk`` and other ``values`` of the dimension's version valid at a row's time."""
     versions = dimension.select("patient_key", "from_dttm", "to_dttm", "patient_sk", *values)
     # A patient can be heavy through many rows or through many versions.
     patients = by_patient(rows.select("patient_key").union(versions.select("patient_key")))
-    return point_in_time_join(rows, versions, patients, at, "from_dttm", "to_dttm")
+    return point_in_time_join(rows, versions, patients, at, "from_dttm", "to_dttm", timeless)
 
 
 def name_history(staged: DataFrame) -> DataFrame:
@@ -68,14 +69,12 @@ def current_names(staged: DataFrame) -> DataFrame:
 
 def events_with_names(staged: DataFrame) -> DataFrame:
     """Every event with its patient's name at the time, ``name_then``, and today, ``name_now``."""
-    patients = by_patient(staged)
     history = reusable(name_history(staged))
     name = F.col("patient_name")
     then = history.select("patient_key", "valid_from", "version_no", name.alias("name_then"))
     now = history.where("is_current").select("patient_key", name.alias("name_now"))
     events = staged.select("event_id", "patient_key", "event_ts")
-    dated = as_of_join(events, then, patients, "event_ts", "valid_from")
-    return lookup(dated, now, patients).select(*dated.columns, "name_now")
+    return as_of_join(events, then, by_patient(staged), "event_ts", "valid_from", timeless=now)
 
 
 def _named(staged: DataFrame) -> DataFrame:

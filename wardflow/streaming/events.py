@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time
 from wardflow.operators.bloom import narrow_to_keys
-from wardflow.operators.joins import lookup
-from wardflow.plans.patients import by_patient, with_patient_version
+from wardflow.plans.patients import with_patient_version
 from wardflow.plans.staging import stage, standardise
 from wardflow.storage.keyed import KeyedTable
 from wardflow.storage.scratch import materialize, reusable
@@ -99,13 +98,13 @@ class PatientLookup(StreamJob):
     def process(self, batch: DataFrame, progress: Progress) -> None:
         versions = reusable(narrow_to_keys(self.dimension, batch.select("patient_key")))
         named = versions.withColumnRenamed("patient_name", "known_name")
-        matched = with_patient_version(batch, named, "event_ts", "known_name")
         known = versions.select("patient_key", F.lit(True).alias("is_known")).distinct()
+        matched = with_patient_version(batch, named, "event_ts", "known_name", timeless=known)
         status = (
             F.when(F.isnull("is_known"), "new_patient")
             .when(F.isnull("patient_sk"), "no_version")
             .when(F.col("patient_name") == F.col("known_name"), "same_name")
             .otherwise("other_name")
         )
-        tagged = lookup(matched, known, by_patient(batch)).withColumn("status", status)
-        self.tagged.append(tagged.select(*matched.columns, "status").drop("patient_name"), progress)
+        tagged = matched.withColumn("status", status).drop("patient_name", "is_known")
+        self.tagged.append(tagged, progress)
