@@ -30,8 +30,8 @@ def archive_files(
     spark = files.sparkSession
     relative = f"processed/{day_folder(run_day)}/"
     filesystem = FileSystem(spark, root)
-    folder = filesystem.qualified(f"{root}/{relative}")
-    filesystem.make_folder(folder)
+    filesystem.make_folder(f"{root}/{relative}")
+    folder = filesystem.resolved(f"{root}/{relative}")
 
     name = F.col("name")
     named = files.select("filepath", "location", file_name(F.col("filepath")).alias("name"))
@@ -48,7 +48,8 @@ def archive_files(
     # Storing the outcome completes every copy before any original goes.
     copies = materialize(copied).dropna(subset="line_count")
     if move_out_of is not None:
-        delete = partial(task_files.delete_own_files, move_out_of.path)
+        own_folder = FileSystem(spark, move_out_of.path).resolved(move_out_of.path)
+        delete = partial(task_files.delete_own_files, own_folder)
         copies.mapInArrow(delete, "location string").write.save(format="noop", mode="append")
 
     return named.join(copies, "filepath", "left").select(

@@ -21,7 +21,7 @@ from wardflow.quality.checks import (
 )
 from wardflow.quality.error_log import ErrorLog
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
-from wardflow.storage.scratch import materialize, reusable, scratch_folder
+from wardflow.storage.scratch import materialize, reusable, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ def dq_missing_patient_versions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@scratch_scope()
 def dq_discharge_before_arrival(
     spark: SparkSession, data_dir: str, log_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +61,7 @@ def dq_discharge_before_arrival(
     return _error_log(spark, log_dir).record("discharge_before_arrival", wrong)
 
 
+@scratch_scope()
 def dq_orphan_events(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Log the events of attendances that have no arrival; return the log."""
     snapshot = Snapshot(spark, data_dir)

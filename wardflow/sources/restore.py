@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.paths import DAY_PARTS, day_parts_of_time, folder_date
 from wardflow.storage import task_files
+from wardflow.storage.filesystem import FileSystem
 
 
 def restore_day_folders(lines: DataFrame, folder: str) -> None:
@@ -14,12 +15,13 @@ def restore_day_folders(lines: DataFrame, folder: str) -> None:
 
 
 def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Write one file per row of ``files``, with its lines in order, into a qualified ``folder``.
+    """Write one file per row of ``files``, with its lines in order, into an existing ``folder``.
 
     Returns ``files`` with each one's ``location``. It is named by the hash of ``filepath``, so no
     path in the data can lead out of the folder.
     """
-    location = F.concat(F.lit(f"{task_files.as_uri(folder)}/"), F.sha2("filepath", 256))
+    uri = task_files.as_uri(FileSystem(files.sparkSession, folder).resolved(folder))
+    location = F.concat(F.lit(f"{uri}/"), F.sha2("filepath", 256))
     located = files.withColumn("location", location)
     # A file's own row has no line number, so it sorts before the file's lines.
     content = located.select("filepath", "location").unionByName(lines, allowMissingColumns=True)

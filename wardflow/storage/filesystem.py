@@ -18,6 +18,10 @@ class FileSystem:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def resolved(self, path: str) -> str:
+        """Where an existing path really lies, for readers that know nothing of mount tables."""
+        return self._fs.resolvePath(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -10,7 +10,7 @@ from wardflow.plans.staging import stage
 from wardflow.schema import EVENT_FIELDS
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.ledger import unrecorded
-from wardflow.storage.scratch import materialize, reusable, scratch_folder
+from wardflow.storage.scratch import materialize, reusable, scratch_folder, scratch_scope
 from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances, OverdueTriage
 from wardflow.streaming.events import EventCounts, LatestEvents, PatientLookup
 from wardflow.streaming.ingest import JsonIngest
@@ -48,6 +48,7 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts.read()
 
 
+@scratch_scope()
 def stream_patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted events, each tagged with the patient version valid at its time."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,7 +1,10 @@
 """Publishing stored models in Spark's catalogue, one namespace per layer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from os.path import commonprefix
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +28,15 @@ class Catalog:
 
     def publish_raw(self, raw: Table) -> None:
         """Show the raw table as it is now, once anything has been loaded, as ``raw.ed``."""
-        if raw.version().folders:
+        by_store = groupby(sorted(raw.version().folders), key=lambda folder: urlsplit(folder)[:2])
+        columns = ", ".join(raw.declared_schema.names)
+        scans = (f"SELECT {columns} FROM {_files_in(list(folders))}" for _, folders in by_store)
+        if select := " UNION ALL ".join(scans):
             self._create_namespace(RAW)
-            select = f"SELECT * FROM {_files_of(raw)}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._namespace(RAW)}.ed AS {select}")
 
     def publish_view(self, model: Model, staged: Table) -> None:
-        select = model.select.format(staged=_files_of(staged))
+        select = model.select.format(staged=_files_in(staged.version().folders))
         self._create_namespace(model.layer)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._name(model)} "
@@ -65,11 +70,10 @@ class Catalog:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
 
 
-def _files_of(table: Table) -> str:
-    """A table's current folders as one relation in SQL."""
-    folders = table.version().folders
+def _files_in(folders: Sequence[str]) -> str:
+    """Folders of one file system as one relation in SQL."""
     parent = commonprefix(folders).rpartition("/")[0]
-    children = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+    children = ",".join(folder.removeprefix(f"{parent}/").replace(",", r"\,") for folder in folders)
     pattern = f"{parent}/{{{children}}}" if len(folders) > 1 else folders[0]
     return f"parquet.{_identifier(pattern)}"
 

@@ -18,7 +18,7 @@ from wardflow.quality.checks import DECLARED_CHECKS, Check, as_warnings, recorde
 from wardflow.session import concurrently
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.keyed import KeyedTable
-from wardflow.storage.scratch import reusable, scratch_folder
+from wardflow.storage.scratch import reusable, scratch_folder, scratch_scope
 from wardflow.warehouse import models
 from wardflow.warehouse.build import SKIPPED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.event_store import EventStore
@@ -61,12 +61,14 @@ def latest_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_DISCHARGE)
 
 
+@scratch_scope()
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the patient dimension: each patient's type-2 name history."""
     names = reusable(stage(raw_events(spark, data_dir)).select(*NAME_COLUMNS))
     return _published_mart(DIM_PATIENT, patient_dimension(names))
 
 
+@scratch_scope()
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the event fact: every event with its patient version."""
     staged = reusable(stage(raw_events(spark, data_dir)))
@@ -74,6 +76,7 @@ def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_mart(models.FACT_EVENTS, event_fact(staged, dimension))
 
 
+@scratch_scope()
 def fact_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the attendance fact: milestones, waits and the patient version."""
     fact = attendance_fact_of_raw(raw_events(spark, data_dir))
