@@ -34,6 +34,14 @@ AS_IF_LARGE = {
 }
 
 
+def shared_folder(location: str) -> dict[str, str]:
+    """The settings that move a running session's shared folder."""
+    return {
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+        "spark.checkpoint.dir": location,
+    }
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

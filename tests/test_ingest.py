@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -89,6 +90,12 @@ def test_lines_keep_their_numbers_in_split_and_in_compressed_files(spark, inbox,
     assert numbered == {(int(text), text): 2 for text in lines}
 
 
+def test_files_older_than_the_wanted_ones_are_not_opened(inbox, landing):
+    os.utime(land(inbox, "would fail to unpack.gz", "not compressed"), (0, 0))
+    land(inbox, "new.json", line("a"))
+    assert landing.read(landing.listing().where("filepath LIKE '%.json'")).count() == 1
+
+
 @pytest.mark.parametrize("part", ["clean", "quarantine", "convert_ledger"])
 def test_convert_stopped_anywhere_loses_and_doubles_nothing(spark, inbox, landing, lake, part):
     land(inbox, "early.json", line("a"), line("a"), line("b"), "junk")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, defined, read_snapshot, settings
+from tests.support import assert_same_rows, defined, read_snapshot, settings, shared_folder
 from wardflow.cli import snapshot_queries
 
 
@@ -10,12 +10,8 @@ from wardflow.cli import snapshot_queries
 def mounted(spark, tmp_path_factory):
     """A local folder that the session knows only under another scheme."""
     folder = tmp_path_factory.mktemp("mounted")
-    mount = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
-        "fs.viewfs.mounttable.cluster.link./shared": folder.as_uri(),
-        "spark.checkpoint.dir": "viewfs://cluster/shared",
-    }
-    with settings(spark, mount):
+    mount = {"fs.viewfs.mounttable.cluster.link./shared": folder.as_uri()}
+    with settings(spark, mount | shared_folder("viewfs://cluster/shared")):
         yield folder
 
 

@@ -1,16 +1,18 @@
 """Tables change all at once, remember their writer's progress, and delete nothing of others."""
 
 from collections import Counter
-from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, delivery, files_under, frame, raw_table, settings
+from tests.support import at, bag, delivery, files_under, frame, raw_table, settings, shared_folder
 from wardflow.schema import RAW_EVENT
+from wardflow.session import concurrently
 from wardflow.storage.keyed import UPSERT, KeyedTable, marked, with_deletes
-from wardflow.storage.scratch import materialize, scratch_scope
+from wardflow.storage.ledger import Ledger
+from wardflow.storage.scratch import materialize, scratch_folder, scratch_scope
 from wardflow.storage.table import DailyTable, Table
 
 
@@ -99,8 +101,33 @@ def test_narrowing_by_a_value_does_not_revive_a_replaced_row(spark, tmp_path):
 def test_scratch_data_lies_in_the_configured_folder_and_only_it_is_freed(spark, tmp_path):
     foreign = tmp_path / "another application's checkpoint"
     foreign.touch()
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope():
-            stored = materialize(spark.range(3))
-            assert all(str(tmp_path) in path for path in stored.inputFiles())
-    assert list(Path(tmp_path).iterdir()) == [foreign]
+    with settings(spark, shared_folder(str(tmp_path))), scratch_scope():
+        stored = concurrently(spark, [lambda: materialize(spark.range(3))] * 2)
+        assert all(str(tmp_path) in path for rows in stored for path in rows.inputFiles())
+    assert list(tmp_path.iterdir()) == [foreign]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+
+
+def test_a_failing_step_leaves_no_other_write_running(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, [lambda: 1 / 0, lambda: table.append(spark.range(3))])
+    assert table.exists()
+
+
+def test_ledger_takes_one_batch_at_a_time_and_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardflow.storage.ledger._MAX_FOLDERS", 3)
+    ledger = Ledger(spark, str(tmp_path), "job")
+    for name in "abc":
+        batch = ledger.claim(frame(spark, "filepath string", [(name,)]), at())
+        with pytest.raises(RuntimeError):
+            ledger.claim(batch.files, at())
+        ledger.record(batch)
+    assert bag(ledger.entries()) == dict.fromkeys("abc", 1)
+    assert len(ledger.entries().inputFiles()) == 1 and ledger.unfinished() is None

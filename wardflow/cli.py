@@ -105,9 +105,10 @@ def verify(spark: SparkSession, args: Namespace) -> int:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream landed files into the raw table, the quarantine and incremental marts."""
-    job = JsonIngest(Lake.at(spark, args.lake), IncrementalMarts(spark, args.marts))
+    lake, marts = Lake.at(spark, args.lake), IncrementalMarts(spark, args.marts)
+    marts.refresh_from(lake.raw)
     lines = LandingFolder(spark, args.landing).stream(args.max_batch_bytes)
-    job.start(lines, args.every).awaitTermination()
+    JsonIngest(lake, marts).start(lines, args.every).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:

@@ -28,9 +28,10 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the unconverted lines into all three marts; return the attendance fact."""
     snapshot = Snapshot(spark, data_dir)
-    marts = IncrementalMarts(spark, _root(spark))
+    lake, marts = Lake.continuing(snapshot), IncrementalMarts(spark, _root(spark))
+    marts.refresh_from(lake.raw)
     lines = unrecorded(snapshot.table("landing_lines"), snapshot.table("convert_ledger"))
-    replay(lines, JsonIngest(Lake.continuing(snapshot), marts))
+    replay(lines, JsonIngest(lake, marts))
     return marts.fact_attendances.read()
 
 
