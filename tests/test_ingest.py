@@ -105,7 +105,7 @@ def test_convert_stopped_anywhere_loses_and_doubles_nothing(spark, inbox, landin
     assert lake.convert_ledger.entries().isEmpty()
 
     land(inbox, "late.json", line("c"))
-    convert_new_files(landing, Lake.at(spark, lake.root), TOMORROW)
+    assert convert_new_files(landing, Lake.at(spark, lake.root), TOMORROW) == ConvertReport(2, 4, 1)
     assert bag(lake.clean.read(), "event_id") == {"a": 2, "b": 1, "c": 1}
     assert bag(lake.quarantine.read(), "payload") == {"junk": 1}
     assert list(bag(lake.convert_ledger.entries()).values()) == [1, 1]

@@ -1,5 +1,6 @@
 """The record of which files a job has processed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,6 +20,7 @@ class Batch:
     files: DataFrame
     run_ts: datetime
     progress: Progress
+    counts: Mapping[str, int]
 
 
 class Ledger:
@@ -48,12 +50,12 @@ class Ledger:
         batch = self._claimed()
         return None if self._entries.reached(batch.progress) else batch
 
-    def claim(self, files: DataFrame, run_ts: datetime) -> Batch:
-        """Fix the files of the next batch."""
+    def claim(self, files: DataFrame, run_ts: datetime, **counts: int) -> Batch:
+        """Fix the files of the next batch, with any ``counts`` that a restart should know."""
         if self.unfinished():
             raise RuntimeError("finish the interrupted batch before claiming another")
         number = self._claim.version().progress.get(self._counter, 0) + 1
-        self._claim.replace(files, {self._counter: number, "run_ts": run_ts.isoformat()})
+        self._claim.replace(files, {self._counter: number, "run_ts": run_ts.isoformat(), **counts})
         return self._claimed()
 
     def record(self, batch: Batch) -> None:
@@ -63,9 +65,10 @@ class Ledger:
             self._entries.replace(self.entries().hint("rebalance"))
 
     def _claimed(self) -> Batch:
-        stored = self._claim.version().progress
-        run_ts = datetime.fromisoformat(stored["run_ts"])
-        return Batch(self._claim.read(), run_ts, {self._counter: stored[self._counter]})
+        stored = dict(self._claim.version().progress)
+        run_ts = datetime.fromisoformat(stored.pop("run_ts"))
+        progress = {self._counter: stored.pop(self._counter)}
+        return Batch(self._claim.read(), run_ts, progress, counts=stored)
 
 
 def unrecorded(files: DataFrame, entries: DataFrame) -> DataFrame:
