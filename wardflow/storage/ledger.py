@@ -50,12 +50,15 @@ class Ledger:
         batch = self._claimed()
         return None if self._entries.reached(batch.progress) else batch
 
-    def claim(self, files: DataFrame, run_ts: datetime, **counts: int) -> Batch:
+    def claim(
+        self, files: DataFrame, run_ts: datetime, counts: Mapping[str, int] | None = None
+    ) -> Batch:
         """Fix the files of the next batch, with any ``counts`` that a restart should know."""
         if self.unfinished():
             raise RuntimeError("finish the interrupted batch before claiming another")
         number = self._claim.version().progress.get(self._counter, 0) + 1
-        self._claim.replace(files, {self._counter: number, "run_ts": run_ts.isoformat(), **counts})
+        stored = {**(counts or {}), self._counter: number, "run_ts": run_ts.isoformat()}
+        self._claim.replace(files, stored)
         return self._claimed()
 
     def record(self, batch: Batch) -> None:
