@@ -34,6 +34,9 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     All of them end before this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor() as pool:
-        in_same_job_group = inheritable_thread_target(spark)
-        started = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
+        # Each wrapper holds one copy of the local properties, where Spark notes the running query.
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in started]
