@@ -27,7 +27,7 @@ def first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         numbers = ranked.field("node").dictionary_encode().indices.to_numpy()
         nodes = ranked.take(np.unique(numbers, return_index=True)[1])
         a, b = numbers[np.argsort(by_rank)].reshape(2, -1)
-        first = nodes.take(_least_connected(a, b, len(nodes)))
+        first = nodes.take(least_connected(a, b, len(nodes)))
         yield pa.record_batch({"node": nodes.field("node"), "first": first})
 
 
@@ -43,7 +43,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield piece
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbered nodes, the least one that the edges ``a``-``b`` lead to."""
     least = np.arange(nodes)
     while not np.array_equal(least[a], least[b]):
         np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))

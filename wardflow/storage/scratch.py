@@ -5,7 +5,7 @@ What is written there survives the loss of any executor, and goes when the appli
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.storage.filesystem import FileSystem, OwnFolder
 from wardflow.storage.sizes import is_small
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,20 +35,40 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return FileSystem(spark, root).make_own_folder(root, f"wardflow-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once and read them back, cutting their lineage.
 
     Unlike a checkpoint, the Parquet copy is compressed, lets each reader prune columns, and has a
     true size by which Spark can decide whether it is safe to broadcast.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = scratch_folder(rows.sparkSession, "rows")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    rows.write.parquet(folder.path, mode="append")
+    return store(rows, folder, free_shuffles)
+
+
+def store(rows: DataFrame, folder: OwnFolder, free_shuffles: bool = False) -> DataFrame:
+    """Write ``rows`` to a scratch folder and read them back.
+
+    With ``free_shuffles``, Spark drops the shuffle files behind them at once, instead of whenever
+    it next collects garbage. A job of several large steps then needs the disk space of only one.
+    """
+    spark = rows.sparkSession
+    with _switched_on(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
+        rows.write.parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows to be read more than once: stored, unless computing them again costs less than that."""
     return rows if is_small(rows) else materialize(rows)

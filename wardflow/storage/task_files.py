@@ -42,7 +42,7 @@ def write_lines(batches: Batches) -> Batches:
     for _, of_file in groupby(rows, key=itemgetter(0)):
         _, location, _ = next(of_file)
         if location is not None:
-            _write(location, (f"{payload}\n".encode() for _, _, payload in of_file))
+            write_whole(location, (f"{payload}\n".encode() for _, _, payload in of_file))
     yield from ()
 
 
@@ -61,14 +61,14 @@ def delete_own_files(own_folder: str, batches: Batches) -> Batches:
     for batch in batches:
         for location in batch["location"].to_pylist():
             if unquote(location).rpartition("/")[0] == own_folder and _exists(location):
-                filesystem, path = _resolve(location)
+                filesystem, path = resolve(location)
                 filesystem.delete_file(path)
     yield from ()
 
 
 def _copy(source: str, target: str) -> int | None:
     if not _exists(target):
-        _write(target, _read(source))
+        write_whole(target, _read(source))
     digest, lines = _fingerprint(target)
     return lines if (digest, lines) == _fingerprint(source) else None
 
@@ -82,7 +82,8 @@ def _fingerprint(uri: str) -> tuple[bytes, int]:
     return digest.digest(), breaks + (last != b"\n")
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that holds ``uri``, and the path by which it knows the file."""
     parts = urlsplit(uri)
     store = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
     if store not in _connections:
@@ -92,20 +93,20 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _exists(uri: str) -> bool:
-    filesystem, path = _resolve(uri)
+    filesystem, path = resolve(uri)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
 def _read(uri: str) -> Iterator[bytes]:
-    filesystem, path = _resolve(uri)
+    filesystem, path = resolve(uri)
     with filesystem.open_input_stream(path, compression=None) as stream:
         while chunk := stream.read(_CHUNK_BYTES):
             yield chunk
 
 
-def _write(uri: str, chunks: Iterable[bytes]) -> None:
+def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
     """The file takes its name only when complete, so a lost task leaves no part of it there."""
-    filesystem, path = _resolve(uri)
+    filesystem, path = resolve(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         for chunk in chunks:
