@@ -9,6 +9,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Rows of partial sums that a task gathers before it merges them.
 _PENDING_ROWS = 1_000_000
+_BATCH_ROWS = 50_000
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -88,9 +89,9 @@ def presummed(tables: Iterable[pa.Table], keys: list[str]) -> Batches:
         if sum(map(len, pending)) >= _PENDING_ROWS:
             pending = [_summed(pending, keys)]
             if len(pending[0]) >= _PENDING_ROWS * 3 // 4:
-                yield from pending.pop().to_batches()
+                yield from pending.pop().to_batches(_BATCH_ROWS)
     if pending:
-        yield from _summed(pending, keys).to_batches()
+        yield from _summed(pending, keys).to_batches(_BATCH_ROWS)
 
 
 def _summed(tables: list[pa.Table], keys: list[str]) -> pa.Table:
