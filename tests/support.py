@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardflow.definitions import sql_definition
-from wardflow.operators.bloom import FILTER_WORDS
 from wardflow.operators.skew import HEAVY_KEY_ROWS
 from wardflow.schema import ARRIVAL, EVENT_FIELDS, RAW_EVENT
 from wardflow.sources.snapshot import TABLES
@@ -23,11 +22,10 @@ from wardflow.storage.sizes import SMALL_INPUT_BYTES
 RUN_TS = datetime(2026, 4, 30, 18)
 
 # Sends a few rows down the paths that are meant for very many: everything is stored, most keys are
-# split, key filters let strangers through, and nothing is broadcast unless the code asks for it.
+# split, and nothing is broadcast unless the code asks for it.
 AS_IF_LARGE = {
     SMALL_INPUT_BYTES: "0",
     HEAVY_KEY_ROWS: "8",
-    FILTER_WORDS: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

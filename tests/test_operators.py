@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import at, bag, frame, settings
 from wardflow.functions.clock import MINUTE
 from wardflow.operators import ordered
-from wardflow.operators.bloom import beyond_keys, narrow_to_keys
 from wardflow.operators.calendar import every_period
 from wardflow.operators.diff import change_feed
 from wardflow.operators.history import as_of_join
-from wardflow.operators.joins import stored_lookup
+from wardflow.operators.joins import having_keys, lacking_keys, stored_lookup
 from wardflow.operators.latest import distinct_with_greatest, latest_by
 from wardflow.operators.skew import measure_grouping
 from wardflow.storage.scratch import materialize
@@ -115,21 +114,12 @@ def test_each_distinct_detail_gets_the_greatest_value_of_its_key(rows, at_either
     assert bag(found) == {(k, v, g[-1][1]): 1 for g in groups(random_rows()) for k, _, v in g}
 
 
-@pytest.mark.parametrize("absent", [50, 500])
-def test_narrowing_keeps_whole_keys_and_every_wanted_one(spark, rows, absent, at_either_size):
-    wanted = {None, "a", *(f"absent {n}" for n in range(absent))}
+def test_narrowing_keeps_just_the_wanted_keys_null_included(spark, rows, at_either_size):
+    wanted = {None, "a", "absent"}
     keys = frame(spark, "key string", zip(wanted))
-    inside, outside = bag(narrow_to_keys(rows, keys), "key"), bag(beyond_keys(rows, keys), "key")
+    inside, outside = bag(having_keys(rows, keys), "key"), bag(lacking_keys(rows, keys), "key")
     assert inside + outside == bag(rows, "key")
-    assert not outside.keys() & (wanted | inside.keys())
-
-
-def test_key_filter_lets_few_strangers_through(spark):
-    assert 50_000 <= narrow_to_keys(spark.range(500_000), spark.range(50_000)).count() < 51_000
-
-
-def test_more_keys_than_a_filter_holds_are_matched_exactly(spark, as_if_large):
-    assert narrow_to_keys(spark.range(5000), spark.range(500)).count() == 500
+    assert inside.keys() == {None, "a"} and not outside.keys() & wanted
 
 
 def test_change_feed_matches_null_keys_and_values(spark):

@@ -1,7 +1,5 @@
 """Tables change all at once, remember their writer's progress, and delete nothing of others."""
 
-from collections import Counter
-from random import Random
 from unittest.mock import Mock
 
 import pytest
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, bag, delivery, files_under, frame, raw_table, settings, shared_folder
 from wardflow.schema import RAW_EVENT
 from wardflow.session import concurrently
-from wardflow.storage.keyed import UPSERT, KeyedTable, marked, with_deletes
+from wardflow.storage.days import DayFolders
 from wardflow.storage.ledger import Ledger
 from wardflow.storage.scratch import materialize, scratch_folder, scratch_scope
 from wardflow.storage.table import DailyTable, Table
@@ -79,23 +77,28 @@ def test_compaction_leaves_one_file_per_small_day_and_a_day_is_read_alone(spark,
     assert len(table.read_days(at(days=1).date()).inputFiles()) == 1
 
 
-def test_keyed_table_behaves_like_a_dictionary_through_its_compactions(spark, tmp_path):
-    random, keys, expected = Random(0), [None, "", *"abcdef"], {}
-    for step in range(7):
-        table = KeyedTable(spark, str(tmp_path), ["key"], max_patches=2)
-        puts, deletes = dict.fromkeys(random.sample(keys, 3), step), random.choices(keys, k=3)
-        upserts = marked(frame(spark, "key string, step long", puts.items()), UPSERT)
-        table.patch(with_deletes(upserts, frame(spark, "key string", zip(deletes))))
-        expected = {key: value for key, value in expected.items() if key not in deletes} | puts
-        assert bag(table.read()) == Counter(expected.items())
-        assert len(table.version().patches) <= 2
+def test_replacing_days_leaves_the_other_days_files_alone_and_happens_once(spark, tmp_path):
+    def events(**times):
+        return frame(spark, "id string, ts timestamp_ntz", times.items())
 
+    table = DayFolders(spark, str(tmp_path), "ts")
+    table.replace(events(a=at(), b=at(days=1), c=at(days=2), d=None))
+    untouched = table.read_days({"2026-04-01"}).inputFiles()
+    for name in ("new", "replayed"):
+        table.replace_days({"2026-04-02", "none"}, events(**{name: None}), {"batch": 1})
+    assert bag(table.read(), "id") == {"a": 1, "c": 1, "new": 1}
+    assert len(untouched) == 1 and untouched[0] in table.read().inputFiles()
 
-def test_narrowing_by_a_value_does_not_revive_a_replaced_row(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    for owner in ("old", "new"):
-        table.upsert(frame(spark, "key string, owner string", [("k", owner)]))
-    assert table.read(narrowed_to=frame(spark, "owner string", [("old",)])).isEmpty()
+
+def test_only_recent_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardflow.storage.table._RECENT_FOLDERS", 2)
+    table, folders = Table(spark, str(tmp_path)), []
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+        table.merge_recent("id")
+        folders.append(table.version().folders)
+    assert list(map(len, folders)) == [1, 1, 2, 2] and folders[3][0] == folders[1][0]
+    assert bag(table.read()) == dict.fromkeys(range(4), 1)
 
 
 def test_scratch_data_lies_in_the_configured_folder_and_only_it_is_freed(spark, tmp_path):
@@ -122,7 +125,7 @@ def test_a_failing_step_leaves_no_other_write_running(spark, tmp_path):
 
 
 def test_ledger_takes_one_batch_at_a_time_and_merges_its_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardflow.storage.ledger._MAX_FOLDERS", 3)
+    monkeypatch.setattr("wardflow.storage.table._RECENT_FOLDERS", 3)
     ledger = Ledger(spark, str(tmp_path), "job")
     for name in "abc":
         batch = ledger.claim(frame(spark, "filepath string", [(name,)]), at())

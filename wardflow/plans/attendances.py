@@ -18,6 +18,7 @@ Milestones = Mapping[str, Sequence[str]]
 
 RECORDING_ORDER = ("recorded_ts", "event_ts", "event_id")
 ATTENDANCE_KEY = ("attendance_id", "source_system", "patient_key")
+MILESTONE_TIMES = tuple(f"{name}_ts" for name in MILESTONES)
 
 
 def latest_per_type(staged: DataFrame, *also: str) -> DataFrame:

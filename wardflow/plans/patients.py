@@ -2,8 +2,11 @@
 
 Deriving history from the events, rather than comparing one load with the next, keeps it right when
 events come late or out of order. Functions here read their inputs repeatedly; pass them reusable.
+Where they take ``within``, each value of those columns has a history of its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from wardflow.functions.clock import MILLISECOND
 from wardflow.functions.keys import surrogate_key
 from wardflow.operators.history import as_of_join, point_in_time_join, versions_of
 from wardflow.operators.latest import latest_by
+from wardflow.operators.ordered import following, stored_in_order
 from wardflow.operators.skew import Grouping, measure_grouping
 from wardflow.storage.scratch import reusable
 
@@ -18,19 +22,20 @@ from wardflow.storage.scratch import reusable
 NAME_COLUMNS = ("patient_key", "event_ts", "recorded_ts", "event_id", "patient_name")
 
 
-def by_patient(rows: DataFrame) -> Grouping:
-    return measure_grouping(rows, ["patient_key"])
+def by_patient(rows: DataFrame, within: Sequence[str] = ()) -> Grouping:
+    return measure_grouping(rows, [*within, "patient_key"])
 
 
-def patient_dimension(staged: DataFrame) -> DataFrame:
+def patient_dimension(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The type-2 dimension: a version lasts until one millisecond before the next begins."""
-    return patient_versions(staged).drop("opened_by")
+    return patient_versions(staged, within).drop("opened_by")
 
 
-def patient_versions(staged: DataFrame) -> DataFrame:
+def patient_versions(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The dimension with ``opened_by``, the event that tells even simultaneous versions apart."""
-    versions = versions_of(staged, by_patient(staged), "patient_name", "event_ts", ["event_id"])
-    return versions.select(
+    patients = by_patient(staged, within)
+    return versions_of(staged, patients, "patient_name", "event_ts", ["event_id"]).select(
+        *within,
         surrogate_key("patient_key", "valid_from").alias("patient_sk"),
         "patient_key",
         "patient_name",
@@ -40,13 +45,27 @@ def patient_versions(staged: DataFrame) -> DataFrame:
     )
 
 
+def ended_by_next(versions: DataFrame) -> DataFrame:
+    """Rows of :func:`patient_versions`, each ending anew just before the next of them begins."""
+    order = F.struct(F.isnull("from_dttm"), "from_dttm", F.isnull("opened_by"), "opened_by")
+    ordered = stored_in_order(versions.withColumn("_order", order), ["patient_key"], ["_order"])
+    ended = ordered.scan(_next=following("from_dttm")).rows()
+    return ended.withColumn("to_dttm", F.col("_next") - F.lit(MILLISECOND)).select(versions.columns)
+
+
 def with_patient_version(
-    rows: DataFrame, dimension: DataFrame, at: str, *values: str, timeless: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    at: str,
+    *values: str,
+    timeless: DataFrame | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``patient_sk`` and other ``values`` of the dimension's version valid at a row's time."""
-    versions = dimension.select("patient_key", "from_dttm", "to_dttm", "patient_sk", *values)
+    keys = [*within, "patient_key"]
+    versions = dimension.select(*keys, "from_dttm", "to_dttm", "patient_sk", *values)
     # A patient can be heavy through many rows or through many versions.
-    patients = by_patient(rows.select("patient_key").union(versions.select("patient_key")))
+    patients = by_patient(rows.select(keys).union(versions.select(keys)), within)
     return point_in_time_join(rows, versions, patients, at, "from_dttm", "to_dttm", timeless)
 
 

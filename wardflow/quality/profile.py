@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import is_blank, is_stand_in
-from wardflow.operators.bloom import narrow_to_keys
+from wardflow.operators.joins import having_keys
 from wardflow.plans.staging import STAGED_COLUMNS, standardise
 from wardflow.schema import EVENT_FIELDS, TIME_FIELDS
 from wardflow.storage.scratch import materialize
@@ -57,7 +57,7 @@ def redeliveries(raw: DataFrame) -> DataFrame:
     )
     # Most events come once; only the others need their versions compared.
     repeated = materialize(files.where(F.col("deliveries") > 1))
-    compared = narrow_to_keys(deliveries, repeated.select("event_id"))
+    compared = having_keys(deliveries, repeated.select("event_id"))
     versions = compared.select(*STAGED_COLUMNS).distinct()
     owner = F.struct("attendance_id", "patient_key")
     per_recording = versions.groupBy("event_id", "recorded_ts").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import WEEK, week_start
-from wardflow.operators.bloom import narrow_to_keys
+from wardflow.operators.joins import having_keys
 from wardflow.operators.ordered import greatest_before, previous, stored_in_order
 from wardflow.plans import attendances
 from wardflow.plans.patients import current_names
@@ -48,7 +48,7 @@ def most_frequent_patients(staged: DataFrame, places: int) -> DataFrame:
     ranking = Window.partitionBy("source_system").orderBy(F.desc("attendances"), "patient_key")
     ranked = counts.withColumn("place", F.row_number().over(ranking))
     top = materialize(ranked.where(F.col("place") <= places))
-    names = current_names(narrow_to_keys(staged, top.select("patient_key")))
+    names = current_names(having_keys(staged, top.select("patient_key")))
     return top.join(names, "patient_key", "left").select(
         "source_system",
         F.col("place").cast("long"),

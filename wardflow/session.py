@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even if the step after it then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few hundred day folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Every batch runs the same few hundred pieces of generated code; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs several calls to the JVM each.

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.schema import LEDGER
 from wardflow.storage.table import Progress, Table
 
-# Each batch adds a folder; this many are merged into one, about once a day at 15-minute runs.
-_MAX_FOLDERS = 96
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,6 +40,9 @@ class Ledger:
     def entries(self) -> DataFrame:
         return self._entries.read()
 
+    def recorded_batches(self) -> int:
+        return self._entries.version().progress.get(self._counter, 0)
+
     def unfinished(self) -> Batch | None:
         """The batch that an interrupted run claimed but didn't record."""
         if not self._claim.exists():
@@ -64,8 +64,12 @@ class Ledger:
     def record(self, batch: Batch) -> None:
         """Mark the files of a batch as done."""
         self._entries.append(batch.files, batch.progress)
-        if len(self._entries.version().folders) >= _MAX_FOLDERS:
-            self._entries.replace(self.entries().hint("rebalance"))
+        self._entries.merge_recent("filepath")
+
+    def add(self, files: DataFrame) -> None:
+        """Mark files as done that were processed outside any batch."""
+        if not files.isEmpty():
+            self._entries.append(files)
 
     def _claimed(self) -> Batch:
         stored = dict(self._claim.version().progress)

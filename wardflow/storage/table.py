@@ -10,7 +10,7 @@ A table has one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -25,6 +25,9 @@ from wardflow.storage.filesystem import FileSystem
 Progress = Mapping[str, int | str]
 
 _VERSIONS = "_versions"
+_MERGED = "merged_folders"
+# Each append adds a folder; this many are merged into one, about once a day at 15-minute runs.
+_RECENT_FOLDERS = 96
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,6 @@ class Version:
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
 
@@ -80,10 +82,14 @@ class Table:
 
     def added_since(self, number: int) -> DataFrame:
         """The rows appended after an earlier version, provided nothing was rewritten since."""
+        if not set(self._load(number).folders) <= set(self.version().folders):
+            raise ValueError(f"{self.path} has been rewritten since version {number}")
+        return self.written_since(number)
+
+    def written_since(self, number: int) -> DataFrame:
+        """All rows appended after an earlier version, and any older ones rewritten since."""
         version = self.version()
         earlier = set(self._load(number).folders)
-        if not earlier <= set(version.folders):
-            raise ValueError(f"{self.path} has been rewritten since version {number}")
         return self._scan(self._schema(version), (f for f in version.folders if f not in earlier))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -110,13 +116,27 @@ class Table:
 
     def delete(self, condition: Column) -> None:
         """Take out the rows that meet ``condition``, rewriting only the folders that hold any."""
+        if affected := self.folders_holding(condition):
+            self.rewrite(affected, lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    def rewrite(
+        self,
+        folders: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """Put what ``change`` makes of the rows of some folders in their place, all or none."""
+        version = self.version()
+        rows = change(self._scan(self._schema(version), folders))
+        untouched = [folder for folder in version.folders if folder not in folders]
+        self._publish(version, rows.schema, [*untouched, *self.write_unpublished(rows)], progress)
+
+    def merge_recent(self, order: str) -> None:
+        """Once many small appends have piled up, rewrite just those as few sorted files."""
         version = self.version()
-        schema = self._schema(version)
-        affected = self._folders_holding(version, condition)
-        if affected:
-            kept = self._scan(schema, affected).where(~condition.eqNullSafe(True))
-            untouched = [folder for folder in version.folders if folder not in affected]
-            self._publish(version, schema, [*untouched, *self.write_unpublished(kept)])
+        merged = version.progress.get(_MERGED, 0)
+        if len(recent := version.folders[merged:]) >= _RECENT_FOLDERS:
+            self.rewrite(recent, lambda rows: rows.orderBy(order), {_MERGED: merged + 1})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't need, for a retention rule to expire.
@@ -128,7 +148,7 @@ class Table:
         version = self.version()
         needed = {
             folder.removeprefix(f"{self.path}/").partition("/")[0]
-            for folder in (*version.folders, *version.patches, _VERSIONS)
+            for folder in (*version.folders, _VERSIONS)
         }
         names = self._files.subfolders(self.path, depth=1)
         return [f"{self.path}/{name}" for name in names if name not in needed]
@@ -139,7 +159,9 @@ class Table:
         self._conformed(rows).write.parquet(folder, compression="snappy")
         return [folder]
 
-    def _folders_holding(self, version: Version, condition: Column) -> set[str]:
+    def folders_holding(self, condition: Column) -> set[str]:
+        """The folders in which a row meets ``condition``."""
+        version = self.version()
         rows = self._scan(self._schema(version), version.folders).where(condition)
         steps = rows.select(F.split("_metadata.file_path", "/").alias("steps")).distinct()
         enclosing = F.transform(
@@ -168,7 +190,8 @@ class Table:
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version(schema=self.declared_schema and self.declared_schema.jsonValue())
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+        stored = json.loads(self._files.read_text(self._version_file(number)))
+        return Version(number, stored["schema"], stored["folders"], stored["progress"])
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/{_VERSIONS}/{number:012d}.json"
@@ -179,13 +202,11 @@ class Table:
         schema: StructType,
         folders: Sequence[str],
         progress: Progress | None = None,
-        patches: Sequence[str] = (),
     ) -> None:
         version = Version(
             number=base.number + 1,
             schema=(self.declared_schema or schema).jsonValue(),
             folders=folders,
-            patches=patches,
             progress={**base.progress, **(progress or {})},
         )
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
@@ -214,6 +235,19 @@ class DailyTable(Table):
         rows = self._scan(self._schema(version), folders)
         return rows.where(F.col(self.day_of).cast("date").between(str(first), str(last)))
 
+    def append_folder(self, folder: str, day: date, progress: Progress) -> None:
+        """Take over finished Parquet files of one day, unless ``progress`` has been reached."""
+        if not self.reached(progress):
+            version = self.version()
+            folders = [*version.folders, self.move_in_unpublished(folder, day)]
+            self._publish(version, self.declared_schema, folders, progress)
+
+    def move_in_unpublished(self, folder: str, day: date) -> str:
+        target = f"{self._new_folder()}/{day_folder(day)}"
+        self._files.make_folder(target.rpartition("/")[0])
+        self._files.rename(folder, target)
+        return target
+
     def compact(self) -> None:
         """Leave one folder of few large files per day; days that are already so stay untouched."""
         version = self.version()

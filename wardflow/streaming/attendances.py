@@ -5,28 +5,35 @@ back to the next best event. A streaming aggregation can't take a value back, so
 staged events and recompute the attendances that each batch touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, utc_now, wall_clock
-from wardflow.plans.attendances import milestone_times, outcomes
-from wardflow.storage.keyed import UPSERT, KeyedTable, marked, with_deletes
+from wardflow.plans.attendances import MILESTONE_TIMES, milestone_times, outcomes
 from wardflow.storage.table import Progress, Table
 from wardflow.streaming.job import StreamJob
-from wardflow.warehouse.event_store import Change, Derived, EventStore
+from wardflow.warehouse.event_store import Derived, EventStore
+from wardflow.warehouse.refreshed import RefreshedTable
 
 
 class PerAttendance(StreamJob):
-    """Keeps ``plan`` of the staged events in the table ``attendances``, upserting and deleting."""
-
-    def __init__(self, spark: SparkSession, root: str, plan: Callable[[DataFrame], DataFrame]):
+    """Keeps ``plan`` of the staged events in the table ``attendances``, filed by ``times``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        plan: Callable[[DataFrame], DataFrame],
+        times: Sequence[str] = ("arrival_ts",),
+    ):
         super().__init__(root)
-        self.attendances = KeyedTable(spark, f"{root}/attendances", ["attendance_id"])
+        self.attendances = RefreshedTable(spark, f"{root}/attendances", ["attendance_id"], times)
         self._plan = plan
-        self._store = EventStore(spark, root, [Derived(self.attendances, plan, self._patch)])
+        derived = Derived(self.attendances, plan, self._revise)
+        self._store = EventStore(spark, root, [derived], found_by=["attendance_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # No row of an attendance depends on a name, so none is kept.
@@ -35,16 +42,16 @@ class PerAttendance(StreamJob):
     def process(self, batch: DataFrame, progress: Progress) -> None:
         self._store.apply(batch, progress)
 
-    def _patch(self, change: Change) -> DataFrame:
-        rows = self._plan(change.events_sharing("attendance_id"))
-        return with_deletes(marked(rows, UPSERT), change.touched("attendance_id"))
+    def _revise(self, change: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ids = change.select("attendance_id")
+        return self.attendances.having(ids), self._plan(self._store.staged.having(ids))
 
 
 class AttendanceMilestones(PerAttendance):
     """One current row of milestones per attendance."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, milestone_times)
+        super().__init__(spark, root, milestone_times, MILESTONE_TIMES)
 
 
 class OverdueTriage(PerAttendance):

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, floor_time
-from wardflow.operators.bloom import narrow_to_keys
+from wardflow.operators.joins import having_keys, lacking_keys
 from wardflow.plans.patients import with_patient_version
-from wardflow.plans.staging import stage, standardise
-from wardflow.storage.keyed import KeyedTable
+from wardflow.plans.staging import STAGED_COLUMNS, VERSION_ORDER, standardise
+from wardflow.storage.days import DayFolders, distinct_days
 from wardflow.storage.scratch import materialize, reusable
 from wardflow.storage.table import Progress, Table
 from wardflow.streaming.job import StreamJob
@@ -19,64 +19,64 @@ _MESSAGE = ("event_id", "recorded_ts", "source_system")
 class LatestEvents(StreamJob):
     """The latest recorded version of every event.
 
-    Staging runs as a streaming aggregation, so a batch looks up only its own events in Spark's
-    state store instead of scanning the stored ones.
+    Staging runs as a streaming aggregation. Spark's state also remembers on which days an event's
+    versions fell, so a batch finds the folders to rewrite without reading any others.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self.events = KeyedTable(spark, f"{root}/events", ["event_id"])
+        self.events = DayFolders(spark, f"{root}/events", "event_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stage(stream)
+        winner, days = F.max(F.struct(*VERSION_ORDER)), F.collect_set(self.events.day)
+        by_event = standardise(stream).groupBy("event_id")
+        staged = by_event.agg(winner.alias("winner"), days.alias("days"))
+        return staged.select("*", "winner.*").select(*STAGED_COLUMNS, "days")
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        if self.events.reached(progress):
-            # The state of a batch is saved only if the batch is read, even when it is a replay.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self.events.upsert(batch, progress)
+        # The state of a batch is saved only if the batch is read, even when it is a replay.
+        updated = materialize(batch)
+        days, rows = distinct_days(updated, F.explode("days")), updated.drop("days")
+        if self.events.exists():
+            others = lacking_keys(self.events.read_days(days), rows.select("event_id"))
+            rows = rows.unionByName(others)
+        self.events.replace_days(days, rows, progress)
 
 
 class EventCounts(StreamJob):
-    """Deliveries and distinct messages per sender and quarter hour of recording time."""
+    """Deliveries and distinct messages per sender and quarter hour of recording time.
+
+    A message's recording time is part of its key, so a batch reads only its own recording days.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self.counts = KeyedTable(spark, f"{root}/counts", _WINDOW)
-        self.seen = Table(spark, f"{root}/seen_messages")
+        self.counts = DayFolders(spark, f"{root}/counts", "window_start")
+        self.seen = DayFolders(spark, f"{root}/seen_messages", "recorded_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return standardise(stream).select(*_MESSAGE).dropna(subset="recorded_ts")
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        messages = materialize(self._messages(batch))
-        window_start = floor_time("recorded_ts", QUARTER_HOUR).alias("window_start")
-        new_messages = F.col("is_new").cast("long").alias("messages")
-        additions = messages.select(window_start, "source_system", "deliveries", new_messages)
+        delivered = materialize(batch.groupBy(*_MESSAGE).agg(F.count("*").alias("deliveries")))
+        days = distinct_days(delivered, self.seen.day)
+        messages = delivered.select(*_MESSAGE).dropna(subset="event_id")
+        seen = self.seen.read_days(days) if self.seen.exists() else messages.limit(0)
+        new = reusable(lacking_keys(messages, having_keys(seen, messages)))
+
+        additions = delivered.unionByName(
+            new.withColumn("messages", F.lit(1)), allowMissingColumns=True
+        ).withColumn("window_start", floor_time("recorded_ts", QUARTER_HOUR))
         if self.counts.exists():
-            so_far = self.counts.read(narrowed_to=additions.select(*_WINDOW))
-            additions = additions.unionByName(so_far)
+            additions = additions.unionByName(self.counts.read_days(days), allowMissingColumns=True)
         totals = additions.groupBy(*_WINDOW).agg(
             F.sum("deliveries").alias("deliveries"), F.sum("messages").alias("messages")
         )
         # Counts go first: after a stop between the writes, the replay still finds its messages new.
-        self.counts.upsert(totals, progress)
-        self.seen.append(messages.where("is_new").select(*_MESSAGE), progress)
-
-    def _messages(self, batch: DataFrame) -> DataFrame:
-        """Each message of a batch, its ``deliveries`` there, and whether it ``is_new``."""
-        sightings = batch.withColumn("in_batch", F.lit(True))
-        if self.seen.exists():
-            earlier = narrow_to_keys(self.seen.read(), batch)
-            sightings = sightings.unionByName(earlier.withColumn("in_batch", F.lit(False)))
-        messages = sightings.groupBy(*_MESSAGE).agg(
-            F.count_if("in_batch").alias("deliveries"),
-            (F.bool_and("in_batch") & F.isnotnull("event_id")).alias("is_new"),
-        )
-        return messages.where(F.col("deliveries") > 0)
+        self.counts.replace_days(days, totals.fillna(0, "messages"), progress)
+        self.seen.replace_days(days, seen.unionByName(new), progress)
 
 
 class PatientLookup(StreamJob):
@@ -96,7 +96,7 @@ class PatientLookup(StreamJob):
         )
 
     def process(self, batch: DataFrame, progress: Progress) -> None:
-        versions = reusable(narrow_to_keys(self.dimension, batch.select("patient_key")))
+        versions = reusable(having_keys(self.dimension, batch.select("patient_key")))
         named = versions.withColumnRenamed("patient_name", "known_name")
         known = versions.select("patient_key", F.lit(True).alias("is_known")).distinct()
         matched = with_patient_version(batch, named, "event_ts", "known_name", timeless=known)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.ingest.lake import Lake
 from wardflow.plans.patients import NAME_COLUMNS, patient_dimension
 from wardflow.plans.staging import stage
-from wardflow.schema import EVENT_FIELDS
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.ledger import unrecorded
 from wardflow.storage.scratch import materialize, reusable, scratch_folder, scratch_scope
 from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances, OverdueTriage
 from wardflow.streaming.events import EventCounts, LatestEvents, PatientLookup
 from wardflow.streaming.ingest import JsonIngest
+from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
 from wardflow.warehouse.incremental import IncrementalMarts
 
@@ -38,14 +38,14 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recorded version of every event, kept from an at-least-once stream."""
     job = LatestEvents(spark, _root(spark))
-    replay(_deliveries(spark, data_dir), job)
+    _replay_loads(spark, data_dir, job)
     return job.events.read()
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's deliveries and distinct messages in 15-minute windows of recording time."""
     job = EventCounts(spark, _root(spark))
-    replay(_deliveries(spark, data_dir), job)
+    _replay_loads(spark, data_dir, job)
     return job.counts.read()
 
 
@@ -62,7 +62,7 @@ def stream_patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attendance_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of milestones per attendance, kept as events, amendments and corrections come in."""
     job = AttendanceMilestones(spark, _root(spark))
-    replay(_deliveries(spark, data_dir), job)
+    _replay_loads(spark, data_dir, job)
     return job.attendances.read()
 
 
@@ -71,19 +71,19 @@ def stream_overdue_triage(
 ) -> DataFrame:
     """The alerts for late or missing triage that stand once everything has been streamed."""
     job = OverdueTriage(spark, _root(spark))
-    replay(_deliveries(spark, data_dir), job)
+    _replay_loads(spark, data_dir, job)
     return job.alerts(now)
 
 
 def stream_open_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of attendances that haven't ended, once everything has been streamed."""
     job = OpenAttendances(spark, _root(spark))
-    replay(_deliveries(spark, data_dir), job)
+    _replay_loads(spark, data_dir, job)
     return job.board.read()
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_events(spark, data_dir).select(*EVENT_FIELDS)
+def _replay_loads(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
+    replay(raw_events(spark, data_dir).drop("source_filename"), job, by="ingestion_ts")
 
 
 def _root(spark: SparkSession) -> str:

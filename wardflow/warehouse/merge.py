@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import wall_clock
+from wardflow.operators.diff import SIGN
 from wardflow.operators.joins import null_safe_join
 from wardflow.plans.attendances import Milestones, milestone_columns, milestone_times
 from wardflow.plans.staging import stage_without_names
 from wardflow.schema import MILESTONES
-from wardflow.storage.keyed import DELETE, INSERT, OPERATION, KeyedTable
 from wardflow.storage.scratch import materialize, scratch_scope
 from wardflow.storage.table import Table
 from wardflow.warehouse.event_store import EventStore
+from wardflow.warehouse.refreshed import RefreshedTable
 
 
 def merge_events(store: EventStore, deliveries: DataFrame) -> DataFrame:
@@ -24,14 +25,15 @@ def merge_events(store: EventStore, deliveries: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def merge_milestones(
-    target: KeyedTable, deliveries: DataFrame, milestones: Milestones = MILESTONES
+    target: RefreshedTable, deliveries: DataFrame, milestones: Milestones = MILESTONES
 ) -> None:
     """Merge deliveries into stored milestone rows, field by field, without any event history.
 
     A milestone is replaced only by one that was recorded later, and none is ever withdrawn.
     """
     source = milestone_times(stage_without_names(deliveries), milestones)
-    known = target.read(narrowed_to=deliveries.select("attendance_id"))
+    target.finish()
+    known = target.having(deliveries.select("attendance_id"))
     newest = [
         F.max(
             F.struct(
@@ -42,7 +44,7 @@ def merge_milestones(
         for name in milestones
     ]
     merged = known.unionByName(source).groupBy("attendance_id").agg(*newest)
-    target.upsert(merged.select("attendance_id", *milestone_columns(milestones)))
+    target.update(known, merged.select("attendance_id", *milestone_columns(milestones)))
 
 
 def withdraw_loads(raw: Table, store: EventStore, start: datetime, end: datetime) -> DataFrame:
@@ -59,16 +61,16 @@ def withdraw_loads(raw: Table, store: EventStore, start: datetime, end: datetime
     raw.delete(withdrawn)
 
     actions = _with_last_action(event_ids, store, changed="reverted")
-    restaged = store.staged.read(narrowed_to=event_ids)
+    restaged = store.staged.having(event_ids)
     return null_safe_join(actions, restaged, ["event_id"], "left")
 
 
 def _with_last_action(events: DataFrame, store: EventStore, changed: str) -> DataFrame:
     """Add what the newest change did to each event; a replaced one is called ``changed``."""
-    patch = store.staged.last_patch()
-    if patch is None:
+    change = store.staged.last_change()
+    if change is None:
         return events.withColumn("action", F.lit("inserted"))
-    went, came = (F.bool_or(F.col(OPERATION) == operation) for operation in (DELETE, INSERT))
+    went, came = F.min(SIGN) < 0, F.max(SIGN) > 0
     action = F.when(went & came, changed).when(went, "removed").otherwise("inserted")
-    actions = patch.groupBy("event_id").agg(action.alias("action"))
+    actions = change.groupBy("event_id").agg(action.alias("action"))
     return null_safe_join(events, actions, ["event_id"], "left").fillna("unchanged", "action")
