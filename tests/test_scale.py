@@ -12,7 +12,6 @@ from wardflow.plans.patients import patient_dimension, with_patient_version
 from wardflow.plans.staging import stage
 from wardflow.reports import queries as reports
 from wardflow.sources.snapshot import raw_events
-from wardflow.storage.keyed import KeyedTable
 from wardflow.storage.scratch import materialize
 
 
@@ -57,12 +56,13 @@ def test_outcomes_are_reduced_before_each_shuffle_and_read_no_names(spark, sampl
     assert "patient_name" not in columns and "source_filename" not in columns
 
 
-def test_history_is_narrowed_to_a_batch_without_a_shuffle(spark, tmp_path, plan_of, staged):
-    table = KeyedTable(spark, str(tmp_path), ["event_id"])
-    table.replace(staged)
-    batch = raw_table(spark, [delivery("e")]).select("attendance_id")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert shuffles(plan_of(table.read(narrowed_to=batch))) == 0
+def test_audited_moments_share_their_scans(spark, samples, plan_of):
+    def scans(moments: int) -> int:
+        times = [at(days=day) for day in range(moments)]
+        audit = plans.attendances_as_known_at(spark, str(samples / "sf0.001"), times)
+        return plan_of(audit).count("FileScan")
+
+    assert scans(12) == scans(1)
 
 
 def test_a_patient_with_many_versions_is_split_even_for_one_row(spark, plan_of):

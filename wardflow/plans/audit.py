@@ -2,35 +2,63 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between, wall_clock
 from wardflow.operators.diff import change_feed
+from wardflow.operators.joins import having_keys
 from wardflow.operators.ordered import following, greatest_before, row_number, stored_in_order
 from wardflow.plans.attendances import ATTENDANCE_KEY, is_milestone, latest_per_type
-from wardflow.plans.facts import attendance_fact_of_raw
+from wardflow.plans.facts import attendance_fact
+from wardflow.plans.patients import patient_dimension
 from wardflow.plans.staging import STAGED_COLUMNS, VERSION_ORDER, latest_versions, standardise
+from wardflow.storage.scratch import materialize, reusable
 
 
 def attendances_known_at(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The attendance fact as it stood at each moment, from the rows loaded by then."""
     if not moments:
         raise ValueError("give at least one moment")
+    times = [wall_clock(moment) for moment in dict.fromkeys(moments)]
+    winners = reusable(_winners(raw, [F.col("ingestion_ts") <= time for time in times]))
+    staged = _staged_by_state(winners)
+    facts = _facts_by_state(staged, staged)
+    return facts.select(F.array(*times)[F.col("state")].alias("known_at"), "*").drop("state")
 
-    def known_at(moment: datetime) -> DataFrame:
-        fact = attendance_fact_of_raw(raw.where(F.col("ingestion_ts") <= wall_clock(moment)))
-        return fact.select(wall_clock(moment).alias("known_at"), "*")
 
-    return reduce(DataFrame.unionByName, map(known_at, dict.fromkeys(moments)))
+def attendance_changes(raw: DataFrame, since: datetime) -> DataFrame:
+    """The attendance rows that the loads from ``since`` onwards inserted, updated or deleted.
+
+    Only attendances of patients with a changed event are rolled up and compared.
+    """
+    earlier = F.col("ingestion_ts") < wall_clock(since)
+    winners = materialize(_winners(raw, [earlier, F.lit(True)]))
+    staged = _staged_by_state(winners)
+    changed = _staged_by_state(winners.where(~F.get("winners", 0).eqNullSafe(F.get("winners", 1))))
+    affected = having_keys(staged, changed.select("patient_key")).select("attendance_id")
+    events = materialize(having_keys(staged, affected))
+    names = reusable(having_keys(staged, events.select("patient_key")))
+    facts = materialize(_facts_by_state(events, names))
+    before, after = (facts.where(F.col("state") == state).drop("state") for state in (0, 1))
+    return change_feed(before, after, ATTENDANCE_KEY)
 
 
-def attendance_changes(raw: DataFrame, since: datetime) -> DataFrame:
-    """The attendance rows that the loads from ``since`` onwards inserted, updated or deleted."""
-    before = attendance_fact_of_raw(raw.where(F.col("ingestion_ts") < wall_clock(since)))
-    return change_feed(before, attendance_fact_of_raw(raw), ATTENDANCE_KEY)
+def _winners(raw: DataFrame, states: Sequence[Column]) -> DataFrame:
+    """In one pass, each event's staged version among the rows of every state, or null."""
+    version = F.struct(*VERSION_ORDER)
+    winners = F.array(*(F.max(F.when(is_in_state, version)) for is_in_state in states))
+    return standardise(raw, "ingestion_ts").groupBy("event_id").agg(winners.alias("winners"))
+
+
+def _staged_by_state(winners: DataFrame) -> DataFrame:
+    versions = winners.select("event_id", F.posexplode("winners").alias("state", "version"))
+    return versions.dropna(subset="version").select("state", "event_id", "version.*")
+
+
+def _facts_by_state(events: DataFrame, names: DataFrame) -> DataFrame:
+    return attendance_fact(events, reusable(patient_dimension(names, ["state"])), ["state"])
 
 
 def staged_over_time(raw: DataFrame) -> DataFrame:

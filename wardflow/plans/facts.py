@@ -1,5 +1,7 @@
 """The event fact and the attendance fact. Both read their inputs repeatedly; pass them reusable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def event_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_patient_version(staged.drop("patient_name"), dimension, "event_ts")
 
 
-def attendance_rollup(staged: DataFrame) -> DataFrame:
+def attendance_rollup(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The attendance fact without its patient version.
 
     An attendance seen with two systems or patients has a row for each, with the same milestones.
@@ -32,11 +34,12 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
     event_type = F.col("event_type")
     latest = distinct_with_greatest(
         staged,
-        measure_grouping(staged, ["attendance_id"]),
+        measure_grouping(staged, [*within, "attendance_id"]),
         ["source_system", "patient_key"],
         {name: F.when(event_type.isin(*kinds), times) for name, kinds in MILESTONES.items()},
     )
     return latest.select(
+        *within,
         "attendance_id",
         "source_system",
         *(F.col(name)["event_ts"].alias(f"{name}_ts") for name in ("arrival", *_AFTER_ARRIVAL)),
@@ -48,9 +51,15 @@ def attendance_rollup(staged: DataFrame) -> DataFrame:
     )
 
 
-def attendance_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each attendance's milestones, minutes from arrival, and patient version at arrival."""
-    return with_patient_version(reusable(attendance_rollup(staged)), dimension, "arrival_ts")
+def attendance_fact(
+    staged: DataFrame, dimension: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each attendance's milestones, minutes from arrival, and patient version at arrival.
+
+    Each value of the columns ``within``, which both inputs then have, gets a fact of its own.
+    """
+    rows = reusable(attendance_rollup(staged, within))
+    return with_patient_version(rows, dimension, "arrival_ts", within=within)
 
 
 def attendance_fact_of_raw(raw: DataFrame) -> DataFrame:
