@@ -154,3 +154,17 @@ def test_names_one_slip_apart_share_one_of_few_spelling_keys(spark, letters):
     keys = results(spark, names.spelling_keys, [*slips, stranger])
     assert {other for other in keys if set(keys[other]) & set(keys[name])} == slips
     assert max(map(len, keys.values())) < 70
+
+
+@pytest.mark.parametrize("letters", [7, 16, 17, 64, 201])
+def test_names_two_edits_apart_share_a_key_at_any_length(spark, letters):
+    random = Random(letters)
+
+    def edited(name: str) -> str:
+        start = random.randrange(len(name) + 1)
+        return name[:start] + random.choice(["x", ""]) + name[start + random.randrange(2) :]
+
+    name, stranger = ("".join(random.choices("abcdefghé", k=letters)) for _ in range(2))
+    others = {name, *(edited(edited(name)) for _ in range(150))}
+    keys = results(spark, lambda text: names.spelling_keys(text, True), [*others, stranger])
+    assert {other for other in keys if set(keys[other]) & set(keys[name])} == others

@@ -114,6 +114,23 @@ def test_planted_duplicates_are_found_among_strangers(spark, at_either_size):
     assert suggestions(spark, strangers + planted + decoys) == expected
 
 
+def test_strangers_on_the_same_attendance_hide_no_pair_and_change_no_score(spark):
+    deliveries = []
+    for surname, strangers in (("Mock", 0), ("Fixture", 1), ("Stubbins", 50)):
+        names = ("".join(Random(n).choices(ascii_lowercase, k=12)) for n in range(strangers))
+        visit = [f"Alexander {surname}", *(f"{name}{surname}" for name in names)]
+        visit.append(f"Aleksander {surname}")
+        deliveries += [
+            seen(name, name, days=n / 100, attendance_id=surname) for n, name in enumerate(visit)
+        ]
+    raw = raw_table(spark, deliveries)
+    pairs = probable_duplicates(stage(raw), identity_clusters(raw)).toArrow()
+    assert bag(pairs, "patient_id", "duplicate_id") == {
+        (f"Alexander {name}", f"Aleksander {name}"): 1 for name in ("Mock", "Fixture", "Stubbins")
+    }
+    assert len(bag(pairs, "score")) == 1
+
+
 def test_a_name_that_hundreds_share_is_no_evidence(spark, as_if_large):
     assert suggestions(spark, [seen(f"P{n}", "Common Name", days=n) for n in range(300)]) == set()
 

@@ -1,6 +1,8 @@
 """Comparing people's names despite accents, spacing and slips of the keyboard."""
 
+import json
 import unicodedata
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ _BASE_LETTERS = {
     if len(unicodedata.normalize("NFD", letter)) > 1
 }
 _NICKNAME_OR_SUFFIX = r'"[^"]*"|\s(?:jr|sr)\.?\s*\z'
-# From this many letters on, half of a name is as distinctive as the whole of a usual one.
-_LONG_NAME = 64
+# A name is cut into this many parts, which in a usual name are its letters.
+_PARTS = 16
 
 
 def simplified(name: Column) -> Column:
@@ -28,24 +30,32 @@ def forename_and_surname(name: Column | str) -> Column:
     return F.array([F.substring_index(F.trim(name), " ", end) for end in (1, -1)])
 
 
-def spelling_keys(name: Column) -> Column:
-    """Hashes of which two names one insertion, deletion or replacement apart always share one.
+def spelling_keys(name: Column, two_slips: bool = False) -> Column:
+    """Hashes of a name with two of its parts left out, so that only similar names share any.
 
-    A usual name is hashed whole and with each letter left out in turn. For a long name that would
-    take quadratic time, so its halves are hashed instead: one slip can spoil only one of them.
+    Names one slip apart always share one: a letter added, dropped, replaced or swapped with the
+    next. With ``two_slips``, so do names that are any two edits apart, for many more keys.
     """
-    letters = F.length(name)
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(name, position - 1), F.substr(name, position + 1)))
-
-    shortened = F.transform(F.sequence(F.lit(1), letters + 1), without)
-    sizes = [(length / 2).cast("int") for length in (letters, letters - 1)]
-    halves = F.array([F.xxhash64(end(name, size)) for end in (F.left, F.right) for size in sizes])
-    return F.array_union(
-        F.when(letters <= _LONG_NAME, shortened).otherwise(F.array()),
-        F.when(letters >= _LONG_NAME, halves).otherwise(F.array()),
-    )
+    if two_slips:
+        choices = product(combinations(range(_PARTS), 2), product((0, 1), repeat=2))
+    else:
+        choices = product(pairwise(range(_PARTS)), [(0, 0), (1, 0)])
+    listed = F.lit(json.dumps([parts + extras for parts, extras in choices]))
+
+    def key(choice: Column) -> Column:
+        # Either part that is left out may hold an extra letter, which doesn't count for the cuts.
+        first, second, extra, more = (choice[field] for field in range(4))
+        letters = F.length(name) - extra - more
+
+        def cut(part: Column) -> Column:
+            return (part * F.greatest(letters, F.lit(_PARTS)) / _PARTS).cast("int")
+
+        before = F.left(name, cut(first))
+        between = F.substr(name, cut(first + 1) + extra + 1, cut(second) - cut(first + 1))
+        after = F.substr(name, cut(second + 1) + extra + more + 1)
+        return F.xxhash64(letters, first, second, before, between, after)
+
+    return F.array_distinct(F.transform(F.from_json(listed, "array<array<int>>"), key))
 
 
 def edits_between(name: Column, other: Column, at_most: int) -> Column:

@@ -1,8 +1,9 @@
 """Suggestions, for a person to check, of patient ids that are probably one person.
 
-People are sorted into blocks: by a shared attendance, by similar names at one site, and by similar
-names anywhere. Within a block each is compared with the one first seen just before. That connects
-every member of a block of any size with one comparison each, rather than one per pair.
+People are sorted into blocks whose members all have similar names: names one slip apart, at one
+site or anywhere, and within one attendance also names two slips apart or with a word in common.
+Each member is compared with its block's representative, the one first seen. That connects a block
+of any size with one comparison per member, and a stranger, who is in other blocks, hides no pair.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,8 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
 from wardflow.functions.names import edits_between, forename_and_surname, simplified, spelling_keys
-from wardflow.operators.bloom import narrow_to_keys
-from wardflow.operators.joins import stored_lookup
+from wardflow.operators.joins import having_keys, stored_lookup
 from wardflow.operators.latest import latest_by
-from wardflow.operators.ordered import group_size, previous, stored_in_order
 from wardflow.schema import MISSING_VALUE_TEXTS
 from wardflow.storage.scratch import materialize, reusable
 
@@ -35,7 +34,7 @@ def probable_duplicates(
 ) -> DataFrame:
     """Pairs of ids from different ``clusters``, with the evidence and a ``score`` from 0 to 1."""
     sightings = _sightings(staged, clusters)
-    pairs = _neighbours(_block_members(sightings))
+    pairs = _with_representatives(_block_members(sightings))
     # Common names only lower a score, so they are looked up for the pairs that would pass without.
     hopeful = materialize(pairs.where(_score(namesakes=F.lit(0)) >= min_score).distinct())
     scored = _with_namesakes(hopeful, sightings).withColumn("score", _score(F.col("namesakes")))
@@ -43,14 +42,15 @@ def probable_duplicates(
     return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Each member of a block paired with the one first seen just before."""
-    chained = stored_in_order(members, ["evidence", "block"], ["person"]).scan(
-        other=previous("person"), members=group_size()
+def _with_representatives(members: DataFrame) -> DataFrame:
+    """Each member of a block paired with the one who was seen first."""
+    block = ["evidence", "block"]
+    firsts = members.groupBy(block).agg(
+        F.min("person").alias("other"), F.count("*").alias("members")
     )
     person, other = F.col("person"), F.col("other")
-    neighbours = chained.where(other.isNotNull()).rows()
-    return neighbours.select(
+    pairs = stored_lookup(members, firsts, block).where(person != other)
+    return pairs.select(
         F.least(person["cluster_id"], other["cluster_id"]).alias("cluster_a"),
         F.greatest(person["cluster_id"], other["cluster_id"]).alias("cluster_b"),
         other["patient_id"].alias("patient_id"),
@@ -113,38 +113,56 @@ def _sightings(staged: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def _block_members(sightings: DataFrame) -> DataFrame:
     """One row per block and cluster in it, with that cluster's first sighting there."""
-    named = sightings.withColumn("name_id", F.xxhash64("name"))
-    family, attendance = F.col("family"), F.col("attendance_id")
+    person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
+    people = sightings.withColumn("person", person)
+    members = _shared(_in_name_blocks(people), "block").unionByName(_in_attendance_blocks(people))
+    firsts = members.groupBy("evidence", "block", "cluster_id").agg(F.min("person").alias("person"))
+    return materialize(firsts)
+
+
+def _in_name_blocks(people: DataFrame) -> DataFrame:
+    named, family = people.withColumn("name_id", F.xxhash64("name")), F.col("family")
     in_families = named.withColumn("family", F.col("name_id")).unionByName(
         named.join(_related_names(named), "name_id")
     )
-    is_usable = ~is_blank(attendance) & ~is_stand_in(attendance)
     blocks = {
-        "same_attendance": F.when(is_usable, F.xxhash64(attendance)),
         "same_site": F.when(F.isnotnull("source_system"), F.xxhash64(family, "source_system")),
         "name_only": family,
     }
-    person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
-    members = (
-        in_families.withColumns({"person": person, **blocks})
+    return materialize(
+        in_families.withColumns(blocks)
         .unpivot(["cluster_id", "person"], list(blocks), "evidence", "block")
         .dropna(subset="block")
     )
-    # Nearly every block holds one person; only the members of the others are shuffled.
-    cluster = F.xxhash64("cluster_id")
-    sharing = members.groupBy("block").agg((F.min(cluster) != F.max(cluster)).alias("is_shared"))
-    return (
-        narrow_to_keys(members, sharing.where("is_shared").select("block"))
-        .groupBy("evidence", "block", "cluster_id")
-        .agg(F.min("person").alias("person"))
+
+
+def _in_attendance_blocks(people: DataFrame) -> DataFrame:
+    attendance = F.col("attendance_id")
+    is_usable = ~is_blank(attendance) & ~is_stand_in(attendance)
+    booked = _shared(people.where(is_usable), "attendance_id")
+    words = F.transform(forename_and_surname("patient_name"), lambda w: F.xxhash64(simplified(w)))
+    keys = F.concat(spelling_keys(F.col("name"), two_slips=True), words)
+    return booked.withColumn("key", F.explode_outer(keys)).select(
+        "cluster_id",
+        "person",
+        F.lit("same_attendance").alias("evidence"),
+        F.xxhash64(attendance, "key").alias("block"),
     )
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The few rows whose ``key`` is that of more than one person."""
+    cluster = F.xxhash64("cluster_id")
+    sharing = rows.groupBy(key).agg((F.min(cluster) != F.max(cluster)).alias("is_shared"))
+    return having_keys(rows, materialize(sharing.where("is_shared").select(key)))
+
+
 def _related_names(named: DataFrame) -> DataFrame:
-    """Each ``name_id`` with every other ``family`` it is in: the least id with a spelling of it."""
+    """Each ``name_id`` with every ``family`` it is in: a set of names that share a spelling key."""
     names = named.select("name_id", "name").distinct()
     spelled = names.select("name_id", F.explode_outer(spelling_keys(F.col("name"))).alias("key"))
     spellings = materialize(spelled)
-    shared = spellings.groupBy("key").agg(F.min("name_id").alias("family"), F.count("*").alias("n"))
-    related = spellings.join(reusable(shared.where(F.col("n") > 1)), "key")
-    return related.where(F.col("name_id") != F.col("family")).select("name_id", "family").distinct()
+    family = F.bit_xor("name_id").alias("family")
+    sets = spellings.groupBy("key").agg(family, F.count("*").alias("n"))
+    related = spellings.join(reusable(sets.where(F.col("n") > 1)), "key")
+    return related.select("name_id", "family").distinct()
