@@ -105,8 +105,9 @@ def test_planted_anomalies_are_flagged_and_ordinary_hours_are_not(spark):
             delay = timedelta(minutes=90 if fault == "long_delay" else random.randrange(1, 10))
             kind = LEFT_UNSEEN if fault == "event_mix" else random.choice(EVENT_TYPES[:4])
             deliveries.append(delivery("e", kind, recorded - delay, recorded))
-    flagged = anomalous_hours(raw_table(spark, deliveries), start, start + hours * HOUR, 4.0)
+    flagged = anomalous_hours(raw_table(spark, deliveries), start + hours * HOUR, 4.0)
     expected = {(start + hour * HOUR, (fault,)): 1 for hour, fault in planted.items()}
+    expected |= {(at(days=days), ("future_dated",)): 1 for days in (0, 1)}
     assert bag(flagged, "hour_start", "reasons") == expected
 
 
@@ -114,6 +115,26 @@ def test_a_long_outage_of_a_small_sender_is_flagged_though_no_hour_stands_out(sp
     outage = range(200, 230)
     sent = [delivery("e", recorded_ts=at(hours=n)) for n in range(600) if n not in outage] * 2
     raw = raw_table(spark, sent).withColumn("event_ts", F.col("recorded_ts"))
-    flagged = anomalous_hours(raw, at(), at(hours=600), 4.0).toArrow()
+    flagged = anomalous_hours(raw, at(hours=600), 4.0).toArrow()
     assert bag(flagged, "hour_start") == {at(hours=n): 1 for n in outage}
     assert min(bag(flagged, "volume_score")) > -4
+
+
+def test_delays_of_any_size_and_sign_are_judged_against_the_senders_own(spark):
+    random, start = Random(0), datetime(2019, 1, 7)
+    faults = {100: 3 * 24 * 60, 200: -150}
+
+    def sent(sender, hour, usual_delay):
+        delay = timedelta(minutes=faults.get(hour, usual_delay + random.randrange(-3, 4)))
+        recorded = start + hour * HOUR
+        return delivery("e", HOME, recorded - delay, recorded, source_system=sender)
+
+    deliveries = [sent("SLOW", hour, 150) for hour in [*range(300)] * 5 + [-9000]]
+    deliveries += [sent(None, hour, 8) for hour in [*range(300)] * 5]
+    flagged = anomalous_hours(raw_table(spark, deliveries), start + 300 * HOUR, 4.0).collect()
+    assert {(r.source_system, r.hour_start, *r.reasons) for r in flagged} == {
+        ("SLOW", start - 9000 * HOUR, "before_service"),
+        *((sender, start + 100 * HOUR, "long_delay") for sender in ("SLOW", None)),
+        *((sender, start + 200 * HOUR, "short_delay") for sender in ("SLOW", None)),
+    }
+    assert {r.delay_mins for r in flagged if r.delay_score} == set(faults.values())

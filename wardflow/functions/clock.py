@@ -68,3 +68,8 @@ def week_start(time: Column | str) -> Column:
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``: 00:00:59 to 00:01:00 is one."""
     return period_number(end, MINUTE) - period_number(start, MINUTE)
+
+
+def signed_log(duration: Column) -> Column:
+    """A duration of either sign on a scale on which minutes and years can be compared."""
+    return F.signum(duration) * F.log1p(F.abs(duration))

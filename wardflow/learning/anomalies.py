@@ -1,7 +1,8 @@
 """Hours in which a sender's volume, mix of event types or recording delay is unlike its own norm.
 
 The deliveries are reduced once to a row per sender and hour; everything is learned from those rows.
-Each score is scaled to read like a number of standard deviations.
+Each score is scaled to read like a number of standard deviations. Deliveries without a sender are
+one sender, and those without a recording time count in the hour of their load.
 """
 
 from collections.abc import Callable
@@ -10,71 +11,94 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import HOUR, floor_time, minutes_between, wall_clock
+from wardflow.functions.clock import HOUR, WEEK, floor_time, minutes_between, signed_log, wall_clock
 from wardflow.learning.seasonal import SITE_HOUR, fill_hours, with_usual_count
 from wardflow.schema import EVENT_TYPES
 from wardflow.storage.scratch import materialize
 
 _KINDS = (*EVENT_TYPES, "OTHER")
-# Delays count up to this, so that one event backdated by a year doesn't decide its hour.
-_DELAY_CEILING_MINS = 120
+# A sender is in service from a week before it has delivered this share of all its rows.
+_FIRST_SHARE = 0.01
+# The standard error of a median per unit of that of a mean.
+_MEDIAN_ERROR = 1.2533
 # An hour with less than this share of its usual deliveries is quiet.
 _QUIET_SHARE = 1 / 3
 # The standard deviation of a normal distribution per unit of its median absolute deviation.
 _MAD_TO_SD = 1.4826
 
 
-def scored_hours(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Every hour of each sender, from its first in the period to ``end``, with its scores."""
-    counts = materialize(_hourly_summaries(raw, start, end))
-    senders = counts.groupBy("source_system").agg(F.min("hour_start").alias("first_hour"))
-    hours = fill_hours(counts, senders, F.col("first_hour"), end)
-    hours = with_usual_count(hours, F.col("deliveries"), "usual_deliveries")
+def anomalous_hours(raw: DataFrame, now: datetime, threshold: float) -> DataFrame:
+    """The hours with a score beyond ``threshold``, with the ``reasons``.
 
-    deviations = {"volume": _volume(F.col), "mix": _mix(), "delay": _delay()}
-    return _with_lulls(hours.withColumns(deviations)).select(
-        *SITE_HOUR,
-        "deliveries",
-        "usual_deliveries",
-        F.expm1(F.try_divide("log_delay", "timed")).alias("delay_mins"),
-        F.expm1(F.try_divide(_total("log_delay"), _total("timed"))).alias("usual_delay_mins"),
-        *((F.col(name) / _spread(name)).alias(f"{name}_score") for name in deviations),
-        (F.col("lull") / _spread("daily_volume")).alias("lull_score"),
+    Hours after ``now``, or long before the sender went into service, point to a wrong clock. They
+    are reported without scores, and the silence between them and the real history is no outage.
+    """
+    hours = materialize(_with_service_start(_hourly_summaries(raw)))
+    hour = F.col("hour_start")
+    wrong_clock = F.when(hour >= wall_clock(now), "future_dated").when(
+        hour < F.col("service_start"), "before_service"
     )
-
-
-def anomalous_hours(raw: DataFrame, start: datetime, end: datetime, threshold: float) -> DataFrame:
-    """The hours with a score beyond ``threshold``, with the ``reasons``."""
     departures = {
         "low_volume": F.least("volume_score", "lull_score") < -threshold,
         "high_volume": F.col("volume_score") > threshold,
         "event_mix": F.col("mix_score") > threshold,
         "long_delay": F.col("delay_score") > threshold,
+        "short_delay": F.col("delay_score") < -threshold,
     }
     reasons = F.array_compact(F.array([F.when(found, name) for name, found in departures.items()]))
-    return scored_hours(raw, start, end).withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    departing = _scored(hours.where(wrong_clock.isNull()), now).withColumn("reasons", reasons)
+    misdated = hours.where(wrong_clock.isNotNull()).select(
+        *SITE_HOUR, "deliveries", "delay_mins", F.array(wrong_clock).alias("reasons")
+    )
+    return departing.where(F.size("reasons") > 0).unionByName(misdated, allowMissingColumns=True)
+
 
+def _scored(counts: DataFrame, now: datetime) -> DataFrame:
+    """Every hour of each sender, from its first up to ``now``, with its scores."""
+    senders = counts.groupBy("source_system").agg(F.min("hour_start").alias("first_hour"))
+    hours = fill_hours(counts, senders, F.col("first_hour"), now)
+    hours = hours.withColumn("delay_mins", F.when(F.col("timed") > 0, F.col("delay_mins")))
+    hours = with_usual_count(hours, F.col("deliveries"), "usual_deliveries").withColumn(
+        "usual_delay_mins", F.median("delay_mins").over(Window.partitionBy("source_system"))
+    )
+    deviations = {"volume": _volume(F.col), "mix": _mix(), "delay": _delay()}
+    return _with_lulls(hours.withColumns(deviations)).select(
+        *SITE_HOUR,
+        "deliveries",
+        "usual_deliveries",
+        "delay_mins",
+        "usual_delay_mins",
+        *((F.col(name) / _spread(name)).alias(f"{name}_score") for name in deviations),
+        (F.col("lull") / _spread("daily_volume")).alias("lull_score"),
+    )
 
-def _hourly_summaries(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    recorded = F.col("recorded_ts")
-    in_period = raw.where((recorded >= wall_clock(start)) & (recorded < wall_clock(end)))
-    event_type = F.upper("event_type")
-    delay = minutes_between("event_ts", "recorded_ts")
-    deliveries = in_period.dropna(subset="source_system").select(
+
+def _hourly_summaries(raw: DataFrame) -> DataFrame:
+    """An hour's ``delay_mins`` is its median, so one event backdated by a year can't decide it."""
+    event_type, log_delay = F.upper("event_type"), signed_log(F.col("delay"))
+    deliveries = raw.select(
         F.upper("source_system").alias("source_system"),
-        floor_time(recorded, HOUR).alias("hour_start"),
+        floor_time(F.coalesce("recorded_ts", "ingestion_ts"), HOUR).alias("hour_start"),
         F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise("OTHER").alias("kind"),
-        F.when(delay >= 0, F.log1p(F.least(delay, F.lit(_DELAY_CEILING_MINS)))).alias("log_delay"),
+        minutes_between("event_ts", "recorded_ts").alias("delay"),
     )
     return deliveries.groupBy(SITE_HOUR).agg(
         F.count("*").alias("deliveries"),
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS),
-        F.count("log_delay").alias("timed"),
-        F.sum("log_delay").alias("log_delay"),
-        F.sum(F.pow("log_delay", 2)).alias("log_delay_squares"),
+        F.count("delay").alias("timed"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("delay_mins"),
+        F.sum(log_delay).alias("log_delay"),
+        F.sum(log_delay * log_delay).alias("log_delay_squares"),
     )
 
 
+def _with_service_start(hours: DataFrame) -> DataFrame:
+    sender = Window.partitionBy("source_system")
+    share = F.sum("deliveries").over(sender.orderBy("hour_start")) / _total("deliveries")
+    under_way = F.min(F.when(F.col("share") >= _FIRST_SHARE, F.col("hour_start"))).over(sender)
+    return hours.withColumn("share", share).withColumn("service_start", under_way - F.lit(WEEK))
+
+
 def _total(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy("source_system"))
 
@@ -122,8 +146,8 @@ def _mix() -> Column:
 def _delay() -> Column:
     mean = F.try_divide(_total("log_delay"), _total("timed"))
     variance = F.try_divide(_total("log_delay_squares"), _total("timed")) - mean * mean
-    excess = F.col("log_delay") - mean * F.col("timed")
-    return F.when(variance > 1e-9, F.try_divide(excess, F.sqrt(variance * F.col("timed"))))
+    excess = signed_log(F.col("delay_mins")) - signed_log(F.col("usual_delay_mins"))
+    return F.when(variance > 1e-9, excess * F.sqrt(F.col("timed") / variance) / _MEDIAN_ERROR)
 
 
 def _spread(deviation: str) -> Column:

@@ -47,14 +47,10 @@ def forecast_hourly_arrivals(
 
 
 def detect_feed_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = HISTORY_START,
-    end: datetime = SNAPSHOT_TS,
-    threshold: float = 4.0,
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS, threshold: float = 4.0
 ) -> DataFrame:
     """The hours in which a sender departs from its usual volume, event mix or delay."""
-    return anomalous_hours(raw_events(spark, data_dir), start, end, threshold)
+    return anomalous_hours(raw_events(spark, data_dir), now, threshold)
 
 
 def _triaged(spark: SparkSession, data_dir: str, cut: datetime) -> tuple[DataFrame, DataFrame]:

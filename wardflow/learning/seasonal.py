@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import HOUR, MICROSECOND, WEEK, floor_time, wall_clock
 from wardflow.operators.calendar import every_period
+from wardflow.operators.joins import null_safe_join
 from wardflow.storage.scratch import materialize
 
 SITE_HOUR = ["source_system", "hour_start"]
@@ -18,7 +19,7 @@ _PRIOR_EVENTS = 200.0
 def fill_hours(counts: DataFrame, sites: DataFrame, first: Column, end: datetime) -> DataFrame:
     """``counts`` for every hour of ``sites`` from ``first`` up to ``end``, zero where missing."""
     grid = every_period(sites, first, wall_clock(end - MICROSECOND), HOUR, "hour_start")
-    return grid.select(SITE_HOUR).join(counts, SITE_HOUR, "left").fillna(0)
+    return null_safe_join(grid.select(SITE_HOUR), counts, SITE_HOUR, "left").fillna(0)
 
 
 def with_usual_count(hours: DataFrame, observed: Column, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardflow.functions.clock import signed_log
 from wardflow.schema import WARD
 from wardflow.storage.scratch import materialize
 
@@ -79,20 +80,23 @@ def _training_set(
 
 
 def _with_situation(attendances: DataFrame) -> DataFrame:
-    wait = F.col("triage_mins")
     return attendances.withColumns(
         {
             "_weekday": F.weekday("arrival_ts").cast("string"),
             "_hour": F.hour("arrival_ts"),
-            "_wait": F.when(wait.between(0, _MAX_PLAUSIBLE_WAIT_MINS), wait),
+            "_wait": F.col("triage_mins"),
         }
     )
 
 
 def _with_features(situations: DataFrame) -> DataFrame:
-    log_wait = F.coalesce(F.log1p("_wait"), F.lit(0.0))
+    # A wait that is probably a wrong clock gets a slope of its own, so it can't bend the others'.
+    implausible = F.when(F.col("_wait").between(0, _MAX_PLAUSIBLE_WAIT_MINS), 0.0).otherwise(1.0)
+    any_log_wait = F.coalesce(signed_log(F.col("_wait")), F.lit(0.0))
+    log_wait = (1 - implausible) * any_log_wait
     numbers = {
-        "_implausible_wait": F.isnull("_wait").cast("double"),
+        "_implausible_wait": implausible,
+        "_implausible_log_wait": implausible * any_log_wait,
         "_log_wait": log_wait,
         "_log_wait_squared": log_wait * log_wait,
         **{
