@@ -14,6 +14,7 @@ from wardflow.quality.error_log import ErrorLog
 from wardflow.schema import HOME
 from wardflow.sources.files import LandingFolder
 from wardflow.storage.scratch import scratch_folder
+from wardflow.warehouse import queries
 from wardflow.warehouse.build import PASSED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.models import DIM_PATIENT, FACT_ATTENDANCES, FACT_EVENTS, MODELS
 from wardflow.warehouse.run import run_once
@@ -51,6 +52,31 @@ def test_a_build_replaces_one_whose_files_have_expired(spark, warehouse):
     assert sum(warehouse.catalog.read(model).count() for model in MODELS) == 6
 
 
+def test_a_named_query_leaves_a_lasting_warehouse_where_it_is(spark, samples, warehouse):
+    snapshot, prefix = str(samples / "sf0.001"), warehouse.catalog.prefix
+    trial = Warehouse.in_scratch(spark, prefix)
+    queries.dim_patient(spark, snapshot, prefix=prefix)
+    build_models(warehouse, raw_table(spark, [delivery("a")]))
+
+    assert queries.dim_patient(spark, snapshot, prefix=prefix).count() > 1
+    with pytest.raises(FileExistsError):
+        build_models(trial, raw_table(spark, []))
+    (path,) = warehouse.catalog.read(DIM_PATIENT).inputFiles()
+    assert "/ware%20house/mart/dim_patient/" in path
+
+
+def test_changed_columns_and_descriptions_follow_a_rebuild(spark, samples, tmp_path):
+    prefix = f"t{uuid4().hex}_"
+    shown = queries.rebuild_changed_models(spark, str(samples / "sf0.001"), str(tmp_path), prefix)
+    descriptions = {(r.model, r.column_name): r.description for r in shown.collect()}
+    assert all(descriptions.values()) and ("fact_ed_events", "patient_name") not in descriptions
+    for step in ("review", "triage", "discharge"):
+        described = descriptions["fact_ed_attendances", f"arrival_to_{step}_mins"]
+        assert described == f"time in minutes between arrival and {step}"
+    flags = spark.table(f"{prefix}mart.dim_patient").selectExpr("is_current = isnull(to_dttm)")
+    assert bag(flags).keys() == {True}
+
+
 def test_an_error_skips_only_what_is_downstream_and_keeps_its_last_version(spark, warehouse):
     def build(*deliveries):
         status = build_with_gates(warehouse, raw_table(spark, deliveries), DECLARED_CHECKS, RUN_TS)

@@ -1,7 +1,7 @@
 """Rebuilding and publishing the models, with or without data tests as gates."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import groupby
@@ -38,8 +38,15 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, prefix: str = "") -> "Warehouse":
-        """An empty warehouse that lasts until the application ends."""
-        return cls.at(spark, scratch_folder(spark, "warehouse").path, prefix)
+        """An empty warehouse that lasts until the application ends.
+
+        If a lasting warehouse has its namespaces, it puts ``trial_`` before their names.
+        """
+        warehouse = cls.at(spark, scratch_folder(spark, "warehouse").path, prefix)
+        catalog = replace(warehouse.catalog, temporary=True)
+        while catalog.has_lasting_names():
+            catalog = replace(catalog, prefix=f"trial_{catalog.prefix}")
+        return replace(warehouse, catalog=catalog)
 
     def publish(self, model: Model) -> None:
         """Point a model's catalogue entry at what is stored now."""

@@ -7,25 +7,39 @@ from os.path import commonprefix
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Column
 
 from wardflow.storage.table import Table
-from wardflow.warehouse.models import COLUMN_DESCRIPTIONS, RAW, Model
+from wardflow.warehouse.models import MODELS, RAW, Model
+
+_LAYERS = (RAW, *dict.fromkeys(model.layer for model in MODELS))
+_LASTING, _TEMPORARY = "A layer of a warehouse.", "A trial build that goes with its application."
 
 
 @dataclass(frozen=True)
 class Catalog:
     """Catalogue entries point at one version of a stored table, so publishing is a single switch.
 
-    ``prefix`` goes before each layer's name and lets several environments share a metastore.
+    ``prefix`` goes before each layer's name and lets several environments share a metastore. A
+    ``temporary`` catalogue, whose files go with the application, never touches a lasting namespace.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    temporary: bool = False
+
+    def has_lasting_names(self) -> bool:
+        """Whether any of its namespaces is in use by something other than a temporary build."""
+        return any(map(self._is_lasting, _LAYERS))
 
     def read(self, model: Model) -> DataFrame:
         return self.spark.table(self._name(model))
 
+    def columns(self, model: Model) -> list[Column]:
+        """A model's columns as the catalogue shows them."""
+        return self.spark.catalog.listColumns(self._name(model))
+
     def publish_raw(self, raw: Table) -> None:
         """Show the raw table as it is now, once anything has been loaded, as ``raw.ed``."""
         by_store = groupby(sorted(raw.version().folders), key=lambda folder: urlsplit(folder)[:2])
@@ -44,18 +58,27 @@ class Catalog:
         )
 
     def publish_table(self, model: Model, table: Table) -> None:
+        """Switch the entry to the stored version, and define it anew if the model has changed."""
         (folder,) = table.version().folders
         name, location = self._name(model), _literal(folder)
+        columns = [(column, kind, model.describe(column)) for column, kind in table.read().dtypes]
         self._create_namespace(model.layer)
         if self.spark.catalog.tableExists(name):
+            entry = self.spark.catalog.getTable(name)
+            if entry.tableType != "EXTERNAL":
+                # Dropping a managed table would delete its files.
+                raise FileExistsError(f"{name} exists and was not published by a build")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        columns = ", ".join(
-            f"{column} {kind} COMMENT {_literal(COLUMN_DESCRIPTIONS[column])}"
-            for column, kind in table.read().dtypes
-        )
+            shown = [
+                (field.name, field.dataType.simpleString(), field.metadata.get("comment"))
+                for field in self.read(model).schema
+            ]
+            if (entry.description, shown) == (model.description, columns):
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        declared = (f"{column} {kind} COMMENT {_literal(text)}" for column, kind, text in columns)
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CREATE TABLE {name} ({', '.join(declared)}) USING parquet "
             f"COMMENT {_literal(model.description)} LOCATION {location}"
         )
 
@@ -65,9 +88,19 @@ class Catalog:
     def _name(self, model: Model) -> str:
         return f"{self._namespace(model.layer)}.{model.name}"
 
+    def _is_lasting(self, layer: str) -> bool:
+        catalog, name = self.spark.catalog, self._namespace(layer)
+        return catalog.databaseExists(name) and catalog.getDatabase(name).description != _TEMPORARY
+
     def _create_namespace(self, layer: str) -> None:
-        location = _literal(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
+        name, location = self._namespace(layer), _literal(f"{self.root}/{layer}")
+        comment = _literal(_TEMPORARY if self.temporary else _LASTING)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {comment} LOCATION {location}")
+        is_lasting = self._is_lasting(layer)
+        if self.temporary and is_lasting:
+            raise FileExistsError(f"{name} belongs to a lasting warehouse; give another prefix")
+        if not (self.temporary or is_lasting):
+            self.spark.sql(f"COMMENT ON SCHEMA {name} IS {comment}")
 
 
 def _files_in(folders: Sequence[str]) -> str:

@@ -1,7 +1,7 @@
 """The nine models, in dependency order, with their catalogue descriptions."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,11 @@ class Model:
     plan: Callable[..., DataFrame] | None = None
     select: str | None = None
     checked_as: str | None = None
+    column_descriptions: Mapping[str, str] = field(default_factory=dict)
+
+    def describe(self, column: str) -> str:
+        """The model's own description of a column, or else the one that all models share."""
+        return self.column_descriptions.get(column) or COLUMN_DESCRIPTIONS[column]
 
     @property
     def materialized(self) -> str:

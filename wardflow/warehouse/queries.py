@@ -1,4 +1,8 @@
-"""Builds, refreshes and merges run on a snapshot folder. They write to scratch space only."""
+"""Builds, refreshes and merges run on a snapshot folder.
+
+They write to scratch space, unless a ``warehouse_dir`` is given. ``prefix`` goes before the names
+of the namespaces that they publish in.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,82 +14,110 @@ from pyspark.sql import functions as F
 
 from wardflow.ingest.drills import stops_before_recording, stops_while_writing
 from wardflow.ingest.lake import Lake
-from wardflow.plans.attendances import milestone_times
+from wardflow.plans.attendances import MILESTONE_TIMES, milestone_times
 from wardflow.plans.facts import attendance_fact_of_raw, event_fact
 from wardflow.plans.patients import NAME_COLUMNS, patient_dimension
 from wardflow.plans.staging import stage, stage_without_names
 from wardflow.quality.checks import DECLARED_CHECKS, Check, as_warnings, recorded_in_future
 from wardflow.session import concurrently
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
-from wardflow.storage.keyed import KeyedTable
 from wardflow.storage.scratch import reusable, scratch_folder, scratch_scope
-from wardflow.warehouse import models
+from wardflow.warehouse import models, revisions
 from wardflow.warehouse.build import SKIPPED, Warehouse, build_models, build_with_gates
 from wardflow.warehouse.event_store import EventStore
 from wardflow.warehouse.incremental import IncrementalMarts
 from wardflow.warehouse.merge import merge_events, merge_milestones, withdraw_loads
 from wardflow.warehouse.models import DIM_PATIENT, MODELS, RAW, STAGED_EVENTS, Model
+from wardflow.warehouse.refreshed import RefreshedTable
 from wardflow.warehouse.run import run_once
 
 # Load times that divide a snapshot's raw table into a history and two later batches.
 BATCH_STARTS = (datetime(2026, 4, 20), datetime(2026, 4, 27))
 
 
-def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_events(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return the staging model: the latest recorded version of every event."""
-    return _published_view(spark, data_dir, STAGED_EVENTS)
+    return _published_view(_warehouse(spark, warehouse_dir, prefix), data_dir)
 
 
-def attendance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return each combination of attendance, system and patient."""
-    return _published_view(spark, data_dir, STAGED_EVENTS, models.ATTENDANCE_KEYS)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_view(warehouse, data_dir, models.ATTENDANCE_KEYS)
 
 
-def latest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_arrival(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return each attendance's most recently recorded arrival time."""
-    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_ARRIVAL)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_view(warehouse, data_dir, models.LATEST_ARRIVAL)
 
 
-def latest_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_triage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return each attendance's most recently recorded triage time."""
-    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_TRIAGE)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_view(warehouse, data_dir, models.LATEST_TRIAGE)
 
 
-def latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_review(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return each attendance's most recently recorded clinical review time."""
-    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_REVIEW)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_view(warehouse, data_dir, models.LATEST_REVIEW)
 
 
-def latest_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_discharge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return each attendance's most recently recorded time of discharge home."""
-    return _published_view(spark, data_dir, STAGED_EVENTS, models.LATEST_DISCHARGE)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_view(warehouse, data_dir, models.LATEST_DISCHARGE)
 
 
 @scratch_scope()
-def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_patient(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return the patient dimension: each patient's type-2 name history."""
     names = reusable(stage(raw_events(spark, data_dir)).select(*NAME_COLUMNS))
-    return _published_mart(DIM_PATIENT, patient_dimension(names))
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_mart(warehouse, DIM_PATIENT, patient_dimension(names))
 
 
 @scratch_scope()
-def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_events(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return the event fact: every event with its patient version."""
     staged = reusable(stage(raw_events(spark, data_dir)))
     dimension = reusable(patient_dimension(staged))
-    return _published_mart(models.FACT_EVENTS, event_fact(staged, dimension))
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_mart(warehouse, models.FACT_EVENTS, event_fact(staged, dimension))
 
 
 @scratch_scope()
-def fact_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_attendances(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Publish and return the attendance fact: milestones, waits and the patient version."""
     fact = attendance_fact_of_raw(raw_events(spark, data_dir))
-    return _published_mart(models.FACT_ATTENDANCES, fact)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    return _published_mart(warehouse, models.FACT_ATTENDANCES, fact)
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Build and publish all nine models; return each one's layer, kind and number of rows."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
     build_models(warehouse, raw_events(spark, data_dir))
     counts = (
         _labelled(
@@ -99,7 +131,27 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def gated_build(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS) -> DataFrame:
+def rebuild_changed_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = "release_"
+) -> DataFrame:
+    """Publish a draft of the models and then their release over it; return the marts' columns.
+
+    Names, types and descriptions come from the catalogue, with each column's non-null values.
+    """
+    warehouse = _warehouse(spark, warehouse_dir, prefix)
+    for revision in (revisions.DRAFT, revisions.RELEASE):
+        build_models(warehouse, raw_events(spark, data_dir), revision)
+    marts = (model for model in revisions.RELEASE if model.materialized == "table")
+    return reduce(DataFrame.unionByName, (_shown_columns(warehouse, mart) for mart in marts))
+
+
+def gated_build(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = SNAPSHOT_TS,
+    warehouse_dir: str | None = None,
+    prefix: str = "",
+) -> DataFrame:
     """How far a gated build gets under three policies, each in its own namespaces.
 
     'all' takes the raw table as it is. 'screened' leaves out rows with a null in a tested column or
@@ -113,26 +165,37 @@ def gated_build(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TS)
         "screened": (screened, DECLARED_CHECKS),
         "lenient": (screened, as_warnings(DECLARED_CHECKS, "unique")),
     }
-    runs = [partial(_gated_run, run, *policy, now) for run, policy in policies.items()]
+    runs = []
+    for run, policy in policies.items():
+        warehouse = _warehouse(spark, warehouse_dir and f"{warehouse_dir}/{run}", f"{prefix}{run}_")
+        runs.append(partial(_gated_run, run, warehouse, *policy, now))
     return reduce(DataFrame.unionByName, concurrently(spark, runs))
 
 
 def landing_to_marts(
-    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_TS
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = SNAPSHOT_TS,
+    warehouse_dir: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """One scheduled run from landed files to tested marts; return the attendance fact."""
     snapshot = Snapshot(spark, data_dir)
-    lake, warehouse = Lake.continuing(snapshot), Warehouse.in_scratch(spark)
+    lake, warehouse = Lake.continuing(snapshot), _warehouse(spark, warehouse_dir, prefix)
     run_once(snapshot.landing(), lake, warehouse, run_ts, also_converted=[snapshot.converted()])
     return warehouse.catalog.read(models.FACT_ATTENDANCES)
 
 
 def catch_up_after_outage(
-    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_TS
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = SNAPSHOT_TS,
+    warehouse_dir: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """Drill: work off the whole backlog while each stage fails once; return the event fact."""
     snapshot = Snapshot(spark, data_dir)
-    lake, warehouse = Lake.continuing(snapshot), Warehouse.in_scratch(spark)
+    lake, warehouse = Lake.continuing(snapshot), _warehouse(spark, warehouse_dir, prefix)
     failing_lake = replace(
         lake,
         convert_ledger=stops_before_recording(lake.convert_ledger),
@@ -182,7 +245,8 @@ def merge_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_attendance_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each attendance's milestones and merge the unloaded events in, field by field."""
     snapshot = Snapshot(spark, data_dir)
-    target = KeyedTable(spark, scratch_folder(spark, "milestones").path, ["attendance_id"])
+    folder = scratch_folder(spark, "milestones").path
+    target = RefreshedTable(spark, folder, ["attendance_id"], MILESTONE_TIMES)
     target.replace(milestone_times(stage_without_names(snapshot.table("raw_ed_events"))))
     merge_milestones(target, snapshot.unloaded_events())
     return target.read()
@@ -201,21 +265,41 @@ def roll_back_loads(
     return withdraw_loads(lake.raw, store, start, end)
 
 
-def _published_view(spark: SparkSession, data_dir: str, *chain: Model) -> DataFrame:
-    warehouse = Warehouse.in_scratch(spark)
-    build_models(warehouse, raw_events(spark, data_dir), chain)
+def _warehouse(spark: SparkSession, folder: str | None, prefix: str) -> Warehouse:
+    return Warehouse.at(spark, folder, prefix) if folder else Warehouse.in_scratch(spark, prefix)
+
+
+def _published_view(warehouse: Warehouse, data_dir: str, *on_staging: Model) -> DataFrame:
+    chain = (STAGED_EVENTS, *on_staging)
+    build_models(warehouse, raw_events(warehouse.catalog.spark, data_dir), chain)
     return warehouse.catalog.read(chain[-1])
 
 
-def _published_mart(model: Model, rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.in_scratch(rows.sparkSession)
+def _published_mart(warehouse: Warehouse, model: Model, rows: DataFrame) -> DataFrame:
     warehouse.tables[model.name].replace(rows)
     warehouse.publish(model)
     return warehouse.catalog.read(model)
 
 
-def _gated_run(run: str, raw: DataFrame, checks: Sequence[Check], now: datetime) -> DataFrame:
-    warehouse = Warehouse.in_scratch(raw.sparkSession, prefix=f"{run}_")
+def _shown_columns(warehouse: Warehouse, model: Model) -> DataFrame:
+    columns = (
+        F.struct(
+            F.lit(model.name).alias("model"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(position).cast("long").alias("position"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(column.description).alias("description"),
+            F.count(column.name).alias("filled_rows"),
+        )
+        for position, column in enumerate(warehouse.catalog.columns(model), start=1)
+    )
+    counted = warehouse.catalog.read(model).agg(F.array(*columns).alias("columns"))
+    return counted.select(F.inline("columns"))
+
+
+def _gated_run(
+    run: str, warehouse: Warehouse, raw: DataFrame, checks: Sequence[Check], now: datetime
+) -> DataFrame:
     status = build_with_gates(warehouse, raw, checks, now)
     not_built = raw.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
     report = (
