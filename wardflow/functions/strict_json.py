@@ -9,15 +9,31 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _ANY_FIELDS = MapType(StringType(), StringType())
+# A field's number that the parser would round or write differently.
+_INEXACT_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][\d.eE+-]*+)'
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct with the named fields as text, or null unless ``text`` is one strict JSON object.
 
     Names are case-sensitive, a repeated name's last value counts, and values other than strings
-    become their JSON text.
+    become their JSON text. A number keeps exactly the digits that were sent.
     """
-    return _parse_whole(text, _text_fields(*fields, _SEAL))
+    schema = _text_fields(*fields, _SEAL)
+    parsed = _parse_whole(text, schema)
+    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schema)
+
+    def with_exact_numbers(plain: Column, exact: Column) -> Column:
+        values = [
+            F.when(plain[name].rlike(r"\A[\[{]"), plain[name]).otherwise(exact[name]).alias(name)
+            for name in schema.names
+        ]
+        return F.when(plain.isNotNull(), F.struct(*values))
+
+    mended = F.zip_with(F.array(parsed), F.array(quoted), with_exact_numbers)[0]
+    return F.when(text.rlike(_INEXACT_NUMBER), mended).otherwise(parsed)
 
 
 def field_type(text: Column, name: str) -> Column:
