@@ -84,3 +84,13 @@ def test_the_board_is_kept_straight_from_landed_files(spark, tmp_path, wardflow)
         assert wardflow("watch --table board --landing ~/landing --to ~/live") == 0
     board = OpenAttendances(spark, str(tmp_path / "live")).board.read()
     assert bag(board, "phase", "attendances") == {("awaiting_review", 1): 1}
+
+
+def test_a_convert_without_valid_data_fails_with_its_own_status(tmp_path, wardflow):
+    convert = "convert --landing ~/landing --lake ~/lake --archive ~/archive"
+    landed = land(tmp_path / "landing", "broken", "junk")
+    assert wardflow(convert) == cli.NO_VALID_DATA
+    land(tmp_path / "landing", "good", line("a"))
+    assert wardflow(convert) == 0
+    assert sorted(path.name for path in files_under(tmp_path / "archive")) == ["broken", "good"]
+    assert landed.exists()

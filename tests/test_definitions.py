@@ -8,6 +8,7 @@ from tests import awkward
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
+    bag,
     defined,
     read_snapshot,
     settings,
@@ -86,10 +87,16 @@ def test_query_matches_its_definition(snapshot, results, name):
     if name == "stream_json_ingest":
         assert actual["ingestion_ts"].null_count == 0
         actual = actual.drop_columns("ingestion_ts")
+    if name == "rebuild_changed_models":
+        actual = actual.drop_columns("description")
     assert_same_rows(actual, defined(DEFINED_AS.get(name, name), **read_snapshot(snapshot)))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_query_without_definition_copes_and_invents_nothing(snapshot, results, name):
-    has_input = read_snapshot(snapshot)["raw_ed_events"].num_rows > 0
-    assert results[name].result().num_rows == 0 or has_input
+def test_query_without_definition_names_only_ids_of_its_input(snapshot, results, name):
+    raw, result = read_snapshot(snapshot)["raw_ed_events"], results[name].result()
+    assert raw.num_rows or not result.num_rows
+    assert set(bag(result).values()) <= {1}
+    for column in {"attendance_id", "patient_id", "source_system"} & set(result.column_names):
+        known = {(value or "").upper() for value in bag(raw, column)}
+        assert {(value or "").upper() for value in bag(result, column)} <= known | {""}

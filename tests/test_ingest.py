@@ -2,28 +2,29 @@
 
 import gzip
 import json
-import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import RUN_TS, bag, files_under, frame, land, line, raw_table, settings
+from wardflow.functions.clock import wall_clock
 from wardflow.ingest.archive import archive_files
 from wardflow.ingest.convert import ConvertReport, convert_new_files
+from wardflow.ingest.drain import convert_and_archive
 from wardflow.ingest.drills import Interrupted, stops_before_recording, stops_while_writing
 from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
 from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
+from wardflow.ingest.repair import repair_raw
 from wardflow.ingest.reprocess import release_recoverable_lines
 from wardflow.ingest.validate import validate_lines
 from wardflow.plans.staging import stage
 from wardflow.schema import EVENT_FIELDS, LANDED_LINE, RAW_EVENT
-from wardflow.sources.files import LandingFolder
+from wardflow.sources.files import LandingFolder, TabulatedFiles, number_lines
 from wardflow.sources.restore import restore_files
 from wardflow.storage.scratch import scratch_folder
 
@@ -72,26 +73,59 @@ def test_convert_splits_lines_and_takes_each_file_once(inbox, landing, lake, tmp
 
 
 @pytest.mark.parametrize(
-    ("lines", "status"), [(None, "no_new_files"), ([" "], "no_data"), (["junk"], "no_valid_data")]
+    ("lines", "status"), [(None, "no_files"), ([" "], "no_data"), (["junk"], "no_valid_data")]
 )
 def test_convert_without_clean_rows_writes_nothing(inbox, landing, lake, lines, status):
     if lines:
         land(inbox, "file.json", *lines)
     assert convert_new_files(landing, lake, RUN_TS).status == status
-    assert not Path(lake.root).exists()
+    assert list(Path(lake.root).glob("*")) == []
 
 
-def test_lines_keep_their_numbers_in_split_and_in_compressed_files(spark, inbox, landing):
-    lines = [str(number) for number in range(1, 3001)]
+def test_lines_quarantined_while_no_line_is_clean_are_not_doubled_later(inbox, landing, lake):
+    for name in ("one", "two"):
+        land(inbox, name, f"junk {name}")
+        report = convert_new_files(landing, lake, RUN_TS, always_quarantine=True)
+    assert report.status == "no_valid_data" and lake.convert_ledger.entries().isEmpty()
+    assert lake.quarantine.read().count() == 2
+
+    land(inbox, "three", line("a"), "junk three")
+    assert convert_new_files(landing, lake, RUN_TS) == ConvertReport(3, 1, 3)
+    assert bag(lake.quarantine.read(), "payload") == {"junk one": 1, "junk two": 1, "junk three": 1}
+
+
+def test_lines_keep_their_numbers_in_split_and_compressed_files(inbox, landing, monkeypatch):
+    monkeypatch.setattr("wardflow.sources.files._BLOCK_BYTES", 97)
+    monkeypatch.setattr("wardflow.sources.task_listing._CHUNK_BYTES", 40)
+    lines = [str(number) * [1, 0, 2, 1, 60][number % 5] for number in range(20)]
     plain = land(inbox, "big.json", *lines)
     plain.with_suffix(".gz").write_bytes(gzip.compress(plain.read_bytes()))
+    plain.with_suffix(".unended").write_bytes(plain.read_bytes()[:-1])
+    numbered = bag(landing.read(landing.listing()), "line_no", "payload")
+    assert numbered == dict.fromkeys(enumerate(lines, start=1), 3)
+
+
+def test_streamed_lines_are_named_and_numbered_as_listed_ones_are(spark, inbox, landing, tmp_path):
+    land(inbox, "é + (1) 100%.json", *map(str, range(3000)))
+    streamed = []
+    writer = landing.stream().writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: streamed.append(bag(number_lines(batch))))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        numbered = bag(landing.read(landing.listing()), "line_no", "payload")
-    assert numbered == {(int(text), text): 2 for text in lines}
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert streamed == [bag(landing.read(landing.listing()))]
 
 
-def test_files_older_than_the_wanted_ones_are_not_opened(inbox, landing):
-    os.utime(land(inbox, "would fail to unpack.gz", "not compressed"), (0, 0))
+def test_numbers_keep_the_digits_that_were_sent(spark):
+    numbers = ["12345678901234567.0", "12345678901234568.0", "1e400", "-1.50", "-0", "007.5", "7"]
+    name = 'looks like "x": 1.50 \\'
+    sent = [line("?", patient_name=name).replace('"?"', number) for number in numbers]
+    parsed = validate_lines(frame(spark, "payload string", zip(sent)))
+    expected = {(number, name): 1 for number in numbers if number != "007.5"} | {(None, None): 1}
+    assert bag(parsed, "event_id", "patient_name") == expected
+
+
+def test_files_other_than_the_wanted_ones_are_not_opened(inbox, landing):
+    land(inbox, "would fail to unpack.gz", "not compressed")
     land(inbox, "new.json", line("a"))
     assert landing.read(landing.listing().where("filepath LIKE '%.json'")).count() == 1
 
@@ -126,7 +160,9 @@ def test_load_adds_lineage_and_writes_a_manifest(inbox, landing, lake):
         {"url": url, "meta": {"content_length": local(url).stat().st_size}}
         for url in sorted(bag(raw, "source_filename"))
     ]
-    assert json.loads(local(lake.manifest.location()).read_text()) == {"entries": entries}
+    document = json.loads(local(lake.manifest.location()).read_text())
+    document["entries"].sort(key=lambda entry: entry["url"])
+    assert document == {"entries": entries}
 
 
 def test_manifest_without_files_is_still_one_valid_document(lake):
@@ -187,7 +223,7 @@ def test_recoverable_lines_are_released_once_even_after_a_stop(inbox, landing, l
 def test_archive_keeps_originals_and_never_overwrites(inbox, landing, tmp_path):
     originals = [land(inbox, name, line(name), "") for name in ("new.json", "taken.json")]
     taken = land(tmp_path / "processed", "taken.json", "other content")
-    files = landing.listing().withColumn("location", F.col("filepath"))
+    files = landing.located(landing.listing())
     for _ in range(2):
         report = archive_files(files, str(tmp_path), RUN_TS)
         assert bag(report, "archived", "line_count") == {(True, 2): 1, (False, None): 1}
@@ -207,6 +243,41 @@ def test_archive_moves_only_copied_files_out_of_a_folder_that_the_run_made(spark
     assert [path.read_text() for path in files_under(tmp_path)] == ["first\nsecond\n"]
 
 
+def test_a_drained_file_of_any_name_is_moved_to_its_archive_path(spark, lake, tmp_path):
+    own = scratch_folder(spark, "landing")
+    inbox, landing = local(own.path), LandingFolder(spark, own.path)
+    names = ["a b.json", "é.json", "n" * 201, "_hidden", ".dot", "50%25 + #1?:[x]", "empty"]
+    landed = {name: land(inbox, name, *[line(name)] * (name != "empty")) for name in names}
+    contents = {name: path.read_bytes() for name, path in landed.items()}
+
+    report, moved = convert_and_archive(landing, lake, str(tmp_path), RUN_TS, move_out_of=own)
+    archive = tmp_path / "processed/year=2026/month=04/day=30"
+    assert (report, moved, files_under(inbox)) == (ConvertReport(7, 6, 0), 7, {})
+    assert {path.name: path.read_bytes() for path in archive.iterdir()} == contents
+
+
+def test_a_repair_mends_doubled_and_lost_loads_and_a_second_changes_nothing(inbox, landing, lake):
+    for name in ("doubled", "lost"):
+        land(inbox, name, line(name), line(name))
+        convert_new_files(landing, lake, RUN_TS)
+    load_run_day(lake.converted_files(), lake, RUN_TS)
+    doubled = lake.raw.read().where("event_id = 'doubled'")
+    lake.raw.replace(doubled.union(doubled.withColumn("ingestion_ts", wall_clock(TOMORROW))))
+    land(inbox, "never converted", line("never converted"), "junk")
+    lake.convert_ledger.add(landing.listing().where("filepath LIKE '%converted'"))
+
+    later = TOMORROW + timedelta(days=1)
+    for _ in range(2):
+        version = lake.raw.version()
+        repair_raw(landing, TabulatedFiles.of(lake.converted_files()), lake, later)
+    assert lake.raw.version() == version
+    assert bag(lake.raw.read(), "event_id", "ingestion_ts") == {
+        ("doubled", RUN_TS): 2,
+        ("lost", later): 2,
+        ("never converted", later): 1,
+    }
+
+
 def test_an_export_converts_back_to_the_same_events(spark, inbox, landing):
     staged = stage(raw_table(spark, awkward.deliveries(4)))
     write_event_lines(staged, str(inbox))

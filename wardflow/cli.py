@@ -6,24 +6,23 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
-from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-import wardflow
 from wardflow.functions.clock import as_utc, utc_now
 from wardflow.ingest.archive import archive_files
-from wardflow.ingest.convert import convert_new_files
+from wardflow.ingest.convert import ConvertReport, convert_new_files
+from wardflow.ingest.drain import convert_and_archive
 from wardflow.ingest.export import write_event_lines
 from wardflow.ingest.lake import Lake
 from wardflow.ingest.load import load_backlog, load_run_day, load_stranded, retire_loaded_files
+from wardflow.ingest.repair import repair_raw
 from wardflow.ingest.reprocess import release_recoverable_lines
 from wardflow.ingest.validate import clean_lines
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import DECLARED_CHECKS, has_errors, run_checks
 from wardflow.session import start_session
-from wardflow.sources.files import LandingFolder
+from wardflow.sources.files import LandingFolder, TabulatedFiles
 from wardflow.storage.ledger import recorded
 from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances, OverdueTriage
 from wardflow.streaming.events import EventCounts, LatestEvents
@@ -35,7 +34,10 @@ from wardflow.warehouse.run import run_once
 
 # The exit status of a job that finished but found data failing a test of error severity.
 TESTS_FAILED = 3
+# The exit status of a run whose new files held lines, but not one valid line.
+NO_VALID_DATA = 4
 
+_QUERY_PACKAGES = "ingest warehouse plans quality reports streaming linkage learning".split()
 _LOADS = {"run-day": load_run_day, "backlog": load_backlog, "stranded": load_stranded}
 _WATCHES = {
     "events": LatestEvents,
@@ -56,12 +58,17 @@ def run(spark: SparkSession, args: Namespace) -> int:
         whole_backlog=not args.run_day_only,
         retries=args.retries,
     )
-    return TESTS_FAILED if report.tests_failed else 0
+    return _convert_status(report.convert) or (TESTS_FAILED if report.tests_failed else 0)
 
 
-def convert(spark: SparkSession, args: Namespace) -> None:
+def convert(spark: SparkSession, args: Namespace) -> int:
     """Turn newly landed JSON lines into typed files, and quarantine the invalid ones."""
-    convert_new_files(LandingFolder(spark, args.landing), Lake.at(spark, args.lake), args.at)
+    landing, lake = LandingFolder(spark, args.landing), Lake.at(spark, args.lake)
+    if not args.archive:
+        return _convert_status(convert_new_files(landing, lake, args.at))
+    report, archived = convert_and_archive(landing, lake, args.archive, args.at)
+    print(archived, "files archived")
+    return _convert_status(report)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +136,13 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     withdraw_loads(raw, marts.store, args.start, args.end).groupBy("action").count().show()
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Remove doubled loads from the raw table, and restore lost loads and lost landed lines."""
+    lake = Lake.at(spark, args.lake)
+    converted = TabulatedFiles.of(lake.converted_files())
+    repair_raw(LandingFolder(spark, args.landing), converted, lake, args.at)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw table's small loads into few large files per day.
 
@@ -142,10 +156,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Copy the landed files that are converted to an archive, and verify each copy."""
-    converted = Lake.at(spark, args.lake).convert_ledger.entries()
-    files = recorded(LandingFolder(spark, args.landing).listing(), converted)
-    report = archive_files(files.withColumn("location", F.col("filepath")), args.to, args.at)
-    report.groupBy("archived").count().show()
+    landing = LandingFolder(spark, args.landing)
+    files = recorded(landing.listing(), Lake.at(spark, args.lake).convert_ledger.entries())
+    archive_files(landing.located(files), args.to, args.at).groupBy("archived").count().show()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -165,9 +178,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    found = walk_packages(wardflow.__path__, "wardflow.")
-    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
+    """The public functions of the ``queries`` modules that work on a snapshot, by name."""
+    modules = [import_module(f"wardflow.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: function
         for module in modules
@@ -176,6 +188,12 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _convert_status(report: ConvertReport) -> int:
+    """Print which guard stopped a convert, if any; only one of them is a failure."""
+    print("convert:", report.status)
+    return NO_VALID_DATA if report.status == "no_valid_data" else 0
+
+
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text)) if text != "now" else utc_now()
 
@@ -196,6 +214,7 @@ _OPTIONS = {
     "marts": {"required": True, "help": "folder of the incremental marts"},
     "snapshot": {"required": True, "help": "folder of a snapshot's seven Parquet tables"},
     "to": {"required": True, "help": "folder to write to"},
+    "archive": {"help": "also copy the run's files to this folder, and verify the copies"},
     "start": {"required": True, "type": _moment, "help": "first load time to withdraw"},
     "end": {"required": True, "type": _moment, "help": "first later load time to keep"},
     "at": {"type": _moment, "default": "now", "help": "the run time, ISO 8601 (default: now)"},
@@ -224,7 +243,7 @@ _OPTION_KINDS = {
 
 _COMMANDS = {
     run: ("landing", "lake", "warehouse", "at", "prefix", "retries", "run-day-only"),
-    convert: ("landing", "lake", "at"),
+    convert: ("landing", "lake", "at", "archive"),
     load: ("lake", "at", "files"),
     build: ("lake", "warehouse", "at", "prefix", "gated"),
     check: ("lake", "warehouse", "at"),
@@ -234,6 +253,7 @@ _COMMANDS = {
     watch: ("table", "landing", "to", "every", "max-batch-bytes"),
     reprocess: ("lake", "at"),
     roll_back: ("lake", "marts", "start", "end"),
+    repair: ("landing", "lake", "at"),
     compact: ("lake",),
     archive: ("landing", "lake", "to", "at"),
     export: ("lake", "to"),

@@ -30,10 +30,14 @@ def day_parts_of_time(time: Column) -> dict[str, Column]:
     }
 
 
+def day_folders_in(path: Column) -> Column:
+    """A path's day folders between slashes, or the empty text."""
+    return F.regexp_extract(F.concat(F.lit("/"), path), _DAY_FOLDER, 0)
+
+
 def folder_date(path: Column) -> Column:
     """The date that a path's day folders name; null without them or if there is no such date."""
-    folders = F.regexp_extract(F.concat(F.lit("/"), path), _DAY_FOLDER, 0)
-    return F.try_to_date(folders, "'/year='yyyy'/month='MM'/day='dd'/'")
+    return F.try_to_date(day_folders_in(path), "'/year='yyyy'/month='MM'/day='dd'/'")
 
 
 def file_name(path: Column) -> Column:
@@ -41,6 +45,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_file_name(name: Column) -> Column:
+    """Whether common file systems let a file have this name, which holds no slash."""
+    return F.octet_length(name).between(1, 255) & ~name.isin(".", "..") & ~name.contains("\0")
+
+
 def without_prefix(path: Column, prefix: str) -> Column:
     """A path without ``prefix``, if it starts with it."""
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.paths import day_folder, file_name
+from wardflow.functions.paths import day_folder, file_name, is_file_name
 from wardflow.storage import task_files
 from wardflow.storage.filesystem import FileSystem, OwnFolder
 from wardflow.storage.scratch import materialize
 
-# Names that any file system takes as they are; a file with another name is archived under its hash.
-_PORTABLE_NAME = r"\A(?!\.\.?\z)[\w.=+-]{1,200}\z"
+_COPY = "filepath string, location string, target string, was_there boolean"
 
 
 def archive_files(
@@ -20,12 +19,13 @@ def archive_files(
 ) -> DataFrame:
     """Copy files, given by ``filepath`` and ``location`` URI, to ``root/processed/<run day>/``.
 
-    Returns each ``filepath`` with its ``archive_path``, whether it was ``archived``, and the
-    ``line_count`` of the verified copy. Nothing is overwritten: of several files with one name only
-    the first is archived, and none if the archive holds other content under that name.
+    Returns each ``filepath`` with its ``archive_path``, whether it is ``archived`` there under its
+    own name, whether it was ``moved``, and the ``line_count`` of the verified copy. Nothing is
+    overwritten: of several files with one name only the first is archived, and none if the archive
+    holds other content under that name or no file can have it.
 
     Originals stay where they are, for the store's own retention rules to expire, unless they lie in
-    ``move_out_of``, a folder that this run made.
+    ``move_out_of``, a folder that this run made. A file whose name was taken already stays too.
     """
     spark = files.sparkSession
     relative = f"processed/{day_folder(run_day)}/"
@@ -35,26 +35,31 @@ def archive_files(
 
     name = F.col("name")
     named = files.select("filepath", "location", file_name(F.col("filepath")).alias("name"))
-    stored_name = F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.sha2(name, 256))
-    target = F.concat(F.lit(f"{task_files.as_uri(folder)}/"), stored_name)
-    firsts = named.groupBy("name").agg(F.min(F.struct("filepath", "location")).alias("first"))
-    # The rows are tiny but each stands for a whole file, so they are spread over all cores.
-    wanted = firsts.select("first.*", target.alias("target")).repartition(
-        spark.sparkContext.defaultParallelism, "target"
-    )
-    copied = wanted.mapInArrow(
-        task_files.copy_files, "filepath string, location string, line_count bigint"
-    )
-    # Storing the outcome completes every copy before any original goes.
-    copies = materialize(copied).dropna(subset="line_count")
+    first = F.min(F.struct("filepath", "location")).alias("first")
+    firsts = named.where(is_file_name(name)).groupBy("name").agg(first).select("first.*", "name")
+    # This is stored before anything is copied, so a repeated task can't mistake its own copy for
+    # an older one. Storing the next step completes every copy before any original goes.
+    targets = materialize(_spread(firsts).mapInArrow(partial(task_files.targets_in, folder), _COPY))
+    copied = _spread(targets).mapInArrow(task_files.copy_files, f"{_COPY}, line_count bigint")
+    copies = materialize(copied).dropna(subset="line_count").withColumn("moved", F.lit(False))
     if move_out_of is not None:
-        own_folder = FileSystem(spark, move_out_of.path).resolved(move_out_of.path)
+        path = move_out_of.path
+        own_folder = task_files.as_uri(FileSystem(spark, path).resolved(path))
+        is_own = F.col("location").startswith(f"{own_folder}/")
+        copies = copies.withColumn("moved", is_own & ~F.col("was_there"))
         delete = partial(task_files.delete_own_files, own_folder)
-        copies.mapInArrow(delete, "location string").write.save(format="noop", mode="append")
+        deleted = copies.where("moved").mapInArrow(delete, "location string")
+        deleted.write.save(format="noop", mode="append")
 
     return named.join(copies, "filepath", "left").select(
         "filepath",
         F.concat(F.lit(relative), name).alias("archive_path"),
         F.isnotnull("line_count").alias("archived"),
+        F.coalesce("moved", F.lit(False)).alias("moved"),
         "line_count",
     )
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """The rows are tiny but each stands for a whole file, so they are spread over all cores."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "filepath")

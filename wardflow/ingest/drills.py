@@ -6,6 +6,8 @@ jobs themselves have no hooks for this.
 
 from collections.abc import Callable
 from copy import copy
+from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -27,25 +29,31 @@ def stops_before_recording(ledger: Ledger) -> Ledger:
     def stop(*_) -> None:
         raise Interrupted("stopped before the ledger update")
 
-    return _fails_once(ledger, "record", stop)
+    return _fails_once(ledger, record=stop)
 
 
 def stops_while_writing(table: AnyTable) -> AnyTable:
-    """A table whose writer stops with about half of its rows already in data files."""
+    """A table whose writer stops with some or all of its rows already in data files."""
 
     def stop(rows: DataFrame) -> None:
         table.write_unpublished(rows.sample(fraction=0.5, seed=0))
         raise Interrupted(f"stopped while writing to {table.path}")
 
-    return _fails_once(table, "write_unpublished", stop)
+    def stop_moving(folder: str, day: date) -> None:
+        table.move_in_unpublished(folder, day)
+        raise Interrupted(f"stopped while moving files to {table.path}")
 
+    return _fails_once(table, write_unpublished=stop, move_in_unpublished=stop_moving)
 
-def _fails_once(part: Part, method: str, failure: Callable) -> Part:
+
+def _fails_once(part: Part, **failures: Callable) -> Part:
     stand_in = copy(part)
 
-    def first_call(*arguments) -> None:
-        delattr(stand_in, method)
+    def first_call(failure: Callable, *arguments) -> None:
+        for method in failures:
+            delattr(stand_in, method)
         failure(*arguments)
 
-    setattr(stand_in, method, first_call)
+    for method, failure in failures.items():
+        setattr(stand_in, method, partial(first_call, failure))
     return stand_in

@@ -8,7 +8,7 @@ from wardflow.ingest.manifest import Manifest
 from wardflow.schema import CLEAN_EVENT, QUARANTINED_LINE, RAW_EVENT
 from wardflow.sources.files import ConvertedFolders, FileSource
 from wardflow.sources.snapshot import RAW_FOLDER_LIST, TABLES, Snapshot
-from wardflow.storage.filesystem import FileSystem
+from wardflow.storage.filesystem import FileSystem, OwnFolder
 from wardflow.storage.ledger import Ledger
 from wardflow.storage.scratch import scratch_folder, scratch_scope
 from wardflow.storage.table import DailyTable
@@ -52,6 +52,10 @@ class Lake:
         lake.load_ledger.adopt(*snapshot.locations("load_ledger"))
         return lake
 
+    def own_folder(self) -> OwnFolder:
+        """A new folder beside the tables, from which they can take files over by renaming."""
+        return FileSystem(self.raw.spark, self.root).make_own_folder(self.root, "incoming")
+
     def converted_files(self) -> ConvertedFolders:
         """The clean files published so far, as the load job's source."""
         return ConvertedFolders(self.clean.spark, self.clean.version().folders)

@@ -37,7 +37,7 @@ class Manifest(Table):
         frame = self.spark.range(1, numPartitions=1).select(
             F.stack(F.lit(2), F.lit(0), F.lit(_OPENING), F.lit(2), F.lit(_CLOSING))
         )
-        lines = entries.union(frame).repartition(1).sortWithinPartitions("section", "text")
+        lines = entries.union(frame).repartition(1).sortWithinPartitions("section")
         after_first_entry = (F.monotonically_increasing_id() > 1) & (F.col("section") == 1)
         folder = self._new_folder()
         lines.select(F.concat_ws("", F.when(after_first_entry, ","), "text")).write.text(folder)

@@ -1,8 +1,10 @@
 """The ingest jobs run on a snapshot folder. They write to a scratch lake, never to the snapshot."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +14,32 @@ from wardflow.functions.paths import DAY_PARTS, day_parts_of_time, folder_date
 from wardflow.ingest import load, monitoring
 from wardflow.ingest.archive import archive_files
 from wardflow.ingest.convert import convert_new_files
+from wardflow.ingest.drain import convert_and_archive
 from wardflow.ingest.drills import Interrupted, stops_before_recording, stops_while_writing
 from wardflow.ingest.export import read_event_lines, write_event_lines
 from wardflow.ingest.lake import Lake
+from wardflow.ingest.repair import repair_raw
 from wardflow.ingest.reprocess import release_recoverable_lines
 from wardflow.ingest.validate import clean_lines_with_extras, is_clean, validate_lines
 from wardflow.operators.tally import tally, tally_for
 from wardflow.plans.staging import stage
 from wardflow.schema import EVENT_FIELDS
 from wardflow.sources.files import LandingFolder
-from wardflow.sources.restore import restore_day_folders, restore_files
+from wardflow.sources.restore import restore_day_folders, restore_files, restored_uri
 from wardflow.sources.snapshot import SNAPSHOT_TS, Snapshot, raw_events
 from wardflow.storage.ledger import recorded, unrecorded
 from wardflow.storage.scratch import scratch_folder
 
 STORE_PREFIX = "store://lake/"
 INTERRUPTED_RUN_TS = datetime(2026, 4, 30, 12)
+DRAIN_RUNS = (
+    datetime(2026, 4, 26, 21),
+    datetime(2026, 4, 26, 22, 15),
+    datetime(2026, 4, 26, 23, 15),
+    datetime(2026, 4, 30, 12),
+    datetime(2026, 4, 30, 18),
+    datetime(2026, 4, 30, 18, 15),
+)
 
 
 def convert_landed_files(
@@ -47,7 +59,7 @@ def quarantine_invalid_lines(
     """Convert the newly landed files; return every invalid line, unchanged, with its reasons."""
     snapshot = Snapshot(spark, data_dir)
     lake = Lake.continuing(snapshot)
-    convert_new_files(snapshot.landing(), lake, run_ts, require_clean_rows=False)
+    convert_new_files(snapshot.landing(), lake, run_ts, always_quarantine=True)
     return lake.quarantine.read().select("filepath", "payload", "reasons")
 
 
@@ -118,7 +130,35 @@ def archive_landed_files(
     converted = recorded(files, snapshot.table("convert_ledger"))
     archive = scratch_folder(spark, "archive").path
     report = archive_files(converted, archive, run_ts, move_out_of=landing)
-    return report.withColumnRenamed("archived", "moved")
+    return report.drop("archived")
+
+
+def drain_landing_folder(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = DRAIN_RUNS
+) -> DataFrame:
+    """Let the files land in a real folder again while ``runs`` convert them and move them away.
+
+    Returns each run's status, its counts of files and lines, and how many files it moved.
+    """
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "landing")
+    lake, landing = Lake.in_scratch(spark), LandingFolder(spark, folder.path)
+    converted_before = snapshot.table("convert_ledger")
+    lake.convert_ledger.add(converted_before.select(restored_uri(folder.path).alias("filepath")))
+
+    rows = []
+    for previous, run_ts in pairwise([datetime.min, *sorted(runs)]):
+        landed = F.col("landed_ts")
+        meanwhile = (landed >= wall_clock(previous)) & (landed < wall_clock(run_ts))
+        files = snapshot.table("landing_files").where(meanwhile)
+        restore_files(files, snapshot.landing().read(files), folder.path)
+        report, moved = convert_and_archive(landing, lake, lake.root, run_ts, move_out_of=folder)
+        counts = (report.listed_files, report.files, report.clean_rows, report.invalid_rows)
+        rows.append((run_ts, report.status, *counts, moved))
+    return spark.createDataFrame(
+        rows,
+        "run_ts timestamp_ntz, status string, listed_files long, new_files long,"
+        " clean_lines long, invalid_lines long, moved_files long",
+    )
 
 
 def load_converted_files(
@@ -176,6 +216,16 @@ def load_manifest(spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHO
     return manifest.read()
 
 
+def repair_raw_table(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_TS
+) -> DataFrame:
+    """Remove doubled loads and restore lost loads and lines; return the raw table afterwards."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = Lake.continuing(snapshot)
+    repair_raw(snapshot.landing(), snapshot.converted(), lake, run_ts)
+    return lake.raw.read()
+
+
 def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table into few large files per load day; summarise each written folder."""
     raw = Lake.continuing(Snapshot(spark, data_dir)).raw

@@ -2,10 +2,13 @@
 
 from datetime import datetime
 
-from wardflow.ingest.convert import split_lines
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.clock import wall_clock
 from wardflow.ingest.lake import Lake
-from wardflow.ingest.validate import LENIENT, Rules
-from wardflow.storage.scratch import scratch_scope
+from wardflow.ingest.validate import LENIENT, Rules, is_clean, validate_lines
+from wardflow.storage.scratch import materialize, scratch_scope
 
 _RELEASED_FROM = "released_from_quarantine_version"
 
@@ -18,17 +21,20 @@ def release_recoverable_lines(lake: Lake, run_ts: datetime, rules: Rules = LENIE
     from. After a stop between the two writes, those lines are therefore only taken out of the
     quarantine, not released again. Finish such a run with the rules that it began with.
     """
+
+    def judged(lines: DataFrame) -> DataFrame:
+        return validate_lines(lines.drop("reasons"), rules)
+
     quarantine = lake.quarantine
     current = {_RELEASED_FROM: quarantine.version().number}
-    lines = split_lines(quarantine.read().drop("reasons"), rules)
-    if not lines.clean_rows:
+    lines = unreleased = materialize(judged(quarantine.read()))
+    if not (recovered := lines.where(is_clean()).count()):
         return 0
 
-    unreleased = lines
     taken = lake.clean.version().progress.get(_RELEASED_FROM)
     if taken is not None and not quarantine.reached({_RELEASED_FROM: taken}):
-        unreleased = split_lines(quarantine.added_since(taken).drop("reasons"), rules)
-
-    lake.clean.append(unreleased.for_clean_output(run_ts), current)
-    quarantine.replace(lines.invalid, current)
-    return lines.clean_rows
+        unreleased = judged(quarantine.added_since(taken))
+    origin = {"landed_file": F.col("filepath"), "converted_ts": wall_clock(run_ts)}
+    lake.clean.append(unreleased.where(is_clean()).withColumns(origin), current)
+    quarantine.replace(lines.where(~is_clean()), current)
+    return recovered

@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import MICROSECOND, since_unix_epoch
+from wardflow.functions.paths import DAY_PARTS, without_prefix
 from wardflow.operators.joins import having_keys
 from wardflow.schema import EVENT, EVENT_FIELDS
+from wardflow.sources import task_listing
 from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.scratch import materialize
+from wardflow.storage.task_files import as_uri
 
 # Only a line feed ends a line, and day folders add no columns.
 _LINES = {"lineSep": "\n", "recursiveFileLookup": True}
+# A task reads about this much. Longer files are read in blocks, unless they are compressed.
+_BLOCK_BYTES = 128 << 20
+_COMPRESSED = r"\.(gz|bz2|zst|lz4)\z"
 
 
 class FileSource(Protocol):
@@ -33,6 +39,11 @@ class TabulatedFiles:
     files: DataFrame
     content: DataFrame
 
+    @classmethod
+    def of(cls, source: FileSource) -> "TabulatedFiles":
+        files = source.listing()
+        return cls(files, source.read(files))
+
     def listing(self) -> DataFrame:
         return self.files
 
@@ -61,15 +72,47 @@ class LandingFolder:
     path: str
 
     def listing(self) -> DataFrame:
-        return _list_files(self.spark, self._roots())
+        """Every file, empty and hidden ones included. Each day folder is listed by a task."""
+        named, real = self._uris()
+        top = partial(task_listing.list_top, real, len(DAY_PARTS))
+        files = (
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(top, task_listing.ENTRY)
+            .repartition(self.spark.sparkContext.defaultParallelism, "relative")
+            .mapInArrow(partial(task_listing.list_below, real), task_listing.ENTRY)
+        )
+        filepath = F.concat(F.lit(named), "relative").alias("filepath")
+        return files.select(filepath, "size_bytes", "created_ts")
+
+    def located(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``location``, the URI by which tasks reach it."""
+        named, real = self._uris()
+        relative = without_prefix(F.col("filepath"), named)
+        return files.withColumn("location", F.concat(F.lit(real), relative))
 
     def lines(self) -> DataFrame:
-        """Every line of every file, without line numbers, which would cost a second pass."""
+        """Every line of every file that isn't hidden, without line numbers."""
         return self._text().select(_filepath(), F.col("value").alias("payload"))
 
     def read(self, files: DataFrame) -> DataFrame:
-        lines = _lines_in_blocks(self._text().where(_no_older_than(files)))
-        return number_lines(lines, of_files=files)
+        """The lines of just these files; nothing is listed again, and no other file is opened."""
+        size, start = F.col("size_bytes"), F.col("start")
+        total, largest = (n or 0 for n in files.agg(F.sum(size), F.max(size)).first())
+        tasks = max(self.spark.sparkContext.defaultParallelism, total // _BLOCK_BYTES)
+        is_split = (size > _BLOCK_BYTES) & ~F.col("filepath").rlike(_COMPRESSED)
+        starts = F.sequence(F.lit(0), F.when(is_split, size - 1).otherwise(0), F.lit(_BLOCK_BYTES))
+        blocks = (
+            self.located(files.where(size > 0))
+            .withColumn("start", F.explode(starts))
+            .withColumn("end", F.when(is_split, start + _BLOCK_BYTES))
+            .select("filepath", "location", "start", "end", F.lit(0).alias("lines_before"))
+        )
+        if largest > _BLOCK_BYTES:
+            blocks = _with_lines_before(blocks, tasks)
+        lines = blocks.repartition(tasks, "filepath", "start").mapInArrow(
+            task_listing.read_lines, "filepath string, line_no long, payload binary"
+        )
+        return lines.withColumn("payload", F.col("payload").cast("string"))
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The lines of files as they land. :func:`number_lines` numbers those of a batch."""
@@ -81,6 +124,12 @@ class LandingFolder:
     def _roots(self) -> list[str]:
         return [self.path] if FileSystem(self.spark, self.path).exists(self.path) else []
 
+    def _uris(self) -> tuple[str, str]:
+        """The folder as the ledger names it, and where it really lies."""
+        files = FileSystem(self.spark, self.path)
+        named = files.qualified(self.path)
+        return as_uri(named), as_uri(files.resolved(named) if files.exists(named) else named)
+
     def _text(self) -> DataFrame:
         return self.spark.read.text(self._roots(), **_LINES)
 
@@ -101,15 +150,12 @@ class ConvertedFolders:
         return events.join(files, "filepath", "left_semi")
 
 
-def number_lines(lines: DataFrame, of_files: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Give lines that are still in reading order their ``line_no``, in place of their ``block``.
 
     Each block is counted where it is read and then shifted, so a huge file needs no single task.
     """
-    counted = lines.withColumn("counter", F.monotonically_increasing_id())
-    if of_files is not None:
-        counted = counted.join(of_files, "filepath", "left_semi")
-    stored = materialize(counted)
+    stored = materialize(lines.withColumn("counter", F.monotonically_increasing_id()))
     blocks = stored.groupBy("filepath", "block").agg(
         F.max("counter").alias("last_counter"), F.count("*").alias("lines")
     )
@@ -119,6 +165,15 @@ def number_lines(lines: DataFrame, of_files: DataFrame | None = None) -> DataFra
     return stored.join(shifts, ["filepath", "block"]).select("filepath", line_no, "payload")
 
 
+def _with_lines_before(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Count the lines in each block of the long files, so that the next can number its own."""
+    parts = blocks.dropna(subset="end").repartition(tasks, "filepath", "start")
+    counted = parts.mapInArrow(task_listing.count_lines, f"{parts.schema.toDDL()}, lines long")
+    before = F.sum("lines").over(Window.partitionBy("filepath").orderBy("start")) - F.col("lines")
+    numbered = counted.withColumn("lines_before", before).drop("lines")
+    return blocks.where(F.isnull("end")).unionByName(numbered)
+
+
 def _filepath() -> Column:
     return F.col("_metadata.file_path").alias("filepath")
 

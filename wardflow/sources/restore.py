@@ -1,9 +1,17 @@
 """Turning landed lines that are held as a table back into JSON-lines files."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.paths import DAY_PARTS, day_parts_of_time, folder_date
+from wardflow.functions.paths import (
+    DAY_PARTS,
+    day_folders_in,
+    day_parts_of_time,
+    file_name,
+    folder_date,
+    is_file_name,
+)
 from wardflow.storage import task_files
 from wardflow.storage.filesystem import FileSystem
 
@@ -17,15 +25,32 @@ def restore_day_folders(lines: DataFrame, folder: str) -> None:
 def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Write one file per row of ``files``, with its lines in order, into an existing ``folder``.
 
-    Returns ``files`` with each one's ``location``. It is named by the hash of ``filepath``, so no
-    path in the data can lead out of the folder.
+    Returns ``files`` with each one's ``location``.
     """
-    uri = task_files.as_uri(FileSystem(files.sparkSession, folder).resolved(folder))
-    location = F.concat(F.lit(f"{uri}/"), F.sha2("filepath", 256))
-    located = files.withColumn("location", location)
+    resolved = FileSystem(files.sparkSession, folder).resolved(folder)
+    located = files.withColumn("location", restored_uri(resolved))
     # A file's own row has no line number, so it sorts before the file's lines.
     content = located.select("filepath", "location").unionByName(lines, allowMissingColumns=True)
     in_file_order = content.repartition("filepath").sortWithinPartitions("filepath", "line_no")
     written = in_file_order.mapInArrow(task_files.write_lines, "location string")
     written.write.save(format="noop", mode="append")
     return located
+
+
+def restored_uri(folder: str) -> Column:
+    """Where in ``folder`` a ``filepath`` is restored: in its day folders, under its own name.
+
+    Its other folders become one hash, and so does a name that no file can have. No path in the data
+    can therefore lead out of ``folder``.
+    """
+
+    @F.arrow_udf("string")
+    def as_uris(paths: pa.Array) -> pa.Array:
+        return pa.array(map(task_files.as_uri, paths.to_pylist()), pa.string())
+
+    path = F.col("filepath")
+    name = file_name(path)
+    parent = F.md5(F.left(path, F.length(path) - F.length(name)))
+    days = F.nullif(F.btrim(day_folders_in(path), F.lit("/")), F.lit(""))
+    usable_name = F.when(is_file_name(name), name).otherwise(F.md5(name))
+    return as_uris(F.concat_ws("/", F.lit(folder), days, parent, usable_name))

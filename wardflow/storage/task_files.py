@@ -4,6 +4,7 @@ Every step can be repeated, since Spark may run a task again after losing its ex
 """
 
 import hashlib
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -23,45 +24,59 @@ Batches = Iterator[pa.RecordBatch]
 _CHUNK_BYTES = 1 << 20
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The characters that Java, and so Spark, percent-encodes in the path of a URI.
+_ENCODED = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def as_uri(qualified_path: str) -> str:
-    """A path with a scheme, percent-encoded like the file paths that Spark reports."""
-    return quote(qualified_path, safe="/:=@")
+def as_uri(path: str) -> str:
+    """A path, or part of one, percent-encoded like the file paths that Spark reports."""
+    return _ENCODED.sub(lambda character: quote(character[0]), path)
 
 
 def write_lines(batches: Batches) -> Batches:
     """Stream each ``payload`` into its file; rows come sorted by ``filepath``.
 
-    A file's first row gives its ``location``. Lines without such a row are passed over.
+    A file's first row gives its ``location``. Lines without such a row are passed over. A task that
+    runs again writes its files anew, and leaves no draft that a listing would take for a file.
     """
     columns = ("filepath", "location", "payload")
     rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
     for _, of_file in groupby(rows, key=itemgetter(0)):
         _, location, _ = next(of_file)
         if location is not None:
-            write_whole(location, (f"{payload}\n".encode() for _, _, payload in of_file))
+            filesystem, path = resolve(location)
+            filesystem.create_dir(path.rpartition("/")[0])
+            _write(filesystem, path, (f"{payload}\n".encode() for _, _, payload in of_file))
     yield from ()
 
 
+def targets_in(folder: str, batches: Batches) -> Batches:
+    """Replace each ``name`` by its ``target`` URI in ``folder``, and whether one ``was_there``."""
+    for batch in batches:
+        targets = [as_uri(f"{folder}/{name}") for name in batch["name"].to_pylist()]
+        located = batch.drop_columns("name").append_column("target", pa.array(targets, pa.string()))
+        yield located.append_column("was_there", pa.array(map(_exists, targets), pa.bool_()))
+
+
 def copy_files(batches: Batches) -> Batches:
     """Copy each ``location`` to its ``target``, unless that exists, and read the copy back.
 
-    ``target`` gives way to the copy's ``line_count``, which is null if the two files differ.
+    Adds the copy's ``line_count``, which is null if the two files differ.
     """
     for batch in batches:
         counts = map(_copy, batch["location"].to_pylist(), batch["target"].to_pylist())
-        yield batch.drop_columns("target").append_column("line_count", pa.array(counts, pa.int64()))
+        yield batch.append_column("line_count", pa.array(counts, pa.int64()))
 
 
 def delete_own_files(own_folder: str, batches: Batches) -> Batches:
-    """Delete each ``location`` that lies directly in ``own_folder``, and no other."""
+    """Delete each ``location`` that lies under the URI ``own_folder``, and no other."""
     for batch in batches:
         for location in batch["location"].to_pylist():
-            if unquote(location).rpartition("/")[0] == own_folder and _exists(location):
-                filesystem, path = resolve(location)
+            filesystem, path = resolve(location)
+            is_own = location.startswith(f"{own_folder}/") and ".." not in path.split("/")
+            if is_own and _exists(location):
                 filesystem.delete_file(path)
     yield from ()
 
@@ -108,7 +123,11 @@ def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
     """The file takes its name only when complete, so a lost task leaves no part of it there."""
     filesystem, path = resolve(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+    _write(filesystem, draft, chunks)
+    filesystem.move(draft, path)
+
+
+def _write(filesystem: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    with filesystem.open_output_stream(path, compression=None, buffer_size=1 << 16) as stream:
         for chunk in chunks:
             stream.write(chunk)
-    filesystem.move(draft, path)
