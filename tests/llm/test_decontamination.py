@@ -21,7 +21,8 @@ def benchmark(spark, rows):
 @pytest.mark.parametrize("width", [1, 60, 700])
 def test_window_fingerprints_are_weighted_majorities(width):
     random = np.random.default_rng(width)
-    hashes, weights = random.integers(0, 2**64, 900, np.uint64), random.integers(1, 5, 900, np.uint8)
+    hashes = random.integers(0, 2**64, 900, np.uint64)
+    weights = random.integers(1, 5, 900, np.uint8)
     starts = np.arange(0, 900 - width, 37)
 
     def majority(window: slice) -> int:

@@ -51,7 +51,8 @@ def test_a_crowded_filter_wins_nothing_by_its_false_positives(spark, small_piece
 def test_more_languages_than_a_machine_word_has_bits(spark):
     corpus = [(f"l{n:02}", "".join(chr(0x4E00 + 5 * n + k) for k in range(5))) for n in range(70)]
     filters = trained(spark, corpus, slot_bits=12)
-    assert guesses(spark, filters, [text for _, text in corpus]) == [(name, 1) for name, _ in corpus]
+    names, texts = zip(*corpus)
+    assert guesses(spark, filters, texts) == [(name, 1) for name in names]
 
 
 def test_ties_missing_labels_and_texts_without_letters(spark):

@@ -16,7 +16,7 @@ from wardflow.llm.lm_scoring import score_texts
 
 
 def decisions(text: str | None, depth: int):
-    """Each bit of a text with the bits before it in its byte, and its context, latest byte first."""
+    """Each bit with the bits before it in its byte, and its context, latest byte first."""
     data = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for position in range(depth, len(data)):
         bits = f"{data[position]:08b}"
@@ -39,7 +39,7 @@ def weighted(seen: tuple[tuple[bytes, str], ...]) -> Fraction:
 
 
 def by_definition(training: list, text: str | None, depth: int) -> float:
-    """A bit's probability is the factor by which it would change its root's weighted probability."""
+    """A bit's probability is the factor by which it changes its root's weighted probability."""
     trees = {}
     for tree, context, bit in (d for trained in training for d in decisions(trained, depth)):
         trees[tree] = (*trees.get(tree, ()), (context, bit))

@@ -71,7 +71,8 @@ def test_odd_rows_are_drawn_whole_with_their_columns(spark):
     mixer = Mixer(docs)
     drawn = mixer.draw(mixer.plan({"web": 1, None: 1}, total=10**9)).toArrow()
     assert drawn.column_names == docs.columns
-    assert bag(drawn, "doc_id", "text") == Counter(2 * [row for row in ODD_ROWS if words_of(row[1])])
+    with_words = [(doc_id, text) for doc_id, text in ODD_ROWS if words_of(text)]
+    assert bag(drawn, "doc_id", "text") == Counter(2 * with_words)
 
 
 def test_too_many_patterns_are_refused(spark):

@@ -14,7 +14,9 @@ from tests.support import bag, frame
 from wardflow.llm import queries
 from wardflow.llm.secret_scan import find_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE = {
     "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),

@@ -52,7 +52,8 @@ def test_tiles_connect_what_comparing_all_pairs_connects(spark, as_if_large, rad
     for value in (0, 2**64 - 1, *(random.getrandbits(64) for _ in range(10))):
         for _ in range(50):
             values.add(signed(value))
-            value ^= sum(1 << bit for bit in random.sample(range(64), random.randint(1, radius + 1)))
+            flipped = random.sample(range(64), random.randint(1, radius + 1))
+            value ^= sum(1 << bit for bit in flipped)
     edges = hamming_links(frame(spark, "fingerprint long", zip(values)), radius, tile_size)
     assert groups(values, bag(edges)) == groups(values, all_links(values, radius))
 

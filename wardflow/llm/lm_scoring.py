@@ -44,7 +44,7 @@ def score_texts(
 
     words = materialize(count_tokens(texts, _words_and_end, "string"), free_shuffles=True)
     known = F.col("trained") > 0
-    train_tokens, distinct = (n or 0 for n in words.agg(F.sum("trained"), F.count_if(known)).first())
+    train_tokens, distinct = words.agg(F.zeroifnull(F.sum("trained")), F.count_if(known)).first()
     values = {
         "n_tokens": F.lit(1.0),
         "n_known": known.cast("double"),

@@ -31,7 +31,7 @@ class QualityClassifier:
     metadata: Sequence[Column]
 
     def score(self) -> Column:
-        """The probability of label 1, from a row's own text and metadata, even if these are null."""
+        """The probability of label 1, from a row's own text and metadata, null or not."""
         machine = self.machine
 
         @F.arrow_udf("double")
