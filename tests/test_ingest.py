@@ -238,7 +238,7 @@ def test_archive_moves_only_copied_files_out_of_a_folder_that_the_run_made(spark
     lines = frame(spark, LANDED_LINE, [("a/f", 2, "second"), ("a/f", 1, "first")])
     files = restore_files(listing, lines, own.path)
     archive_files(files.where("filepath != 'unconverted'"), str(tmp_path), RUN_TS, move_out_of=own)
-    left = {path for path, location in bag(files) if local(location).exists()}
+    left = {path for path, location, _ in bag(files) if local(location).exists()}
     assert left == {"b/f", "unconverted"}
     assert [path.read_text() for path in files_under(tmp_path)] == ["first\nsecond\n"]
 

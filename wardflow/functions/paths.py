@@ -45,6 +45,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def decoded(uri: Column | str) -> Column:
+    """A percent-encoded path as it really is. A plus sign in it is a plus sign."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def is_file_name(name: Column) -> Column:
     """Whether common file systems let a file have this name, which holds no slash."""
     return F.octet_length(name).between(1, 255) & ~name.isin(".", "..") & ~name.contains("\0")

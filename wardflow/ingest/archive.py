@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.paths import day_folder, file_name, is_file_name
+from wardflow.functions.paths import day_folder, is_file_name
 from wardflow.storage import task_files
 from wardflow.storage.filesystem import FileSystem, OwnFolder
 from wardflow.storage.scratch import materialize
@@ -17,7 +17,7 @@ _COPY = "filepath string, location string, target string, was_there boolean"
 def archive_files(
     files: DataFrame, root: str, run_day: date, move_out_of: OwnFolder | None = None
 ) -> DataFrame:
-    """Copy files, given by ``filepath`` and ``location`` URI, to ``root/processed/<run day>/``.
+    """Copy files (``filepath``, ``location`` URI, own ``name``) to ``root/processed/<run day>/``.
 
     Returns each ``filepath`` with its ``archive_path``, whether it is ``archived`` there under its
     own name, whether it was ``moved``, and the ``line_count`` of the verified copy. Nothing is
@@ -34,7 +34,7 @@ def archive_files(
     folder = filesystem.resolved(f"{root}/{relative}")
 
     name = F.col("name")
-    named = files.select("filepath", "location", file_name(F.col("filepath")).alias("name"))
+    named = files.select("filepath", "location", name)
     first = F.min(F.struct("filepath", "location")).alias("first")
     firsts = named.where(is_file_name(name)).groupBy("name").agg(first).select("first.*", "name")
     # This is stored before anything is copied, so a repeated task can't mistake its own copy for

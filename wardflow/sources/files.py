@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import MICROSECOND, since_unix_epoch
-from wardflow.functions.paths import DAY_PARTS, without_prefix
+from wardflow.functions.paths import DAY_PARTS, decoded, file_name, without_prefix
 from wardflow.operators.joins import having_keys
 from wardflow.schema import EVENT, EVENT_FIELDS
 from wardflow.sources import task_listing
@@ -85,10 +85,11 @@ class LandingFolder:
         return files.select(filepath, "size_bytes", "created_ts")
 
     def located(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``location``, the URI by which tasks reach it."""
+        """Add each file's own ``name`` and its ``location``, the URI by which tasks reach it."""
         named, real = self._uris()
         relative = without_prefix(F.col("filepath"), named)
-        return files.withColumn("location", F.concat(F.lit(real), relative))
+        location = F.concat(F.lit(real), relative)
+        return files.withColumns({"name": decoded(file_name(relative)), "location": location})
 
     def lines(self) -> DataFrame:
         """Every line of every file that isn't hidden, without line numbers."""

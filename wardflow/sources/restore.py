@@ -25,7 +25,7 @@ def restore_day_folders(lines: DataFrame, folder: str) -> None:
 def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Write one file per row of ``files``, with its lines in order, into an existing ``folder``.
 
-    Returns ``files`` with each one's ``location``.
+    Returns ``files`` with each one's ``name`` and ``location``.
     """
     resolved = FileSystem(files.sparkSession, folder).resolved(folder)
     located = files.withColumn("location", restored_uri(resolved))
@@ -34,7 +34,7 @@ def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     in_file_order = content.repartition("filepath").sortWithinPartitions("filepath", "line_no")
     written = in_file_order.mapInArrow(task_files.write_lines, "location string")
     written.write.save(format="noop", mode="append")
-    return located
+    return located.withColumn("name", file_name(F.col("filepath")))
 
 
 def restored_uri(folder: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.paths import DAY_PARTS, day_folder, day_parts_of_time
+from wardflow.functions.paths import DAY_PARTS, day_folder, day_parts_of_time, decoded
 from wardflow.storage.filesystem import FileSystem
 
 Progress = Mapping[str, int | str]
@@ -167,9 +167,8 @@ class Table:
         enclosing = F.transform(
             "steps", lambda _, depth: F.array_join(F.slice("steps", 1, depth + 1), "/")
         )
-        # File paths come percent-encoded; a plus sign in them is a plus sign.
-        decoded = F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B"))).alias("folder")
-        folders = steps.select(F.explode(enclosing).alias("folder")).select(decoded)
+        encoded = steps.select(F.explode(enclosing).alias("folder"))
+        folders = encoded.select(decoded("folder").alias("folder"))
         listed = folders.where(F.col("folder").isin(*version.folders)).distinct()
         return {row.folder for row in listed.collect()}
 
