@@ -15,7 +15,7 @@ Before either shuffle a task settles what repeats within its piece of the corpus
 entry for it, so no shard is flooded by a passage, however common.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -98,15 +98,21 @@ def _by_piece(texts: DataFrame, step: Callable[[Batches], Batches], schema: str)
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(step, schema)
 
 
-def _ask_shards(entries: DataFrame, shards: int, answer: Callable[[Batches], Batches]) -> DataFrame:
+def _ask_shards(
+    entries: DataFrame, shards: int, answer: Callable[[Batches], Iterator[Entries]]
+) -> DataFrame:
     """Per ``doc_id``, every ``start`` that any shard's answer names."""
-    answers = (
+
+    def answers_by_document(batches: Batches) -> Batches:
+        return (_by_document(places, shards) for places in answer(batches))
+
+    starts = (
         entries.repartitionById(shards, "shard")
         .sortWithinPartitions("role")
-        .mapInArrow(answer, "doc_id long, start array<int>")
+        .mapInArrow(answers_by_document, f"shard int, {_PLACES}")
+        .repartitionById(shards, "shard")
+        .mapInArrow(_starts_of_documents, "doc_id long, start array<int>")
     )
-    by_document = answers.repartition("doc_id").groupBy("doc_id")
-    starts = by_document.agg(F.sort_array(F.flatten(F.collect_list("start"))).alias("start"))
     return materialize(starts, free_shuffles=True)
 
 
@@ -129,12 +135,12 @@ def _anchors(block: int, shards: int, batches: Batches) -> Batches:
             yield _addressed(role, _only(places, speakers[chosen]), distinct[chosen], shards)
 
 
-def _probe(batches: Batches) -> Batches:
+def _probe(batches: Batches) -> Iterator[Entries]:
     """Hold one shard's blocks and stream its probes; name both sides of every hit."""
     blocks = None
     for role, parts in _by_role(batches):
         if role == _PASS_ON:
-            yield from map(_answer, parts)
+            yield from parts
         elif role == _INDEX:
             blocks = _joined(parts)
             codes, keys = pd.factorize(blocks["key"])
@@ -143,9 +149,9 @@ def _probe(batches: Batches) -> Batches:
             for probes in parts:
                 found = index.get_indexer(probes["key"])
                 was_hit[found[found >= 0]] = True
-                yield _answer(_only(probes, found >= 0))
+                yield _only(probes, found >= 0)
     if blocks is not None:
-        yield _answer(_only(blocks, was_hit[codes]))
+        yield _only(blocks, was_hit[codes])
 
 
 def _extended_hits(block: int, window: int, shards: int, batches: Batches) -> Batches:
@@ -167,13 +173,13 @@ def _extended_hits(block: int, window: int, shards: int, batches: Batches) -> Ba
         yield _addressed(_INDEX, _only(places, first), hashes[first], shards, digest=digests[first])
 
 
-def _later_windows(batches: Batches) -> Batches:
+def _later_windows(batches: Batches) -> Iterator[Entries]:
     for role, parts in _by_role(batches):
         if role == _PASS_ON:
-            yield from map(_answer, parts)
+            yield from parts
         else:
             windows = _joined(parts)
-            yield _answer(_only(windows, _has_earlier_twin(windows)))
+            yield _only(windows, _has_earlier_twin(windows))
 
 
 def _has_earlier_twin(windows: Entries) -> np.ndarray:
@@ -254,7 +260,7 @@ def _only(entries: Entries, chosen: np.ndarray) -> Entries:
     return {name: values[chosen] for name, values in entries.items()}
 
 
-def _joined(parts: Iterator[Entries]) -> Entries:
+def _joined(parts: Iterable[Entries]) -> Entries:
     parts = list(parts)
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
@@ -268,10 +274,15 @@ def _addressed(
     return rows.append_column("role", np.full(len(rows), role, np.int8))
 
 
+def _by_document(entries: Entries, shards: int) -> pa.RecordBatch:
+    """A row of places per shard, with all of a document's in the same one."""
+    shard = (scramble(entries["doc_id"].view(np.uint64)) % shards).astype(np.int32)
+    return gathered("shard", shard, {name: entries[name] for name in ("doc_id", "start")})
+
+
 def _settled(places: Entries, shards: int, **unused: pa.DataType) -> pa.RecordBatch:
-    """Places that need no answer, spread evenly over the shards by their documents."""
-    shard = (scramble(places["doc_id"].view(np.uint64)) % shards).astype(np.int32)
-    rows = gathered("shard", shard, places)
+    """Places that need no answer, spread evenly over the shards."""
+    rows = _by_document(places, shards)
     for name, kind in unused.items():
         rows = rows.append_column(name, pa.nulls(len(rows), pa.list_(kind)))
     return rows.append_column("role", np.full(len(rows), _PASS_ON, np.int8))
@@ -284,11 +295,16 @@ def _by_role(batches: Batches) -> Iterator[tuple[int, Iterator[Entries]]]:
         for batch in batches:
             runs = np.unique(batch["role"].to_numpy(), return_index=True, return_counts=True)
             for role, first, count in zip(*runs):
-                rows = batch.slice(first, count).drop_columns(["shard", "role"])
-                yield role, {name: rows[name].flatten().to_numpy() for name in rows.column_names}
+                yield role, _unpacked(batch.slice(first, count).drop_columns("role"))
 
     return ((role, map(itemgetter(1), run)) for role, run in groupby(parts(), itemgetter(0)))
 
 
-def _answer(entries: Entries) -> pa.RecordBatch:
-    return gathered("doc_id", entries["doc_id"], {"start": entries["start"]})
+def _unpacked(rows: pa.RecordBatch) -> Entries:
+    return {name: rows[name].flatten().to_numpy() for name in rows.column_names if name != "shard"}
+
+
+def _starts_of_documents(batches: Batches) -> Batches:
+    if parts := [_unpacked(batch) for batch in batches]:
+        places = _joined(parts)
+        yield gathered("doc_id", places["doc_id"], {"start": places["start"]})
