@@ -24,8 +24,10 @@ from wardflow.storage.filesystem import FileSystem
 
 Progress = Mapping[str, int | str]
 
+# In the progress of a table: how many of its first folders need no merging.
+MERGED_FOLDERS = "merged_folders"
+
 _VERSIONS = "_versions"
-_MERGED = "merged_folders"
 # Each append adds a folder; this many are merged into one, about once a day at 15-minute runs.
 _RECENT_FOLDERS = 96
 
@@ -134,9 +136,9 @@ class Table:
     def merge_recent(self, order: str) -> None:
         """Once many small appends have piled up, rewrite just those as few sorted files."""
         version = self.version()
-        merged = version.progress.get(_MERGED, 0)
+        merged = version.progress.get(MERGED_FOLDERS, 0)
         if len(recent := version.folders[merged:]) >= _RECENT_FOLDERS:
-            self.rewrite(recent, lambda rows: rows.orderBy(order), {_MERGED: merged + 1})
+            self.rewrite(recent, lambda rows: rows.orderBy(order), {MERGED_FOLDERS: merged + 1})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't need, for a retention rule to expire.
