@@ -5,7 +5,7 @@ What is written there survives the loss of any executor, and goes when the appli
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,19 +54,14 @@ def store(rows: DataFrame, folder: OwnFolder, free_shuffles: bool = False) -> Da
     it next collects garbage. A job of several large steps then needs the disk space of only one.
     """
     spark = rows.sparkSession
-    with _switched_on(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
-        rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
-@contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    if switched_on := free_shuffles and spark.conf.get(_FREE_SHUFFLES) == "false":
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield
+        rows.write.parquet(folder.path, mode="append")
     finally:
-        spark.conf.set(setting, before)
+        if switched_on:
+            spark.conf.set(_FREE_SHUFFLES, "false")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

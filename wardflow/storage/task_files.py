@@ -7,12 +7,13 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -41,14 +42,12 @@ def write_lines(batches: Batches) -> Batches:
     A file's first row gives its ``location``. Lines without such a row are passed over. A task that
     runs again writes its files anew, and leaves no draft that a listing would take for a file.
     """
-    columns = ("filepath", "location", "payload")
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
-    for _, of_file in groupby(rows, key=itemgetter(0)):
-        _, location, _ = next(of_file)
+    for _, of_file in groupby(_runs_by_file(batches), key=itemgetter(0)):
+        _, location, first_lines = next(of_file)
         if location is not None:
             filesystem, path = resolve(location)
             filesystem.create_dir(path.rpartition("/")[0])
-            _write(filesystem, path, (f"{payload}\n".encode() for _, _, payload in of_file))
+            _write(filesystem, path, chain([first_lines], map(itemgetter(2), of_file)))
     yield from ()
 
 
@@ -81,6 +80,17 @@ def delete_own_files(own_folder: str, batches: Batches) -> Batches:
     yield from ()
 
 
+def _runs_by_file(batches: Batches) -> Iterator[tuple[str, str | None, pa.Buffer]]:
+    """For each run of one file's rows in a batch: its path, first location and joined lines."""
+    for batch in batches:
+        files = pc.run_end_encode(batch["filepath"])
+        bounds = [0, *files.run_ends.to_pylist()]
+        lines = pc.binary_join_element_wise(batch["payload"], "\n", "").fill_null("")
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "")
+        locations = batch["location"].take(bounds[:-1]).to_pylist()
+        yield from zip(files.values.to_pylist(), locations, (text.as_buffer() for text in texts))
+
+
 def _copy(source: str, target: str) -> int | None:
     if not _exists(target):
         write_whole(target, _read(source))
