@@ -10,7 +10,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import in_fold
+from wardflow.llm.corpus import in_fold, whole_text
 from wardflow.llm.mixing import Mix, Mixer, source_order
 from wardflow.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from wardflow.llm.token_shards import read_token_shards, write_token_shards
@@ -39,9 +39,13 @@ def quality_held_out() -> Column:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
-    """Fitted to the folder's labels. Its only metadata is the magnitude of the declared length."""
+    """Fitted to the folder's labels.
+
+    Language and source are kept from it, so that it can't learn to favour any. Its only metadata is
+    the magnitude of the declared length, as far as the text bears that out.
+    """
     labels = table(spark, data_dir, "labels").where(~quality_held_out())
-    declared_length = F.floor(F.log2(F.col("n_chars").cast("double")))
+    declared_length = F.floor(F.log2(F.least("n_chars", F.length(whole_text()))))
     return train_quality_classifier(table(spark, data_dir, "documents"), labels, [declared_length])
 
 
