@@ -1,6 +1,7 @@
 """Every corpus query gives one row per document, on odd and on empty corpora."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,20 +23,37 @@ QUERIES = [
     queries.source_mix,
 ]
 
+LABELS = [(1, 0), (2, None), (None, 1), (7, 1), (7, 0), (9, 1)]
+ITEMS = [(None, None), (1, prose("shared", 40))]
+CORPORA = {
+    "odd": (ODD_ROWS, LABELS, ITEMS),
+    "only_null": ([(1, None)], LABELS, ITEMS),
+    "empty": ([], [], []),
+}
+
+
+@pytest.fixture(scope="module", params=CORPORA)
+def corpus(request) -> tuple:
+    return CORPORA[request.param]
 
-@pytest.mark.parametrize("query", QUERIES)
-@pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None)]], ids=["odd", "only_null"])
-def test_every_row_gets_a_result(spark, tmp_path, query, rows):
-    labels = [(1, 0), (2, None), (None, 1), (7, 1), (7, 0), (9, 1)]
-    items = [(None, None), (1, prose("shared", 40))]
-    result = query(spark, write_corpus(tmp_path, rows, labels, items)).toArrow()
-    assert bag(result, "doc_id") == Counter(doc_id for doc_id, _ in rows)
-    assert all(name.endswith("_id") or not result[name].null_count for name in result.column_names)
+
+@pytest.fixture(scope="module")
+def results(spark, corpus, tmp_path_factory) -> dict:
+    """Every query's finished run. One at a time they would leave most cores idle."""
+    folder = write_corpus(tmp_path_factory.mktemp("corpus"), *corpus)
+
+    def run(query):
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in QUERIES}
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path, [])).collect() == []
+def test_every_row_gets_a_result_and_no_other(corpus, results, query):
+    result = results[query].result()
+    assert bag(result, "doc_id") == Counter(doc_id for doc_id, _ in corpus[0])
+    assert all(name.endswith("_id") or not result[name].null_count for name in result.column_names)
 
 
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.exact_duplicate_groups])
