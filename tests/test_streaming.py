@@ -108,6 +108,16 @@ def test_a_redelivery_in_a_later_batch_is_not_another_message(spark, root, deliv
     assert bag(job.counts.read()) == {(at(), "NORTH", 5, 2): 1, (at(days=999), "NORTH", 1, 1): 1}
 
 
+def test_counting_a_batch_opens_no_other_recording_day(spark, root, deliver):
+    job = EventCounts(spark, root)
+    deliver(job, delivery("a"), delivery("b", recorded_ts=at(days=1)))
+    # The other day's files are corrupted on purpose.
+    for path in Path(root).rglob("day=2026-04-02/*.parquet"):
+        path.write_text("unreadable")
+    deliver(job, delivery("a"), delivery("c"))
+    assert bag(job.counts.read_days({"2026-04-01"})) == {(at(), "NORTH", 3, 2): 1}
+
+
 def test_each_incoming_event_is_tagged_once(spark, root, deliver):
     job = PatientLookup(spark, root, patient_dimension(stage(raw_table(spark, [delivery("e")]))))
     deliver(
