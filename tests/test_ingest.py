@@ -101,8 +101,9 @@ def test_lines_keep_their_numbers_in_split_and_compressed_files(inbox, landing,
     plain = land(inbox, "big.json", *lines)
     plain.with_suffix(".gz").write_bytes(gzip.compress(plain.read_bytes()))
     plain.with_suffix(".unended").write_bytes(plain.read_bytes()[:-1])
+    plain.with_name("not packed.gz").write_bytes(plain.read_bytes())
     numbered = bag(landing.read(landing.listing()), "line_no", "payload")
-    assert numbered == dict.fromkeys(enumerate(lines, start=1), 3)
+    assert numbered == dict.fromkeys(enumerate(lines, start=1), 4)
 
 
 def test_streamed_lines_are_named_and_numbered_as_listed_ones_are(spark, inbox, landing, tmp_path):
@@ -125,7 +126,7 @@ def test_numbers_keep_the_digits_that_were_sent(spark):
 
 
 def test_files_other_than_the_wanted_ones_are_not_opened(inbox, landing):
-    land(inbox, "would fail to unpack.gz", "not compressed")
+    land(inbox, "would fail to unpack.gz").write_bytes(gzip.compress(b"cut short")[:12])
     land(inbox, "new.json", line("a"))
     assert landing.read(landing.listing().where("filepath LIKE '%.json'")).count() == 1
 

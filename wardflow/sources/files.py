@@ -21,7 +21,6 @@ from wardflow.storage.task_files import as_uri
 _LINES = {"lineSep": "\n", "recursiveFileLookup": True}
 # A task reads about this much. Longer files are read in blocks, unless they are compressed.
 _BLOCK_BYTES = 128 << 20
-_COMPRESSED = r"\.(gz|bz2|zst|lz4)\z"
 
 
 class FileSource(Protocol):
@@ -100,7 +99,8 @@ class LandingFolder:
         size, start = F.col("size_bytes"), F.col("start")
         total, largest = (n or 0 for n in files.agg(F.sum(size), F.max(size)).first())
         tasks = max(self.spark.sparkContext.defaultParallelism, total // _BLOCK_BYTES)
-        is_split = (size > _BLOCK_BYTES) & ~F.col("filepath").rlike(_COMPRESSED)
+        ending = F.substring_index("filepath", ".", -1)
+        is_split = (size > _BLOCK_BYTES) & ~ending.isin(*task_listing.COMPRESSIONS)
         starts = F.sequence(F.lit(0), F.when(is_split, size - 1).otherwise(0), F.lit(_BLOCK_BYTES))
         blocks = (
             self.located(files.where(size > 0))

@@ -33,6 +33,13 @@ _BATCH_ENTRIES = 10_000
 _CHUNK_BYTES = 4 << 20
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+# By file name ending: the compression, and the bytes with which such a file begins.
+COMPRESSIONS = {
+    "gz": ("gzip", b"\x1f\x8b"),
+    "bz2": ("bz2", b"BZh"),
+    "zst": ("zstd", b"\x28\xb5\x2f\xfd"),
+}
+
 
 def list_top(root: str, depth: int, _: Batches) -> Batches:
     """The folders ``depth`` levels below the URI ``root``, and the files on the way there."""
@@ -98,8 +105,8 @@ def _lines(block: dict) -> Iterator[pa.Array]:
 def _whole_lines(location: str, start: int) -> Iterator[tuple[int, bytes]]:
     """Runs of the lines that begin at ``start`` or later, each run with its position."""
     filesystem, path = resolve(location)
-    opened = filesystem.open_input_file if start else filesystem.open_input_stream
-    with opened(path) as stream:
+    with filesystem.open_input_file(path) as file:
+        stream = _unpacked(file, path)
         position, pending = start, b""
         if start:
             # Whatever comes before the next line feed belongs to the block before.
@@ -116,3 +123,10 @@ def _whole_lines(location: str, start: int) -> Iterator[tuple[int, bytes]]:
                 position += len(lines) + 1
         if pending:
             yield position, pending.removesuffix(b"\n") + b"\n"
+
+
+def _unpacked(file: pa.NativeFile, path: str) -> pa.NativeFile:
+    """A file that is only named like a compressed one is read as it is, and fails no run."""
+    compression, magic = COMPRESSIONS.get(path.rpartition(".")[2], (None, b""))
+    is_compressed = compression and file.read_at(len(magic), 0) == magic
+    return pa.CompressedInputStream(file, compression) if is_compressed else file
