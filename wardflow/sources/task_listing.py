@@ -128,5 +128,6 @@ def _whole_lines(location: str, start: int) -> Iterator[tuple[int, bytes]]:
 def _unpacked(file: pa.NativeFile, path: str) -> pa.NativeFile:
     """A file that is only named like a compressed one is read as it is, and fails no run."""
     compression, magic = COMPRESSIONS.get(path.rpartition(".")[2], (None, b""))
-    is_compressed = compression and file.read_at(len(magic), 0) == magic
+    is_compressed = compression and file.read(len(magic)) == magic
+    file.seek(0)
     return pa.CompressedInputStream(file, compression) if is_compressed else file
