@@ -8,7 +8,7 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 
 # Rows of partial sums that a task gathers before it merges them.
-_PENDING_ROWS = 1_000_000
+_PENDING_ROWS = 700_000
 _BATCH_ROWS = 50_000
 
 
@@ -98,4 +98,6 @@ def _summed(tables: list[pa.Table], keys: list[str]) -> pa.Table:
     names = [name for name in tables[0].column_names if name not in keys]
     grouped = pa.concat_tables(tables).group_by(keys, use_threads=False)
     sums = grouped.aggregate([(name, "sum") for name in names])
+    # Arrow would keep the hash table's memory, which NumPy can't use for the next piece.
+    pa.default_memory_pool().release_unused()
     return sums.rename_columns({f"{name}_sum": name for name in names}).select([*keys, *names])
