@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
-from tests.support import bag
+from tests.support import settings
 from wardflow.llm import substring_dedup
 from wardflow.llm.substring_dedup import remove_repeats
 
@@ -37,7 +37,10 @@ def by_anchors(spark, rows, window) -> Counter:
 
 
 @pytest.mark.parametrize("window", [1, 7, 20])
-def test_spliced_texts_of_few_different_words(spark, small_pieces, as_if_large, window):
+def test_spliced_texts_of_few_words(spark, small_pieces, as_if_large, monkeypatch, window):
+    # The shards get many times the entries that they may hold at once.
+    monkeypatch.setattr(substring_dedup, "partitions_for", lambda *_: 3)
+    monkeypatch.setattr(substring_dedup, "_SHARD_WINDOWS", 50)
     random = Random(window)
     stock = random.choices(["a", "b", "B", "é"], k=1500)
 
@@ -47,7 +50,8 @@ def test_spliced_texts_of_few_different_words(spark, small_pieces, as_if_large,
         return "".join(word + random.choice([" ", "\n", "\t "]) for word in words)
 
     rows = [(doc_id, spliced()) for doc_id in random.sample(range(-100, 100), 120)]
-    assert by_anchors(spark, rows, window) == by_brute_force(rows, window)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert by_anchors(spark, rows, window) == by_brute_force(rows, window)
 
 
 def test_a_repeat_of_just_one_window_is_found_at_every_alignment(spark, small_pieces):

@@ -35,6 +35,10 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
     """The session's number of shuffle partitions, or more if each would get too much."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(amount / per_partition))

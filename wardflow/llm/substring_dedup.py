@@ -38,7 +38,7 @@ from wardflow.llm.arrays import (
     segment_sums,
     window_hashes,
 )
-from wardflow.llm.corpus import WHITESPACE, id_and_text, partitions_for
+from wardflow.llm.corpus import WHITESPACE, id_and_text, partitions_for, text_bytes
 from wardflow.llm.text import Tokens, from_bytes, pieces, utf8
 from wardflow.storage.scratch import materialize
 
@@ -79,8 +79,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = id_and_text(docs)
     placed = texts.where(F.col("doc_id").isNotNull())
 
-    text_bytes = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = partitions_for(spark, text_bytes, _SHARD_TEXT_BYTES)
+    shards = partitions_for(spark, text_bytes(placed), _SHARD_TEXT_BYTES)
     anchors = _by_piece(placed, partial(_anchors, block, shards), _ANCHOR_ROWS)
     hits = _ask_shards(anchors, shards, _probe)
 
@@ -136,22 +135,24 @@ def _anchors(block: int, shards: int, batches: Batches) -> Batches:
 
 
 def _probe(batches: Batches) -> Iterator[Entries]:
-    """Hold one shard's blocks and stream its probes; name both sides of every hit."""
-    blocks = None
-    for role, parts in _by_role(batches):
+    """Hold one block per key and stream the shard's probes; name both sides of every hit."""
+    blocks: Entries = {}
+    for role, lots in _by_role(batches):
         if role == _PASS_ON:
-            yield from parts
+            yield from lots
         elif role == _INDEX:
-            blocks = _joined(parts)
-            codes, keys = pd.factorize(blocks["key"])
-            index, was_hit = pd.Index(keys), np.bincount(codes) > 1
-        elif blocks is not None:
-            for probes in parts:
+            for lot in lots:
+                blocks = _joined([blocks, lot])
+                keys = pd.Series(blocks["key"])
+                yield _only(blocks, keys.duplicated(keep=False).to_numpy())
+                blocks = _only(blocks, ~keys.duplicated().to_numpy())
+        elif blocks:
+            index, was_hit = pd.Index(blocks["key"]), np.zeros(len(blocks["key"]), bool)
+            for probes in lots:
                 found = index.get_indexer(probes["key"])
                 was_hit[found[found >= 0]] = True
                 yield _only(probes, found >= 0)
-    if blocks is not None:
-        yield _only(blocks, was_hit[codes])
+            yield _only(blocks, was_hit)
 
 
 def _extended_hits(block: int, window: int, shards: int, batches: Batches) -> Batches:
@@ -174,12 +175,17 @@ def _extended_hits(block: int, window: int, shards: int, batches: Batches) -> Ba
 
 
 def _later_windows(batches: Batches) -> Iterator[Entries]:
-    for role, parts in _by_role(batches):
+    """Name all of a shard's windows but the earliest of each kind, holding only those."""
+    windows: Entries = {}
+    for role, lots in _by_role(batches):
         if role == _PASS_ON:
-            yield from parts
-        else:
-            windows = _joined(parts)
-            yield _only(windows, _has_earlier_twin(windows))
+            yield from lots
+            continue
+        for lot in lots:
+            windows = _joined([windows, lot])
+            later = _has_earlier_twin(windows)
+            yield _only(windows, later)
+            windows = _only(windows, ~later)
 
 
 def _has_earlier_twin(windows: Entries) -> np.ndarray:
@@ -261,7 +267,7 @@ def _only(entries: Entries, chosen: np.ndarray) -> Entries:
 
 
 def _joined(parts: Iterable[Entries]) -> Entries:
-    parts = list(parts)
+    parts = [part for part in parts if part]
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
@@ -289,7 +295,7 @@ def _settled(places: Entries, shards: int, **unused: pa.DataType) -> pa.RecordBa
 
 
 def _by_role(batches: Batches) -> Iterator[tuple[int, Iterator[Entries]]]:
-    """Each role of a shard's sorted rows, with a stream of its entries."""
+    """Each role of a shard's sorted rows, with a stream of its entries in lots of bounded size."""
 
     def parts() -> Iterator[tuple[int, Entries]]:
         for batch in batches:
@@ -297,7 +303,20 @@ def _by_role(batches: Batches) -> Iterator[tuple[int, Iterator[Entries]]]:
             for role, first, count in zip(*runs):
                 yield role, _unpacked(batch.slice(first, count).drop_columns("role"))
 
-    return ((role, map(itemgetter(1), run)) for role, run in groupby(parts(), itemgetter(0)))
+    for role, run in groupby(parts(), itemgetter(0)):
+        yield role, _in_lots(map(itemgetter(1), run))
+
+
+def _in_lots(parts: Iterator[Entries]) -> Iterator[Entries]:
+    lot, size = [], 0
+    for part in parts:
+        lot.append(part)
+        size += len(part["start"])
+        if size >= _SHARD_WINDOWS:
+            yield _joined(lot)
+            lot, size = [], 0
+    if lot:
+        yield _joined(lot)
 
 
 def _unpacked(rows: pa.RecordBatch) -> Entries:
