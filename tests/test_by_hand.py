@@ -1,4 +1,7 @@
-"""Reports, findings and audits on a few rows at their limits, with results worked out by hand."""
+"""Reports, findings and audits on a few rows at their limits, with results worked out by hand.
+
+The broken lines among the inputs are made up for these tests.
+"""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -260,6 +263,21 @@ def test_a_file_that_lands_on_the_quarter_hour_waits_for_the_next_run(gives):
     gives("ingest_run_guards", "run_ts status", list(runs), **tables)
 
 
+def test_a_line_with_two_faults_counts_for_both_and_is_recoverable_only_if_both_are(gives):
+    path = "landing/year=2026/month=04/day=01/f"
+    sent = [line("a", patient_name=None), line("b", patient_name=None, event_ts=""), "{", line("c")]
+    gives(
+        "quarantine_summary",
+        "landed_date source_system reason line_count recoverable",
+        [
+            (DAY, "NORTH", "missing_patient_name", 2, 1),
+            (DAY, "NORTH", "bad_event_ts", 1, 0),
+            (DAY, None, "malformed", 1, 0),
+        ],
+        landing_lines=[(path, *numbered) for numbered in enumerate(sent)],
+    )
+
+
 def test_a_repeated_field_counts_once_with_its_last_type(gives):
     sent = ['{"source_system": "n", "x": "1", "x": 1}', '{"source_system": 5}', "[]"]
     gives(
