@@ -69,9 +69,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizers, monkeypatch):
     definition = (tokenizers / "word_bpe_49k.json").read_text("utf-8")
     by_word, whole = Encoder(definition, 2, True), Encoder(definition, 2, False)
     tricky = st.sampled_from([" ", "\n", "\x0b", "\x85", "́", "Σ", "'s", "<|endoftext|>", "a"])
+    alphabets = [st.characters(codec="utf-8", max_codepoint=last) for last in (127, 0x36F, None)]
+    short = [st.text(alphabet, max_size=3) for alphabet in alphabets]
 
     @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-    @given(st.lists(st.lists(tricky | st.text(max_size=3)).map("".join), min_size=1))
+    @given(st.lists(st.lists(st.one_of(tricky, *short)).map("".join), min_size=1))
     def check(texts):
         for ours, theirs in zip(by_word.encode(pa.array(texts)), whole.encode(pa.array(texts))):
             assert ours.tolist() == theirs.tolist()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import Batches, offsets_of
-from wardflow.llm.corpus import id_and_text
+from wardflow.llm.corpus import id_and_text, text_bytes
 from wardflow.llm.shard_format import DOCUMENT, Layout, ShardEncoder, ShardReader
 from wardflow.llm.text import from_bytes, pieces
 from wardflow.llm.tokenization import Encoder
@@ -31,6 +31,8 @@ from wardflow.storage.task_files import as_uri, resolve, write_whole
 Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _MANIFEST = "manifest"
+# The text in one task's range. The more it has, the more of its words it has encoded before.
+_RANGE_TEXT_BYTES = 32 << 20
 # Ids that a reading task decodes at once, unless one document has more.
 _BATCH_IDS = 2 << 20
 
@@ -59,10 +61,12 @@ def write_token_shards(
     layout = Layout(plane_bits, planes, chunk_ids)
     write = partial(_write, as_uri(filesystem.resolved(folder)), new_encoder, layout, shard_ids)
 
+    texts = id_and_text(docs)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, ceil(text_bytes(texts) / _RANGE_TEXT_BYTES))
     by_id = F.asc_nulls_last("doc_id")
     files = (
-        id_and_text(docs)
-        .repartitionByRange(by_id)
+        texts.repartitionByRange(ranges, by_id)
         .sortWithinPartitions(by_id, "text")
         .mapInArrow(write, "file string, n_documents long, n_tokens long")
     )

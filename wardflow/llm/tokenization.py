@@ -1,19 +1,20 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 from array import array
-from itertools import pairwise
+from itertools import islice
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wardflow.llm.arrays import offsets_of
-from wardflow.llm.text import Tokens
+from wardflow.llm.text import Tokens, from_bytes, utf8
 
 # The words whose ids a task remembers, at some 150 bytes each.
 _REMEMBERED_WORDS = 600_000
-# New words that go to the tokenizer together.
-_WORDS_PER_CALL = 200
+# The code point at which Unicode's main Latin blocks end.
+_END_OF_LATIN = 0x250
 
 
 class Encoder:
@@ -28,41 +29,81 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = by_word
-        self._known: dict[str, bytes] = {}
-        spaced = " one\n\ntwo  3"
-        if by_word and self._packed(spaced) != b"".join(map(self._packed, spaced.split())):
-            raise ValueError("this tokenizer encodes white space, so it can't work word by word")
+        self._words = _WordEncoder(self._tokenizer) if by_word else None
 
     def largest_id(self) -> int:
         return max(self._end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each has, its end included."""
-        if self._by_word:
-            words = Tokens.words(texts)
-            ids, offsets = words.expanded(*_unpacked(self._packed_words(words.vocabulary)))
+        if self._words:
+            ids, offsets = self._words.encode(texts)
         else:
-            ids, offsets = _unpacked([self._packed(text) for text in texts.to_pylist()])
+            ids, offsets = _unpacked([_packed(self._tokenizer, text) for text in texts.to_pylist()])
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
-    def _packed(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _packed_words(self, vocabulary: pa.Array) -> list[bytes]:
+class _WordEncoder:
+    """Remembers the ids of words, and takes two short cuts if the tokenizer proves to allow them.
+
+    Punctuation that it parts from a word anyway is cut off first, so "word" and "word," are encoded
+    once. And a word of letters that it merely respells goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._known: dict[str, bytes] = {}
+        if self._pieces(" one\n\ntwo  3") != sum(map(self._pieces, ["one", "two", "3"]), []):
+            raise ValueError("this tokenizer encodes white space, so it can't work word by word")
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        marks = (mark for mark in punctuation if mark not in "".join(added))
+        parted = [m for m in marks if self._pieces(f"ab{m}s") == self._pieces(f"ab {m}s")]
+        self._is_parted = np.isin(np.arange(256), list(map(ord, parted)))
+
+        letters = [] if any(map(str.isalpha, added)) else map(chr, range(_END_OF_LATIN))
+        alone = {letter: "".join(self._pieces(letter)) for letter in letters if letter.isalpha()}
+        spellings = {
+            letter: spelling
+            for letter, spelling in alone.items()
+            if self._pieces(f"a{letter * 2}a") == [f"a{spelling * 2}a"]
+        }
+        self._letters, self._spellings = frozenset(spellings), str.maketrans(spellings)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Tokens.words(self._with_marks_parted(texts))
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        return list(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = array("I", encoding.ids).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        packed = [self._known.get(word) or self._learn(word) for word in vocabulary]
+        return words.expanded(*_unpacked(packed))
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model would be given for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
+
+    def _with_marks_parted(self, texts: pa.Array) -> pa.Array:
+        data, offsets = utf8(texts)
+        marks = 1 + np.flatnonzero(self._is_parted[data[1:]])
+        marks = marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]
+        spaced = np.insert(data, marks, ord(" "))
+        return from_bytes(spaced, offsets + marks.searchsorted(offsets), pa.string())
+
+    def _learn(self, word: str) -> bytes:
+        if self._letters.issuperset(word):
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            packed = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            packed = _packed(self._tokenizer, word)
+        self._known[word] = packed
+        return packed
+
+
+def _packed(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
