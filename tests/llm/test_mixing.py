@@ -44,9 +44,7 @@ def test_no_other_flow_is_larger_or_cheaper(seed):
     assert merit([flows[pattern][source] for pattern, source in arcs]) == best
 
 
-@pytest.mark.parametrize("slice_bits", [2, 14])
-def test_shared_documents_go_where_they_save_repeats(spark, monkeypatch, slice_bits):
-    monkeypatch.setattr("wardflow.llm.mixing._SLICE_BITS", slice_bits)
+def test_shared_documents_go_where_they_save_repeats(spark):
     memberships = [["web"], ["web"], ["web", "books"], ["books", "web", "web"], [None], [], None]
     rows = [(n, memberships[n % 7], 1 + n % 10) for n in range(700)]
 

@@ -22,9 +22,6 @@ from wardflow.llm.corpus import word_count
 from wardflow.llm.flow import Pattern, Source, capped_shares, route
 from wardflow.storage.scratch import materialize
 
-# A pattern is sorted in up to 2 ** 14 slices, named by the leading bits of the rank.
-_SLICE_BITS = 14
-
 _CUTS = pa.schema(
     {
         "pattern": pa.list_(pa.string()),
@@ -82,7 +79,8 @@ class Mixer:
         ]
         self._measured = materialize(docs.select("doc_id", *self._measures))
 
-        totals = self._measured.groupBy("pattern").sum("size").limit(max_patterns + 1).collect()
+        patterns = self._measured.groupBy("pattern").agg(F.sum("size"), F.count("*").alias("rows"))
+        totals = patterns.limit(max_patterns + 1).collect()
         if len(totals) > max_patterns:
             raise ValueError(f"over {max_patterns} membership patterns; group the sources first")
         totals.sort(key=lambda row: [source_order(source) for source in row.pattern])
@@ -91,6 +89,11 @@ class Mixer:
         for pattern, pattern_size in self.pattern_sizes.items():
             self.source_sizes.update(dict.fromkeys(pattern, pattern_size))
 
+        # The rank's leading bits cut n documents into about sqrt(n) slices of sqrt(n) each. Only
+        # the slices' sums are put in order, and the documents of a slice in which a walk stops.
+        bits = max((row.rows for row in totals), default=0).bit_length() // 2
+        self._slice = F.shiftright("rank", 64 - max(bits, 1))
+
     @property
     def total_size(self) -> int:
         return sum(self.pattern_sizes.values())
@@ -110,11 +113,11 @@ class Mixer:
 
     def decisions(self, mix: Mix) -> DataFrame:
         """Each row's ``doc_id``, ``pattern``, ``size`` and ``draws``: a source for every copy."""
-        return _with_draws(self._measured, mix).select("doc_id", "pattern", "size", "draws")
+        return self._with_draws(self._measured, mix).select("doc_id", "pattern", "size", "draws")
 
     def draw(self, mix: Mix) -> DataFrame:
         """The mixed corpus: every row of ``docs``, unchanged, as many times as it is drawn."""
-        rows = _with_draws(self._docs.select(F.struct("*").alias("row"), *self._measures), mix)
+        rows = self._with_draws(self._docs.select(F.struct("*").alias("row"), *self._measures), mix)
         return rows.select(F.inline(F.array_repeat("row", F.size("draws"))))
 
     def _cuts(self, flows: dict[Pattern, dict[Source, int]]) -> DataFrame:
@@ -129,7 +132,7 @@ class Mixer:
 
     def _stops(self, cuts: DataFrame) -> DataFrame:
         """Turn each cut's rest into the rank of the last document that lies mostly before it."""
-        sliced = self._measured.withColumn("slice", _slice())
+        sliced = self._measured.withColumn("slice", self._slice)
         slices = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
         before = F.sum("size").over(Window.partitionBy("pattern").orderBy("slice")) - F.col("size")
         # One slice per cut, and ``max_patterns`` bounds the cuts.
@@ -157,18 +160,13 @@ class Mixer:
             .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
         )
 
+    def _with_draws(self, rows: DataFrame, mix: Mix) -> DataFrame:
+        def extend(draws: Column, stop: Column) -> Column:
+            in_rest = (self._slice < stop["slice"]) | (F.col("rank") <= stop["last_rank"])
+            copies = stop["epochs"] + F.when(in_rest, 1).otherwise(0) - F.size(draws)
+            return F.concat(draws, F.array_repeat(stop["source"], copies))
 
-def _slice() -> Column:
-    return F.shiftright("rank", 64 - _SLICE_BITS)
-
-
-def _with_draws(rows: DataFrame, mix: Mix) -> DataFrame:
-    def extend(draws: Column, stop: Column) -> Column:
-        in_rest = (_slice() < stop["slice"]) | (F.col("rank") <= stop["last_rank"])
-        copies = stop["epochs"] + F.when(in_rest, 1).otherwise(0) - F.size(draws)
-        return F.concat(draws, F.array_repeat(stop["source"], copies))
-
-    none = F.array().cast("array<string>")
-    draws = F.when(F.col("size") > 0, F.aggregate("stops", none, extend))
-    with_stops = rows.join(F.broadcast(mix.stops), "pattern", "left")
-    return with_stops.withColumn("draws", F.coalesce(draws, none))
+        none = F.array().cast("array<string>")
+        draws = F.when(F.col("size") > 0, F.aggregate("stops", none, extend))
+        with_stops = rows.join(F.broadcast(mix.stops), "pattern", "left")
+        return with_stops.withColumn("draws", F.coalesce(draws, none))
