@@ -69,6 +69,7 @@ def benchmark_matches(
     Returns ``doc_id``, ``row_key``, ``item_id``, the half-open term positions ``start`` and
     ``end``, the fingerprints' ``distance`` and the ``similarity``; of equally good occurrences, the
     first. Every row on either side is judged by its own text, even if its id is null or repeated.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs, row_key())
     schema = f"{texts.drop('text').schema.toDDL()}, {_MATCH}"

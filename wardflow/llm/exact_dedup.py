@@ -29,6 +29,7 @@ def exact_duplicates(docs: DataFrame, ignored: str = WHITESPACE) -> DataFrame:
     null last. Returns one row per input row: ``doc_id``, the ``keep_id`` of the row that stays,
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text. Null and blank texts form
     one group. Every copy of a repeated row counts, and just one of them is ``kept``.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.count()
     ranges = min(partitions_for(docs.sparkSession, rows, _RANGE_ROWS), _MAX_RANGES)

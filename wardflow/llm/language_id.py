@@ -53,6 +53,7 @@ class LanguageFilters:
         The score, from 0 to 1, is the share of the text's n-grams that the language contains. A tie
         goes to the first language by code point. A null text or one without a letter is ``und``
         with score 0, as is every text if no language was learned.
+        Long texts are taken whole, and repeated rows get the same answer.
         """
 
         @F.arrow_udf("lang string, score double")

@@ -33,6 +33,7 @@ def score_texts(
     A null or empty text is just its end. Every row is counted and scored on its own, even if its id
     is null or repeated. Without training rows every byte costs eight bits. ``max_broadcast_tokens``
     bounds the part of each model that is sent to all tasks, and changes no result.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")

@@ -56,6 +56,7 @@ class Mixer:
     ``sources`` is an array column, by default holding just ``source``. Null is a source like any
     other. ``size`` defaults to the number of words. A document with no size or no source is never
     drawn. Rows that share an id, or lack one, stand at one place in the order and go together.
+    Other columns may have any name, and an empty table gives an empty mix.
 
     The flow is solved in one process, so more than ``max_patterns`` distinct patterns are refused.
     """

@@ -31,7 +31,10 @@ class QualityClassifier:
     metadata: Sequence[Column]
 
     def score(self) -> Column:
-        """The probability of label 1, from a row's own text and metadata, null or not."""
+        """The probability of label 1, from a row's own text and metadata, null or not.
+
+        Long texts are taken whole, empty ones get a score too, and repeated rows get the same.
+        """
         machine = self.machine
 
         @F.arrow_udf("double")

@@ -68,6 +68,7 @@ def find_secrets(
     columns are ``doc_id``, ``row_key``, ``kind``, ``rule`` (its place in ``RULES``), ``base``,
     ``value_sha256``, ``n_owners`` and ``n_repositories``. Rows with a null or repeated id are
     scanned like any other, and rows of equal id and text report their findings once.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     holder = F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository"))
     candidates = materialize(_candidates(id_and_text(docs, row_key(), holder.alias("holder"))))

@@ -71,6 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A text shorter than the window stays whole, and a null one comes back empty. A row without id
     stays whole and is no source of repeats. Rows that share an id are one document: they don't
     repeat each other, and each loses the positions found for any of them.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

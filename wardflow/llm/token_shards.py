@@ -53,6 +53,7 @@ def write_token_shards(
     after ``shard_ids`` ids, between two documents. A null or empty text is just its end id. Every
     row is written, repeated ones as often as they come; equal ids go by their texts and null ids
     last. A folder that already has a manifest is refused.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no shards.
     """
     filesystem = FileSystem(docs.sparkSession, folder)
     filesystem.make_folder(folder)
