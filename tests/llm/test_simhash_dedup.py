@@ -69,8 +69,11 @@ def test_drifting_copies_and_odd_rows_are_grouped_as_by_brute_force(spark, small
     assert len({group for _, _, group in expected}) < len({value for _, value, _ in expected})
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_large, capsys):
     docs = documents(spark, [*ODD_ROWS, (4, "One"), (11, "oNE")])
-    kept = drop_near_duplicates(docs).toArrow()
-    assert kept.column_names == docs.columns
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    # One exchange for either side of the join, and one to pick each group's row.
+    assert capsys.readouterr().out.count("Exchange") == 3
+    assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter([1, 4, 5, 6, 8, 8, 9, 10, None, -(2**63), 2**63 - 1])

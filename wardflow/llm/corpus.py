@@ -21,9 +21,9 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
 def row_key() -> Column:
     """A key that is never null and tells rows apart unless both id and text are equal."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, whole_text()).alias("hash")
-    ).alias("row_key")
+    key = F.struct(F.coalesce(doc_id, F.lit(0)), F.xxhash64(doc_id, whole_text()))
+    # Stored keys have this type. A cast within a join would hide its partitioning from later steps.
+    return key.cast("struct<id: long, hash: long>").alias("row_key")
 
 
 def word_count() -> Column:

@@ -44,6 +44,7 @@ def near_duplicates(
     or blank one has the fingerprint zero. Fingerprints link at ``radius`` or fewer differing bits;
     ``component_id`` is the smallest id that links lead to. Rows with a null or repeated id are
     grouped by their texts like any other, and a group without any id has a null ``component_id``.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _grouped(docs, shingle_words, radius, tile_size)
     names = materialize(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")))
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     copies = Window.partitionBy("row_key").orderBy(F.lit(0))
     return (
         docs.select(row_key(), F.struct("*").alias("row"))
-        .join(keepers, "row_key", "left_semi")
+        .join(keepers, "row_key")
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
         .select("row.*")
