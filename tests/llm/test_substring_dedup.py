@@ -13,20 +13,21 @@ from wardflow.llm.substring_dedup import remove_repeats
 
 
 def by_brute_force(rows, window) -> Counter:
-    texts = [(doc_id, words_of(text)) for doc_id, text in rows]
+    texts = [(doc_id, tuple(words_of(text))) for doc_id, text in rows]
     runs = sorted(
-        (doc_id, start, tuple(words[start : start + window]))
+        (doc_id, start, words[start : start + window], texts.index((doc_id, words)))
         for doc_id, words in texts
         for start in range(len(words) - window + 1)
         if doc_id is not None
     )
     first, removed = {}, set()
-    for doc_id, start, run in runs:
+    for doc_id, start, run, row in runs:
         if first.setdefault(run, (doc_id, start)) < (doc_id, start):
-            removed.update((doc_id, position) for position in range(start, start + window))
+            removed.update((row, position) for position in range(start, start + window))
     results = Counter()
     for doc_id, words in texts:
-        kept = tuple(word for n, word in enumerate(words) if (doc_id, n) not in removed)
+        row = texts.index((doc_id, words))
+        kept = tuple(word for n, word in enumerate(words) if (row, n) not in removed)
         results[doc_id, len(words), len(words) - len(kept), kept] += 1
     return results
 
@@ -87,8 +88,27 @@ def test_odd_rows(spark):
     assert by_anchors(spark, ODD_ROWS, 20) == by_brute_force(ODD_ROWS, 20)
 
 
+def test_a_text_loses_nothing_for_sharing_its_id_with_a_copy(spark, at_either_size):
+    copied, own = prose("copied", 30), prose("own", 40)
+    rows = [(1, copied), (2, copied), (2, own), (2, own), (2, f"Intro {own}"), (3, own)]
+    found = by_anchors(spark, rows, 20)
+    assert found == by_brute_force(rows, 20)
+    assert found[2, 40, 0, tuple(own.split())] == 2
+
+
+def test_of_two_texts_with_one_id_and_one_beginning_just_one_keeps_it(spark):
+    rows = [(5, f"{prose('beginning', 25)} {end}") for end in ("left", "right")]
+    assert sorted(removed for _, _, removed, _ in by_anchors(spark, rows, 20)) == [0, 25]
+
+
+def test_a_task_speaks_once_for_all_copies_of_a_row():
+    batches = [pa.record_batch({"row": rows}) for rows in ([0, 1, 1], [1, 1], [1, 2], [3])]
+    kept = pa.Table.from_batches(substring_dedup._without_copies(iter(batches)))
+    assert kept["row"].to_pylist() == [0, 1, 2, 3]
+
+
 def test_a_passage_in_every_document_is_sent_once_and_settled_evenly():
-    batch = pa.record_batch({"doc_id": range(2000), "text": [prose("hot", 10)] * 2000})
+    batch = pa.record_batch({"row": range(2000), "text": [prose("hot", 10)] * 2000})
     sent = pa.Table.from_batches(substring_dedup._anchors(10, 8, iter([batch]))).to_pylist()
     assert sum(len(row["key"] or ()) for row in sent) == 1
-    assert max(len(row["doc_id"]) for row in sent) < 1.3 * 2000 / 8
+    assert max(len(row["row"]) for row in sent) < 1.3 * 2000 / 8

@@ -51,9 +51,11 @@ _PASS_ON, _INDEX, _LOOK_UP = range(3)
 _SHARD_TEXT_BYTES = 32 << 20
 _SHARD_WINDOWS = 1_500_000
 
-_PLACES = "doc_id array<long>, start array<int>"
+_PLACES = "row array<long>, start array<int>"
 _ANCHOR_ROWS = f"shard int, {_PLACES}, key array<int>, role tinyint"
-_WINDOW_ROWS = f"shard int, {_PLACES}, key array<int>, digest array<long>, role tinyint"
+_WINDOW_ROWS = (
+    f"shard int, {_PLACES}, key array<int>, digest array<long>, doc_id array<long>, role tinyint"
+)
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " spans array<struct<start: long, end: long>>"
@@ -69,15 +71,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     half-open word positions.
 
     A text shorter than the window stays whole, and a null one comes back empty. A row without id
-    stays whole and is no source of repeats. Rows that share an id are one document: they don't
-    repeat each other, and each loses the positions found for any of them.
+    stays whole and is no source of repeats. Rows of equal id and text are one document and get the
+    same result. Different texts under one id each lose only their own repeats; if two have a run at
+    the same position, a hash decides which keeps it.
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     block = (window + 1) // 2
     spark = docs.sparkSession
-    texts = id_and_text(docs)
+    texts = _identified(id_and_text(docs))
     placed = texts.where(F.col("doc_id").isNotNull())
 
     shards = partitions_for(spark, text_bytes(placed), _SHARD_TEXT_BYTES)
@@ -87,21 +90,39 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     hit_count = hits.agg(F.sum(F.size("start"))).first()[0] or 0
     shards = partitions_for(spark, hit_count * block, _SHARD_WINDOWS)
     extend = partial(_extended_hits, block, window, shards)
-    windows = _by_piece(placed.join(hits, "doc_id"), extend, _WINDOW_ROWS)
+    windows = _by_piece(placed.join(hits, "row"), extend, _WINDOW_ROWS)
     repeats = _ask_shards(windows, shards, _later_windows)
 
-    return texts.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, window), _RESULT)
+    return texts.join(repeats, "row", "left").mapInArrow(partial(_cut, window), _RESULT)
+
+
+def _identified(texts: DataFrame) -> DataFrame:
+    """Add ``row``, which only equal rows share. A unique id serves, and compresses better."""
+    repeated = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    row = F.when(F.isnull("count"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", row.alias("row"))
 
 
 def _by_piece(texts: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     # Sorted, so that a task that runs again forms the same pieces and settles the same entries.
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(step, schema)
+    in_order = texts.sortWithinPartitions("row")
+    return in_order.mapInArrow(lambda batches: step(_without_copies(batches)), schema)
+
+
+def _without_copies(batches: Batches) -> Batches:
+    """The first of each run of equal rows, so that a task speaks for a row only once."""
+    last = None
+    for batch in filter(len, batches):
+        rows = batch["row"].to_numpy()
+        first = np.append(rows[0] != last, rows[1:] != rows[:-1])
+        last = rows[-1]
+        yield batch if first.all() else batch.filter(first)
 
 
 def _ask_shards(
     entries: DataFrame, shards: int, answer: Callable[[Batches], Iterator[Entries]]
 ) -> DataFrame:
-    """Per ``doc_id``, every ``start`` that any shard's answer names."""
+    """Per ``row``, every ``start`` that any shard's answer names."""
 
     def answers_by_document(batches: Batches) -> Batches:
         return (_by_document(places, shards) for places in answer(batches))
@@ -111,7 +132,7 @@ def _ask_shards(
         .sortWithinPartitions("role")
         .mapInArrow(answers_by_document, f"shard int, {_PLACES}")
         .repartitionById(shards, "shard")
-        .mapInArrow(_starts_of_documents, "doc_id long, start array<int>")
+        .mapInArrow(_starts_of_documents, "row long, start array<int>")
     )
     return materialize(starts, free_shuffles=True)
 
@@ -169,10 +190,13 @@ def _extended_hits(block: int, window: int, shards: int, batches: Batches) -> Ba
         hashes = window_hashes(word_hashes, positions, window)
         digests = window_hashes(scramble(word_hashes), positions, window, seed=2).view(np.int64)
         places = _places(piece, words, positions)
-        later = _has_earlier_twin({**places, "key": hashes.astype(np.int32), "digest": digests})
-        yield _settled(_only(places, later), shards, key=pa.int32(), digest=pa.int64())
-        first = ~later
-        yield _addressed(_INDEX, _only(places, first), hashes[first], shards, digest=digests[first])
+        doc_ids = piece["doc_id"].to_numpy()[words.text_numbers()[positions]]
+        details = {"digest": digests, "doc_id": doc_ids}
+        later = _has_earlier_twin({**places, **details, "key": hashes.astype(np.int32)})
+        unused = {"key": pa.int32(), **dict.fromkeys(details, pa.int64())}
+        yield _settled(_only(places, later), shards, **unused)
+        places, details = _only(places, ~later), _only(details, ~later)
+        yield _addressed(_INDEX, places, hashes[~later], shards, **details)
 
 
 def _later_windows(batches: Batches) -> Iterator[Entries]:
@@ -193,7 +217,7 @@ def _has_earlier_twin(windows: Entries) -> np.ndarray:
     by_digest, _ = pd.factorize(windows["digest"])
     twins, distinct = pd.factorize(by_digest << 32 | windows["key"].view(np.uint32))
     earliest = np.ones(len(twins), bool)
-    for place in (windows["doc_id"], windows["start"]):
+    for place in (windows["doc_id"], windows["start"], windows["row"]):
         least = np.full(len(distinct), np.iinfo(place.dtype).max, place.dtype)
         np.minimum.at(least, twins[earliest], place[earliest])
         earliest &= place == least[twins]
@@ -252,7 +276,7 @@ def _places(piece: pa.RecordBatch, words: Tokens, positions: np.ndarray) -> Entr
     """Positions among all words of a piece as a document and a position in it."""
     text = words.text_numbers()[positions]
     starts = (positions - words.offsets[text]).astype(np.int32)
-    return {"doc_id": piece["doc_id"].to_numpy()[text], "start": starts}
+    return {"row": piece["row"].to_numpy()[text], "start": starts}
 
 
 def _positions(starts: pa.ListArray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -283,8 +307,8 @@ def _addressed(
 
 def _by_document(entries: Entries, shards: int) -> pa.RecordBatch:
     """A row of places per shard, with all of a document's in the same one."""
-    shard = (scramble(entries["doc_id"].view(np.uint64)) % shards).astype(np.int32)
-    return gathered("shard", shard, {name: entries[name] for name in ("doc_id", "start")})
+    shard = (scramble(entries["row"].view(np.uint64)) % shards).astype(np.int32)
+    return gathered("shard", shard, {name: entries[name] for name in ("row", "start")})
 
 
 def _settled(places: Entries, shards: int, **unused: pa.DataType) -> pa.RecordBatch:
@@ -327,4 +351,4 @@ def _unpacked(rows: pa.RecordBatch) -> Entries:
 def _starts_of_documents(batches: Batches) -> Batches:
     if parts := [_unpacked(batch) for batch in batches]:
         places = _joined(parts)
-        yield gathered("doc_id", places["doc_id"], {"start": places["start"]})
+        yield gathered("row", places["row"], {"start": places["start"]})
