@@ -1,5 +1,6 @@
 """Fingerprints and their groups against brute force."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -73,7 +74,9 @@ def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_la
     docs = documents(spark, [*ODD_ROWS, (4, "One"), (11, "oNE")])
     kept = drop_near_duplicates(docs)
     kept.explain()
+    plan = capsys.readouterr().out
     # One exchange for either side of the join, and one to pick each group's row.
-    assert capsys.readouterr().out.count("Exchange") == 3
+    assert plan.count("Exchange") == 3
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter([1, 4, 5, 6, 8, 8, 9, 10, None, -(2**63), 2**63 - 1])

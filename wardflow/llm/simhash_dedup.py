@@ -64,12 +64,13 @@ def drop_near_duplicates(
         .groupBy("group")
         .agg(F.min(preference)["row_key"].alias("row_key"))
     )
-    copies = Window.partitionBy("row_key").orderBy(F.lit(0))
+    # Before the join, so that each task thins the copies of a repeated row out before the shuffle.
+    copies = Window.partitionBy("row_key").orderBy("row_key")
     return (
         docs.select(row_key(), F.struct("*").alias("row"))
-        .join(keepers, "row_key")
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
+        .join(keepers, "row_key")
         .select("row.*")
     )
 
