@@ -101,6 +101,16 @@ def test_odd_rows_round_trip(spark, tmp_path, tokenizers, small_pieces, name, en
     assert [tuple(row.values()) for row in stored] == expected
 
 
+@pytest.mark.parametrize("text", ["text {}", "the same row"])
+def test_the_rows_of_one_id_are_spread_over_tasks(spark, tmp_path, tokenizers, monkeypatch, text):
+    monkeypatch.setattr("wardflow.llm.token_shards._RANGE_TEXT_BYTES", 2000)
+    rows, tokenizer = [(7, text.format(n)) for n in range(900)], tokenizers / "word_bpe_49k.json"
+    write_token_shards(documents(spark, rows).repartition(6), str(tmp_path), tokenizer, 2)
+    assert max(pq.read_table(tmp_path / "manifest")["n_documents"].to_pylist()) < len(rows) / 2
+    stored = read_token_shards(spark, str(tmp_path)).toArrow().sort_by("start").to_pylist()
+    assert [tuple(row.values()) for row in stored] == expected_rows(tokenizer, rows, 2)
+
+
 def test_files_of_a_lost_attempt_are_not_read_and_nothing_is_replaced(spark, tmp_path, tokenizers):
     def write():
         docs = documents(spark, [(1, "some words")])

@@ -33,6 +33,8 @@ Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
 _MANIFEST = "manifest"
 # The text in one task's range. The more it has, the more of its words it has encoded before.
 _RANGE_TEXT_BYTES = 32 << 20
+# Texts under one id are ordered by this many characters, which keeps the ranges' bounds small.
+_ORDERING_CHARACTERS = 32
 # Ids that a reading task decodes at once, unless one document has more.
 _BATCH_IDS = 2 << 20
 
@@ -51,8 +53,8 @@ def write_token_shards(
 
     ``by_word`` is explained at :class:`~wardflow.llm.tokenization.Encoder`. A file is closed soon
     after ``shard_ids`` ids, between two documents. A null or empty text is just its end id. Every
-    row is written, repeated ones as often as they come; equal ids go by their texts and null ids
-    last. A folder that already has a manifest is refused.
+    row is written, repeated ones as often as they come. Equal ids go by their texts' beginnings and
+    then by a hash, and null ids last. A folder that already has a manifest is refused.
     Long texts are taken whole, other columns are ignored, and an empty table gives no shards.
     """
     filesystem = FileSystem(docs.sparkSession, folder)
@@ -65,10 +67,18 @@ def write_token_shards(
     texts = id_and_text(docs)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     ranges = max(cores, ceil(text_bytes(texts) / _RANGE_TEXT_BYTES))
-    by_id = F.asc_nulls_last("doc_id")
+    order = [F.asc_nulls_last("doc_id"), "beginning", "hash"]
+    ties = {
+        "beginning": F.substring("text", 1, _ORDERING_CHARACTERS),
+        "hash": F.xxhash64("text"),
+        # Lets ranges part even the copies of one row.
+        "origin": F.spark_partition_id(),
+    }
     files = (
-        texts.repartitionByRange(ranges, by_id)
-        .sortWithinPartitions(by_id, "text")
+        texts.withColumns(ties)
+        .repartitionByRange(ranges, *order, "origin")
+        .sortWithinPartitions(*order)
+        .drop(*ties)
         .mapInArrow(write, "file string, n_documents long, n_tokens long")
     )
     # This window sees one row per file.
