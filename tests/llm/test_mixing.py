@@ -73,6 +73,13 @@ def test_odd_rows_are_drawn_whole_with_their_columns(spark):
     assert bag(drawn, "doc_id", "text") == Counter(2 * with_words)
 
 
+@pytest.mark.parametrize("doc_id", [None, 2])
+def test_a_source_meets_its_target_even_if_its_documents_share_an_id(spark, doc_id):
+    mixer = Mixer(documents(spark, [(doc_id, f"document {n}") for n in range(200)]))
+    drawn = bag(mixer.draw(mixer.plan({"web": 1}, total=120)), "text")
+    assert len(drawn) == drawn.total() == 60
+
+
 def test_too_many_patterns_are_refused(spark):
     with pytest.raises(ValueError, match="patterns"):
         Mixer(documents(spark, ODD_ROWS), max_patterns=1)

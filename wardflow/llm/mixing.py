@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import word_count
+from wardflow.llm.corpus import whole_text, word_count
 from wardflow.llm.flow import Pattern, Source, capped_shares, route
 from wardflow.storage.scratch import materialize
 
@@ -55,7 +55,7 @@ class Mixer:
 
     ``sources`` is an array column, by default holding just ``source``. Null is a source like any
     other. ``size`` defaults to the number of words. A document with no size or no source is never
-    drawn. Rows that share an id, or lack one, stand at one place in the order and go together.
+    drawn. Only rows of equal id and text stand at one place in the order, and go together.
     Other columns may have any name, and an empty table gives an empty mix.
 
     The flow is solved in one process, so more than ``max_patterns`` distinct patterns are refused.
@@ -72,10 +72,11 @@ class Mixer:
         sources = F.array("source") if sources is None else sources
         names = F.coalesce(sources.cast("array<string>"), F.array())
         size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
+        content = whole_text() if "text" in docs.columns else size
         self._docs = docs
         self._measures = [
             F.sort_array(F.array_distinct(names)).alias("pattern"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("rank"),
+            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), content).alias("rank"),
             size.alias("size"),
         ]
         self._measured = materialize(docs.select("doc_id", *self._measures))
