@@ -9,6 +9,7 @@ import pytest
 from tests.support import RUN_TS, at, bag, delivery, files_under, frame, land, line, raw_table
 from wardflow.ingest.drills import stops_before_recording, stops_while_writing
 from wardflow.ingest.lake import Lake
+from wardflow.operators.skew import measure_grouping
 from wardflow.quality.checks import DECLARED_CHECKS, WARN, Check, has_errors, run_checks
 from wardflow.quality.error_log import ErrorLog
 from wardflow.schema import HOME
@@ -44,6 +45,14 @@ def test_models_are_published_by_layer_described_and_replaced(spark, warehouse):
     assert bag(warehouse.catalog.read(FACT_EVENTS), "event_id") == {"c": 1}
 
 
+def test_a_build_samples_the_patients_once(spark, warehouse, as_if_large, monkeypatch):
+    sample = Mock(wraps=measure_grouping)
+    monkeypatch.setattr("wardflow.plans.patients.measure_grouping", sample)
+    build_models(warehouse, raw_table(spark, [delivery(f"e{n}") for n in range(20)]))
+    assert sample.call_count == 1
+    assert warehouse.catalog.read(FACT_EVENTS).dropna(subset="patient_sk").count() == 20
+
+
 def test_a_build_replaces_one_whose_files_have_expired(spark, warehouse):
     raw, expired = raw_table(spark, [delivery("a")]), scratch_folder(spark, "warehouse")
     build_models(Warehouse.at(spark, expired.path, warehouse.catalog.prefix), raw)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
 from wardflow.operators.latest import distinct_with_greatest
-from wardflow.operators.skew import measure_grouping
+from wardflow.operators.skew import Grouping, measure_grouping
 from wardflow.plans.attendances import ATTENDANCE_KEY
-from wardflow.plans.patients import patient_dimension, with_patient_version
+from wardflow.plans.patients import by_patient, patient_dimension, with_patient_version
 from wardflow.plans.staging import stage
 from wardflow.schema import MILESTONES
 from wardflow.storage.scratch import reusable
@@ -20,9 +20,12 @@ ROLLUP_COLUMNS = (*ATTENDANCE_KEY, "event_type", "event_ts", "recorded_ts")
 _AFTER_ARRIVAL = ("review", "triage", "discharge")
 
 
-def event_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
+def event_fact(
+    staged: DataFrame, dimension: DataFrame, patients: Grouping | None = None
+) -> DataFrame:
     """Every staged event with the key of the patient version valid when it happened."""
-    return with_patient_version(staged.drop("patient_name"), dimension, "event_ts")
+    events = staged.drop("patient_name")
+    return with_patient_version(events, dimension, "event_ts", patients=patients)
 
 
 def attendance_rollup(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -52,17 +55,22 @@ def attendance_rollup(staged: DataFrame, within: Sequence[str] = ()) -> DataFram
 
 
 def attendance_fact(
-    staged: DataFrame, dimension: DataFrame, within: Sequence[str] = ()
+    staged: DataFrame,
+    dimension: DataFrame,
+    within: Sequence[str] = (),
+    patients: Grouping | None = None,
 ) -> DataFrame:
     """Each attendance's milestones, minutes from arrival, and patient version at arrival.
 
     Each value of the columns ``within``, which both inputs then have, gets a fact of its own.
     """
     rows = reusable(attendance_rollup(staged, within))
-    return with_patient_version(rows, dimension, "arrival_ts", within=within)
+    return with_patient_version(rows, dimension, "arrival_ts", within=within, patients=patients)
 
 
 def attendance_fact_of_raw(raw: DataFrame) -> DataFrame:
     """The attendance fact straight from raw deliveries, publishing nothing on the way."""
     staged = reusable(stage(raw))
-    return attendance_fact(staged, reusable(patient_dimension(staged)))
+    patients = by_patient(staged)
+    dimension = reusable(patient_dimension(staged, patients=patients))
+    return attendance_fact(staged, dimension, patients=patients)

@@ -3,6 +3,9 @@
 Deriving history from the events, rather than comparing one load with the next, keeps it right when
 events come late or out of order. Functions here read their inputs repeatedly; pass them reusable.
 Where they take ``within``, each value of those columns has a history of its own.
+
+No model has more rows of a patient than the staged events do. So :func:`by_patient` of those can be
+passed to them all as ``patients``; without it, each takes a sample of its own.
 """
 
 from collections.abc import Sequence
@@ -26,14 +29,18 @@ def by_patient(rows: DataFrame, within: Sequence[str] = ()) -> Grouping:
     return measure_grouping(rows, [*within, "patient_key"])
 
 
-def patient_dimension(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def patient_dimension(
+    staged: DataFrame, within: Sequence[str] = (), patients: Grouping | None = None
+) -> DataFrame:
     """The type-2 dimension: a version lasts until one millisecond before the next begins."""
-    return patient_versions(staged, within).drop("opened_by")
+    return patient_versions(staged, within, patients).drop("opened_by")
 
 
-def patient_versions(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def patient_versions(
+    staged: DataFrame, within: Sequence[str] = (), patients: Grouping | None = None
+) -> DataFrame:
     """The dimension with ``opened_by``, the event that tells even simultaneous versions apart."""
-    patients = by_patient(staged, within)
+    patients = patients or by_patient(staged, within)
     return versions_of(staged, patients, "patient_name", "event_ts", ["event_id"]).select(
         *within,
         surrogate_key("patient_key", "valid_from").alias("patient_sk"),
@@ -60,12 +67,13 @@ def with_patient_version(
     *values: str,
     timeless: DataFrame | None = None,
     within: Sequence[str] = (),
+    patients: Grouping | None = None,
 ) -> DataFrame:
     """Add ``patient_sk`` and other ``values`` of the dimension's version valid at a row's time."""
     keys = [*within, "patient_key"]
     versions = dimension.select(*keys, "from_dttm", "to_dttm", "patient_sk", *values)
     # A patient can be heavy through many rows or through many versions.
-    patients = by_patient(rows.select(keys).union(versions.select(keys)), within)
+    patients = patients or by_patient(rows.select(keys).union(versions.select(keys)), within)
     return point_in_time_join(rows, versions, patients, at, "from_dttm", "to_dttm", timeless)
 
 

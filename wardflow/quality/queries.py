@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.attendances import outcomes
 from wardflow.plans.facts import attendance_fact, attendance_fact_of_raw, event_fact
-from wardflow.plans.patients import patient_dimension
+from wardflow.plans.patients import by_patient, patient_dimension
 from wardflow.plans.staging import stage, stage_without_names
 from wardflow.quality import findings, profile, reconciliation
 from wardflow.quality.checks import (
@@ -144,13 +144,14 @@ def landed_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def _models(raw: DataFrame) -> dict[str, DataFrame]:
     """The tested models, unpublished, under the names that checks use."""
     staged = materialize(stage(raw))
-    dimension = materialize(patient_dimension(staged))
+    patients = by_patient(staged)
+    dimension = materialize(patient_dimension(staged, patients=patients))
     return {
         "raw": raw,
         "stage_events": staged,
         "dim_patient": dimension,
-        "fact_events": event_fact(staged, dimension),
-        "fact_attendances": attendance_fact(staged, dimension),
+        "fact_events": event_fact(staged, dimension, patients),
+        "fact_attendances": attendance_fact(staged, dimension, patients=patients),
     }
 
 

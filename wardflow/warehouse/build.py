@@ -1,13 +1,15 @@
 """Rebuilding and publishing the models, with or without data tests as gates."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.skew import Grouping
+from wardflow.plans.patients import by_patient
 from wardflow.quality.checks import ERROR, Check, has_errors, run_checks
 from wardflow.session import concurrently
 from wardflow.storage.filesystem import FileSystem
@@ -71,8 +73,9 @@ def build_models(
 
     Tables that have reached ``progress`` aren't written again, so an interrupted build resumes.
     """
+    patients = _patients_once(warehouse)
     for peers in _with_same_inputs(models):
-        steps = [partial(_build, warehouse, raw, model, progress) for model in peers]
+        steps = [partial(_build, warehouse, raw, model, patients, progress) for model in peers]
         concurrently(raw.sparkSession, steps)
 
 
@@ -91,10 +94,11 @@ def build_with_gates(
     def attempt(model: Model) -> str:
         if any(status[name] != PASSED for name in model.depends_on):
             return SKIPPED
-        _build(warehouse, raw, model)
+        _build(warehouse, raw, model, patients)
         table = warehouse.tables.get(model.name)
         return verdict(model.checked_as, table.read()) if table else PASSED
 
+    patients = _patients_once(warehouse)
     status = {RAW: verdict(RAW, raw)}
     for peers in _with_same_inputs(MODELS):
         verdicts = concurrently(raw.sparkSession, [partial(attempt, model) for model in peers])
@@ -107,11 +111,21 @@ def _with_same_inputs(models: Sequence[Model]) -> Iterator[list[Model]]:
     return (list(peers) for _, peers in groupby(models, key=lambda model: model.reads))
 
 
+def _patients_once(warehouse: Warehouse) -> Callable[[], Grouping]:
+    """Samples the staged events when a build's first mart asks, and tells the others the same."""
+    return cache(lambda: by_patient(warehouse.tables[STAGED_EVENTS.name].read()))
+
+
 @scratch_scope()
 def _build(
-    warehouse: Warehouse, raw: DataFrame, model: Model, progress: Progress | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    model: Model,
+    patients: Callable[[], Grouping],
+    progress: Progress | None = None,
 ) -> None:
     if model.plan and not warehouse.tables[model.name].reached(progress or {}):
         inputs = [raw if name == RAW else warehouse.tables[name].read() for name in model.reads]
-        warehouse.tables[model.name].replace(model.plan(*inputs), progress)
+        known = {"patients": patients()} if STAGED_EVENTS.name in model.reads else {}
+        warehouse.tables[model.name].replace(model.plan(*inputs, **known), progress)
     warehouse.publish(model)

@@ -19,7 +19,8 @@ class Model:
 
     Staging is both: every later model reads it, so it is computed once and its view shows the
     stored result. ``{staged}`` in a ``select`` stands for those stored rows. In a gated build, a
-    model waits for everything that it ``depends_on`` to pass.
+    model waits for everything that it ``depends_on`` to pass. A plan that reads the staged events
+    is also told their heavy ``patients``.
     """
 
     name: str

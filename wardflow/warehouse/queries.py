@@ -16,7 +16,7 @@ from wardflow.ingest.drills import stops_before_recording, stops_while_writing
 from wardflow.ingest.lake import Lake
 from wardflow.plans.attendances import MILESTONE_TIMES, milestone_times
 from wardflow.plans.facts import attendance_fact_of_raw, event_fact
-from wardflow.plans.patients import NAME_COLUMNS, patient_dimension
+from wardflow.plans.patients import NAME_COLUMNS, by_patient, patient_dimension
 from wardflow.plans.staging import stage, stage_without_names
 from wardflow.quality.checks import DECLARED_CHECKS, Check, as_warnings, recorded_in_future
 from wardflow.session import concurrently
@@ -98,9 +98,10 @@ def fact_events(
 ) -> DataFrame:
     """Publish and return the event fact: every event with its patient version."""
     staged = reusable(stage(raw_events(spark, data_dir)))
-    dimension = reusable(patient_dimension(staged))
+    patients = by_patient(staged)
+    fact = event_fact(staged, reusable(patient_dimension(staged, patients=patients)), patients)
     warehouse = _warehouse(spark, warehouse_dir, prefix)
-    return _published_mart(warehouse, models.FACT_EVENTS, event_fact(staged, dimension))
+    return _published_mart(warehouse, models.FACT_EVENTS, fact)
 
 
 @scratch_scope()

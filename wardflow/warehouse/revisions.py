@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.skew import Grouping
 from wardflow.plans.patients import patient_dimension, with_patient_version
 from wardflow.warehouse.models import DIM_PATIENT, FACT_ATTENDANCES, FACT_EVENTS, MODELS, Model
 
@@ -24,12 +25,13 @@ def _waits_described_as(*steps: str) -> Model:
     return replace(FACT_ATTENDANCES, column_descriptions=descriptions)
 
 
-def _events_with_names(staged: DataFrame, dimension: DataFrame) -> DataFrame:
-    return with_patient_version(staged, dimension, "event_ts")
+def _events_with_names(staged: DataFrame, dimension: DataFrame, patients: Grouping) -> DataFrame:
+    return with_patient_version(staged, dimension, "event_ts", patients=patients)
 
 
-def _dimension_with_flag(staged: DataFrame) -> DataFrame:
-    return patient_dimension(staged).withColumn("is_current", F.isnull("to_dttm"))
+def _dimension_with_flag(staged: DataFrame, patients: Grouping) -> DataFrame:
+    dimension = patient_dimension(staged, patients=patients)
+    return dimension.withColumn("is_current", F.isnull("to_dttm"))
 
 
 # Shows patients' names in the event fact, and describes all three waits as the wait for review.
