@@ -13,6 +13,7 @@ from wardflow.plans.staging import stage
 from wardflow.reports import queries as reports
 from wardflow.sources.snapshot import raw_events
 from wardflow.storage.scratch import materialize
+from wardflow.warehouse.event_store import EventStore
 
 
 @pytest.fixture
@@ -71,3 +72,15 @@ def test_a_patient_with_many_versions_is_split_even_for_one_row(spark, plan_of):
     with settings(spark, {HEAVY_KEY_ROWS: "10"}):
         keyed = with_patient_version(stage(raw_table(spark, renamed[:1])), dimension, "event_ts")
     assert "_slice" in plan_of(keyed)
+
+
+def test_looking_many_ids_up_skips_the_keys_of_other_columns(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path), found_by=["attendance_id"])
+    events = [delivery(f"e{n}", attendance_id=f"A{n % 500}") for n in range(30_000)]
+    store.apply(raw_table(spark, events))
+    ids = store.staged.read().select("attendance_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        entries = store.staged._entries(ids, "attendance_id")
+        assert len(entries.collect()) == 500
+    scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 500 <= scan.metrics().apply("numOutputRows").value() < len(events) / 3

@@ -133,12 +133,12 @@ class Table:
         untouched = [folder for folder in version.folders if folder not in folders]
         self._publish(version, rows.schema, [*untouched, *self.write_unpublished(rows)], progress)
 
-    def merge_recent(self, order: str) -> None:
+    def merge_recent(self, *order: str) -> None:
         """Once many small appends have piled up, rewrite just those as few sorted files."""
         version = self.version()
         merged = version.progress.get(MERGED_FOLDERS, 0)
         if len(recent := version.folders[merged:]) >= _RECENT_FOLDERS:
-            self.rewrite(recent, lambda rows: rows.orderBy(order), {MERGED_FOLDERS: merged + 1})
+            self.rewrite(recent, lambda rows: rows.orderBy(*order), {MERGED_FOLDERS: merged + 1})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't need, for a retention rule to expire.
