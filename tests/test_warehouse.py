@@ -124,6 +124,20 @@ def test_a_run_retries_each_stage_and_a_rerun_changes_nothing(spark, lake, wareh
     assert files_under(tmp_path) == written
 
 
+def test_a_run_merges_the_loads_of_earlier_days_only(spark, lake, warehouse, tmp_path):
+    raw_table(spark, [delivery("adopted")]).write.parquet(str(tmp_path / "theirs"))
+    lake.raw.adopt(str(tmp_path / "theirs"))
+    for number, loaded in enumerate([RUN_TS, RUN_TS, at(), at(15), at(30)]):
+        lake.raw.append(raw_table(spark, [delivery(f"e{number}", ingestion_ts=loaded)]))
+    before, rows = lake.raw.version().folders, bag(lake.raw.read())
+    land(tmp_path / "landing", "empty.json")
+    run_once(LandingFolder(spark, str(tmp_path / "landing")), lake, warehouse, RUN_TS)
+
+    *untouched, merged = lake.raw.version().folders
+    assert untouched == before[:3] and merged.endswith("day=01")
+    assert bag(spark.table(f"{warehouse.catalog.prefix}raw.ed")) == rows
+
+
 def test_a_stage_that_fails_three_times_stops_the_run(lake, warehouse, tmp_path):
     landing = Mock(**{"listing.side_effect": OSError("unreachable")})
     with pytest.raises(OSError, match="unreachable"):

@@ -35,8 +35,8 @@ def stops_before_recording(ledger: Ledger) -> Ledger:
 def stops_while_writing(table: AnyTable) -> AnyTable:
     """A table whose writer stops with some or all of its rows already in data files."""
 
-    def stop(rows: DataFrame) -> None:
-        table.write_unpublished(rows.sample(fraction=0.5, seed=0))
+    def stop(rows: DataFrame, **options: bool) -> None:
+        table.write_unpublished(rows.sample(fraction=0.5, seed=0), **options)
         raise Interrupted(f"stopped while writing to {table.path}")
 
     def stop_moving(folder: str, day: date) -> None:

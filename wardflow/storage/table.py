@@ -251,19 +251,28 @@ class DailyTable(Table):
 
     def compact(self) -> None:
         """Leave one folder of few large files per day; days that are already so stay untouched."""
-        version = self.version()
-        days = [self._day_in(folder) for folder in version.folders]
-        folders_of_day = Counter(days)
+        folders = self.version().folders
         # Adopted data may hold rows of any day.
-        settled = [
-            folder
-            for folder, day in zip(version.folders, days)
-            if folders_of_day[day] == 1 and None not in folders_of_day
-        ]
-        if scattered := sorted(set(version.folders) - set(settled)):
-            rows = self._scan(self._schema(version), scattered)
+        has_adopted = None in map(self._day_in, folders)
+        self._regroup(folders if has_adopted else self._scattered(date.max))
+
+    def compact_through(self, last: date) -> None:
+        """Like :meth:`compact`, but leave later days and adopted data as they are."""
+        self._regroup(self._scattered(last))
+
+    def _scattered(self, last: date) -> list[str]:
+        """The folders of the days up to ``last`` that have more than one."""
+        days = {folder: self._day_in(folder) for folder in self.version().folders}
+        folders_of_day = Counter(day for day in days.values() if day and day <= day_folder(last))
+        return [folder for folder, day in days.items() if folders_of_day[day] > 1]
+
+    def _regroup(self, folders: Collection[str]) -> None:
+        if folders:
+            version = self.version()
+            rows = self._scan(self._schema(version), folders)
+            untouched = [folder for folder in version.folders if folder not in folders]
             compacted = self.write_unpublished(rows, regroup=True)
-            self._publish(version, rows.schema, [*settled, *compacted])
+            self._publish(version, rows.schema, [*untouched, *compacted])
 
     def _day_in(self, folder: str) -> str | None:
         """The day folder that a folder of this table is; None for adopted data."""

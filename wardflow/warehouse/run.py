@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -42,13 +42,15 @@ def run_once(
 
     A failed stage is retried and resumes from its stored state; if it keeps failing, its error ends
     the run before the later stages. The load takes the lake's own converted files and those of
-    ``also_converted``: the run day's, or with ``whole_backlog`` those of any day.
+    ``also_converted``: the run day's, or with ``whole_backlog`` those of any day. A day's first run
+    merges the loads of the days before, so that the raw table and its view keep one folder a day.
     """
 
     def convert() -> ConvertReport:
         return convert_new_files(landing, lake, run_ts)
 
     def load() -> LoadReport:
+        lake.raw.compact_through(run_ts.date() - timedelta(days=1))
         converted = CombinedFiles([lake.converted_files(), *also_converted])
         return (load_backlog if whole_backlog else load_run_day)(converted, lake, run_ts)
 
