@@ -1,6 +1,6 @@
 """From raw documents to token shards for training a language model.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return rows of ``docs`` with their
@@ -17,6 +17,7 @@ from wardflow.llm.mixing import Mixer
 from wardflow.llm.simhash_dedup import drop_near_duplicates
 from wardflow.session import start_session
 from wardflow.storage.scratch import scratch_folder, scratch_scope, store
+from wardflow.storage.table import Table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,30 +58,54 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``. Shards go to ``output_dir``, or else to scratch space.
 
     Each stage's result is written as Parquet to the shared scratch folder and read by the next, so
     a lost executor costs only part of one stage. It is freed once the next result is stored.
+
+    With ``stages_dir`` the results are kept there instead. They show what each stage dropped, and a
+    run that stopped continues after its last finished stage. A changed corpus needs a new folder.
     """
+    docs = _kept_in(stages_dir, spark, sf_dir) if stages_dir else _in_scratch(spark, sf_dir)
+    _, export = STAGES[-1]
+    return export(spark, docs, sf_dir, output_dir)
+
+
+def _in_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = recipe.table(spark, sf_dir, "documents"), None
-    *selecting, (_, export) = STAGES
-    for name, stage in selecting:
+    for name, stage in STAGES[:-1]:
         folder = scratch_folder(spark, name)
         with scratch_scope():
             docs = store(stage(spark, docs, sf_dir), folder, free_shuffles=True)
         if previous:
             previous.discard()
         previous = folder
-    return export(spark, docs, sf_dir, output_dir)
+    return docs
+
+
+def _kept_in(stages_dir: str, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs, origin = recipe.table(spark, sf_dir, "documents"), {"corpus": sf_dir}
+    for name, stage in STAGES[:-1]:
+        result = Table(spark, f"{stages_dir}/{name}")
+        if not result.exists():
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir), origin)
+        elif result.version().progress != origin:
+            raise FileExistsError(f"{stages_dir} holds the stages of another corpus")
+        docs = result.read()
+    return docs
 
 
 def main() -> None:
     parser = ArgumentParser(description="Turn a corpus into token shards.")
     parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="new folder for the shards and their manifest")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
     arguments = parser.parse_args()
-    stored = run(start_session(), arguments.corpus, arguments.output)
+    stored = run(start_session(), arguments.corpus, arguments.output, arguments.stages)
     print(f"{stored.count()} documents written to {arguments.output}")
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -52,6 +53,25 @@ def test_planted_documents_go_at_their_stage_and_the_mix_is_written(spark, tmp_p
     assert len(list(scratch.iterdir())) <= 1
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, GOOD + JUNK + COPIES + LEAKED, LABELS, [(1, ITEM)])
+    stages = {name: Mock(wraps=stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    kept = str(tmp_path / "stages")
+
+    stages["source_mixing"].side_effect = OSError("stopped")
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, folder, stages_dir=kept)
+    stages["source_mixing"].side_effect = None
+    resumed = bag(corpus_pipeline.run(spark, folder, stages_dir=kept))
+    assert [stage.call_count for stage in stages.values()] == [1, 1, 1, 2, 1]
+    assert resumed == bag(corpus_pipeline.run(spark, folder))
+
+    (other := tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError, match="another corpus"):
+        corpus_pipeline.run(spark, write_corpus(other, GOOD), stages_dir=kept)
+
+
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     folder = write_corpus(tmp_path, ODD_ROWS, benchmark=[(1, prose("shared", 40))])
     assert [sum(kept.values()) for kept in kept_by_stage(spark, folder)[:-1]] == [17, 17, 11, 10]
