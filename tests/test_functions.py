@@ -117,6 +117,12 @@ def test_only_whole_strict_objects_parse(spark):
     assert with_every_field(lines, "text", "a").isEmpty()
 
 
+def test_nested_numbers_keep_the_digits_that_were_sent(spark):
+    values = ["[1.50,-0,7]", '{"b":{"c":1e400},"d":"2.50"}', '["x",[12345678901234567.0],null]']
+    expected = {f'{{"a": {value}}}': value for value in values}
+    assert results(spark, lambda text: parse_object(text, ["a"])["a"], expected) == expected
+
+
 def test_json_types_are_told_from_strings_that_look_like_them(spark):
     values = {"string": ["1", "{}", " ", "", 'say "x"', "true"], "number": [1, -2.5]}
     values |= {"null": [None], "boolean": [False], "object": [{"a": "b"}], "array": [[]]}

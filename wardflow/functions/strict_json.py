@@ -1,6 +1,7 @@
 """Parsing of text that must be exactly one JSON object."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _ANY_FIELDS = MapType(StringType(), StringType())
-# A field's number that the parser would round or write differently.
-_INEXACT_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+# A field's number that the parser would round or write differently, or an array that may hold one.
+_INEXACT_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE]|\[)'
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][\d.eE+-]*+)'
 
@@ -19,15 +20,19 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct with the named fields as text, or null unless ``text`` is one strict JSON object.
 
     Names are case-sensitive, a repeated name's last value counts, and values other than strings
-    become their JSON text. A number keeps exactly the digits that were sent.
+    become their JSON text. A number keeps exactly the digits that were sent, at any depth.
     """
     schema = _text_fields(*fields, _SEAL)
     parsed = _parse_whole(text, schema)
-    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schema)
+    # Numbers pass the parser as strings, between two marks that the text's own hash sets apart.
+    mark = F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    as_string = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, as_string), schema)
 
     def with_exact_numbers(plain: Column, exact: Column) -> Column:
         values = [
-            F.when(plain[name].rlike(r"\A[\[{]"), plain[name]).otherwise(exact[name]).alias(name)
+            reduce(F.replace, [opening, closing, mark], exact[name]).alias(name)
             for name in schema.names
         ]
         return F.when(plain.isNotNull(), F.struct(*values))
