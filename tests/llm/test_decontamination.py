@@ -75,15 +75,28 @@ def test_edited_items_are_found_with_their_exact_similarity_and_shuffled_ones_ar
         assert match.similarity == pytest.approx(len(ours & theirs) / len(ours | theirs))
 
 
-def test_wording_that_all_items_share_counts_for_little(spark):
+@pytest.mark.parametrize("part_bytes", [Search.part_bytes, 2000], ids=["whole", "in_parts"])
+def test_wording_that_all_items_share_counts_for_little(spark, part_bytes):
     instruction = prose("instruction", 40)
     items = [(n, f"{instruction} q{n} r{n} s{n}") for n in range(32)]
     docs = documents(spark, [(1, f"{instruction} q0 r0")])
-    found = benchmark_matches(docs, benchmark(spark, items), Search(radius=15, min_similarity=0))
+    search = Search(radius=15, min_similarity=0, part_bytes=part_bytes)
+    found = benchmark_matches(docs, benchmark(spark, items), search)
     # Both have 39 shingles of weight 2, one of 5 and one of 8. The item has another of 8.
     assert found.where("item_id = 0").first().similarity == pytest.approx(91 / 99)
 
 
+def test_cutting_the_benchmark_into_parts_changes_no_match(spark):
+    items = [(n, f"{prose(('subject', n % 4), 15)} {prose(('question', n), 25)}") for n in range(32)]
+    docs = documents(spark, [(n, f"{text.rpartition(' ')[0]} changed") for n, text in items])
+
+    def matches(search: Search) -> Counter:
+        found = benchmark_matches(docs, benchmark(spark, items), search)
+        return bag(found, "doc_id", "item_id", "start", "end", "distance", "similarity")
+
+    assert matches(Search(part_bytes=1500)) == matches(Search()) != Counter()
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark):
     items = [(None, prose("shared", 40)), (1, None), (2, ""), (3, "One")]
     items += [(4, prose("one of two", 30))] * 2

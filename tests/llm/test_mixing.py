@@ -80,6 +80,21 @@ def test_a_source_meets_its_target_even_if_its_documents_share_an_id(spark, doc_
     assert len(drawn) == drawn.total() == 60
 
 
+@pytest.mark.parametrize(("doc_id", "total"), [(None, 240), (2, 840)])
+def test_a_source_meets_its_target_even_if_most_of_it_is_copies_of_one_row(spark, doc_id, total):
+    rows = [(doc_id, "the same")] * 280 + [(4 + 2 * n, f"document {n}") for n in range(20)]
+
+    def drawn(partitions: int) -> Counter:
+        mixer = Mixer(documents(spark, rows).repartition(partitions))
+        mix = mixer.plan({"web": 1}, total)
+        assert mixer.decisions(mix).agg(F.sum(F.col("size") * F.size("draws"))).first()[0] == total
+        return bag(mixer.draw(mix), "doc_id", "text")
+
+    in_one_task = drawn(1)
+    assert 2 * in_one_task.total() == total
+    assert drawn(5) == in_one_task
+
+
 def test_too_many_patterns_are_refused(spark):
     with pytest.raises(ValueError, match="patterns"):
         Mixer(documents(spark, ODD_ROWS), max_patterns=1)
