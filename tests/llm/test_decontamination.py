@@ -87,7 +87,7 @@ def test_wording_that_all_items_share_counts_for_little(spark, part_bytes):
 
 
 def test_cutting_the_benchmark_into_parts_changes_no_match(spark):
-    items = [(n, f"{prose(('subject', n % 4), 15)} {prose(('question', n), 25)}") for n in range(32)]
+    items = [(n, f"{prose(('topic', n % 4), 15)} {prose(('question', n), 25)}") for n in range(32)]
     docs = documents(spark, [(n, f"{text.rpartition(' ')[0]} changed") for n, text in items])
 
     def matches(search: Search) -> Counter:

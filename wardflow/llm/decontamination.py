@@ -33,7 +33,7 @@ from wardflow.llm.arrays import (
 from wardflow.llm.corpus import id_and_text, row_key, whole_text
 from wardflow.llm.hamming import HammingIndex, WindowSimHash
 from wardflow.llm.text import Tokens, pieces
-from wardflow.storage.scratch import materialize
+from wardflow.storage.scratch import materialize, reusable
 
 _MAX_WEIGHT = 4
 # An item longer than its size class is indexed by this many evenly spaced windows.
@@ -51,7 +51,7 @@ class Search:
 
     Items of fewer than ``min_terms`` terms, null and empty ones among them, identify no text and
     match nothing. A benchmark is indexed in parts of about ``part_bytes`` of text, which bounds
-    what is collected and broadcast.
+    what is collected and broadcast, and changes no result.
     """
 
     radius: int = 7
@@ -73,13 +73,17 @@ def benchmark_matches(
     """
     texts = id_and_text(docs, row_key())
     schema = f"{texts.drop('text').schema.toDDL()}, {_MATCH}"
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    parts = ceil(size / search.part_bytes)
+    listed = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    items = reusable(listed.distinct())
+    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
+    parts = ceil((size or 1) / search.part_bytes)
+    weights = _TermWeights(items, count)
 
     def scan(part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        return texts.mapInArrow(partial(_scan, _ItemIndex(chosen.toArrow(), search)), schema)
+        index = _ItemIndex(chosen.toArrow(), weights, search)
+        # Stored, so that one part's index is let go before the next is built.
+        return materialize(texts.mapInArrow(partial(_scan, index), schema))
 
     return reduce(DataFrame.union, map(scan, range(parts)))
 
@@ -120,6 +124,36 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.expanded(parts.hashes(), parts.offsets)
 
 
+def _holders(batches: Batches) -> Batches:
+    """Each ``term`` of each piece, and how many of its ``texts`` have it."""
+    for piece in pieces(batches):
+        terms, offsets = _terms(piece["text"])
+        held = pd.DataFrame({"text": segment_numbers(np.diff(offsets)), "term": terms})
+        distinct, counts = np.unique(held.drop_duplicates()["term"], return_counts=True)
+        yield pa.record_batch({"term": distinct.view(np.int64), "texts": counts})
+
+
+class _TermWeights:
+    """How rare each term is among all ``count`` items, in whole bits from 1 to ``_MAX_WEIGHT``."""
+
+    def __init__(self, items: DataFrame, count: int):
+        count = max(count, 2**_MAX_WEIGHT)
+        # However many items there are, at most 16 times an average one's terms can be this common.
+        common = (
+            items.mapInArrow(_holders, "term long, texts long")
+            .groupBy("term")
+            .agg(F.sum("texts").alias("texts"))
+            .where(F.col("texts") * 2**_MAX_WEIGHT > count)
+            .toArrow()
+        )
+        rarity = np.log2(count / common["texts"].to_numpy()).clip(min=1)
+        self._common = pd.Index(common["term"].to_numpy().view(np.uint64))
+        self._weights = np.append(rarity, _MAX_WEIGHT).astype(np.uint8)
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return self._weights[self._common.get_indexer(terms)]
+
+
 class _Shingles:
     """The shingle that starts at each term of a sequence, weighing as much as its terms do."""
 
@@ -138,19 +172,16 @@ class _Shingles:
 
 
 class _ItemIndex:
-    """One part of the benchmark: term weights, shingles, and a Hamming index per size class."""
+    """One part of the benchmark: its shingles, and a Hamming index per size class."""
 
-    def __init__(self, items: pa.Table, search: Search):
+    def __init__(self, items: pa.Table, term_weights: _TermWeights, search: Search):
         self.search = search
+        self.term_weights = term_weights
         self.item_ids = items["item_id"].combine_chunks()
         terms, self.offsets = _terms(items["text"].combine_chunks())
         self.lengths = np.diff(self.offsets)
 
-        held = pd.DataFrame({"item": segment_numbers(self.lengths), "term": terms})
-        holders = held.drop_duplicates()["term"].value_counts()
-        rarity = np.log2(max(len(items), 2**_MAX_WEIGHT) / holders)
-        self._common = rarity[rarity < _MAX_WEIGHT].clip(lower=1).astype(np.uint8)
-        weights = self.weigh(terms)
+        weights = term_weights.of(terms)
         self.shingles = _Shingles(terms, weights, search.shingle_terms)
 
         # For each window size: the index, and the item and offset of each of its fingerprints.
@@ -165,10 +196,6 @@ class _ItemIndex:
                 self.classes[size] = self._size_class(size, members, simhash)
             size = next_size
 
-    def weigh(self, terms: np.ndarray) -> np.ndarray:
-        weights = np.append(self._common.to_numpy(), np.uint8(_MAX_WEIGHT))
-        return weights[self._common.index.get_indexer(terms)]
-
     def _size_class(self, size: int, members: np.ndarray, simhash: WindowSimHash) -> tuple:
         shifts = np.linspace(0, self.lengths[members] - size, _WINDOWS_PER_ITEM).round().astype(int)
         item, shift = np.unique([np.tile(members, _WINDOWS_PER_ITEM), shifts.ravel()], axis=1)
@@ -181,7 +208,7 @@ def _scan(index: _ItemIndex, batches: Batches) -> Batches:
         terms, offsets = _terms(piece["text"])
         if not (index.classes and len(terms)):
             continue
-        weights = index.weigh(terms)
+        weights = index.term_weights.of(terms)
         found = _candidates(index, terms, weights, offsets)
         if found.empty:
             continue
