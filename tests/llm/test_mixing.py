@@ -88,7 +88,7 @@ def test_a_source_meets_its_target_even_if_most_of_it_is_copies_of_one_row(spark
         mixer = Mixer(documents(spark, rows).repartition(partitions))
         mix = mixer.plan({"web": 1}, total)
         assert mixer.decisions(mix).agg(F.sum(F.col("size") * F.size("draws"))).first()[0] == total
-        return bag(mixer.draw(mix), "doc_id", "text")
+        return bag(mixer.draw(mix).toArrow(), "doc_id", "text")
 
     in_one_task = drawn(1)
     assert 2 * in_one_task.total() == total

@@ -6,7 +6,8 @@ nothing is repeated while fresh text could serve. Each pattern's documents then
 order, which is walked through, epoch after epoch, until each source has had its flow.
 
 Only the ranks at which that walk stops are worked out. A document's copies then follow from its own
-rank, so no text is shuffled, and no source is sorted in one task.
+rank, so no source is sorted in one task. No text is shuffled either, except that of a repeated row
+among whose repeats a walk stops.
 """
 
 from collections import Counter
@@ -55,7 +56,7 @@ class Mixer:
 
     ``sources`` is an array column, by default holding just ``source``. Null is a source like any
     other. ``size`` defaults to the number of words. A document with no size or no source is never
-    drawn. Only rows of equal id and text stand at one place in the order, and go together.
+    drawn. Rows of equal id and text follow each other in the order, and are drawn one by one.
     Other columns may have any name, and an empty table gives an empty mix.
 
     The flow is solved in one process, so more than ``max_patterns`` distinct patterns are refused.
@@ -71,12 +72,16 @@ class Mixer:
     ):
         sources = F.array("source") if sources is None else sources
         names = F.coalesce(sources.cast("array<string>"), F.array())
-        size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
-        content = whole_text() if "text" in docs.columns else size
+        content = [whole_text()] if "text" in docs.columns else []
+        if size is None:
+            size = word_count()
+        else:
+            size = F.greatest(size.cast("long"), F.lit(0))
+            content.append(size)
         self._docs = docs
         self._measures = [
             F.sort_array(F.array_distinct(names)).alias("pattern"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), content).alias("rank"),
+            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), *content).alias("rank"),
             size.alias("size"),
         ]
         self._measured = materialize(docs.select("doc_id", *self._measures))
@@ -133,8 +138,11 @@ class Mixer:
         return self._docs.sparkSession.createDataFrame(pa.Table.from_pylist(cuts, _CUTS))
 
     def _stops(self, cuts: DataFrame) -> DataFrame:
-        """Turn each cut's rest into the rank of the last document that lies mostly before it."""
-        sliced = self._measured.withColumn("slice", self._slice)
+        """Turn each cut's rest into the ``last`` rank with a row that lies mostly before it.
+
+        ``last`` also tells how many ``rows`` have that rank, and how many of them are ``taken``.
+        """
+        sliced = self._measured.where(F.col("size") > 0).withColumn("slice", self._slice)
         slices = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
         before = F.sum("size").over(Window.partitionBy("pattern").orderBy("slice")) - F.col("size")
         # One slice per cut, and ``max_patterns`` bounds the cuts.
@@ -149,26 +157,49 @@ class Mixer:
         places = (
             sliced.join(F.broadcast(cut_slices), ["pattern", "slice"])
             .groupBy(*cut, "rank")
-            .agg(F.sum("size").alias("size"))
+            .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         )
-        middle = F.sum("size").over(Window.partitionBy(*cut).orderBy("rank")) - F.col("size") / 2
-        last_rank = F.max(F.when(F.col("middle") < F.col("rest"), F.col("rank"))).alias("last_rank")
-        stop = F.struct("turn", "source", "epochs", "slice", "last_rank")
+        before = F.sum("size").over(Window.partitionBy(*cut).orderBy("rank")) - F.col("size")
+        fitting = F.ceil((F.col("rest") - before) / (F.col("size") / F.col("rows")) - 0.5)
+        last = F.max(F.when(F.col("taken") > 0, F.struct("rank", "rows", "taken"))).alias("last")
+        stop = F.struct("turn", "source", "epochs", "slice", "last")
         return (
-            places.withColumn("middle", middle)
+            places.withColumn("taken", F.least(fitting, "rows"))
             .groupBy(*cut)
-            .agg(last_rank)
+            .agg(last)
             .groupBy("pattern")
             .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
         )
 
     def _with_draws(self, rows: DataFrame, mix: Mix) -> DataFrame:
         def extend(draws: Column, stop: Column) -> Column:
-            in_rest = (self._slice < stop["slice"]) | (F.col("rank") <= stop["last_rank"])
+            rank, last = F.col("rank"), stop["last"]
+            among_last = (rank == last["rank"]) & (F.col("repeat") <= last["taken"])
+            in_rest = (self._slice < stop["slice"]) | (rank < last["rank"]) | among_last
             copies = stop["epochs"] + F.when(in_rest, 1).otherwise(0) - F.size(draws)
             return F.concat(draws, F.array_repeat(stop["source"], copies))
 
         none = F.array().cast("array<string>")
         draws = F.when(F.col("size") > 0, F.aggregate("stops", none, extend))
-        with_stops = rows.join(F.broadcast(mix.stops), "pattern", "left")
+        with_stops = _counted_off(rows, mix.stops).join(F.broadcast(mix.stops), "pattern", "left")
         return with_stops.withColumn("draws", F.coalesce(draws, none))
+
+
+def _counted_off(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``repeat``, which numbers the rows of a rank that a walk stops within; others get 1."""
+    place = ["pattern", "rank"]
+    lasts = stops.select("pattern", F.inline("stops.last"))
+    parted = F.broadcast(lasts.where(F.col("taken") < F.col("rows")).select(place))
+    if parted.isEmpty():
+        return rows.withColumn("repeat", F.lit(1))
+
+    # Each task's repeats are numbered apart, and only their counts meet.
+    origin = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    repeats = materialize(rows.join(parted, place, "left_semi").withColumns(origin))
+    lot = [*place, "task"]
+    earlier = F.sum("count").over(Window.partitionBy(place).orderBy("task")) - F.col("count")
+    lots = repeats.groupBy(lot).count().select(*lot, earlier.alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(lot).orderBy("serial"))
+    numbered = repeats.join(lots, lot).select(*rows.columns, number.alias("repeat"))
+    others = rows.join(parted, place, "left_anti")
+    return numbered.unionByName(others.withColumn("repeat", F.lit(1)))
