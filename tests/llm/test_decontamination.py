@@ -2,6 +2,8 @@
 
 from collections import Counter
 from itertools import pairwise
+from math import log2
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -75,6 +77,62 @@ def test_edited_items_are_found_with_their_exact_similarity_and_shuffled_ones_ar
         assert match.similarity == pytest.approx(len(ours & theirs) / len(ours | theirs))
 
 
+def altered_copies(words: list[str], random: Random) -> list[list[str]]:
+    """Damage made up for the test: a cut end, or one to three words changed, added or dropped."""
+    kept = len(words) * 4 // 5
+    copies = [words[:kept], words[-kept:], words[: len(words) * 2 // 3]]
+    for removed, added in ((1, ["changed"]), (0, ["added"]), (1, [])):
+        copy = words
+        for _ in range(3):
+            at = random.randrange(len(copy))
+            copy = [*copy[:at], *added, *copy[at + removed :]]
+            copies.append(copy)
+    return copies
+
+
+def best_span_by_brute_force(text: list[str], item: list[str], weights: dict[str, int]) -> tuple:
+    def weight(shingles: Counter) -> int:
+        return sum(weights.get(term, 4) for shingle in shingles.elements() for term in shingle)
+
+    theirs, spans = Counter(pairwise(item)), []
+    for shift in range(1 - len(item), len(text)):
+        start, end = max(shift, 0), min(shift + len(item), len(text))
+        ours = Counter(pairwise(text[start:end]))
+        spans.append((start, end, weight(ours & theirs) / weight(ours | theirs)))
+    return max(spans, key=lambda span: span[2])
+
+
+@pytest.mark.parametrize(
+    "search",
+    [Search(), Search(part_bytes=4000), Search(radius=0, min_similarity=0.4)],
+    ids=["whole", "in_parts", "lenient"],
+)
+def test_every_altered_item_that_is_similar_enough_is_found_at_its_best_span(spark, search):
+    random = Random(0)
+    items = {length: prose(("item", length), length).split() for length in range(15, 60)}
+    items[60] = prose("refrain", 6).split() * 5
+    holders = Counter(term for words in items.values() for term in set(words))
+    weights = {term: int(min(max(log2(len(items) / n), 1), 4)) for term, n in holders.items()}
+
+    rows, expected = [], Counter()
+    for item_id, words in items.items():
+        for copy in altered_copies(words, random):
+            before, after = (prose(random.random(), random.choice([0, 2, 30])) for _ in range(2))
+            text = [*before.split(), *copy, *after.split()]
+            start, end, similarity = best_span_by_brute_force(text, words, weights)
+            if similarity >= search.min_similarity:
+                expected[len(rows), item_id, start, end, similarity] += 1
+            rows.append((len(rows), " ".join(text)))
+    short_excerpt = items[59][:10]
+    rows.append((-1, " ".join(short_excerpt)))
+
+    listed = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    matches = benchmark_matches(documents(spark, rows), listed, search)
+    found = matches.select("doc_id", "item_id", "start", "end", "similarity").collect()
+    assert len(found) == len(expected) < len(rows)
+    assert Counter(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("part_bytes", [Search.part_bytes, 2000], ids=["whole", "in_parts"])
 def test_wording_that_all_items_share_counts_for_little(spark, part_bytes):
     instruction = prose("instruction", 40)

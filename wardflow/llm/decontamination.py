@@ -5,14 +5,19 @@ in every document gets a 64-bit SimHash; running sums make that cost the same fo
 multi-index returns every item fingerprint within a Hamming radius. Each such candidate is aligned
 with its item and verified by the weighted Jaccard similarity of their shingles.
 
+A few edits can move a fingerprint beyond any useful radius. So an index of the items' shingles adds
+every span that shares enough weight with an item to be similar enough, and to equal what the
+fingerprints found. The result is that of verifying every item at every position.
+
 A *term* is a run of letters and digits in lower case, so case, punctuation and spacing hide
-nothing. Terms weigh more the fewer items have them. A copy with the same terms is always found, and
-an edited one as long as its fingerprint stays within the radius. Documents are scanned where they
-lie, once per part of the benchmark, and never shuffled.
+nothing. Terms weigh more the fewer items have them. Documents are scanned where they lie, once per
+part of the benchmark, and never shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -28,6 +33,7 @@ from wardflow.llm.arrays import (
     ranges,
     scramble,
     segment_numbers,
+    segment_sums,
     window_hashes,
 )
 from wardflow.llm.corpus import id_and_text, row_key, whole_text
@@ -38,7 +44,7 @@ from wardflow.storage.scratch import materialize, reusable
 _MAX_WEIGHT = 4
 # An item longer than its size class is indexed by this many evenly spaced windows.
 _WINDOWS_PER_ITEM = 4
-# Window starts that are fingerprinted at once, and shingles that are verified at once.
+# Window starts that are fingerprinted at once, and shingles that are compared at once.
 _STRETCH_TERMS = 8192
 _VERIFIED_SHINGLES = 1 << 19
 
@@ -49,6 +55,9 @@ _MATCH = "item_id long, start long, end long, distance long, similarity double"
 class Search:
     """What counts as an occurrence of an item.
 
+    An occurrence is a span as long as the item, or cut short by an end of the text, that reaches
+    ``min_similarity``. Those within ``radius`` are found first and narrow the search for the rest.
+
     Items of fewer than ``min_terms`` terms, null and empty ones among them, identify no text and
     match nothing. A benchmark is indexed in parts of about ``part_bytes`` of text, which bounds
     what is collected and broadcast, and changes no result.
@@ -161,18 +170,60 @@ class _Shingles:
         starts = np.arange(len(terms) - width + 1)
         so_far = offsets_of(weights)
         self._width = width
-        self._hashes = window_hashes(terms, starts, width)
+        self.hashes = window_hashes(terms, starts, width)
         self._weights = so_far[starts + width] - so_far[starts]
 
     def within(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The span number, hash and weight of every shingle in each span."""
         counts = np.maximum(ends - starts - self._width + 1, 0)
         positions = ranges(starts, counts)
-        return segment_numbers(counts), self._hashes[positions], self._weights[positions]
+        return segment_numbers(counts), self.hashes[positions], self._weights[positions]
+
+
+class _ShingleIndex:
+    """The distinct shingles of each item, as ``codes`` into a ``vocabulary`` of their hashes.
+
+    An occurrence shares at least ``min_similarity`` of an item's ``total`` weight. The item's most
+    common shingles stay ``unlisted`` up to half of that, so the other half is always seen here.
+    """
+
+    def __init__(self, shingles: _Shingles, offsets: np.ndarray, search: Search):
+        starts, ends = offsets[:-1], offsets[1:]
+        ends = np.where(ends - starts >= search.min_terms, ends, starts)
+        item, hashes, weights = shingles.within(starts, ends)
+        bounds = item.searchsorted(np.arange(len(offsets)))
+        self.total = segment_sums(weights, bounds)
+
+        _, same, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((hashes, -uses[same], item))
+        hashes, weights = hashes[order], weights[order]
+        so_far = np.cumsum(weights) - offsets_of(self.total)[item]
+        is_common = so_far <= self.total[item] * search.min_similarity / 2
+        self.unlisted = segment_sums(weights * is_common, bounds)
+
+        entries = pd.DataFrame({"item": item, "hash": hashes, "weight": weights})
+        listed = entries[~is_common].drop_duplicates()
+        self.codes, self.vocabulary = listed["hash"].factorize()
+        self.items, self.weights = listed["item"].to_numpy(), listed["weight"].to_numpy()
+        self.offsets = self.items.searchsorted(np.arange(len(offsets)))
+
+    def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The item, position and weight of each listed one of ``hashes``, in order and in lots."""
+        codes = self.vocabulary.get_indexer(hashes)
+        known = np.flatnonzero(codes >= 0)
+        by_code = known[np.argsort(codes[known])]
+        uses = np.bincount(codes[known], minlength=len(self.vocabulary))
+        firsts, counts = offsets_of(uses)[self.codes], uses[self.codes]
+        for lot in _lots(segment_sums(counts, self.offsets)):
+            entries = np.arange(self.offsets[lot.start], self.offsets[lot.stop])
+            position = by_code[ranges(firsts[entries], counts[entries])]
+            entry = np.repeat(entries, counts[entries])
+            order = np.argsort(self.items[entry] * len(hashes) + position)
+            yield self.items[entry[order]], position[order], self.weights[entry[order]]
 
 
 class _ItemIndex:
-    """One part of the benchmark: its shingles, and a Hamming index per size class."""
+    """One part of the benchmark: its shingles, their index, and a Hamming index per size class."""
 
     def __init__(self, items: pa.Table, term_weights: _TermWeights, search: Search):
         self.search = search
@@ -183,11 +234,13 @@ class _ItemIndex:
 
         weights = term_weights.of(terms)
         self.shingles = _Shingles(terms, weights, search.shingle_terms)
+        self.by_shingle = _ShingleIndex(self.shingles, self.offsets, search)
 
         # For each window size: the index, and the item and offset of each of its fingerprints.
         self.classes: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]] = {}
         longest = self.lengths.max(initial=0)
         simhash = WindowSimHash(terms, weights, _MAX_WEIGHT * longest)
+        self.fingerprints = simhash.of(self.offsets[:-1], self.offsets[1:])
         size = max(search.min_terms, search.shingle_terms)
         while size <= longest:
             next_size = ceil(size * 1.25)
@@ -203,25 +256,24 @@ class _ItemIndex:
         return HammingIndex(simhash.of(starts, starts + size), self.search.radius), item, shift
 
 
+def _lots(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of ``sizes``: about ``_VERIFIED_SHINGLES`` each, or one greater size."""
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // _VERIFIED_SHINGLES, return_index=True)
+    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
+
+
 def _scan(index: _ItemIndex, batches: Batches) -> Batches:
     for piece in pieces(batches):
         terms, offsets = _terms(piece["text"])
         if not (index.classes and len(terms)):
             continue
         weights = index.term_weights.of(terms)
-        found = _candidates(index, terms, weights, offsets)
-        if found.empty:
-            continue
         shingles = _Shingles(terms, weights, index.search.shingle_terms)
-        lots = np.cumsum(index.lengths[found["item"]]) // _VERIFIED_SHINGLES
-        found["similarity"] = np.concatenate(
-            [_similarities(index, shingles, lot) for _, lot in found.groupby(lots)]
-        )
-        best = (
-            found[found["similarity"] >= index.search.min_similarity]
-            .sort_values(["similarity", "start", "distance"], ascending=[False, True, True])
-            .drop_duplicates(["text", "item"])
-        )
+        near = _verified(index, shingles, _within_radius(index, terms, weights, offsets))
+        others = _sharing_shingles(index, shingles, offsets, near)
+        best = _best(pd.concat([near, *(_verified(index, shingles, lot) for lot in others)]))
+        if best.empty:
+            continue
         text = best["text"].to_numpy()
         yield pa.record_batch(
             {
@@ -230,13 +282,13 @@ def _scan(index: _ItemIndex, batches: Batches) -> Batches:
                 "item_id": index.item_ids.take(best["item"].to_numpy()),
                 "start": best["start"].to_numpy() - offsets[text],
                 "end": best["end"].to_numpy() - offsets[text],
-                "distance": best["distance"].to_numpy(),
+                "distance": _distances(index, terms, weights, best),
                 "similarity": best["similarity"].to_numpy(),
             }
         )
 
 
-def _candidates(
+def _within_radius(
     index: _ItemIndex, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray
 ) -> pd.DataFrame:
     """The span of a ``text`` that an ``item`` would cover, for each window within the radius."""
@@ -253,14 +305,75 @@ def _candidates(
             # A text shorter than the window is one window.
             starts = np.flatnonzero(opens_text | (room >= size))
             ends = starts + np.minimum(room[starts], size)
-            window, entry, distance = fingerprints.within_radius(simhash.of(starts, ends))
+            window, entry, _ = fingerprints.within_radius(simhash.of(starts, ends))
             at = starts[window]
-            found.append([text[at], items[entry], positions[at] - shifts[entry], distance])
+            found.append([text[at], items[entry], positions[at] - shifts[entry]])
+    return _spans(index, offsets, *np.concatenate(found, axis=1))
+
+
+def _sharing_shingles(
+    index: _ItemIndex, shingles: _Shingles, offsets: np.ndarray, known: pd.DataFrame
+) -> Iterator[pd.DataFrame]:
+    """In lots, every span that could be an occurrence, and as good as the one that is ``known``.
 
-    text, item, start, distance = np.concatenate(found, axis=1)
+    No span is more similar to an item than the share of the item's weight that it holds.
+    """
+    listed, width = index.by_shingle, index.search.shingle_terms
+    text_of = segment_numbers(np.diff(offsets))
+    known_pairs = pd.Index(known["item"] * len(offsets) + known["text"])
+    to_reach = np.append(known["similarity"], index.search.min_similarity)
+    for hits in listed.hits(shingles.hashes):
+        in_one_text = text_of[hits[1]] == text_of[hits[1] + width - 1]
+        item, position, weight = (values[in_one_text] for values in hits)
+        pair = item * len(offsets) + text_of[position]
+        shared = (to_reach[known_pairs.get_indexer(pair)] * listed.total[item]).astype(np.int64)
+        needed = np.maximum(shared - listed.unlisted[item], 1)
+
+        # A span with a given first hit has to go on to the hit that completes the needed weight.
+        so_far = offsets_of(weight)
+        last = so_far.searchsorted(so_far[:-1] + needed) - 1
+        first = np.flatnonzero(np.append(pair, -1)[last] == pair)
+        earliest = position[last[first]] + width - index.lengths[item[first]]
+        follows = (first > 0) & (pair[first - 1] == pair[first])
+        earliest = np.where(follows, np.maximum(earliest, position[first - 1] + 1), earliest)
+        counts = np.maximum(position[first] - earliest + 1, 0)
+        hit = np.repeat(first, counts)
+        yield _spans(index, offsets, text_of[position[hit]], item[hit], ranges(earliest, counts))
+
+
+def _spans(
+    index: _ItemIndex, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, start: np.ndarray
+) -> pd.DataFrame:
+    """What each ``item`` covers of its ``text`` if it is laid there from ``start``."""
     end = np.minimum(start + index.lengths[item], offsets[text + 1])
     spans = {"text": text, "item": item, "start": np.maximum(start, offsets[text]), "end": end}
-    return pd.DataFrame({**spans, "distance": distance}).groupby(list(spans), as_index=False).min()
+    return pd.DataFrame(spans).drop_duplicates()
+
+
+def _verified(index: _ItemIndex, shingles: _Shingles, spans: pd.DataFrame) -> pd.DataFrame:
+    """The best occurrence of each item in each text among ``spans``, with its ``similarity``."""
+    similarity = np.zeros(len(spans))
+    for lot in _lots(index.lengths[spans["item"]]):
+        similarity[lot] = _similarities(index, shingles, spans.iloc[lot])
+    return _best(spans.assign(similarity=similarity)[similarity >= index.search.min_similarity])
+
+
+def _best(found: pd.DataFrame) -> pd.DataFrame:
+    ranked = found.sort_values(["similarity", "start", "end"], ascending=[False, True, True])
+    return ranked.drop_duplicates(["text", "item"])
+
+
+def _distances(
+    index: _ItemIndex, terms: np.ndarray, weights: np.ndarray, found: pd.DataFrame
+) -> np.ndarray:
+    """In how many bits each span's fingerprint differs from that of its whole item."""
+    item, start, end = (found[name].to_numpy() for name in ("item", "start", "end"))
+    lengths, fingerprints = end - start, np.zeros(len(found), np.uint64)
+    for lot in _lots(lengths):
+        positions, bounds = ranges(start[lot], lengths[lot]), offsets_of(lengths[lot])
+        simhash = WindowSimHash(terms[positions], weights[positions], _MAX_WEIGHT * lengths.max())
+        fingerprints[lot] = simhash.of(bounds[:-1], bounds[1:])
+    return np.bitwise_count(fingerprints ^ index.fingerprints[item]).astype(np.int64)
 
 
 def _similarities(index: _ItemIndex, shingles: _Shingles, found: pd.DataFrame) -> np.ndarray:
