@@ -1,7 +1,7 @@
 """Identity clusters and amendment chains against brute force, and planted duplicates."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 from string import ascii_lowercase
 
@@ -131,6 +131,37 @@ def test_strangers_on_the_same_attendance_hide_no_pair_and_change_no_score(spark
     assert len(bag(pairs, "score")) == 1
 
 
+def test_an_earlier_namesake_hides_no_pair(spark, at_either_size):
+    deliveries = [
+        seen("A", "Marigold Testwell"),
+        seen("B", "Marigold Testwell", days=30),
+        seen("C", "Marigold Testwall", days=30.25),
+    ]
+    raw = raw_table(spark, deliveries)
+    pairs = probable_duplicates(stage(raw), identity_clusters(raw))
+    scores = {(row.patient_id, row.duplicate_id): row.score for row in pairs.collect()}
+    # One site, one edit, seen together, two candidates: the log-odds are 1.5 - 1.25 + 1.5 - ln 2.
+    assert scores == {("B", "C"): pytest.approx(0.742, abs=0.001)}
+
+
+def test_ids_are_compared_where_they_were_seen_closest_together(spark):
+    visits = [
+        seen("B", "Marigold Testwell", days, event_id=f"e{days}", attendance_id=f"visit {days}")
+        for days in (0, 29, 31, 60)
+    ]
+    raw = raw_table(spark, [*visits, seen("C", "Marigold Testwall", 30.75, source_system="SOUTH")])
+    pairs = probable_duplicates(stage(raw), identity_clusters(raw))
+    assert bag(pairs, "patient_id", "duplicate_id", "mins_apart") == {("C", "B", 6 * 60): 1}
+
+
+def test_someone_seen_between_two_others_hides_no_pair(spark):
+    deliveries = [
+        seen(patient, "Alexander Mock", days=n / 100, attendance_id="shared")
+        for n, patient in enumerate("ABCDE")
+    ]
+    assert suggestions(spark, deliveries) == set(map(frozenset, combinations("ABCDE", 2)))
+
+
 def test_a_name_that_hundreds_share_is_no_evidence(spark, as_if_large):
     assert suggestions(spark, [seen(f"P{n}", "Common Name", days=n) for n in range(300)]) == set()
 

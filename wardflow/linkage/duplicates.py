@@ -2,8 +2,9 @@
 
 People are sorted into blocks whose members all have similar names: names one slip apart, at one
 site or anywhere, and within one attendance also names two slips apart or with a word in common.
-Each member is compared with its block's representative, the one first seen. That connects a block
-of any size with one comparison per member, and a stranger, who is in other blocks, hides no pair.
+Any two members of a block are compared where they were seen closest together, so that neither a
+third person nor an earlier visit hides a pair. A score falls with the size of its block, which
+bounds the work: no pairs are formed in a block where even a perfect match would score too little.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from wardflow.functions.keys import is_blank, is_stand_in
 from wardflow.functions.names import edits_between, forename_and_surname, simplified, spelling_keys
 from wardflow.operators.joins import having_keys, stored_lookup
 from wardflow.operators.latest import latest_by
+from wardflow.operators.ordered import previous, stored_in_order
 from wardflow.schema import MISSING_VALUE_TEXTS
 from wardflow.storage.scratch import materialize, reusable
 
@@ -34,7 +36,7 @@ def probable_duplicates(
 ) -> DataFrame:
     """Pairs of ids from different ``clusters``, with the evidence and a ``score`` from 0 to 1."""
     sightings = _sightings(staged, clusters)
-    pairs = _with_representatives(_block_members(sightings))
+    pairs = _closest_sightings(_with_partners(_block_members(sightings), min_score))
     # Common names only lower a score, so they are looked up for the pairs that would pass without.
     hopeful = materialize(pairs.where(_score(namesakes=F.lit(0)) >= min_score).distinct())
     scored = _with_namesakes(hopeful, sightings).withColumn("score", _score(F.col("namesakes")))
@@ -42,15 +44,36 @@ def probable_duplicates(
     return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
 
 
-def _with_representatives(members: DataFrame) -> DataFrame:
-    """Each member of a block paired with the one who was seen first."""
+def _with_partners(members: DataFrame, min_score: float) -> DataFrame:
+    """Each sighting once per ``pair`` of its own and another cluster's name that could pass.
+
+    A pair that shares several blocks in one ``place`` has the ``candidates`` of the smallest.
+    """
     block = ["evidence", "block"]
-    firsts = members.groupBy(block).agg(
-        F.min("person").alias("other"), F.count("*").alias("members")
+    sizes = members.groupBy(block).agg((F.count_distinct("cluster_id") - 1).alias("candidates"))
+    at_best = sizes.withColumns({"name_edits": F.lit(0), "mins_apart": F.lit(0)})
+    can_pass = (F.col("candidates") > 0) & (_score(namesakes=F.lit(0)) >= min_score)
+    hopeful = materialize(at_best.where(can_pass).select(sizes.columns))
+    compared = materialize(members.join(hopeful, block))
+
+    own = F.struct("person.cluster_id", "person.patient_name")
+    partners = compared.select(*block, own.alias("partner")).distinct()
+    return (
+        compared.join(partners, block)
+        .where(F.col("cluster_id") != F.col("partner.cluster_id"))
+        .groupBy("evidence", "place", F.sort_array(F.array(own, "partner")).alias("pair"), "person")
+        .agg(F.min("candidates").alias("candidates"))
     )
+
+
+def _closest_sightings(partnered: DataFrame) -> DataFrame:
+    """Each pair's two closest sightings, the earlier first. They adjoin on the pair's timeline."""
+    pair = ["evidence", "place", "pair"]
     person, other = F.col("person"), F.col("other")
-    pairs = stored_lookup(members, firsts, block).where(person != other)
-    return pairs.select(
+    timelines = stored_in_order(partnered, pair, ["person"]).scan(other=previous("person")).rows()
+    meetings = timelines.where(person["cluster_id"] != other["cluster_id"])
+    mins_apart = minutes_between(other["seen_ts"], person["seen_ts"])
+    return latest_by(meetings.withColumn("closeness", -mins_apart), pair, ["closeness"]).select(
         F.least(person["cluster_id"], other["cluster_id"]).alias("cluster_a"),
         F.greatest(person["cluster_id"], other["cluster_id"]).alias("cluster_b"),
         other["patient_id"].alias("patient_id"),
@@ -59,8 +82,8 @@ def _with_representatives(members: DataFrame) -> DataFrame:
         person["patient_name"].alias("duplicate_name"),
         "evidence",
         edits_between(person["name"], other["name"], _MAX_EDITS).alias("name_edits"),
-        minutes_between(other["seen_ts"], person["seen_ts"]).alias("mins_apart"),
-        (F.col("members") - 1).alias("candidates"),
+        mins_apart.alias("mins_apart"),
+        "candidates",
     )
 
 
@@ -112,12 +135,11 @@ def _sightings(staged: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _block_members(sightings: DataFrame) -> DataFrame:
-    """One row per block and cluster in it, with that cluster's first sighting there."""
+    """One row per block and sighting in it, with the site or attendance that is its ``place``."""
     person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
     people = sightings.withColumn("person", person)
     members = _shared(_in_name_blocks(people), "block").unionByName(_in_attendance_blocks(people))
-    firsts = members.groupBy("evidence", "block", "cluster_id").agg(F.min("person").alias("person"))
-    return materialize(firsts)
+    return materialize(members)
 
 
 def _in_name_blocks(people: DataFrame) -> DataFrame:
@@ -131,8 +153,10 @@ def _in_name_blocks(people: DataFrame) -> DataFrame:
     }
     return materialize(
         in_families.withColumns(blocks)
-        .unpivot(["cluster_id", "person"], list(blocks), "evidence", "block")
+        .unpivot(["cluster_id", "person", "source_system"], list(blocks), "evidence", "block")
         .dropna(subset="block")
+        .withColumn("place", F.when(F.col("evidence") == "same_site", F.col("source_system")))
+        .drop("source_system")
     )
 
 
@@ -147,6 +171,7 @@ def _in_attendance_blocks(people: DataFrame) -> DataFrame:
         "person",
         F.lit("same_attendance").alias("evidence"),
         F.xxhash64(attendance, "key").alias("block"),
+        attendance.alias("place"),
     )
 
 
