@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bag, delivery, frame, raw_table, settings
+from wardflow.linkage import duplicates
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
 from wardflow.plans.staging import stage
 from wardflow.storage.days import DayFolders
@@ -99,3 +100,24 @@ def test_a_day_that_is_changed_often_keeps_few_files(spark, tmp_path, monkeypatc
         table.replace_keys({str(at().date())}, new.select("id"), new, {"batch": number})
         assert len(table.read().inputFiles()) <= 2
     assert_same_rows(table.read(), events)
+
+
+def test_people_with_similar_but_common_names_are_never_paired(spark, monkeypatch):
+    # Made-up names: each forename goes with both of two surnames that are one letter apart.
+    forenames = ("Ada", "Boris", "Clement", "Dorothea", "Eugen", "Filomena")
+    names = [f"{first} {last}" for first in forenames for last in ("Marlow", "Barlow")]
+    names += ["Quentin Ashby", "Quentin Ashbi"]
+    raw = raw_table(
+        spark, [delivery(n, attendance_id=n, patient_id=n, patient_name=n) for n in names]
+    )
+    clusters = raw.select("patient_id", F.col("patient_id").alias("cluster_id"))
+    compared, compare = set(), duplicates._closest_sightings
+
+    def noting(partnered):
+        compared.update(bag(partnered.select("person.patient_id")))
+        return compare(partnered)
+
+    monkeypatch.setattr(duplicates, "_closest_sightings", noting)
+    found = duplicates.probable_duplicates(stage(raw), clusters)
+    assert bag(found, "patient_id", "duplicate_id") == {("Quentin Ashbi", "Quentin Ashby"): 1}
+    assert compared == {"Quentin Ashbi", "Quentin Ashby"}

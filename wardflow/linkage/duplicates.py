@@ -3,21 +3,24 @@
 People are sorted into blocks whose members all have similar names: names one slip apart, at one
 site or anywhere, and within one attendance also names two slips apart or with a word in common.
 Any two members of a block are compared where they were seen closest together, so that neither a
-third person nor an earlier visit hides a pair. A score falls with the size of its block, which
-bounds the work: no pairs are formed in a block where even a perfect match would score too little.
+third person nor an earlier visit hides a pair. A score falls with the size of its block and with how
+common the names are, which bounds the work: blocks and pairs that would score too little even if
+their people were seen together are dropped before any sightings are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import minutes_between
 from wardflow.functions.keys import is_blank, is_stand_in
 from wardflow.functions.names import edits_between, forename_and_surname, simplified, spelling_keys
-from wardflow.operators.joins import having_keys, stored_lookup
+from wardflow.operators.joins import having_keys, lookup, stored_lookup
 from wardflow.operators.latest import latest_by
 from wardflow.operators.ordered import previous, stored_in_order
+from wardflow.operators.screen import candidates
+from wardflow.operators.skew import measure_grouping
 from wardflow.schema import MISSING_VALUE_TEXTS
-from wardflow.storage.scratch import materialize, reusable
+from wardflow.storage.scratch import materialize
 
 # Weights of evidence, as log-odds that two ids are one person.
 _BLOCK_WEIGHTS = {"same_attendance": 5.0, "same_site": 1.5, "name_only": 0.5}
@@ -29,6 +32,7 @@ _DOUBT_PER_NAMESAKE = 100
 _DOUBT_PER_NEAR_NAMESAKE = 1000
 # Names further apart than this count as different names, however much further.
 _MAX_EDITS = 6
+_KEYS_PER_NAME = 30
 
 
 def probable_duplicates(
@@ -36,10 +40,11 @@ def probable_duplicates(
 ) -> DataFrame:
     """Pairs of ids from different ``clusters``, with the evidence and a ``score`` from 0 to 1."""
     sightings = _sightings(staged, clusters)
-    pairs = _closest_sightings(_with_partners(_block_members(sightings), min_score))
-    # Common names only lower a score, so they are looked up for the pairs that would pass without.
-    hopeful = materialize(pairs.where(_score(namesakes=F.lit(0)) >= min_score).distinct())
-    scored = _with_namesakes(hopeful, sightings).withColumn("score", _score(F.col("namesakes")))
+    names = _names(sightings)
+    pairs = _closest_sightings(
+        _with_partners(_block_members(sightings, names, min_score), min_score)
+    )
+    scored = pairs.withColumn("score", _score(F.col("namesakes")))
     likely = scored.where(F.col("score") >= min_score)
     return latest_by(likely, ["cluster_a", "cluster_b"], ["score"]).drop("cluster_a", "cluster_b")
 
@@ -50,22 +55,41 @@ def _with_partners(members: DataFrame, min_score: float) -> DataFrame:
     A pair that shares several blocks in one ``place`` has the ``candidates`` of the smallest.
     """
     block = ["evidence", "block"]
-    sizes = members.groupBy(block).agg((F.count_distinct("cluster_id") - 1).alias("candidates"))
-    at_best = sizes.withColumns({"name_edits": F.lit(0), "mins_apart": F.lit(0)})
-    can_pass = (F.col("candidates") > 0) & (_score(namesakes=F.lit(0)) >= min_score)
-    hopeful = materialize(at_best.where(can_pass).select(sizes.columns))
-    compared = materialize(members.join(hopeful, block))
+    sizes = members.groupBy(block).agg(
+        (F.count_distinct("cluster_id") - 1).alias("candidates"),
+        F.min("namesakes").alias("namesakes"),
+        F.min("least_edits").alias("name_edits"),
+    )
+    hopeful = _able_to_pass(sizes.where(F.col("candidates") > 0), min_score)
+    hopeful = materialize(hopeful.select(*block, "candidates"))
+    compared = materialize(candidates(members, hopeful.select(block)).join(hopeful, block))
 
     own = F.struct("person.cluster_id", "person.patient_name")
-    partners = compared.select(*block, own.alias("partner")).distinct()
-    return (
+    partners = compared.select(
+        *block,
+        own.alias("partner"),
+        F.col("person.name").alias("partner_name"),
+        F.col("namesakes").alias("partner_namesakes"),
+    ).distinct()
+    pairs = (
         compared.join(partners, block)
         .where(F.col("cluster_id") != F.col("partner.cluster_id"))
+        .withColumn("namesakes", F.least("namesakes", "partner_namesakes"))
+    )
+    edits = edits_between(F.col("person.name"), F.col("partner_name"), _MAX_EDITS)
+    return (
+        _able_to_pass(pairs.withColumn("name_edits", edits), min_score)
         .groupBy("evidence", "place", F.sort_array(F.array(own, "partner")).alias("pair"), "person")
-        .agg(F.min("candidates").alias("candidates"))
+        .agg(F.min("candidates").alias("candidates"), F.min("namesakes").alias("namesakes"))
     )
 
 
+def _able_to_pass(rows: DataFrame, min_score: float) -> DataFrame:
+    """The rows that would reach ``min_score`` if their people were seen at the same moment."""
+    at_best = rows.withColumn("mins_apart", F.lit(0))
+    return at_best.where(_score(F.col("namesakes")) >= min_score).drop("mins_apart")
+
+
 def _closest_sightings(partnered: DataFrame) -> DataFrame:
     """Each pair's two closest sightings, the earlier first. They adjoin on the pair's timeline."""
     pair = ["evidence", "place", "pair"]
@@ -84,25 +108,24 @@ def _closest_sightings(partnered: DataFrame) -> DataFrame:
         edits_between(person["name"], other["name"], _MAX_EDITS).alias("name_edits"),
         mins_apart.alias("mins_apart"),
         "candidates",
+        "namesakes",
     )
 
 
-def _with_namesakes(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Add how many strangers would bear the rarer of the two names if its parts met by chance."""
+def _names(sightings: DataFrame) -> DataFrame:
+    """Each name with its ``namesakes``: strangers who would bear it if its parts met by chance."""
     people = F.approx_count_distinct("cluster_id")
     everyone = sightings.agg(people).first()[0]
     parts = sightings.withColumn("part", F.explode(forename_and_surname("patient_name")))
     shares = parts.groupBy("part").agg(F.try_divide(people - 1, F.lit(everyone)).alias("share"))
 
-    both = F.array_distinct(F.array("patient_name", "duplicate_name"))
-    names = pairs.withColumn("either_name", F.explode(both))
-    borne = names.withColumn("part", F.explode(forename_and_surname("either_name")))
-    return (
-        stored_lookup(borne, shares, ["part"])
-        .groupBy(*names.columns)
+    names = sightings.select("patient_name").distinct()
+    borne = names.withColumn("part", F.explode(forename_and_surname("patient_name")))
+    return materialize(
+        stored_lookup(borne, materialize(shares), ["part"])
+        .groupBy("patient_name")
         .agg((F.product("share") * everyone).alias("namesakes"))
-        .groupBy(*pairs.columns)
-        .agg(F.min("namesakes").alias("namesakes"))
+        .withColumn("name", simplified(F.col("patient_name")))
     )
 
 
@@ -134,41 +157,57 @@ def _sightings(staged: DataFrame, clusters: DataFrame) -> DataFrame:
     return materialize(simple).where(F.col("name") != "")
 
 
-def _block_members(sightings: DataFrame) -> DataFrame:
-    """One row per block and sighting in it, with the site or attendance that is its ``place``."""
-    person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
-    people = sightings.withColumn("person", person)
-    members = _shared(_in_name_blocks(people), "block").unionByName(_in_attendance_blocks(people))
-    return materialize(members)
+def _block_members(sightings: DataFrame, names: DataFrame, min_score: float) -> DataFrame:
+    """One row per block and sighting in it, with the site or attendance that is its ``place``.
 
+    A pair that no smaller block holds has names that are ``least_edits`` apart or more.
+    """
+    named = sightings.withColumn("name_id", F.xxhash64("name"))
+    attendance = F.col("attendance_id")
+    is_usable = ~is_blank(attendance) & ~is_stand_in(attendance)
+    booked = _shared(named.where(is_usable), "attendance_id")
+    own_families = _shared(named, "name_id").withColumn("family", F.col("name_id"))
+    families = own_families.unionByName(_related_names(names, min_score))
 
-def _in_name_blocks(people: DataFrame) -> DataFrame:
-    named, family = people.withColumn("name_id", F.xxhash64("name")), F.col("family")
-    in_families = named.withColumn("family", F.col("name_id")).unionByName(
-        named.join(_related_names(named), "name_id")
-    )
+    def people(keys: DataFrame) -> DataFrame:
+        found = materialize(having_keys(candidates(named, keys), keys))
+        rarities = candidates(names, found.select("patient_name")).drop("name")
+        person = F.struct("seen_ts", "cluster_id", "patient_id", "patient_name", "name")
+        rated = lookup(found, rarities, measure_grouping(found, ["patient_name"]))
+        return rated.withColumn("person", person)
+
+    in_families = people(families.select("name_id")).join(families, "name_id")
+    in_attendances = materialize(_in_attendance_blocks(people(booked)))
+    return _in_name_blocks(in_families).unionByName(in_attendances)
+
+
+def _in_name_blocks(in_families: DataFrame) -> DataFrame:
+    family = F.col("family")
     blocks = {
         "same_site": F.when(F.isnotnull("source_system"), F.xxhash64(family, "source_system")),
         "name_only": family,
     }
-    return materialize(
-        in_families.withColumns(blocks)
-        .unpivot(["cluster_id", "person", "source_system"], list(blocks), "evidence", "block")
+    carried = ["cluster_id", "person", "namesakes", "least_edits", "source_system"]
+    members = in_families.withColumn("least_edits", (family != F.col("name_id")).cast("int"))
+    return (
+        materialize(members.select(*carried, family))
+        .withColumns(blocks)
+        .unpivot(carried, list(blocks), "evidence", "block")
         .dropna(subset="block")
         .withColumn("place", F.when(F.col("evidence") == "same_site", F.col("source_system")))
         .drop("source_system")
     )
 
 
-def _in_attendance_blocks(people: DataFrame) -> DataFrame:
+def _in_attendance_blocks(booked: DataFrame) -> DataFrame:
     attendance = F.col("attendance_id")
-    is_usable = ~is_blank(attendance) & ~is_stand_in(attendance)
-    booked = _shared(people.where(is_usable), "attendance_id")
     words = F.transform(forename_and_surname("patient_name"), lambda w: F.xxhash64(simplified(w)))
     keys = F.concat(spelling_keys(F.col("name"), two_slips=True), words)
     return booked.withColumn("key", F.explode_outer(keys)).select(
         "cluster_id",
         "person",
+        "namesakes",
+        F.lit(0).alias("least_edits"),
         F.lit("same_attendance").alias("evidence"),
         F.xxhash64(attendance, "key").alias("block"),
         attendance.alias("place"),
@@ -176,18 +215,33 @@ def _in_attendance_blocks(people: DataFrame) -> DataFrame:
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The few rows whose ``key`` is that of more than one person."""
+    """The few values of ``key`` that more than one person has."""
     cluster = F.xxhash64("cluster_id")
     sharing = rows.groupBy(key).agg((F.min(cluster) != F.max(cluster)).alias("is_shared"))
-    return having_keys(rows, materialize(sharing.where("is_shared").select(key)))
-
-
-def _related_names(named: DataFrame) -> DataFrame:
-    """Each ``name_id`` with every ``family`` it is in: a set of names that share a spelling key."""
-    names = named.select("name_id", "name").distinct()
-    spelled = names.select("name_id", F.explode_outer(spelling_keys(F.col("name"))).alias("key"))
-    spellings = materialize(spelled)
-    family = F.bit_xor("name_id").alias("family")
-    sets = spellings.groupBy("key").agg(family, F.count("*").alias("n"))
-    related = spellings.join(reusable(sets.where(F.col("n") > 1)), "key")
-    return related.select("name_id", "family").distinct()
+    return materialize(sharing.where("is_shared").select(key))
+
+
+def _related_names(names: DataFrame, min_score: float) -> DataFrame:
+    """Each ``name_id`` with every ``family`` it is in: a set of names that share a spelling key.
+
+    Two different names can pass only if one is rare, so families without a rare one are left out.
+    """
+    rarities = names.groupBy("name").agg(F.min("namesakes").alias("namesakes"))
+    spelled = materialize(rarities).select(
+        F.xxhash64("name").alias("name_id"),
+        "namesakes",
+        F.explode_outer(spelling_keys(F.col("name"))).alias("key"),
+    )
+    at_best = {"evidence": "same_site", "name_edits": 1, "candidates": 1, "mins_apart": 0}
+    spellings = spelled.withColumns({name: F.lit(value) for name, value in at_best.items()}).select(
+        "name_id", "key", (_score(F.col("namesakes")) >= min_score).alias("is_rare")
+    )
+    # Each name has a key once, however many people bear it.
+    alike = Window.partitionBy("key")
+    near_rare = candidates(spellings, spellings.where("is_rare").select("key"), _KEYS_PER_NAME)
+    related = near_rare.select(
+        "name_id",
+        F.bit_xor("name_id").over(alike).alias("family"),
+        ((F.count("*").over(alike) > 1) & F.max("is_rare").over(alike)).alias("matters"),
+    )
+    return materialize(related.where("matters").drop("matters").distinct())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import stored_lookup
+from wardflow.operators.screen import candidates
 from wardflow.schema import UNIDENTIFIED_PATIENT
 from wardflow.storage.scratch import reusable
 
@@ -40,5 +41,6 @@ def _correction_links(raw: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("least_id"), F.max("patient_id").alias("greatest_id"))
         .where(F.col("least_id") != F.col("greatest_id"))
     )
-    links = deliveries.join(rekeyed, event).select("least_id", "patient_id")
+    corrected = candidates(deliveries, rekeyed.select(event)).join(rekeyed, event)
+    links = corrected.select("least_id", "patient_id")
     return links.where(F.col("least_id") != F.col("patient_id")).distinct()

@@ -6,7 +6,7 @@ from wardflow.linkage.amendments import amendment_roots
 from wardflow.linkage.duplicates import probable_duplicates
 from wardflow.linkage.identity import identity_clusters, keyed_by_person
 from wardflow.plans.queries import attendance_outcomes
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage_stored
 from wardflow.reports.patients import linked_attendances
 from wardflow.sources.snapshot import Snapshot, raw_events
 
@@ -19,7 +19,7 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient ids that are probably one person, where no correction links them yet."""
     raw = raw_events(spark, data_dir)
-    return probable_duplicates(stage(raw), identity_clusters(raw))
+    return probable_duplicates(stage_stored(raw), identity_clusters(raw))
 
 
 def reattendances_by_person(spark: SparkSession, data_dir: str) -> DataFrame:

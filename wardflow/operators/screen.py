@@ -19,17 +19,23 @@ _MAX_BITMAPS = 4096
 _INPUT_BYTES_PER_BITMAP = 128 << 10
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may match a row of ``keys``, null matching null, and those that cannot."""
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, fan_out: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys``, null matching null, and those that cannot.
+
+    ``fan_out`` tells how many of ``rows`` come from one stored row, if they have been exploded.
+    """
     # Equal values of different types have different hashes.
-    if is_small(rows) or rows.select(keys.columns).dtypes != keys.dtypes:
+    if is_small(rows, fan_out) or rows.select(keys.columns).dtypes != keys.dtypes:
         return rows, rows.limit(0)
-    return _split(rows, keys.columns, keys.select(F.xxhash64(*keys.columns).alias("_hash")))
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
+    return _split(rows, keys.columns, hashes, fan_out)
 
 
-def candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def candidates(rows: DataFrame, keys: DataFrame, fan_out: int = 1) -> DataFrame:
     """All rows that match a row of ``keys``, and few others."""
-    return split_by_keys(rows, keys)[0]
+    return split_by_keys(rows, keys, fan_out)[0]
 
 
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -40,8 +46,11 @@ def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return _split(rows, keys, counts.where(F.col("count") > 1))
 
 
-def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    count = min(1 << (input_bytes(rows) // _INPUT_BYTES_PER_BITMAP).bit_length(), _MAX_BITMAPS)
+def _split(
+    rows: DataFrame, keys: Sequence[str], hashes: DataFrame, fan_out: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    needed = input_bytes(rows) * fan_out // _INPUT_BYTES_PER_BITMAP
+    count = min(1 << needed.bit_length(), _MAX_BITMAPS)
     place = {
         "_bitmap_no": F.shiftright("_hash", _POSITION_BITS).bitwiseAND(count - 1),
         "_position": F.col("_hash").bitwiseAND((1 << _POSITION_BITS) - 1),

@@ -17,6 +17,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, fan_out: int = 1) -> bool:
     limit = rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+    return input_bytes(rows) * fan_out < int(limit)
