@@ -13,7 +13,7 @@ from wardflow.operators.screen import candidates, split_by_keys, split_repeated
 from wardflow.plans.staging import stage
 from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
-from wardflow.storage.sizes import SMALL_INPUT_BYTES
+from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.warehouse.event_store import EventStore
 
 EVENTS, ID_BYTES = 1000, 2000
@@ -121,3 +121,7 @@ def test_people_with_similar_but_common_names_are_never_paired(spark, monkeypatc
     found = duplicates.probable_duplicates(stage(raw), clusters)
     assert bag(found, "patient_id", "duplicate_id") == {("Quentin Ashbi", "Quentin Ashby"): 1}
     assert compared == {"Quentin Ashbi", "Quentin Ashby"}
+
+
+def test_day_folders_take_less_room_than_the_text_of_their_ids(store):
+    assert input_bytes(store.staged.read()) < 0.7 * ALL_IDS
