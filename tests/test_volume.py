@@ -125,3 +125,11 @@ def test_people_with_similar_but_common_names_are_never_paired(spark, monkeypatc
 
 def test_day_folders_take_less_room_than_the_text_of_their_ids(store):
     assert input_bytes(store.staged.read()) < 0.7 * ALL_IDS
+
+
+def test_looking_up_an_attendance_shuffles_no_others_of_its_day(spark, tmp_path, history):
+    wanted = raw_table(spark, [delivery("wanted", attendance_id="A2")])
+    store = EventStore(spark, str(tmp_path), found_by=["attendance_id"])
+    store.apply(history.union(wanted))
+    with shuffling_under(spark, ALL_IDS / 10):
+        assert_same_rows(store.staged.having(wanted.select("attendance_id")), stage(wanted))
