@@ -133,3 +133,12 @@ def test_looking_up_an_attendance_shuffles_no_others_of_its_day(spark, tmp_path,
     store.apply(history.union(wanted))
     with shuffling_under(spark, ALL_IDS / 10):
         assert_same_rows(store.staged.having(wanted.select("attendance_id")), stage(wanted))
+
+
+def test_looking_up_a_patients_day_shuffles_no_other_patient(spark, tmp_path, history):
+    wanted = raw_table(spark, [delivery("wanted", patient_id="P2")])
+    store = EventStore(spark, str(tmp_path))
+    store.apply(history.union(wanted))
+    days = frame(spark, "patient_key string, day string", [("P2", str(at().date()))])
+    with shuffling_under(spark, ALL_IDS / 10):
+        assert_same_rows(store.staged.on_days(days), stage(wanted))
