@@ -14,7 +14,9 @@ from wardflow.plans.staging import stage
 from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
+from wardflow.storage.table import Table
 from wardflow.warehouse.event_store import EventStore
+from wardflow.warehouse.merge import withdraw_loads
 
 EVENTS, ID_BYTES = 1000, 2000
 ALL_IDS = EVENTS * ID_BYTES
@@ -142,3 +144,12 @@ def test_looking_up_a_patients_day_shuffles_no_other_patient(spark, tmp_path, hi
     days = frame(spark, "patient_key string, day string", [("P2", str(at().date()))])
     with shuffling_under(spark, ALL_IDS / 10):
         assert_same_rows(store.staged.on_days(days), stage(wanted))
+
+
+def test_withdrawing_a_load_shuffles_only_its_events(spark, tmp_path, store, history, batch):
+    raw = Table(spark, f"{tmp_path}/raw")
+    raw.append(history.union(batch))
+    store.apply(batch)
+    with shuffling_under(spark, ALL_IDS / 10):
+        actions = bag(withdraw_loads(raw, store, at(days=2), at(days=3)), "action")
+    assert actions == {"reverted": 1, "removed": 1}
