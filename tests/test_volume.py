@@ -7,7 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bag, delivery, frame, raw_table, settings
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    delivery,
+    frame,
+    raw_table,
+    settings,
+    shared_folder,
+)
 from wardflow.linkage import duplicates
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
 from wardflow.plans.staging import stage
@@ -15,6 +24,8 @@ from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.storage.table import Table
+from wardflow.streaming.job import StreamJob
+from wardflow.streaming.replay import replay
 from wardflow.warehouse.event_store import EventStore
 from wardflow.warehouse.merge import withdraw_loads
 
@@ -153,3 +164,15 @@ def test_withdrawing_a_load_shuffles_only_its_events(spark, tmp_path, store, his
     with shuffling_under(spark, ALL_IDS / 10):
         actions = bag(withdraw_loads(raw, store, at(days=2), at(days=3)), "action")
     assert actions == {"reverted": 1, "removed": 1}
+
+
+def test_replayed_history_takes_less_room_than_the_text_of_its_ids(spark, tmp_path, history):
+    sizes = []
+
+    class Weighing(StreamJob):
+        def process(self, batch, progress):
+            sizes.append(sum(map(size_if_present, tmp_path.rglob("*.parquet"))))
+
+    with settings(spark, shared_folder(str(tmp_path))):
+        replay(history, Weighing(str(tmp_path)), deliveries=1)
+    assert 0 < max(sizes) < 0.7 * ALL_IDS
