@@ -27,7 +27,7 @@ from wardflow.storage.table import Table
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
 from wardflow.warehouse.event_store import EventStore
-from wardflow.warehouse.merge import withdraw_loads
+from wardflow.warehouse.merge import merge_events, withdraw_loads
 
 EVENTS, ID_BYTES = 1000, 2000
 ALL_IDS = EVENTS * ID_BYTES
@@ -176,3 +176,9 @@ def test_replayed_history_takes_less_room_than_the_text_of_its_ids(spark, tmp_pa
     with settings(spark, shared_folder(str(tmp_path))):
         replay(history, Weighing(str(tmp_path)), deliveries=1)
     assert 0 < max(sizes) < 0.7 * ALL_IDS
+
+
+def test_a_merge_labels_unchanged_events_without_shuffling_them(spark, store, batch):
+    with shuffling_under(spark, ALL_IDS / 10):
+        actions = bag(merge_events(store, batch), "action")
+    assert actions == {"inserted": 1, "updated": 1, "unchanged": EVENTS - 1}

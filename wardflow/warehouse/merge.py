@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.diff import SIGN
 from wardflow.operators.joins import null_safe_join
+from wardflow.operators.screen import split_by_keys
 from wardflow.plans.attendances import Milestones, milestone_columns, milestone_times
 from wardflow.plans.staging import stage_without_names
 from wardflow.schema import MILESTONES
@@ -73,4 +74,6 @@ def _with_last_action(events: DataFrame, store: EventStore, changed: str) -> Dat
     went, came = F.min(SIGN) < 0, F.max(SIGN) > 0
     action = F.when(went & came, changed).when(went, "removed").otherwise("inserted")
     actions = change.groupBy("event_id").agg(action.alias("action"))
-    return null_safe_join(events, actions, ["event_id"], "left").fillna("unchanged", "action")
+    touched, others = split_by_keys(events, change.select("event_id"))
+    labelled = null_safe_join(touched, actions, ["event_id"], "left")
+    return labelled.unionByName(others, allowMissingColumns=True).fillna("unchanged", "action")
