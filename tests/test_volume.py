@@ -28,6 +28,7 @@ from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
 from wardflow.warehouse.event_store import EventStore
 from wardflow.warehouse.merge import merge_events, withdraw_loads
+from wardflow.warehouse.models import STAGED_EVENTS
 
 EVENTS, ID_BYTES = 1000, 2000
 ALL_IDS = EVENTS * ID_BYTES
@@ -182,3 +183,10 @@ def test_a_merge_labels_unchanged_events_without_shuffling_them(spark, store, ba
     with shuffling_under(spark, ALL_IDS / 10):
         actions = bag(merge_events(store, batch), "action")
     assert actions == {"inserted": 1, "updated": 1, "unchanged": EVENTS - 1}
+
+
+def test_a_build_stages_events_delivered_once_without_shuffling_them(spark, history, batch):
+    raw = history.union(batch)
+    with shuffling_under(spark, ALL_IDS / 10):
+        staged = STAGED_EVENTS.plan(raw).toArrow()
+    assert_same_rows(staged, stage(raw))

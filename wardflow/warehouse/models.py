@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.plans.facts import attendance_fact, event_fact
 from wardflow.plans.patients import patient_dimension
-from wardflow.plans.staging import stage
+from wardflow.plans.staging import stage_stored
 from wardflow.schema import ARRIVAL, HOME, REVIEW, TRIAGE
 
 RAW = "raw"
@@ -47,7 +47,7 @@ STAGED_EVENTS = Model(
     "staging",
     "The most recently recorded version of every event, in standard letter case.",
     depends_on=[RAW],
-    plan=stage,
+    plan=stage_stored,
     reads=[RAW],
     select="SELECT * FROM {staged}",
     checked_as="stage_events",
