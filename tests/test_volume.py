@@ -26,6 +26,7 @@ from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.storage.table import Table
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
+from wardflow.warehouse.build import Warehouse
 from wardflow.warehouse.event_store import EventStore
 from wardflow.warehouse.merge import merge_events, withdraw_loads
 from wardflow.warehouse.models import STAGED_EVENTS
@@ -190,3 +191,9 @@ def test_a_build_stages_events_delivered_once_without_shuffling_them(spark, hist
     with shuffling_under(spark, ALL_IDS / 10):
         staged = STAGED_EVENTS.plan(raw).toArrow()
     assert_same_rows(staged, stage(raw))
+
+
+def test_a_stored_model_takes_less_room_than_the_text_of_its_ids(spark, tmp_path, history):
+    table = Warehouse.at(spark, str(tmp_path)).tables[STAGED_EVENTS.name]
+    table.replace(stage(history))
+    assert input_bytes(table.read()) < 0.7 * ALL_IDS

@@ -14,7 +14,7 @@ from wardflow.quality.checks import ERROR, Check, has_errors, run_checks
 from wardflow.session import concurrently
 from wardflow.storage.filesystem import FileSystem
 from wardflow.storage.scratch import scratch_folder, scratch_scope
-from wardflow.storage.table import Progress, Table
+from wardflow.storage.table import DenseTable, Progress, Table
 from wardflow.warehouse.catalog import Catalog
 from wardflow.warehouse.models import MODELS, RAW, STAGED_EVENTS, Model
 
@@ -33,7 +33,7 @@ class Warehouse:
     def at(cls, spark: SparkSession, root: str, prefix: str = "") -> "Warehouse":
         stored = (model for model in MODELS if model.plan)
         return cls(
-            tables={m.name: Table(spark, f"{root}/{m.layer}/{m.name}") for m in stored},
+            tables={m.name: DenseTable(spark, f"{root}/{m.layer}/{m.name}") for m in stored},
             test_results=Table(spark, f"{root}/test_results"),
             catalog=Catalog(spark, FileSystem(spark, root).qualified(root), prefix),
         )
