@@ -20,6 +20,7 @@ from tests.support import (
 from wardflow.linkage import duplicates
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
 from wardflow.plans.staging import stage
+from wardflow.quality.checks import repeated_values
 from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
@@ -197,3 +198,8 @@ def test_a_stored_model_takes_less_room_than_the_text_of_its_ids(spark, tmp_path
     table = Warehouse.at(spark, str(tmp_path)).tables[STAGED_EVENTS.name]
     table.replace(stage(history))
     assert input_bytes(table.read()) < 0.7 * ALL_IDS
+
+
+def test_a_uniqueness_test_shuffles_only_hashes_of_unique_values(spark, ids, history, batch):
+    with shuffling_under(spark, ALL_IDS / 10):
+        assert bag(repeated_values(history.union(batch), "event_id")) == {(ids[0], 2): 1}

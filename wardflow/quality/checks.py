@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import wall_clock
+from wardflow.operators.screen import split_repeated
 from wardflow.schema import EVENT_TYPES
 
 ERROR = "error"
@@ -88,7 +89,7 @@ def run_checks(
 ) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``.
 
-    Each model is scanned once for all of its row tests, and once per uniqueness test.
+    Each model is scanned once for all of its row tests, and at most twice per uniqueness test.
     """
     parts = []
     for model in dict.fromkeys(check.model for check in checks):
@@ -111,7 +112,8 @@ def has_errors(results: DataFrame) -> bool:
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null ``key_value`` that occurs more than once, with its ``row_count``."""
     values = rows.select(F.col(column).alias("key_value")).dropna()
-    counts = values.groupBy("key_value").agg(F.count("*").alias("row_count"))
+    suspects, _ = split_repeated(values, ["key_value"])
+    counts = suspects.groupBy("key_value").agg(F.count("*").alias("row_count"))
     return counts.where(F.col("row_count") > 1)
 
 
