@@ -25,6 +25,7 @@ from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.storage.table import Table
+from wardflow.streaming.events import LatestEvents
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
 from wardflow.warehouse.build import Warehouse
@@ -203,3 +204,11 @@ def test_a_stored_model_takes_less_room_than_the_text_of_its_ids(spark, tmp_path
 def test_a_uniqueness_test_shuffles_only_hashes_of_unique_values(spark, ids, history, batch):
     with shuffling_under(spark, ALL_IDS / 10):
         assert bag(repeated_values(history.union(batch), "event_id")) == {(ids[0], 2): 1}
+
+
+def test_a_stream_shuffles_none_of_the_events_that_it_leaves_alone(spark, tmp_path, history, batch):
+    job = LatestEvents(spark, str(tmp_path))
+    job.process(job.prepare(history), {"batch": 0})
+    with shuffling_under(spark, ALL_IDS / 10):
+        job.process(job.prepare(batch), {"batch": 1})
+    assert_same_rows(job.events.read(), stage(history.union(batch)))

@@ -40,9 +40,9 @@ class LatestEvents(StreamJob):
         updated = materialize(batch)
         days, rows = distinct_days(updated, F.explode("days")), updated.drop("days")
         if self.events.exists():
-            others = lacking_keys(self.events.read_days(days), rows.select("event_id"))
-            rows = rows.unionByName(others)
-        self.events.replace_days(days, rows, progress)
+            self.events.replace_keys(days, rows.select("event_id"), rows, progress)
+        else:
+            self.events.replace_days(days, rows, progress)
 
 
 class EventCounts(StreamJob):
