@@ -11,6 +11,7 @@ from tests.support import (
     assert_same_rows,
     at,
     bag,
+    defined_for,
     delivery,
     frame,
     raw_table,
@@ -21,6 +22,8 @@ from wardflow.linkage import duplicates
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import repeated_values
+from wardflow.schema import TRIAGE
+from wardflow.storage import scratch
 from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
@@ -30,6 +33,7 @@ from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
 from wardflow.warehouse.build import Warehouse
 from wardflow.warehouse.event_store import EventStore
+from wardflow.warehouse.incremental import IncrementalMarts
 from wardflow.warehouse.merge import merge_events, withdraw_loads
 from wardflow.warehouse.models import STAGED_EVENTS
 
@@ -68,6 +72,25 @@ def store(spark, tmp_path, history):
     return events
 
 
+@pytest.fixture
+def copied_columns(monkeypatch):
+    """The columns of all the rows that are written to scratch space."""
+    columns, write = set(), scratch.store
+
+    def noting(rows, *others):
+        columns.update(rows.columns)
+        return write(rows, *others)
+
+    monkeypatch.setattr(scratch, "store", noting)
+    return columns
+
+
+@pytest.fixture
+def crowded_bitmaps(monkeypatch):
+    """Look-ups that may bring other keys' rows bring all that lie on the same days."""
+    monkeypatch.setattr("wardflow.operators.screen.candidates", lambda rows, keys: rows)
+
+
 @contextmanager
 def shuffling_under(spark, limit):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
@@ -212,3 +235,28 @@ def test_a_stream_shuffles_none_of_the_events_that_it_leaves_alone(spark, tmp_pa
     with shuffling_under(spark, ALL_IDS / 10):
         job.process(job.prepare(batch), {"batch": 1})
     assert_same_rows(job.events.read(), stage(history.union(batch)))
+
+
+def overnight_visit():
+    other = {"attendance_id": "A2", "patient_id": "P2"}
+    return [delivery("came", **other), delivery("seen", TRIAGE, at(days=1), **other)]
+
+
+def test_attendances_are_refreshed_without_a_copy_of_their_events(
+    spark, tmp_path, copied_columns, crowded_bitmaps
+):
+    earlier, later = [delivery("a"), *overnight_visit()], [delivery("b", TRIAGE, at(-5))]
+    marts = IncrementalMarts(spark, str(tmp_path), events=False)
+    for deliveries in (earlier, later):
+        marts.store.apply(raw_table(spark, deliveries))
+    rebuilt = defined_for("fact_attendances", earlier + later)
+    assert_same_rows(marts.fact_attendances.read(), rebuilt)
+    assert_same_rows(marts.dimension(), defined_for("dim_patient", earlier + later))
+    assert "event_type" not in copied_columns
+
+
+def test_a_patients_events_of_a_day_are_stored_together(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path), found_by=["patient_key"])
+    store.apply(raw_table(spark, [delivery(f"e{n}", patient_id=f"P{n % 5}") for n in range(50)]))
+    patients = [row.patient_key for row in store.staged.read().collect()]
+    assert patients == sorted(f"P{n % 5}" for n in range(50))
