@@ -20,6 +20,7 @@ from tests.support import (
 )
 from wardflow.linkage import duplicates
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
+from wardflow.plans.patients import patient_versions
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import repeated_values
 from wardflow.schema import TRIAGE
@@ -260,3 +261,14 @@ def test_a_patients_events_of_a_day_are_stored_together(spark, tmp_path):
     store.apply(raw_table(spark, [delivery(f"e{n}", patient_id=f"P{n % 5}") for n in range(50)]))
     patients = [row.patient_key for row in store.staged.read().collect()]
     assert patients == sorted(f"P{n % 5}" for n in range(50))
+
+
+def test_versions_shuffle_only_the_event_ids_that_settle_a_tie(spark, ids):
+    deliveries = [delivery(name, event_ts=at(n)) for n, name in enumerate(ids)]
+    deliveries += [delivery(name, event_ts=at(-1), patient_name=name) for name in "cab"]
+    deliveries += [delivery(name, event_ts=None, patient_name=name) for name in "zxy"]
+    staged = materialize(stage(raw_table(spark, deliveries)))
+    with shuffling_under(spark, ALL_IDS / 10):
+        versions = patient_versions(staged).toArrow()
+    assert bag(versions, "opened_by") == dict.fromkeys([*"abc", None, *"xyz"], 1)
+    assert_same_rows(versions.drop_columns("opened_by"), defined_for("dim_patient", deliveries))
