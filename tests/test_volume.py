@@ -29,6 +29,7 @@ from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.storage.table import Table
+from wardflow.streaming.attendances import OpenAttendances
 from wardflow.streaming.events import LatestEvents
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
@@ -272,3 +273,19 @@ def test_versions_shuffle_only_the_event_ids_that_settle_a_tie(spark, ids):
         versions = patient_versions(staged).toArrow()
     assert bag(versions, "opened_by") == dict.fromkeys([*"abc", None, *"xyz"], 1)
     assert_same_rows(versions.drop_columns("opened_by"), defined_for("dim_patient", deliveries))
+
+
+def test_the_board_reduces_events_before_it_shuffles_them(spark, tmp_path, history):
+    job = OpenAttendances(spark, str(tmp_path))
+    job.process(job.prepare(history), {"batch": 0})
+    with shuffling_under(spark, ALL_IDS / 10):
+        job.process(job.prepare(raw_table(spark, [delivery("seen", TRIAGE)])), {"batch": 1})
+    assert bag(job.board.read()) == {("NORTH", "awaiting_review", 1, at()): 1}
+
+
+def test_an_attendance_that_is_read_in_part_stays_as_it_is(spark, tmp_path, crowded_bitmaps):
+    job = OpenAttendances(spark, str(tmp_path))
+    for number, deliveries in enumerate((overnight_visit(), [delivery("a")])):
+        job.process(job.prepare(raw_table(spark, deliveries)), {"batch": number})
+    phases = bag(job.attendances.read(), "attendance_id", "phase")
+    assert phases == {("A1", "awaiting_triage"): 1, ("A2", "awaiting_review"): 1}

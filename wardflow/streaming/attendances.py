@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import QUARTER_HOUR, utc_now, wall_clock
+from wardflow.operators.joins import having_keys
 from wardflow.plans.attendances import MILESTONE_TIMES, milestone_times, outcomes
+from wardflow.storage.scratch import reusable
 from wardflow.storage.table import Progress, Table
 from wardflow.streaming.job import StreamJob
 from wardflow.warehouse.event_store import Derived, EventStore
@@ -43,8 +45,10 @@ class PerAttendance(StreamJob):
         self._store.apply(batch, progress)
 
     def _revise(self, change: DataFrame) -> tuple[DataFrame, DataFrame]:
-        ids = change.select("attendance_id")
-        return self.attendances.having(ids), self._plan(self._store.staged.having(ids))
+        """Events are reduced to attendances before the exact join, which then moves far less."""
+        ids = reusable(change.select("attendance_id").distinct())
+        recomputed = self._plan(self._store.staged.possibly_having(ids))
+        return self.attendances.having(ids), having_keys(recomputed, ids)
 
 
 class AttendanceMilestones(PerAttendance):
