@@ -29,7 +29,7 @@ from wardflow.storage.days import DayFolders
 from wardflow.storage.scratch import materialize
 from wardflow.storage.sizes import SMALL_INPUT_BYTES, input_bytes
 from wardflow.storage.table import Table
-from wardflow.streaming.attendances import OpenAttendances
+from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances
 from wardflow.streaming.events import LatestEvents
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
@@ -289,3 +289,12 @@ def test_an_attendance_that_is_read_in_part_stays_as_it_is(spark, tmp_path, crow
         job.process(job.prepare(raw_table(spark, deliveries)), {"batch": number})
     phases = bag(job.attendances.read(), "attendance_id", "phase")
     assert phases == {("A1", "awaiting_triage"): 1, ("A2", "awaiting_review"): 1}
+
+
+def test_new_events_of_a_stream_are_shuffled_only_into_their_days(spark, tmp_path, history, batch):
+    job = AttendanceMilestones(spark, str(tmp_path))
+    job.process(job.prepare(batch), {"batch": 0})
+    with shuffling_under(spark, 1.5 * ALL_IDS):
+        job.process(job.prepare(history), {"batch": 1})
+    assert bag(job.attendances.read(), "arrival_ts", "arrival_recorded_ts") == {(at(), at(5)): 1}
+    assert_same_rows(job._store.staged.read(), stage(job.prepare(history.union(batch))))
