@@ -19,7 +19,9 @@ from tests.support import (
     shared_folder,
 )
 from wardflow.linkage import duplicates
+from wardflow.operators.ordered import in_order, row_number
 from wardflow.operators.screen import candidates, split_by_keys, split_repeated
+from wardflow.operators.skew import Grouping
 from wardflow.plans.patients import patient_versions
 from wardflow.plans.staging import stage
 from wardflow.quality.checks import repeated_values
@@ -33,11 +35,11 @@ from wardflow.streaming.attendances import AttendanceMilestones, OpenAttendances
 from wardflow.streaming.events import LatestEvents
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.replay import replay
-from wardflow.warehouse.build import Warehouse
+from wardflow.warehouse.build import Warehouse, build_models
 from wardflow.warehouse.event_store import EventStore
 from wardflow.warehouse.incremental import IncrementalMarts
 from wardflow.warehouse.merge import merge_events, withdraw_loads
-from wardflow.warehouse.models import STAGED_EVENTS
+from wardflow.warehouse.models import FACT_ATTENDANCES, STAGED_EVENTS
 
 EVENTS, ID_BYTES = 1000, 2000
 ALL_IDS = EVENTS * ID_BYTES
@@ -298,3 +300,19 @@ def test_new_events_of_a_stream_are_shuffled_only_into_their_days(spark, tmp_pat
         job.process(job.prepare(history), {"batch": 1})
     assert bag(job.attendances.read(), "arrival_ts", "arrival_recorded_ts") == {(at(), at(5)): 1}
     assert_same_rows(job._store.staged.read(), stage(job.prepare(history.union(batch))))
+
+
+def test_a_build_without_heavy_patients_writes_nothing_but_its_models(spark, copied_columns):
+    warehouse = Warehouse.in_scratch(spark, "lean_")
+    build_models(warehouse, raw_table(spark, overnight_visit()))
+    fact = warehouse.tables[FACT_ATTENDANCES.name].read()
+    assert_same_rows(fact, defined_for("fact_attendances", overnight_visit()))
+    assert not copied_columns
+
+
+def test_a_window_shuffles_its_keys_without_their_hashes(spark):
+    keys = 100_000
+    rows = materialize(spark.range(keys))
+    numbered = in_order(rows, Grouping(("id",)), ["id"]).scan(number=row_number())
+    with shuffling_under(spark, 8 * keys):
+        assert bag(numbered.rows(), "number") == {1: keys}
